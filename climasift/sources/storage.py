@@ -1,0 +1,122 @@
+"""Small files and scratch space on whatever file system the cluster uses."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a small folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def uri_prefix(spark: SparkSession, path: str) -> str:
+    """What follows the scheme in the URIs of all files in a folder, or beside a file."""
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    uri = (location.getParent() if file_system.isFile(location) else location).toUri()
+    return (uri.getRawAuthority() or "") + uri.getRawPath().rstrip("/") + "/"
+
+
+def input_files(df: DataFrame) -> list[str]:
+    """``df.inputFiles()`` in one call to the JVM instead of one per file."""
+    joined = df.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", df._jdf.inputFiles())
+    return joined.split("\n") if joined else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes one small UTF-8 file, such as fitted centers or statistics."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like :func:`write_text`, but by renaming a finished draft, so readers never see half a file."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    file_system, source = _locate(spark, draft)
+    _, target = _locate(spark, path)
+    if not file_system.rename(source, target):
+        # HDFS and object stores rename onto an existing file only through FileContext.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, overwrite)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Reads one small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share: ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may do without the setting, and gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not _LOCAL_MASTER.fullmatch(context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="climasift-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Makes a new, empty folder in the shared folder. It lasts until the application exits."""
+    folder = f"{shared_folder(spark)}/climasift-{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Computes a large intermediate result once, as a Parquet table in the shared folder.
+
+    Unlike a cache it outlives executors and needs no release, and later passes read only the
+    columns that they use.
+    """
+    path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Computes an aggregate once and cuts its lineage, in the shared folder."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
