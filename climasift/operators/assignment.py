@@ -43,6 +43,8 @@ def label_where(
     layout: PointLayout | None = None,
 ) -> DataFrame:
     """Keeps all rows and labels those that meet ``condition``, which must be points. Others get nulls."""
+    if not centers.clusters:
+        raise ValueError("Cannot label points with a model that has no centers")
     if layout is None and centers.vectors.size <= MAX_UNROLLED_TERMS:
         nearest = _by_expression(df, centers)
     else:
@@ -54,22 +56,22 @@ def label_where(
 def _by_expression(df: DataFrame, centers: Centers) -> DataFrame:
     # Values that cannot be null keep null checks out of the generated code.
     values = {f"_x{i}": f"coalesce(double({quote(name)}), 0D)" for i, name in enumerate(centers.features)}
-    distances = {
-        f"_to{i}": " + ".join(f"({x} - {literal(c)}) * ({x} - {literal(c)})" for x, c in zip(values, center, strict=True))
-        for i, center in enumerate(centers.vectors)
-    }
-    least = f"least({', '.join(distances)})" if len(distances) > 1 else "_to0"
-    first_at_least = sql.case(
-        (f"{name} = _least", f"int({number})") for name, number in zip(distances, centers.clusters, strict=True)
+    distances = sql.array(
+        " + ".join(f"({x} - {literal(c)}) * ({x} - {literal(c)})" for x, c in zip(values, center, strict=True))
+        for center in centers.vectors
     )
-    measured = with_columns(df, {**values, **distances, "_least": least})
-    return with_columns_once(measured, {"_cluster": first_at_least, "_distance": "_least"})
+    # Spark computes a repeated subexpression once, in a method of its own. That keeps the distances
+    # from making the method of the surrounding joins and aggregates too long to compile.
+    nearest = sql.struct({"at": f"array_position({distances}, array_min({distances}))", "distance": f"array_min({distances})"})
+    measured = with_columns(with_columns(df, values), {"_nearest": nearest})
+    cluster = f"element_at({sql.array(f'int({number})' for number in centers.clusters)}, int(_nearest.at))"
+    return with_columns_once(measured, {"_cluster": cluster, "_distance": "_nearest.distance"})
 
 
 def _by_kernel(df: DataFrame, vector: str, centers: Centers) -> DataFrame:
     numbers, vectors = np.array(centers.clusters, dtype=np.int32), centers.vectors
 
-    @F.arrow_udf("_cluster int, _distance double", F.ArrowUDFType.SCALAR)
+    @F.arrow_udf("_cluster int, _distance double")
     def nearest(points: pa.Array) -> pa.Array:
         given = points.is_valid().to_numpy(zero_copy_only=False)
         clusters, distances = np.zeros(len(points), np.int32), np.zeros(len(points))

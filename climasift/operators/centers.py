@@ -27,8 +27,6 @@ class Centers:
     vectors: np.ndarray
 
     def __post_init__(self) -> None:
-        if not self.clusters:
-            raise ValueError("A model needs at least one center")
         if self.vectors.shape != (len(self.clusters), len(self.features)):
             raise ValueError(f"Expected {len(self.clusters)} centers of {len(self.features)} values each")
         if list(self.clusters) != sorted(set(self.clusters)):
@@ -51,7 +49,8 @@ class Centers:
     def from_rows(cls, features: Sequence[str], rows: Iterable[Sequence]) -> Centers:
         """From rows, in any order, of a cluster number followed by the features."""
         ordered = sorted(rows, key=lambda row: row[0])
-        return cls(tuple(features), tuple(row[0] for row in ordered), np.array([row[1:] for row in ordered], dtype=float))
+        vectors = np.array([row[1:] for row in ordered], dtype=float).reshape(len(ordered), len(features))
+        return cls(tuple(features), tuple(row[0] for row in ordered), vectors)
 
     @classmethod
     def from_frame(cls, df: DataFrame, features: Sequence[str], cluster: str = "cluster") -> Centers:

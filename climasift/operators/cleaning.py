@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from climasift.frames import aggregate, least_per_key, map_columns, present, select, with_columns
+from climasift.frames import aggregate, least_per_key, map_columns, present, select, with_columns, with_columns_once
 from climasift.functions import numeric, sql
 from climasift.functions.numeric import Bounds
 from climasift.functions.sql import quote
@@ -59,7 +59,8 @@ def exceeds_limit(columns: Iterable[str], limit: float) -> str:
 
 def filter_zscore(df: DataFrame, columns: Iterable[str], limit: float) -> DataFrame:
     """Drops the rows in which any of the z-score columns exceeds the limit."""
-    return df.where(f"{exceeds_limit(present(df, columns), limit)} IS NOT TRUE")
+    flagged = with_columns_once(df, {"_is_outlier": exceeds_limit(present(df, columns), limit)})
+    return flagged.where("_is_outlier IS NOT TRUE").drop("_is_outlier")
 
 
 def drop_duplicates(df: DataFrame, identity: Sequence[str] = (), copies: str = "copies") -> DataFrame:

@@ -101,6 +101,8 @@ def totals_together(points: PointSet, models: Mapping[Key, Centers]) -> dict[Key
         return {}
     matrices = [centers.vectors for centers in models.values()]
     sizes = [len(matrix) for matrix in matrices]
+    if any(not len(matrix) or matrix.shape[1] != len(points.layout.names) for matrix in matrices):
+        raise ValueError("Every model needs at least one center, as wide as the points")
     stacked = points.reduce(lambda block: np.vstack([kernels.cluster_totals(block, matrix) for matrix in matrices]))
     if stacked is None:
         stacked = np.zeros((sum(sizes), 2 + len(points.layout.names)))

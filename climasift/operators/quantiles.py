@@ -4,7 +4,7 @@ Spark's exact ``percentile`` gathers all distinct values of a group in one task,
 shuffles every row. The exact functions here instead count values into buckets, find the bucket
 that holds the wanted rank, and count again with finer buckets inside it until it holds a single
 value. Each pass is a partial aggregation with a bounded number of groups, so neither size nor
-skew matters. Two passes settle millions of values, and each further pass 65,536 times as many.
+skew matters. Two passes settle millions of values, and each further pass 16,384 times as many.
 """
 
 from __future__ import annotations
@@ -24,19 +24,28 @@ from climasift.operators.columns import union_by_name
 from climasift.operators.lookup import Lookup
 from climasift.sources.storage import checkpoint
 
-FINE_BUCKETS = 2**16
+FINE_BUCKETS = 2**14
 
-# Buckets per unit of signed ln(1 + |x|). The whole range of doubles takes fewer than 91,000.
-_COARSE_RESOLUTION = 64
+# One task merges all sketches of a group, so a huge input is read by at most this many tasks.
+MAX_SKETCHES = 20_000
+
+# Coarse buckets are even in log2|x|, from the smallest double up, and fewer than 135,000 in all.
+# Within one of them doubles are evenly spaced, so at most four fine passes tell any two apart.
+_BUCKETS_PER_OCTAVE = 32
+_OCTAVES_BELOW_ONE = 1075
 
 
 def _coarse_bucket(value: str) -> str:
-    return f"rint(signum({value}) * log1p(abs({value})) * {_COARSE_RESOLUTION})"
+    octave = f"(log2(abs({value})) + {_OCTAVES_BELOW_ONE})"
+    return f"IF({value} = 0, 0L, floor(signum({value}) * {octave} * {_BUCKETS_PER_OCTAVE}))"
 
 
 def _fine_bucket(value: str, low: str, high: str, count: str, buckets: int) -> str:
-    """Even buckets between ``low`` and ``high``, or one per value if there are few values."""
-    return f"IF({count} <= {buckets}, {value}, rint(try_divide({value} - {low}, {high} - {low}) * {buckets}))"
+    """Even buckets between ``low`` and ``high``, or one per value if there are few values.
+
+    Buckets are integers because Spark groups those much faster. The hash of one double is unique.
+    """
+    return f"IF({count} <= {buckets}, xxhash64({value}), floor(try_divide({value} - {low}, {high} - {low}) * {buckets}))"
 
 
 def rank_of(probability: float, count: int) -> int:
@@ -77,11 +86,10 @@ class Histogram:
 
 def histograms(df: DataFrame, focus: Mapping[str, Iterable[Span]], buckets: int = FINE_BUCKETS) -> dict[str, Histogram]:
     """One pass over several columns: fine buckets in a column's spans, or coarse ones if it has none."""
-    cells = [
-        sql.struct({"slot": str(slot), "value": f"double({quote(name)})", **_bucket(name, spans, buckets)})
-        for slot, (name, spans) in enumerate(focus.items())
-    ]
-    values = df.selectExpr(f"inline({sql.array(cells)})").where("value IS NOT NULL")
+    values = df.selectExpr(f"posexplode({sql.array(f'double({quote(name)})' for name in focus)}) AS (slot, value)")
+    keys = [_bucket(spans, buckets) for spans in focus.values()]
+    by_slot = {part: sql.case((f"slot = {slot}", key[part]) for slot, key in enumerate(keys)) for part in keys[0]}
+    values = with_columns(values.where("value IS NOT NULL"), by_slot)
     measures = {"low": "min(value)", "high": "max(value)", "count": "count(*)"}
     table = aggregate(values, ["slot", "segment", "bucket"], measures).toArrow().sort_by("low")
     slots, lows, highs, counts = (table[name].to_numpy() for name in ("slot", *measures))
@@ -91,17 +99,16 @@ def histograms(df: DataFrame, focus: Mapping[str, Iterable[Span]], buckets: int
     }
 
 
-def _bucket(column: str, spans: Iterable[Span], buckets: int) -> dict[str, str]:
+def _bucket(spans: Iterable[Span], buckets: int) -> dict[str, str]:
     """The segments are the spans and the stretches around them; only spans are divided further."""
-    value = f"double({quote(column)})"
     branches = []
     for span in sorted(set(spans)):
         low, high = literal(span.low), literal(span.high)
-        branches.append((f"{value} < {low}", "0D"))
-        branches.append((f"{value} <= {high}", _fine_bucket(value, low, high, literal(span.count), buckets)))
+        branches.append((f"value < {low}", "0L"))
+        branches.append((f"value <= {high}", _fine_bucket("value", low, high, literal(span.count), buckets)))
     return {
         "segment": sql.case([(condition, str(i)) for i, (condition, _) in enumerate(branches)], str(len(branches))),
-        "bucket": sql.case(branches, "0D" if branches else _coarse_bucket(value)),
+        "bucket": sql.case(branches, "0L" if branches else _coarse_bucket("value")),
     }
 
 
@@ -162,7 +169,7 @@ def approx_quantiles(
         values = sketch(quote(name), probabilities.values(), rank_error)
         return {"value_count": f"count({quote(name)})", **{q: f"{values}[{i}]" for i, q in enumerate(probabilities)}}
 
-    return aggregate_per_column(df, columns, measures, by)
+    return aggregate_per_column(df.coalesce(MAX_SKETCHES), columns, measures, by)
 
 
 def percentile_by_group(

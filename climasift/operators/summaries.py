@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from climasift.frames import aggregate, aggregate_row, select, with_columns
-from climasift.functions.sql import literal, quote
+from climasift.functions.sql import case, literal, quote
+from climasift.operators.centers import collect_model_rows
 from climasift.operators.statistics import moments
 from climasift.sources.storage import checkpoint
 
@@ -38,13 +39,26 @@ def cluster_profile(labeled: DataFrame, features: Sequence[str]) -> DataFrame:
 def extreme_points(labeled: DataFrame, key: str, places: int) -> DataFrame:
     """Each cluster's ``places`` nearest and farthest points by ``squared_distance``; ties go to the lower key.
 
-    Spark applies a small limit on ``row_number`` within every task before the shuffle, so even a
-    cluster that holds most points sends only a few rows per task.
+    Ranking sorts what it is given, so a first pass finds distances that enough points are known to
+    beat, and only those points are ranked. Should many tie, Spark still applies the limit within
+    every task before the shuffle.
     """
-    sides = labeled.selectExpr("cluster", quote(key), "squared_distance", "explode(array(1, -1)) AS sign")
-    order = f"OVER (PARTITION BY cluster, sign ORDER BY sign * squared_distance, {quote(key)})"
-    ranked = with_columns(sides, {"place": f"row_number() {order}"}).where(f"place <= {places}")
-    return ranked.selectExpr("cluster", "IF(sign = 1, 'nearest', 'farthest') AS side", "place", quote(key), "squared_distance")
+    signed = labeled.selectExpr("cluster", quote(key), "squared_distance", "explode(array(1, -1)) AS sign")
+    sides = with_columns(signed, {"badness": "sign * squared_distance"})
+    # The winners of separate heats are distinct points, so the n-th best of them bounds the n-th place.
+    heats = with_columns(sides, {"heat": f"pmod(xxhash64({quote(key)}), {4 * places})"})
+    winners = aggregate(heats, ["cluster", "sign", "heat"], {"badness": "min(badness)"})
+    bound = f"coalesce(get(sort_array(collect_list(badness)), {places - 1}), double('inf'))"
+    bounds = aggregate(winners, ["cluster", "sign"], {"bound": bound})
+    contenders = sides.where(f"badness <= {_bound_of_side(collect_model_rows(bounds))}")
+
+    place = f"row_number() OVER (PARTITION BY cluster, sign ORDER BY badness, {quote(key)})"
+    ranked = with_columns(contenders, {"side": "IF(sign = 1, 'nearest', 'farthest')", "place": place})
+    return select(ranked.where(f"place <= {places}"), ["cluster", "side", "place", key, "squared_distance"])
+
+
+def _bound_of_side(bounds: Sequence[Row]) -> str:
+    return case((f"cluster = {cluster} AND sign = {sign}", literal(bound)) for cluster, sign, bound in bounds)
 
 
 def crosstab(labeled: DataFrame, old: str, new: str) -> DataFrame:

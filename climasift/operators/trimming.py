@@ -71,7 +71,8 @@ def _fit_approximately(
 ) -> list[Trim]:
     counts, bounds = [], []
     for name in columns:
-        rows, ends = aggregate_row(df, {"rows": "count(*)", "ends": quantiles.sketch(quote(name), trim_range, rank_error)})
+        measures = {"rows": "count(*)", "ends": quantiles.sketch(quote(name), trim_range, rank_error)}
+        rows, ends = aggregate_row(df.coalesce(quantiles.MAX_SKETCHES), measures)
         counts.append(rows)
         bounds.append(tuple(ends or (None, None)))
         df = df.where(f"NOT {numeric.is_outside(quote(name), bounds[-1])}")

@@ -27,15 +27,20 @@ log = logging.getLogger(__name__)
 STATS_FILE = "feature_stats.json"
 
 
-def clean_clip(df: DataFrame, source: str, rules: ClipRules = CLIP) -> DataFrame:
+def clean_clip(df: DataFrame, source: str, rules: ClipRules = CLIP, only: DataFrame | None = None) -> DataFrame:
     """Cleans the features of ``df``, whose ``source`` column names each row's file. Other columns pass through.
 
-    Codes become null before the unit is decided. Otherwise a -9999 in a file of percentages would
-    be clamped into a valid humidity of 0.
+    A file's unit is decided from all of its humidity values, also those of incomplete rows. Codes
+    count as missing from the start, or a -9999 in a file of percentages would be clamped into a
+    valid 0. ``only`` is an optional table of the sources to keep.
     """
-    marked = cleaning.replace_sentinels(df, rules.features, rules.missing_codes)
-    complete = cleaning.drop_incomplete(units.rescale_percent(marked, rules.percent_column, source), rules.features)
-    return cleaning.log1p_columns(cleaning.clip_bounds(complete, rules.bounds), rules.log_columns)
+    humidity = cleaning.replace_sentinels(df, [rules.percent_column], rules.missing_codes)
+    verdicts = units.detect_percent(humidity, rules.percent_column, source)
+    if only is not None:
+        verdicts = verdicts.join(only, source, "left_semi")
+    complete = cleaning.drop_incomplete(df, rules.features, rules.missing_codes)
+    fractions = units.rescale_percent(complete, rules.percent_column, source, verdicts)
+    return cleaning.log1p_columns(cleaning.clip_bounds(fractions, rules.bounds), rules.log_columns)
 
 
 def fit_and_save_stats(cleaned: DataFrame, output: str, rules: ClipRules = CLIP) -> statistics.Stats:
@@ -84,7 +89,7 @@ def load_files(files: CsvFiles, report_path: str, rules: ClipRules = CLIP) -> Da
     write_csv(load.report, report_path)
     by_status = aggregate(load.report, ["status"], {"files": "count(*)"}).collect()
     log.info("Files by status: %s; each is listed in %s", dict(sorted(by_status)), report_path)
-    return clean_clip(load.rows, "file_path", rules)
+    return clean_clip(load.parsed, "file_path", rules, only=load.loaded_files())
 
 
 def run_clip_job(spark: SparkSession, input_folder: str, output: str, rules: ClipRules = CLIP) -> ClipResult:

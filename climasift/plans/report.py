@@ -14,6 +14,7 @@ from climasift.operators import columns, kmeans, sampling
 from climasift.operators.assignment import assign_nearest
 from climasift.operators.centers import Centers
 from climasift.operators.cleaning import drop_incomplete
+from climasift.operators.lloyd import LloydSettings
 from climasift.operators.pointset import PointSet
 from climasift.operators.sampling import SEED
 from climasift.presets import COORDINATES, FEATURES
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 
 MAP_SAMPLE_FRACTION = 0.02
 MAP_SAMPLE_LIMIT = 300_000
+
+QUICK_K = 8
+QUICK_FRACTION = 0.1
 QUICK_SETTINGS = replace(kmeans.FIT_SETTINGS, max_iterations=20)
 
 _ROW_KEY = "stored_row_key"
@@ -89,6 +93,7 @@ def cluster_report(
     features: Sequence[str] = FEATURES,
     ks: Sequence[int] = kmeans.SWEEP_KS,
     seed: int = SEED,
+    settings: LloydSettings = kmeans.FIT_SETTINGS,
 ) -> DataFrame:
     """Chooses k by silhouette and writes five CSV tables about the winner; no winner is an error.
 
@@ -98,7 +103,7 @@ def cluster_report(
     """
     spark = df.sparkSession
     with PointSet(df, features) as points:
-        sweep = kmeans.sweep_k(points, ks, seed)
+        sweep = kmeans.sweep_k(points, ks, seed, settings)
     write_report_csv(score_table(spark, sweep), f"{output}/silhouette_per_k")
     if sweep.best_k is None:
         raise ValueError(f"No k in {list(ks)} gave a model with a silhouette")
@@ -131,10 +136,11 @@ def run_report_job(
     ks: Sequence[int] = kmeans.SWEEP_KS,
     key: str | None = None,
     seed: int = SEED,
+    settings: LloydSettings = kmeans.FIT_SETTINGS,
 ) -> DataFrame:
     """:func:`cluster_report` for the Parquet files that match a path pattern."""
     points, key = load_features(spark, pattern, features, key)
-    return cluster_report(points, key, output, features, ks, seed)
+    return cluster_report(points, key, output, features, ks, seed, settings)
 
 
 @dataclass(frozen=True)
@@ -151,8 +157,8 @@ def run_quick_centers_job(
     pattern: str,
     output: str,
     features: Sequence[str] = FEATURES,
-    k: int = 8,
-    fraction: float = 0.1,
+    k: int = QUICK_K,
+    fraction: float = QUICK_FRACTION,
     key: str | None = None,
     seed: int = SEED,
 ) -> QuickFit:

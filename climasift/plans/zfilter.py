@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climasift.frames import aggregate, local_frame, select, with_columns
+from climasift.frames import aggregate, local_frame, select, with_columns, with_columns_once
 from climasift.functions import naming, sql
 from climasift.functions.sql import literal, quote
 from climasift.operators import cleaning, columns, scaling, statistics
@@ -52,7 +52,13 @@ def judge(df: DataFrame, scales: Scales, rules: ZFilterRules = ZFILTER, passed:
     """All rows as z-scores, with a ``status`` of ``inverted``, ``incomplete``, ``outlier`` or ``passed``."""
     scored = scaling.zscore(to_model_units(screen(df, rules), rules), scales)
     verdict = sql.first_label({"outlier": cleaning.exceeds_limit(rules.features, rules.z_limit)}, passed)
-    return with_columns(scored, {"status": f"IF(status = 'sound', {verdict}, status)"})
+    judged = with_columns_once(scored, {"verdict": f"IF(status = 'sound', {verdict}, status)"})
+    return judged.drop("status").withColumnRenamed("verdict", "status")
+
+
+def kept_rows(df: DataFrame, scales: Scales, rules: ZFilterRules = ZFILTER) -> DataFrame:
+    """Only the rows that :func:`judge` lets pass, as z-scores."""
+    return cleaning.filter_zscore(scaling.zscore(sound_rows(df, rules), scales), rules.features, rules.z_limit)
 
 
 @dataclass(frozen=True)
@@ -66,8 +72,7 @@ class ZFilterResult:
     @property
     def rows(self) -> DataFrame:
         """The kept rows, with z-scores in place of the features."""
-        scored = scaling.zscore(sound_rows(self.raw, self.rules), self.stats)
-        return cleaning.filter_zscore(scored, self.rules.features, self.rules.z_limit)
+        return kept_rows(self.raw, self.stats, self.rules)
 
     def rejection_counts(self, by: Sequence[str] = ()) -> DataFrame:
         """Per group, its ``raw_rows`` and how they divide by the first rule that they fail."""

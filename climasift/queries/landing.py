@@ -52,7 +52,7 @@ def parsed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tolerantly_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of the CSV files, at any depth, that the tolerant loader accepts."""
-    return scan_csv_tolerant(_csv_files(spark, data_dir), FEATURES, ALL_MISSING_CODES).rows
+    return scan_csv_tolerant(_csv_files(spark, data_dir), FEATURES, ALL_MISSING_CODES).rows()
 
 
 def parsed_point_lines(spark: SparkSession, data_dir: str) -> DataFrame:

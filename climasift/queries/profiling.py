@@ -37,7 +37,7 @@ def code_and_range_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and range of each feature's values as delivered."""
-    return statistics.summarize(inputs.marked_archive(spark, data_dir), FEATURES)
+    return statistics.summarize(inputs.marked_archive(spark, data_dir), FEATURES).where("count > 0")
 
 
 def humidity_units_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from climasift.frames import aggregate, select, with_columns, with_columns_once
@@ -21,10 +22,10 @@ from climasift.functions.naming import NamingRule
 from climasift.functions.numeric import is_present
 from climasift.operators.lookup import Lookup
 from climasift.sources.lines import TextFolder
-from climasift.sources.storage import materialize
+from climasift.sources.storage import checkpoint, materialize
 
 CSV_ENDING = ".csv"
-LOADED = "loaded"
+_IS_LOADED = "status = 'loaded'"
 
 
 @dataclass(frozen=True)
@@ -46,10 +47,13 @@ class CsvFiles:
         return cls(_describe(_first_lines(lines, has_text, "line_no")), lines.where(has_text))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, path: str, recursive: bool = True) -> CsvFiles:
-        """From the ``*.csv`` files of a folder. Raises ``FileNotFoundError`` if there are none."""
+    def from_folder(cls, spark: SparkSession, path: str, recursive: bool = True, allow_none: bool = False) -> CsvFiles:
+        """From the ``*.csv`` files of a folder. Having none raises ``FileNotFoundError`` unless allowed."""
         folder = TextFolder(spark, path, f"*{CSV_ENDING}", recursive)
-        listed = folder.file_paths()
+        paths = folder.file_paths()
+        if not paths and not allow_none:
+            raise FileNotFoundError(f"No CSV file in {path}")
+        listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
         # The reader of the data lines also takes a line of control characters for blank.
         has_text = "line_text RLIKE " + sql.literal(r"[^\x00-\x20]")
         first_lines = _first_lines(folder.lines(), has_text, "struct(split_start, position)")
@@ -120,11 +124,19 @@ def scan_csv_dir(
 
 @dataclass(frozen=True)
 class TolerantLoad:
-    """The ``rows`` of the files that loaded, and a ``report`` row for every file."""
+    """The ``parsed`` lines of all files, and a ``report`` row for every file that says whether it loads."""
 
-    rows: DataFrame
+    parsed: DataFrame
     report: DataFrame
 
+    def loaded_files(self) -> DataFrame:
+        """The report rows of the files that load."""
+        return self.report.where(_IS_LOADED)
+
+    def rows(self) -> DataFrame:
+        """The parsed lines of the files that load."""
+        return Lookup.of_stored(self.loaded_files(), "file_path", "data_lines").join(self.parsed, {})
+
 
 def scan_csv_tolerant(
     files: CsvFiles, features: Sequence[str], missing_codes: Sequence[float], rule: NamingRule = naming.SIMPLE
@@ -152,10 +164,8 @@ def scan_csv_tolerant(
             "lacks_feature": f"size({absent}) > 0",
             "no_rows": "complete = 0",
         },
-        LOADED,
+        "loaded",
     )
-    is_loaded = f"status = {sql.literal(LOADED)}"
     judged = with_columns(files.headers.table.join(findings, "file_path", "left"), {"status": status})
-    report = select(judged, ["file_path", "status", "data_lines"], {"kept_lines": f"IF({is_loaded}, complete, 0)"})
-    verdicts = Lookup.of(report, "file_path", "data_lines")
-    return TolerantLoad(verdicts.where(is_loaded).join(select(parsed, columns), {}), verdicts.table)
+    report = select(judged, ["file_path", "status", "data_lines"], {"kept_lines": f"IF({_IS_LOADED}, complete, 0)"})
+    return TolerantLoad(select(parsed, columns), checkpoint(report))

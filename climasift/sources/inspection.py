@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from climasift.frames import aggregate, select, with_columns
+from climasift.frames import aggregate, select, with_columns, with_columns_once
 from climasift.functions import naming, sql, text
 from climasift.functions.numeric import is_finite
 from climasift.sources.delimited import CsvFiles
@@ -84,5 +84,5 @@ def bad_lines(files: CsvFiles, features: Sequence[str]) -> DataFrame:
     """The data lines that are ``long``, hold ``junk`` in a feature or are ``short``, with that reason."""
     reason = sql.first_label({"long": "is_long", "junk": "junk_feature IS NOT NULL", "short": "is_short"})
     location = [name for name in files.lines.columns if name != "line_text"]
-    verdict = {"reason": reason, "bad_feature": "IF(is_long, NULL, junk_feature)", "line_text": "line_text"}
-    return select(files.parse(features, naming.SNAKE), location, verdict).where("reason IS NOT NULL")
+    bad = with_columns_once(files.parse(features, naming.SNAKE), {"reason": reason}).where("reason IS NOT NULL")
+    return select(bad, [*location, "reason"], {"bad_feature": "IF(is_long, NULL, junk_feature)", "line_text": "line_text"})

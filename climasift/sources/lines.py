@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from climasift.frames import select
@@ -37,18 +36,15 @@ class TextFolder:
     pattern: str = "*"
     recursive: bool = True
 
-    def file_paths(self) -> DataFrame:
-        """One ``file_path`` per file, zero-byte files included. Fails if there is no file.
+    def file_paths(self) -> list[str]:
+        """The relative path of every file, zero-byte files included.
 
         This is Spark's own listing, which the application holds for every scan anyway.
         """
         uris = storage.input_files(self._reader().text(self.root)) if storage.exists(self.spark, self.root) else []
         prefix = storage.uri_prefix(self.spark, self.root)
         paths = [unquote(uri.partition(prefix)[2]) for uri in uris]
-        paths = [path for path in paths if self.recursive or "/" not in path]
-        if not paths:
-            raise FileNotFoundError(f"No {self.pattern} file in {self.root}")
-        return self.spark.createDataFrame(pa.table({"file_path": paths}))
+        return [path for path in paths if self.recursive or "/" not in path]
 
     def lines(self) -> DataFrame:
         """Every line as ``line_text``, with the columns of :data:`LINE_ORDER`."""

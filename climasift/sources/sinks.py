@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from climasift.frames import with_columns
 from climasift.functions.sql import quote
+from climasift.session import default_settings
 from climasift.sources.tables import scan_csv
 
 MAX_ROWS_PER_FILE = 2_000_000
@@ -54,6 +55,9 @@ def write_csv_by_source(
 
 def scan_csv_by_source(spark: SparkSession, path: str, source: str, schema: str) -> DataFrame:
     """Reads back :func:`write_csv_by_source`. ``schema`` lists the columns besides ``source``."""
-    rows = scan_csv(spark, path, f"{schema}, {quote(source)} string")
+    # Spark would list each source's small folder in a task of its own.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with default_settings(spark, listing_tasks):
+        rows = scan_csv(spark, path, f"{schema}, {quote(source)} string")
     # Spark stores an empty partition value as null.
     return with_columns(rows, {source: f"coalesce({quote(source)}, '')"})

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
@@ -71,11 +72,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """Reads one small UTF-8 file."""
+    """Reads one small UTF-8 file. Damaged content raises ``ValueError``."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise ValueError(f"{path} does not match its checksum") from error
+        raise
     finally:
         stream.close()
 

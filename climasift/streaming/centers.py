@@ -21,12 +21,11 @@ from climasift.streaming import runner
 MEANS_FILE = "means.jsonl"
 
 
-def _collect_summary(means: DataFrame, centers: Centers) -> ClusterSummary | None:
-    """The result of ``update_centroids``, which has at most one row per center; None if it is empty."""
+def _collect_summary(means: DataFrame, centers: Centers) -> ClusterSummary:
+    """The result of ``update_centroids``, which has at most one row per center."""
     rows = sorted(means.collect())
-    if not rows:
-        return None
-    return ClusterSummary(Centers.from_rows(centers.features, [row[:-1] for row in rows]), np.array([row[-1] for row in rows]))
+    counts = np.array([row[-1] for row in rows], dtype=np.int64)
+    return ClusterSummary(Centers.from_rows(centers.features, [row[:-1] for row in rows]), counts)
 
 
 def point_text_means(
@@ -35,9 +34,7 @@ def point_text_means(
     """Keeps ``<output>/means.jsonl`` at the mean and count of all points that each fixed center has attracted."""
 
     def publish(means: DataFrame, _: int) -> None:
-        summary = _collect_summary(means, centers)
-        if summary:
-            model_files.write_centers_jsonl(means.sparkSession, summary, f"{output}/{MEANS_FILE}")
+        model_files.write_centers_jsonl(means.sparkSession, _collect_summary(means, centers), f"{output}/{MEANS_FILE}")
 
     labeled = assign_nearest(parse_points(lines, centers.features, separator), centers)
     writer = update_centroids(labeled, centers.features).writeStream.outputMode("complete").foreachBatch(publish)
@@ -61,10 +58,10 @@ def online_kmeans(points: DataFrame, start: Centers, output: str, interval: str
 
     def learn(batch: DataFrame, batch_id: int) -> None:
         model = read_online_model(batch.sparkSession, output, start, before=batch_id)
-        received = _collect_summary(update_centroids(assign_nearest(batch, model.centers), start.features), start)
-        if received:
-            model = _absorb(model, received)
-        _models(batch.sparkSession, output).write(batch_id, {"centers": model.centers.rows(), "counts": model.counts.tolist()})
+        received = update_centroids(assign_nearest(batch, model.centers), start.features)
+        model = _absorb(model, _collect_summary(received, start))
+        record = {"centers": model.centers.rows(), "counts": model.counts.tolist()}
+        _models(batch.sparkSession, output).write(batch_id, record)
 
     return runner.start(points.writeStream.foreachBatch(learn), output, interval)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from climasift.frames import aggregate, select, typed
+from climasift.operators.assignment import assign_nearest
 from climasift.operators.cleaning import replace_sentinels
 from climasift.operators.columns import union_by_name
 from climasift.plans import upsert, zfilter
@@ -32,7 +33,8 @@ def score_feed(
                 write_parquet(batch.where(f"status {test} '{SCORED}'"), runner.batch_folder(f"{output}/{table}", batch_id))
 
     labeled = select(label_messages(feed, model, rules), ["message_id", "status", "cluster", "distance"])
-    return runner.start(labeled.dropDuplicates(["message_id"]).writeStream.foreachBatch(append), output, interval)
+    writer = runner.drop_repeats(labeled, ["message_id"]).writeStream.foreachBatch(append)
+    return runner.start_with_large_state(feed.sparkSession, writer, output, interval)
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
@@ -46,7 +48,8 @@ def distinct_readings(
 ) -> StreamingQuery:
     """Appends each reading, a day and its features, once to ``<output>/readings``, whatever ids it comes under."""
     readings = replace_sentinels(select(feed, ["obs_date", *rules.features]), rules.features, rules.missing_codes)
-    return runner.start(readings.dropDuplicates().writeStream.option("path", f"{output}/readings").format("parquet"), output, interval)
+    writer = runner.drop_repeats(readings).writeStream.format("parquet").option("path", f"{output}/readings")
+    return runner.start_with_large_state(feed.sparkSession, writer, output, interval)
 
 
 def read_distinct_readings(spark: SparkSession, output: str, rules: ZFilterRules = ZFILTER) -> DataFrame:
@@ -60,8 +63,10 @@ def rejection_counts(
     """Keeps the numbers of inverted, incomplete and sound messages per sender and day of sending."""
     screened = select(zfilter.screen(feed, rules), ["message_id", "sender", "status"], {"sent_date": "date(sent_at)"})
     counts = {status: f"count_if(status = '{status}')" for status in ("inverted", "incomplete", "sound")}
-    totals = aggregate(screened.dropDuplicates(["message_id"]), ["sent_date", "sender"], {"messages": "count(*)", **counts})
-    return runner.start(runner.keep_table_current(totals, f"{output}/counts"), output, interval)
+    distinct = runner.drop_repeats(screened, ["message_id"])
+    totals = aggregate(distinct, ["sent_date", "sender"], {"messages": "count(*)", **counts})
+    writer = runner.keep_table_current(totals, f"{output}/counts")
+    return runner.start_with_large_state(feed.sparkSession, writer, output, interval)
 
 
 def read_rejection_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -72,14 +77,14 @@ def read_rejection_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def daily_regimes(scored: DataFrame) -> DataFrame:
     """Per day of observation and cluster: its distinct ``messages`` and their ``mean_distance``."""
-    distinct = select(scored, ["message_id", "obs_date", "cluster", "distance"]).dropDuplicates(["message_id"])
+    distinct = runner.drop_repeats(select(scored, ["message_id", "obs_date", "cluster", "distance"]), ["message_id"])
     return aggregate(distinct, ["obs_date", "cluster"], {"messages": "count(*)", "mean_distance": "avg(distance)"})
 
 
 def dated_scores(feed: DataFrame, model: RegimeModel, rules: ZFilterRules = ZFILTER) -> DataFrame:
     """The messages that have a day and pass the five-sigma rules, with ``cluster`` and ``distance``."""
-    scored = label_messages(feed.where("obs_date IS NOT NULL"), model, rules).where(f"status = '{SCORED}'")
-    return select(scored, ["message_id", "sent_at", "obs_date", "cluster", "distance"])
+    scored = assign_nearest(zfilter.kept_rows(feed.where("obs_date IS NOT NULL"), model.scales, rules), model.centers)
+    return select(scored, ["message_id", "sent_at", "obs_date", "cluster"], {"distance": "sqrt(squared_distance)"})
 
 
 def regime_counts(
@@ -87,7 +92,8 @@ def regime_counts(
 ) -> StreamingQuery:
     """Keeps :func:`daily_regimes` of the feed, revising earlier days when late readings arrive."""
     totals = daily_regimes(dated_scores(feed, model, rules))
-    return runner.start(runner.keep_table_current(totals, f"{output}/counts"), output, interval)
+    writer = runner.keep_table_current(totals, f"{output}/counts")
+    return runner.start_with_large_state(feed.sparkSession, writer, output, interval)
 
 
 def read_regime_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -10,15 +10,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from climasift.session import default_settings
 from climasift.sources import storage
 from climasift.sources.snapshots import SnapshotTable
 from climasift.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1_000
 
+# For jobs whose state grows with the feed: keep it on disk rather than on the executors' heaps, and
+# checkpoint only what each batch changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive at any depth of a folder, with the declared schema of the named table."""
@@ -32,6 +43,22 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_P
     return reader.text(folder).toDF("line_text")
 
 
+def drop_repeats(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """The distinct rows of a stream or table. ``key`` identifies a row, and is all that a stream remembers of it.
+
+    Unlike in a batch job, Spark shuffles every row of a stream before it deduplicates. Copies are
+    therefore thinned out within each task first, so that a flood of one message swamps no task.
+    """
+    if not df.isStreaming:
+        return df.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return df.mapInArrow(thin_out, df.schema).dropDuplicates(key)
+
+
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Starts a job whose checkpoint lies in its output folder.
 
@@ -42,6 +69,14 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
     return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
 
 
+def start_with_large_state(
+    spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None
+) -> StreamingQuery:
+    """:func:`start` under :data:`LARGE_STATE`, unless the session has chosen otherwise."""
+    with default_settings(spark, LARGE_STATE):
+        return start(writer, output, interval)
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Holds a batch for the length of a ``with`` statement, so that several actions compute it once."""
