@@ -28,8 +28,16 @@ _FLOWS = {
     "clip-report": flows.clip_to_report,
     "impute-clusters": flows.impute_to_clusters,
 }
-_FEED_STREAMS = {"distinct": feed.distinct_readings, "rejections": feed.rejection_counts, "latest": feed.latest_readings}
-_REGIME_STREAMS = {"scores": feed.score_feed, "counts": feed.regime_counts, "closed-days": closed_days.closed_day_regimes}
+_FEED_STREAMS = {
+    "distinct": feed.distinct_readings,
+    "rejections": feed.rejection_counts,
+    "latest": feed.latest_readings,
+}
+_REGIME_STREAMS = {
+    "scores": feed.score_feed,
+    "counts": feed.regime_counts,
+    "closed-days": closed_days.closed_day_regimes,
+}
 
 
 def _clean_impute(spark: SparkSession, args: Namespace) -> None:
@@ -56,7 +64,9 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _quick_centers(spark: SparkSession, args: Namespace) -> None:
     """Fit centers on a sample of Parquet features, and save them as JSON."""
-    report.run_quick_centers_job(spark, args.input, args.output, args.features, args.k, args.fraction, args.key, args.seed)
+    report.run_quick_centers_job(
+        spark, args.input, args.output, args.features, args.k, args.fraction, args.key, args.seed
+    )
 
 
 def _train_text(spark: SparkSession, args: Namespace) -> None:
@@ -116,7 +126,8 @@ def _stream_feed(spark: SparkSession, args: Namespace) -> None:
 def _stream_regimes(spark: SparkSession, args: Namespace) -> None:
     """Label a folder of feed messages: a row per message, running counts or closed days."""
     messages = runner.watch_table(spark, args.input, "observation_feed")
-    _REGIME_STREAMS[args.kind](messages, _regime_model(spark, args), args.output, interval=args.interval).awaitTermination()
+    model = _regime_model(spark, args)
+    _REGIME_STREAMS[args.kind](messages, model, args.output, interval=args.interval).awaitTermination()
 
 
 def _stream_means(spark: SparkSession, args: Namespace) -> None:
@@ -176,7 +187,9 @@ def _add_cleaners(command: Callable[[str, Job], ArgumentParser]) -> None:
 
 
 def _add_trainers(command: Callable[[str, Job], ArgumentParser]) -> None:
-    sweep, quick, text = command("report", _report), command("quick-centers", _quick_centers), command("train-text", _train_text)
+    sweep = command("report", _report)
+    quick = command("quick-centers", _quick_centers)
+    text = command("train-text", _train_text)
     for trainer in (sweep, quick, text):
         trainer.add_argument("--features", nargs="+", default=FEATURES, help="names of the features")
         trainer.add_argument("--seed", type=int, default=SEED, help="seed of all random draws")
@@ -184,14 +197,18 @@ def _add_trainers(command: Callable[[str, Job], ArgumentParser]) -> None:
         trainer.add_argument("--key", help="unique column to sample by, instead of file and position")
     for trainer, settings in ((sweep, kmeans.FIT_SETTINGS), (text, training.STRICT)):
         trainer.add_argument("--max-iterations", type=int, default=settings.max_iterations, help="iteration limit")
-        trainer.add_argument("--tolerance", type=float, default=settings.tolerance, help="largest move that ends training")
+        trainer.add_argument(
+            "--tolerance", type=float, default=settings.tolerance, help="largest move that ends training"
+        )
     sweep.add_argument("--ks", nargs="+", type=int, default=kmeans.SWEEP_KS, help="numbers of clusters to try")
     quick.add_argument("--k", type=int, default=report.QUICK_K, help="number of clusters")
     quick.add_argument("--fraction", type=float, default=report.QUICK_FRACTION, help="share of the points to train on")
     text.add_argument("--k", type=int, default=training.DEFAULT_K, help="number of clusters")
     text.add_argument("--separator", default=",", help="regular expression between the values of a line")
     text.add_argument("--draw-among", type=int, help="start from random points among this many leading ones")
-    text.add_argument("--on-empty", choices=("error", "keep"), default="error", help="what a center without points does")
+    text.add_argument(
+        "--on-empty", choices=("error", "keep"), default="error", help="what a center without points does"
+    )
     text.add_argument("--resumable", action="store_true", help="save every iteration, and go on from a saved one")
 
 
@@ -199,7 +216,9 @@ def _add_table_jobs(command: Callable[[str, Job], ArgumentParser]) -> None:
     command("flow", _flow).add_argument("--kind", choices=_FLOWS, required=True)
     _add_model_options(command("score", _score))
     added = command("upsert", _upsert)
-    added.add_argument("--table", choices=("observations", "observation_feed"), required=True, help="the input's layout")
+    added.add_argument(
+        "--table", choices=("observations", "observation_feed"), required=True, help="the input's layout"
+    )
     added.add_argument("--delivery", required=True, help="name under which readings without a key are set aside")
     command("reload", _reload)
     command("daily-stats", _daily_stats)
@@ -208,7 +227,9 @@ def _add_table_jobs(command: Callable[[str, Job], ArgumentParser]) -> None:
 def _add_streams(command: Callable[[str, Job], ArgumentParser]) -> None:
     def stream(name: str, job: Job) -> ArgumentParser:
         added = command(name, job)
-        added.add_argument("--interval", help='keep running, with a batch every "1 minute" or so; else end when caught up')
+        added.add_argument(
+            "--interval", help='keep running, with a batch every "1 minute" or so; else end when caught up'
+        )
         return added
 
     stream("stream-csv", _stream_csv)

@@ -8,31 +8,41 @@ from dataclasses import dataclass
 from climasift.functions.sql import literal
 
 
+Replacements = tuple[tuple[str, str], ...]
+
+
 @dataclass(frozen=True)
 class NamingRule:
-    """Regular-expression replacements, applied in order to the lower-cased name.
+    """Regular-expression replacements that are applied in order, ``before`` and ``after`` lower-casing.
 
     The same rule serves a DataFrame's column names (call it) and header text that is held in a
     column (:meth:`sql`).
     """
 
-    replacements: tuple[tuple[str, str], ...]
+    before: Replacements = ()
+    after: Replacements = ()
 
     def __call__(self, name: str) -> str:
-        name = name.strip().lower()
-        for pattern, replacement in self.replacements:
-            name = re.sub(pattern, replacement, name)
-        return name
+        return _replace(_replace(name.strip(), self.before).lower(), self.after)
 
     def sql(self, trimmed_name: str) -> str:
         """The rule as an expression over a name that is already trimmed."""
-        name = f"lower({trimmed_name})"
-        for pattern, replacement in self.replacements:
-            name = f"regexp_replace({name}, {literal(pattern)}, {literal(replacement)})"
-        return name
+        return _replace_in_sql(f"lower({_replace_in_sql(trimmed_name, self.before)})", self.after)
+
+
+def _replace(name: str, replacements: Replacements) -> str:
+    for pattern, replacement in replacements:
+        name = re.sub(pattern, replacement, name)
+    return name
+
+
+def _replace_in_sql(name: str, replacements: Replacements) -> str:
+    for pattern, replacement in replacements:
+        name = f"regexp_replace({name}, {literal(pattern)}, {literal(replacement)})"
+    return name
 
 
 # "Wind (m/s)" becomes "wind_(m/s)", "wind_m_s" and "wind_m_per_s".
-SIMPLE = NamingRule(((" ", "_"),))
-SNAKE = NamingRule((("[^a-z0-9]+", "_"), ("^_|_$", "")))
-SAFE = NamingRule((("%", "pct"), ("/", "_per_"), *SNAKE.replacements))
+SIMPLE = NamingRule(after=((" ", "_"),))
+SNAKE = NamingRule(after=(("[^a-z0-9]+", "_"), ("^_|_$", "")))
+SAFE = NamingRule(before=(("%", "pct"), ("/", "_per_"), ("[^A-Za-z0-9]+", "_"), ("^_|_$", "")))

@@ -45,10 +45,11 @@ def label_where(
     """Keeps all rows and labels those that meet ``condition``, which must be points. Others get nulls."""
     if not centers.clusters:
         raise ValueError("Cannot label points with a model that has no centers")
-    if layout is None and centers.vectors.size <= MAX_UNROLLED_TERMS:
+    by_name = PointLayout.of(centers.features)
+    if layout in (None, by_name) and centers.vectors.size <= MAX_UNROLLED_TERMS:
         nearest = _by_expression(df, centers)
     else:
-        nearest = _by_kernel(df, f"IF({condition}, {(layout or PointLayout.of(centers.features)).vector}, NULL)", centers)
+        nearest = _by_kernel(df, f"IF({condition}, {(layout or by_name).vector}, NULL)", centers)
     labels = {cluster: f"IF({condition}, _cluster, NULL)", squared_distance: f"IF({condition}, _distance, NULL)"}
     return select(nearest, [name for name in df.columns if name not in labels], labels)
 
@@ -62,7 +63,9 @@ def _by_expression(df: DataFrame, centers: Centers) -> DataFrame:
     )
     # Spark computes a repeated subexpression once, in a method of its own. That keeps the distances
     # from making the method of the surrounding joins and aggregates too long to compile.
-    nearest = sql.struct({"at": f"array_position({distances}, array_min({distances}))", "distance": f"array_min({distances})"})
+    nearest = sql.struct(
+        {"at": f"array_position({distances}, array_min({distances}))", "distance": f"array_min({distances})"}
+    )
     measured = with_columns(with_columns(df, values), {"_nearest": nearest})
     cluster = f"element_at({sql.array(f'int({number})' for number in centers.clusters)}, int(_nearest.at))"
     return with_columns_once(measured, {"_cluster": cluster, "_distance": "_nearest.distance"})

@@ -45,6 +45,12 @@ class Lookup:
         }
         return cls(table, key, weight, **aggregate_row(table, measures).asDict())
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within the session's broadcast limit."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.size_bytes <= int(limit)
+
     def where(self, condition: str) -> Lookup:
         """The keys that meet a condition. The measurements remain as upper bounds."""
         return replace(self, table=self.table.where(condition))
@@ -56,13 +62,12 @@ class Lookup:
         shuffle in which every key is spread over as many tasks as its share of the rows calls for.
         A null key is a key like any other.
         """
-        settings = rows.sparkSession.conf
         matches = f"{quote(self.key)} <=> _key"
         wanted = {"_key": quote(self.key), **columns}
-        if self.size_bytes <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+        if self.is_small:
             return rows.join(F.broadcast(select(self.table, [], wanted)), F.expr(matches)).drop("_key")
 
-        rows_per_task = max(self.total_weight / int(settings.get("spark.sql.shuffle.partitions")), 1.0)
+        rows_per_task = max(self.total_weight / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1.0)
         salts = f"greatest(int(ceil({quote(self.weight)} / {literal(rows_per_task)})), 1)"
         copies = select(self.table, [], {**wanted, "_copy": f"explode(sequence(0, {salts} - 1))"})
         # Fewer keys than there are shuffle partitions can hold more than one partition's share.

@@ -22,7 +22,9 @@ from climasift.operators.scaling import assemble_vector
 _VECTOR = "_features"
 
 
-def fit_model(df: DataFrame, features: Sequence[str], k: int, seed: int = SEED, max_iterations: int = 20) -> PipelineModel:
+def fit_model(
+    df: DataFrame, features: Sequence[str], k: int, seed: int = SEED, max_iterations: int = 20
+) -> PipelineModel:
     """Fits a vector assembler and k-means on the complete rows."""
     assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iterations, featuresCol=_VECTOR, predictionCol="cluster")

@@ -45,7 +45,8 @@ def _fine_bucket(value: str, low: str, high: str, count: str, buckets: int) -> s
 
     Buckets are integers because Spark groups those much faster. The hash of one double is unique.
     """
-    return f"IF({count} <= {buckets}, xxhash64({value}), floor(try_divide({value} - {low}, {high} - {low}) * {buckets}))"
+    even = f"floor(try_divide({value} - {low}, {high} - {low}) * {buckets})"
+    return f"IF({count} <= {buckets}, xxhash64({value}), {even})"
 
 
 def rank_of(probability: float, count: int) -> int:
@@ -209,6 +210,9 @@ def _bucket_at(histogram: DataFrame, index: str) -> DataFrame:
     in_order = "OVER (PARTITION BY key ORDER BY low)"
     placed = with_columns(
         histogram,
-        {"below": f"below + sum(count) {in_order} - count", "next_value": f"coalesce(lead(low) {in_order}, next_value)"},
+        {
+            "below": f"below + sum(count) {in_order} - count",
+            "next_value": f"coalesce(lead(low) {in_order}, next_value)",
+        },
     )
     return placed.where(f"value_count = 0 OR {index} BETWEEN below AND below + count - 1").drop("bucket")

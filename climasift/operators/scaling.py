@@ -33,7 +33,9 @@ Scales = Mapping[str, Scale | FeatureStats]
 def zscore(df: DataFrame, scales: Scales) -> DataFrame:
     """Replaces each column that has a scale by ``(x - mean) / std``. Works on streams too."""
     return with_columns(
-        df, {name: numeric.standardize(quote(name), scales[name].mean, scales[name].std) for name in present(df, scales)}
+        df, {
+            name: numeric.standardize(quote(name), scales[name].mean, scales[name].std) for name in present(df, scales)
+        }
     )
 
 

@@ -77,12 +77,16 @@ def silhouette_by_point(
     page = shapes.orderBy("label").limit(clusters_per_pass + 1).collect()
     while len(page) > clusters_per_pass:
         rows = materialize(rows.mapInArrow(_comparer(page[:-1], label), rows.schema), "silhouette")
-        page = shapes.where(f"label >= {literal(page[-1].label)}").orderBy("label").limit(clusters_per_pass + 1).collect()
+        remaining = shapes.where(f"label >= {literal(page[-1].label)}")
+        page = remaining.orderBy("label").limit(clusters_per_pass + 1).collect()
     rows = rows.mapInArrow(_comparer(page, label), rows.schema)
 
     a, has_neighbor = "(_own * _size / (_size - 1))", f"_neighbor != {quote(label)}"
     score = sql.case([("_size = 1", "0D"), (f"{a} = _other", "0D")], f"(_other - {a}) / greatest({a}, _other)")
-    result = {"neighbor_cluster": f"IF({has_neighbor}, _neighbor, NULL)", "silhouette": f"IF({has_neighbor}, {score}, NULL)"}
+    result = {
+        "neighbor_cluster": f"IF({has_neighbor}, _neighbor, NULL)",
+        "silhouette": f"IF({has_neighbor}, {score}, NULL)",
+    }
     return select(rows, [*keep, label], result)
 
 
@@ -138,16 +142,31 @@ def estimate_euclidean_silhouette(
         member, _ = kernels.nearest(block, vectors)
         return member @ np.linalg.norm(block - means.T @ member, axis=0)
 
-    radii = points.reduce(radius_sums) / sizes
-    chance = sql.case((f"_cluster_no = {c}", literal(partners / size)) for c, size in zip(centers.clusters, sizes, strict=True))
-    labeled = assign_nearest(points.rows, centers, cluster="_cluster_no")
-    drawn = labeled.where(f"{uniform_draw(key, seed)} < {chance}").selectExpr("_cluster_no", points.layout.vector).collect()
-    samples = [np.array(sorted(vector for number, vector in drawn if number == cluster)) for cluster in centers.clusters]
-    corrections = radii - [np.linalg.norm(sample - mean, axis=1).mean() for sample, mean in zip(samples, means, strict=True)]
+    samples = _sample_clusters(points, centers, partners / sizes, uniform_draw(key, seed))
+    sampled_radii = [np.linalg.norm(sample - mean, axis=1).mean() for sample, mean in zip(samples, means, strict=True)]
+    corrections = points.reduce(radius_sums) / sizes - sampled_radii
+    variances = _variances(totals)[totals.occupied]
 
     def score_sum(block: np.ndarray) -> np.ndarray:
-        sampled = np.array([kernels.mean_distance_to(block, sample) for sample in samples])
-        mean_distances = np.maximum(sampled + corrections[:, None], 0)
-        return np.array(kernels.silhouette_sum(mean_distances, kernels.nearest(block, vectors)[0], sizes))
+        member, _ = kernels.nearest(block, vectors)
+        # A mean distance lies between the distance to the mean and the root of the mean squared
+        # distance, which rules out most clusters as a point's neighbor.
+        to_means = kernels.squared_distances(block, means)
+        reach = np.where(member > 0, np.inf, to_means + variances[:, None]).min(axis=0)
+        mean_distances = np.full(member.shape, np.inf)
+        for i, needed in enumerate((member > 0) | (to_means <= reach)):
+            mean_distances[i, needed] = kernels.mean_distance_to(block[:, needed], samples[i]) + corrections[i]
+        return np.array(kernels.silhouette_sum(np.maximum(mean_distances, 0), member, sizes))
 
     return float(points.reduce(score_sum) / totals.points)
+
+
+def _sample_clusters(points: PointSet, centers: Centers, chances: np.ndarray, draw: str) -> list[np.ndarray]:
+    """For each center, those of its points whose ``draw`` is under its chance."""
+    of_cluster = zip(centers.clusters, chances, strict=True)
+    threshold = sql.case((f"_label = {cluster}", literal(chance)) for cluster, chance in of_cluster)
+    labeled = assign_nearest(
+        points.rows.where(f"{draw} < {literal(chances.max())}"), centers, "_label", layout=points.layout
+    )
+    drawn = labeled.where(f"{draw} < {threshold}").selectExpr("_label", points.layout.vector).collect()
+    return [np.array(sorted(vector for label, vector in drawn if label == cluster)) for cluster in centers.clusters]

@@ -69,7 +69,9 @@ def null_profile(
     return aggregate_per_column(df, columns, measures, label="column_name")
 
 
-def value_census(df: DataFrame, columns: Sequence[str], codes: Sequence[int], bounds: Mapping[str, Bounds]) -> DataFrame:
+def value_census(
+    df: DataFrame, columns: Sequence[str], codes: Sequence[int], bounds: Mapping[str, Bounds]
+) -> DataFrame:
     """Per column, how many values are not finite, equal each code, or lie below, above or in range."""
 
     def measures(name: str) -> dict[str, str]:

@@ -33,7 +33,9 @@ def cluster_profile(labeled: DataFrame, features: Sequence[str]) -> DataFrame:
     spreads = {f"{moment}_{name}": moments(quote(name))[moment] for moment in ("mean", "std") for name in features}
     profile = checkpoint(aggregate(labeled, ["cluster"], {"count": "count(*)", **spreads}))
     (total,) = aggregate_row(profile, {"total": "sum(count)"})
-    return select(profile, ["cluster", "count"], {"share": f"count / {literal(total)}", **{n: quote(n) for n in spreads}})
+    return select(
+        profile, ["cluster", "count"], {"share": f"count / {literal(total)}", **{n: quote(n) for n in spreads}}
+    )
 
 
 def extreme_points(labeled: DataFrame, key: str, places: int) -> DataFrame:
@@ -70,7 +72,10 @@ def crosstab(labeled: DataFrame, old: str, new: str) -> DataFrame:
 
 
 def leading_cluster(labeled: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: its ``count``, how many ``clusters`` occur, the ``top_cluster`` (lowest of equals) and its ``top_count``."""
+    """Per group: its ``count``, how many ``clusters`` occur, the ``top_cluster`` and its ``top_count``.
+
+    Of equally frequent clusters the lowest is on top.
+    """
     counts = aggregate(labeled, [*by, "cluster"], {"points": "count(*)"})
     leaders = {
         "count": "sum(points)",

@@ -41,15 +41,15 @@ def detect_percent(df: DataFrame, column: str, by: str) -> DataFrame:
     return select(aggregate(df, [by], sides), [by, "row_count"], {"is_percent": is_percent})
 
 
-def rescale_percent(df: DataFrame, column: str, by: str, verdicts: DataFrame | None = None) -> DataFrame:
-    """In the sources that are in percent, clamps the column to 0..100 and divides it by 100.
+def rescale_percent(df: DataFrame, column: str, by: str) -> DataFrame:
+    """In the sources that are in percent, clamps the column to 0..100 and divides it by 100."""
+    return apply_units(df, column, Lookup.of(detect_percent(df, column, by), by, "row_count"))
 
-    The units are detected from ``df`` unless ``verdicts`` from :func:`detect_percent` are given.
-    Rows of a source that has no verdict are left out.
-    """
-    units = Lookup.of(detect_percent(df, column, by) if verdicts is None else verdicts, by, "row_count")
+
+def apply_units(df: DataFrame, column: str, verdicts: Lookup) -> DataFrame:
+    """:func:`rescale_percent` by given verdicts. Rows of a source that has none are left out."""
     fraction = f"IF(_is_percent, {numeric.clamp(quote(column), (0.0, 100.0))} / 100, {quote(column)})"
-    return with_columns(units.join(df, {"_is_percent": "is_percent"}), {column: fraction}).drop("_is_percent")
+    return with_columns(verdicts.join(df, {"_is_percent": "is_percent"}), {column: fraction}).drop("_is_percent")
 
 
 def unit_report(df: DataFrame, column: str, by: str) -> DataFrame:

@@ -17,30 +17,37 @@ from climasift.frames import aggregate, select
 from climasift.functions.numeric import standardize
 from climasift.functions.sql import quote
 from climasift.operators import cleaning, columns, scaling, statistics, units
+from climasift.operators.lookup import Lookup
 from climasift.presets import CLIP, ClipRules
 from climasift.sources.delimited import CsvFiles, scan_csv_tolerant
 from climasift.sources.model_files import write_stats_json
 from climasift.sources.sinks import write_csv, write_parquet
+from climasift.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
 STATS_FILE = "feature_stats.json"
 
 
-def clean_clip(df: DataFrame, source: str, rules: ClipRules = CLIP, only: DataFrame | None = None) -> DataFrame:
+def clean_clip(
+    df: DataFrame, source: str, rules: ClipRules = CLIP, only: DataFrame | None = None, reused: bool = False
+) -> DataFrame:
     """Cleans the features of ``df``, whose ``source`` column names each row's file. Other columns pass through.
 
     A file's unit is decided from all of its humidity values, also those of incomplete rows. Codes
     count as missing from the start, or a -9999 in a file of percentages would be clamped into a
     valid 0. ``only`` is an optional table of the sources to keep.
+
+    The result is cheap to compute again unless there are too many files to broadcast their units.
+    In that case a result that will be ``reused`` is stored, so that the rows are shuffled only once.
     """
     humidity = cleaning.replace_sentinels(df, [rules.percent_column], rules.missing_codes)
-    verdicts = units.detect_percent(humidity, rules.percent_column, source)
-    if only is not None:
-        verdicts = verdicts.join(only, source, "left_semi")
+    detected = units.detect_percent(humidity, rules.percent_column, source)
+    verdicts = Lookup.of(detected if only is None else detected.join(only, source, "left_semi"), source, "row_count")
     complete = cleaning.drop_incomplete(df, rules.features, rules.missing_codes)
-    fractions = units.rescale_percent(complete, rules.percent_column, source, verdicts)
-    return cleaning.log1p_columns(cleaning.clip_bounds(fractions, rules.bounds), rules.log_columns)
+    fractions = units.apply_units(complete, rules.percent_column, verdicts)
+    cleaned = cleaning.log1p_columns(cleaning.clip_bounds(fractions, rules.bounds), rules.log_columns)
+    return materialize(cleaned, "cleaned") if reused and not verdicts.is_small else cleaned
 
 
 def fit_and_save_stats(cleaned: DataFrame, output: str, rules: ClipRules = CLIP) -> statistics.Stats:
@@ -89,7 +96,7 @@ def load_files(files: CsvFiles, report_path: str, rules: ClipRules = CLIP) -> Da
     write_csv(load.report, report_path)
     by_status = aggregate(load.report, ["status"], {"files": "count(*)"}).collect()
     log.info("Files by status: %s; each is listed in %s", dict(sorted(by_status)), report_path)
-    return clean_clip(load.parsed, "file_path", rules, only=load.loaded_files())
+    return clean_clip(load.parsed, "file_path", rules, only=load.loaded_files(), reused=True)
 
 
 def run_clip_job(spark: SparkSession, input_folder: str, output: str, rules: ClipRules = CLIP) -> ClipResult:

@@ -26,8 +26,12 @@ def cleaner_agreement(
     verdicts = {
         "first_is_kept": is_ordered(impute.ordered_pair),
         "clip_keeps": is_complete(clip.features, clip.missing_codes),
-        "zfilter_keeps": f"{is_complete(zfilter.features, zfilter.missing_codes)} AND {is_ordered(zfilter.ordered_pair)}",
+        "zfilter_keeps": sql.all_of(
+            [is_complete(zfilter.features, zfilter.missing_codes), is_ordered(zfilter.ordered_pair)]
+        ),
     }
     judged = select(distinct_readings(df, impute), ["copies"], {n: f"({rule}) IS TRUE" for n, rule in verdicts.items()})
     counted = judged.selectExpr("*", "stack(2, first_is_kept, 1L, false, copies - 1) AS (impute_keeps, rows)")
-    return aggregate(counted.where("rows > 0"), ["impute_keeps", "clip_keeps", "zfilter_keeps"], {"row_count": "sum(rows)"})
+    return aggregate(
+        counted.where("rows > 0"), ["impute_keeps", "clip_keeps", "zfilter_keeps"], {"row_count": "sum(rows)"}
+    )

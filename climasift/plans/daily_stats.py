@@ -25,7 +25,9 @@ def load_days(messages: DataFrame, folder: str, rules: ZFilterRules = ZFILTER) -
     values = map_columns(screened, rules.features, "IF(status = 'sound', {}, NULL)".format)
 
     table = _table(messages.sparkSession, folder)
-    days = with_columns(statistics.summarize(values, rules.features, ["sent_date"]), {"load_no": str(table.version + 1)})
+    days = with_columns(
+        statistics.summarize(values, rules.features, ["sent_date"]), {"load_no": str(table.version + 1)}
+    )
     if table.exists:
         moments = [name for name in days.columns if name not in (*_KEY, "load_no")]
         days = greatest_per_key(days.unionByName(table.read()), _KEY, ["load_no", *moments])

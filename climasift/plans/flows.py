@@ -31,7 +31,10 @@ def zfilter_to_lloyd(
 
 def clip_to_report(archive: DataFrame, output: str, rules: ClipRules = CLIP) -> DataFrame:
     """The best clustering of the written z-scores. Writes the cleaner's outputs and, in ``report``, the trainer's."""
-    written = clip.write_outputs(clip.clean_clip(archive, "source_file", rules), output, ["row_id"], rules)
+    readings = select(archive, ["row_id", "source_file", *rules.features])
+    written = clip.write_outputs(
+        clip.clean_clip(readings, "source_file", rules, reused=True), output, ["row_id"], rules
+    )
     return report.cluster_report(written.zscores, "row_id", f"{output}/report", rules.features)
 
 

@@ -19,7 +19,7 @@ from climasift.functions import naming
 from climasift.operators import cleaning, columns, imputation, scaling, statistics, trimming
 from climasift.presets import IMPUTE, ImputeRules
 from climasift.sources.sinks import write_csv, write_report_csv
-from climasift.sources.storage import materialize
+from climasift.sources.storage import materialize, publish_json
 from climasift.sources.tables import scan_csv
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,9 @@ class ImputeResult:
     def imputation_report(self) -> DataFrame:
         """Each column that had gaps: how many were filled, and with which mean."""
         rows = [(fill.column, fill.nulls, fill.mean) for fill in self.fills]
-        return local_frame(self.distinct.sparkSession, rows, "column_name string, affected_values bigint, fill_mean double")
+        return local_frame(
+            self.distinct.sparkSession, rows, "column_name string, affected_values bigint, fill_mean double"
+        )
 
     def outlier_report(self) -> DataFrame:
         """Each trim in order, with its bounds and losses."""
@@ -100,7 +102,9 @@ def clean_impute(df: DataFrame, rules: ImputeRules = IMPUTE) -> ImputeResult:
     """
     distinct = materialize(distinct_readings(df, rules, _COPIES), "distinct")
     ordered = cleaning.filter_ordered_pair(distinct.drop(_COPIES), *rules.ordered_pair)
-    fills, ordered_rows = imputation.fit_means(ordered, columns.numeric_columns(ordered, [rules.order_key, *rules.lineage]))
+    fills, ordered_rows = imputation.fit_means(
+        ordered, columns.numeric_columns(ordered, [rules.order_key, *rules.lineage])
+    )
     filled = imputation.apply_fills(ordered, fills)
     trims = trimming.fit_trims(filled, present(df, rules.measures), rules.trim_range, rules.rank_error, ordered_rows)
     return ImputeResult(rules, distinct, trimming.apply_trims(filled, trims), ordered_rows, fills, trims)
@@ -125,15 +129,20 @@ def run_impute_job(
     schema: str | None = None,
     multiline: bool = False,
 ) -> ImputeResult:
-    """Cleans CSV files that share a header, writes the outputs, and logs what was found and lost.
+    """Cleans CSV files that share a header and writes the outputs.
 
-    Headers such as ``Max Temperature`` become ``max_temperature``. ``schema`` and ``multiline``
-    are as for ``sources.tables.scan_csv``.
+    The input's shape, its missing values and the rows lost are logged and kept in
+    ``<output>/run_report.json``. Headers such as ``Max Temperature`` become ``max_temperature``.
+    ``schema`` and ``multiline`` are as for ``sources.tables.scan_csv``.
     """
     result = clean_impute(columns.normalize_names(scan_csv(spark, input_path, schema, multiline), naming.SNAKE), rules)
-    profile = result.raw_profile().collect()
-    log.info("Read %d rows of %d columns from %s", profile[0].total_rows, len(profile), input_path)
-    log.info("Missing values: %s", {row.column_name: row.missing_count for row in profile})
+    missing = {row.column_name: row.missing_count for row in result.raw_profile().collect()}
+    summary = result.summary().collect()[0].asDict()
+    log.info("Read %d rows of %d columns from %s", summary["raw_rows"], len(missing), input_path)
+    log.info("Missing values: %s", missing)
+    log.info("Cleaning summary: %s", summary)
     write_outputs(result, output)
-    log.info("Cleaning summary: %s", result.summary().collect()[0].asDict())
+    publish_json(
+        spark, f"{output}/run_report.json", {"raw_columns": len(missing), "missing_values": missing, **summary}
+    )
     return result

@@ -55,19 +55,26 @@ def run_scoring_job(archive: DataFrame, model: RegimeModel, output: str, rules:
 def site_regimes(labeled: DataFrame) -> DataFrame:
     """Per site: its readings, how many regimes they fall in, the most frequent one and its share."""
     leaders = summaries.leading_cluster(labeled, COORDINATES)
-    return leaders.selectExpr(*COORDINATES, "count AS readings", "clusters", "top_cluster", "top_count / count AS top_share")
+    return leaders.selectExpr(
+        *COORDINATES, "count AS readings", "clusters", "top_cluster", "top_count / count AS top_share"
+    )
 
 
 def regime_share_by_month(labeled: DataFrame) -> DataFrame:
     """Per month and regime: its readings, their share of the month, and their mean midpoint temperature."""
-    dated = with_columns(cleaning.add_midpoint(labeled, *TEMPERATURES, "midpoint"), {"month_start": "trunc(obs_date, 'month')"})
-    return summaries.cluster_shares(dated, "month_start", {"avg_temp": "avg(midpoint)"}).withColumnRenamed("count", "readings")
+    dated = with_columns(
+        cleaning.add_midpoint(labeled, *TEMPERATURES, "midpoint"), {"month_start": "trunc(obs_date, 'month')"}
+    )
+    shares = summaries.cluster_shares(dated, "month_start", {"avg_temp": "avg(midpoint)"})
+    return shares.withColumnRenamed("count", "readings")
 
 
 def center_map(points: DataFrame, model: RegimeModel) -> DataFrame:
     """Every center in degrees and physical units, with the ``count`` and ``share`` of the points it attracts."""
     sizes = dict(summaries.cluster_sizes(assign_nearest(points, model.centers)).collect())
-    counted = model.centers.to_frame(points.sparkSession, {"count bigint": [sizes.get(c, 0) for c in model.centers.clusters]})
+    counted = model.centers.to_frame(
+        points.sparkSession, {"count bigint": [sizes.get(c, 0) for c in model.centers.clusters]}
+    )
     physical = scaling.restore_units(counted, model.scales, LOG_FEATURES)
     return with_columns(physical, {"share": f"try_divide(count, {sum(sizes.values())})"})
 

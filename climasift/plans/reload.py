@@ -56,7 +56,11 @@ def _compare(archive: DataFrame, loaded: DataFrame) -> DataFrame:
     action = sql.first_label(
         {"added": "load_no IS NULL", "replaced": "rows_now != row_count OR checksum_now != checksum"}, "unchanged"
     )
-    state = {"row_count": "coalesce(rows_now, row_count)", "checksum": "coalesce(checksum_now, checksum)", "action": action}
+    state = {
+        "row_count": "coalesce(rows_now, row_count)",
+        "checksum": "coalesce(checksum_now, checksum)",
+        "action": action,
+    }
     return select(seen.join(loaded, SOURCE, "full"), [SOURCE, "load_no"], state)
 
 

@@ -98,8 +98,9 @@ def cluster_report(
     """Chooses k by silhouette and writes five CSV tables about the winner; no winner is an error.
 
     The tables are ``silhouette_per_k``, ``cluster_counts``, ``cluster_centers``,
-    ``cluster_feature_means`` and ``lonlat_sample``. Returns a row per winning center with its
-    ``count``, ``mean_<feature>``, ``best_k``, ``silhouette`` and ``total_points``.
+    ``cluster_feature_means`` and ``lonlat_sample``; ``centers_k<k>.json`` is the model for
+    scoring. Returns a row per winning center with its ``count``, ``mean_<feature>``, ``best_k``,
+    ``silhouette`` and ``total_points``.
     """
     spark = df.sparkSession
     with PointSet(df, features) as points:
@@ -111,7 +112,9 @@ def cluster_report(
     totals = best.totals
     log.info("Best k=%d with silhouette %.4f on %d points", sweep.best_k, best.silhouette, totals.points)
 
-    means = {f"mean_{name}": np.where(totals.occupied, totals.means().vectors[:, i], None) for i, name in enumerate(features)}
+    means = {
+        f"mean_{name}": np.where(totals.occupied, totals.means().vectors[:, i], None) for i, name in enumerate(features)
+    }
     winner = totals.centers.to_frame(
         spark,
         {
@@ -122,8 +125,13 @@ def cluster_report(
             "total_points bigint": totals.points,
         },
     )
-    for table, shown in (("cluster_counts", ["count"]), ("cluster_centers", features), ("cluster_feature_means", means)):
+    for table, shown in (
+        ("cluster_counts", ["count"]),
+        ("cluster_centers", features),
+        ("cluster_feature_means", means),
+    ):
         write_report_csv(select(winner, ["cluster", *shown]), f"{output}/{table}")
+    write_centers_json(spark, totals.centers, f"{output}/centers_k{sweep.best_k}.json")
     write_coordinate_sample(coordinate_sample(df, totals.centers, key, seed=seed), key, output)
     return winner
 

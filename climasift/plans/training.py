@@ -87,7 +87,9 @@ def _train_and_publish(
     spark = points.rows.sparkSession
     journal = Journal(spark, f"{output}/iterations")
     progress = (resumable and _load_progress(journal, points.layout.names, k)) or _Progress(0, choose_start())
-    remaining = () if progress.converged else lloyd.kmeans_lloyd(points, progress.centers, settings, progress.iterations)
+    remaining = () if progress.converged else lloyd.kmeans_lloyd(
+        points, progress.centers, settings, progress.iterations
+    )
     for iteration in remaining:
         progress = _Progress(iteration.number, iteration.centers, iteration.converged)
         if resumable:

@@ -23,6 +23,11 @@ _PRECEDENCE = ("sent_at", "origin_id", "origin")
 _YEAR = "string(year(obs_date))"
 _SCHEMA = f"obs_date date, {typed(FEATURES, 'double')}, sent_at timestamp_ntz, origin_id bigint, origin string"
 
+# Small deliveries wait, as partitions of their own, until they reach this share of the table or this number.
+_WAITING = "waiting-"
+_MAX_WAITING_SHARE = 0.1
+_MAX_WAITING_PARTS = 500
+
 
 def archive_readings(observations: DataFrame) -> DataFrame:
     """Archive rows in the table's layout. Their null ``sent_at`` ranks below every message."""
@@ -42,23 +47,42 @@ def _readings(df: DataFrame, *precedence: str) -> DataFrame:
 def merge_readings(readings: DataFrame, folder: str, delivery: str) -> None:
     """Merges readings into the table in ``folder``, which the first merge creates.
 
-    Only the years that the readings touch are rewritten, and the change becomes visible all at
-    once. Readings without a site or day are set aside in ``<folder>/unkeyed/delivery=<delivery>``.
+    The change becomes visible all at once, and rewrites only the years that it touches. Deliveries
+    that are small beside the table rewrite nothing: they are stored next to it until together they
+    are worth a rewrite. Readings without a site or day are set aside in
+    ``<folder>/unkeyed/delivery=<delivery>``.
     """
     has_key = sql.all_of(f"{name} IS NOT NULL" for name in KEY)
     write_parquet(readings.where(f"NOT {has_key}"), f"{folder}/unkeyed/delivery={delivery}")
 
-    table = _table(readings.sparkSession, folder)
-    candidates = readings.where(has_key)
+    table, keyed = _table(readings.sparkSession, folder), readings.where(has_key)
+    waiting = _waiting_parts(table)
+    merged_rows, waiting_rows = table.note.get("merged_rows", 0), table.note.get("waiting_rows", 0) + keyed.count()
+    if waiting_rows < _MAX_WAITING_SHARE * merged_rows and len(waiting) < _MAX_WAITING_PARTS:
+        part = sql.literal(f"{_WAITING}{table.version + 1}")
+        table.replace(_winners(keyed), part, note={"merged_rows": merged_rows, "waiting_rows": waiting_rows})
+        return
+
     if table.exists:
-        years = {year for (year,) in candidates.selectExpr(_YEAR).distinct().collect()}
-        candidates = candidates.unionByName(table.read(years))
-    table.replace(greatest_per_key(candidates, KEY, [*_PRECEDENCE, *VALUES]), _YEAR)
+        keyed = keyed.unionByName(table.read(waiting))
+        years = {year for (year,) in keyed.selectExpr(_YEAR).distinct().collect()}
+        keyed = keyed.unionByName(table.read(years))
+    table.replace(_winners(keyed), _YEAR, waiting, note={"merged_rows": merged_rows + waiting_rows})
 
 
 def current_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The table: site, day, ``origin`` (``feed`` or ``archive``), ``origin_id`` and the other features."""
-    return select(_table(spark, folder).read(), [*KEY, "origin", "origin_id", *VALUES])
+    table = _table(spark, folder)
+    current = _winners(table.read()) if _waiting_parts(table) else table.read()
+    return select(current, [*KEY, "origin", "origin_id", *VALUES])
+
+
+def _winners(readings: DataFrame) -> DataFrame:
+    return greatest_per_key(readings, KEY, [*_PRECEDENCE, *VALUES])
+
+
+def _waiting_parts(table: SnapshotTable) -> set[str]:
+    return {part for part in table.parts if part.startswith(_WAITING)}
 
 
 def _table(spark: SparkSession, folder: str) -> SnapshotTable:

@@ -20,9 +20,9 @@ from climasift.operators import cleaning, columns, scaling, statistics
 from climasift.operators.scaling import Scales
 from climasift.presets import ZFILTER, ZFilterRules
 from climasift.sources.delimited import CsvFiles
-from climasift.sources.model_files import write_stats_csv
+from climasift.sources.model_files import STATS_FOLDER, write_stats_csv
 from climasift.sources.sinks import write_csv_by_source
-from climasift.sources.storage import materialize
+from climasift.sources.storage import materialize, publish_json
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,10 @@ ZSCORES_FOLDER = "zscores"
 def screen(df: DataFrame, rules: ZFilterRules = ZFILTER) -> DataFrame:
     """Makes missing values null and adds a ``status``: ``inverted``, else ``incomplete``, else ``sound``."""
     low, high = map(quote, rules.ordered_pair)
-    faults = {"inverted": f"{low} > {high}", "incomplete": sql.any_of(f"{quote(name)} IS NULL" for name in rules.features)}
+    faults = {
+        "inverted": f"{low} > {high}",
+        "incomplete": sql.any_of(f"{quote(name)} IS NULL" for name in rules.features),
+    }
     marked = cleaning.replace_sentinels(df, rules.features, rules.missing_codes)
     return with_columns(marked, {"status": sql.first_label(faults, "sound")})
 
@@ -84,7 +87,8 @@ class ZFilterResult:
         """A row per value beyond the limit: the ``keep`` columns, ``feature``, ``raw_value`` and ``z``."""
         features, limit = self.rules.features, self.rules.z_limit
         raw = with_columns(self.raw, {f"_raw{i}": f"double({quote(name)})" for i, name in enumerate(features)})
-        outliers = scaling.zscore(sound_rows(raw, self.rules), self.stats).where(cleaning.exceeds_limit(features, limit))
+        scored = scaling.zscore(sound_rows(raw, self.rules), self.stats)
+        outliers = scored.where(cleaning.exceeds_limit(features, limit))
         values = sql.array(
             sql.struct({"feature": literal(name), "raw_value": f"_raw{i}", "z": quote(name)})
             for i, name in enumerate(features)
@@ -99,7 +103,10 @@ class ZFilterResult:
             z = kept.get(name)
             after = (z.count, used.mean + z.mean * used.std, z.std * used.std) if z else (0, None, None)
             rows.append((name, used.count, used.mean, used.std, *after))
-        schema = "feature string, count bigint, mean double, std double, kept_count bigint, kept_mean double, kept_std double"
+        schema = (
+            "feature string, count bigint, mean double, std double, "
+            "kept_count bigint, kept_mean double, kept_std double"
+        )
         return local_frame(self.raw.sparkSession, rows, schema)
 
 
@@ -123,10 +130,11 @@ def write_outputs(result: ZFilterResult, output: str, source: str, order_key: st
 def run_zfilter_job(
     spark: SparkSession, input_folder: str, output: str, rules: ZFilterRules = ZFILTER
 ) -> ZFilterResult | None:
-    """Cleans the comma-separated CSV files at any depth of a folder, and logs the lines lost.
+    """Cleans the comma-separated CSV files at any depth of a folder.
 
-    ``output`` is then ready as the input of the text trainer. Without any CSV file the job says
-    so, writes nothing and returns None.
+    ``output`` is then ready as the input of the text trainer. The lines lost are logged and kept in
+    ``<output>/_stats/run_report.json``. Without any CSV file the job says so, writes nothing and
+    returns None.
     """
     try:
         files = CsvFiles.from_folder(spark, input_folder).with_delimiter(",")
@@ -140,6 +148,7 @@ def run_zfilter_job(
     write_outputs(result, output, "file_path")
 
     lost = result.rejection_counts().collect()[0]
+    publish_json(spark, f"{output}/{STATS_FOLDER}/run_report.json", lost.asDict())
     log.info(
         "Of %d lines, cleaning removed %d (%d with inverted temperatures) and the z limit %d more",
         lost.raw_rows,

@@ -13,8 +13,9 @@ from climasift.sources.model_files import write_stats_csv
 from climasift.sources.storage import scratch_folder
 
 
-def _imputed(spark: SparkSession, data_dir: str) -> impute.ImputeResult:
-    return impute.clean_impute(inputs.archive(spark, data_dir))
+def _impute_findings(spark: SparkSession, data_dir: str) -> impute.ImputeResult:
+    """Reports do not care which copy of a reading survives, and removing copies is cheaper without that."""
+    return impute.clean_impute(inputs.archive(spark, data_dir).drop("row_id", "source_file"))
 
 
 def _zfiltered(spark: SparkSession, data_dir: str) -> zfilter.ZFilterResult:
@@ -23,29 +24,29 @@ def _zfiltered(spark: SparkSession, data_dir: str) -> zfilter.ZFilterResult:
 
 def imputed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the mean-filling cleaner."""
-    return _imputed(spark, data_dir).rows
+    return impute.clean_impute(inputs.archive(spark, data_dir)).rows
 
 
 def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps that the mean-filling cleaner fills, by column."""
-    return _imputed(spark, data_dir).imputation_report()
+    return _impute_findings(spark, data_dir).imputation_report()
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean-filling cleaner's five trims, in order."""
-    return _imputed(spark, data_dir).outlier_report()
+    return _impute_findings(spark, data_dir).outlier_report()
 
 
 def impute_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the mean-filling cleaner's audit of fills and trims as CSV, and returns it."""
-    result = _imputed(spark, data_dir)
+    result = _impute_findings(spark, data_dir)
     impute.write_audit(result, scratch_folder(spark, "impute-audit"))
     return result.audit()
 
 
 def impute_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the mean-filling cleaner's rows go, from raw to final."""
-    return _imputed(spark, data_dir).summary()
+    return _impute_findings(spark, data_dir).summary()
 
 
 def clipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,9 @@ def clipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the clipping cleaner's statistics, saves them as JSON and returns them."""
-    return stats_frame(spark, clip.fit_and_save_stats(clipped_rows(spark, data_dir), scratch_folder(spark, "clip-stats")))
+    return stats_frame(
+        spark, clip.fit_and_save_stats(clipped_rows(spark, data_dir), scratch_folder(spark, "clip-stats"))
+    )
 
 
 def zfiltered_rows(spark: SparkSession, data_dir: str) -> DataFrame:

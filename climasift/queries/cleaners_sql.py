@@ -51,7 +51,8 @@ IMPUTE_CLEANING_SUMMARY = f"""
     WITH {IMPUTED},
     sizes AS (SELECT {each("(SELECT count(*) FROM @) AS n_@", ("marked", "distinct_rows", "ordered", "trimmed"))})
     SELECT n_marked AS raw_rows, n_marked - n_distinct_rows AS duplicate_rows,
-           n_distinct_rows - n_ordered AS temperature_rows, n_ordered - n_trimmed AS trimmed_rows, n_trimmed AS final_rows,
+           n_distinct_rows - n_ordered AS temperature_rows, n_ordered - n_trimmed AS trimmed_rows,
+           n_trimmed AS final_rows,
            n_marked - n_trimmed AS removed_rows, 100 * removed_rows / nullif(n_marked, 0) AS percent_removed
     FROM sizes"""
 

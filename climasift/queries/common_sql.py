@@ -32,7 +32,10 @@ IS_COMPLETE = each("@ IS NOT NULL", separator=" AND ")
 IS_OUTLIER = f"greatest({each('abs(@)')}) > 5"
 MARKED = f"marked AS ({marked('observations', NUMERIC_COLUMNS)})"
 MESSAGES = "messages AS (SELECT DISTINCT * FROM observation_feed)"
-POINTS = f"points AS (SELECT point_id, {each('@::DOUBLE AS @')} FROM feature_points WHERE {each('isfinite(@)', separator=' AND ')})"
+POINTS = f"""
+    points AS (
+        SELECT point_id, {each("@::DOUBLE AS @")} FROM feature_points
+        WHERE {each("isfinite(@)", separator=" AND ")})"""
 
 _CLAMPED = """
     least(greatest(longitude, -180), 180) AS longitude, least(greatest(latitude, -90), 90) AS latitude,
@@ -108,7 +111,10 @@ IMPUTED = f"""
         SELECT * REPLACE ({each("coalesce(@, avg(@) OVER ()) AS @", NUMERIC_COLUMNS)}) FROM ordered),
     {trimmed("filled")}"""
 
-SAVED_Z = each("(@ - (SELECT mean FROM saved_scales WHERE feature = '@')) / (SELECT std FROM saved_scales WHERE feature = '@') AS @")
+SAVED_Z = each(
+    "(@ - (SELECT mean FROM saved_scales WHERE feature = '@'))"
+    " / (SELECT std FROM saved_scales WHERE feature = '@') AS @"
+)
 
 
 def nearest(table: str, key: str, models: str = "model_name = 'k8'", name: str = "labeled") -> str:
@@ -136,7 +142,8 @@ def silhouettes(members: str, width: int = len(FEATURES)) -> str:
     return f"""
     members AS MATERIALIZED ({members}),
     shapes AS (
-        SELECT model, cluster AS other, count(*) AS size, {mean_vector(width)} AS mean, avg(list_dot_product(v, v)) AS norm
+        SELECT model, cluster AS other, count(*) AS size, {mean_vector(width)} AS mean,
+               avg(list_dot_product(v, v)) AS norm
         FROM members GROUP BY ALL),
     reach AS (
         SELECT model, id, cluster, other, size, list_dot_product(v, v) + norm - 2 * list_dot_product(v, mean) AS d
@@ -148,7 +155,8 @@ def silhouettes(members: str, width: int = len(FEATURES)) -> str:
                arg_min(other, (d, other)) FILTER (other != cluster) AS neighbor
         FROM reach GROUP BY ALL),
     scores AS (
-        SELECT *, CASE WHEN b IS NULL THEN NULL WHEN a IS NULL OR a = b THEN 0 ELSE (b - a) / greatest(a, b) END AS score
+        SELECT *,
+               CASE WHEN b IS NULL THEN NULL WHEN a IS NULL OR a = b THEN 0 ELSE (b - a) / greatest(a, b) END AS score
         FROM sides)"""
 
 
@@ -169,7 +177,8 @@ def lloyd(vectors: str, starts: str, width: int = len(FEATURES)) -> str:
     return f"""
     vectors AS MATERIALIZED ({vectors}),
     run AS (
-        SELECT model, cluster::INT AS cluster, center, 0 AS step, 0::BIGINT AS count, 0::DOUBLE AS cost, 'inf'::DOUBLE AS max_shift
+        SELECT model, cluster::INT AS cluster, center, 0 AS step,
+               0::BIGINT AS count, 0::DOUBLE AS cost, 'inf'::DOUBLE AS max_shift
         FROM ({starts})
         UNION ALL (
             WITH moving AS (SELECT model, cluster, center, step FROM run WHERE step < 20 AND max_shift > 0.001),

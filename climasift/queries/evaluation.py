@@ -74,7 +74,8 @@ def lloyd_step(spark: SparkSession, data_dir: str) -> DataFrame:
         extra = {"count bigint": totals.counts, "shift double": shifts, "max_shift double": shifts.max()}
         return totals.means().to_frame(spark, extra).selectExpr(f"{literal(name)} AS model_name", "*")
 
-    return union_by_name(step(name, totals) for name, totals in _stored_model_totals(spark, data_dir).items()).where("count > 0")
+    steps = (step(name, totals) for name, totals in _stored_model_totals(spark, data_dir).items())
+    return union_by_name(steps).where("count > 0")
 
 
 def model_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,9 @@ def silhouette_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     by_size = sorted(totals, key=lambda name: (len(totals[name].centers), name))
     best = kmeans.best_of({name: scores[name] for name in by_size})
     rows = [(name, len(t.centers), int(t.occupied.sum()), scores[name], name == best) for name, t in totals.items()]
-    return local_frame(spark, rows, "model_name string, k int, occupied_clusters int, silhouette double, is_best boolean")
+    return local_frame(
+        spark, rows, "model_name string, k int, occupied_clusters int, silhouette double, is_best boolean"
+    )
 
 
 def best_stored_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +111,9 @@ def silhouette_by_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's exact silhouette over all points."""
-    return aggregate(silhouette_by_point(spark, data_dir), [], {"total_points": "count(*)", "silhouette": "avg(silhouette)"})
+    return aggregate(
+        silhouette_by_point(spark, data_dir), [], {"total_points": "count(*)", "silhouette": "avg(silhouette)"}
+    )
 
 
 def silhouette_given_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from climasift.queries.common_sql import COLUMNS, POINTS, WIDE_POINTS, each, nea
 _CURRENT = f"WITH {POINTS}, {nearest('points', 'point_id')}"
 _ALL_MODELS = f"WITH {POINTS}, {nearest('points', 'point_id', models='true')}"
 _SCORES = silhouettes(f"SELECT model_name AS model, point_id AS id, cluster, [{COLUMNS}] AS v FROM labeled")
-_GIVEN_LABELS = "SELECT 0 AS model, vec_id AS id, label AS cluster, embedding::DOUBLE[] AS v FROM wide WHERE label IS NOT NULL"
+_GIVEN_LABELS = """
+    SELECT 0 AS model, vec_id AS id, label AS cluster, embedding::DOUBLE[] AS v FROM wide WHERE label IS NOT NULL"""
 
 ASSIGN_NEAREST = f"{_CURRENT} SELECT point_id, cluster, squared_distance FROM labeled"
 
@@ -44,7 +45,8 @@ MODEL_CROSSTAB = f"""
 
 LLOYD_STEP = f"""
     {_ALL_MODELS},
-    means AS (SELECT model_name, cluster, {each("avg(@) AS @")}, count(*) AS count FROM labeled GROUP BY model_name, cluster),
+    means AS (
+        SELECT model_name, cluster, {each("avg(@) AS @")}, count(*) AS count FROM labeled GROUP BY model_name, cluster),
     moves AS (
         SELECT m.*, list_distance([{each("m.@")}], [{each("c.@")}]) AS shift
         FROM means m JOIN saved_centers c ON c.model_name = m.model_name AND cluster_no = cluster)
@@ -68,7 +70,8 @@ SILHOUETTE_BEST_MODEL = f"""
 BEST_STORED_K = f"SELECT model_name, k, silhouette FROM ({SILHOUETTE_BEST_MODEL}) WHERE is_best"
 
 SILHOUETTE_BY_POINT = f"""
-    {_CURRENT}, {_SCORES} SELECT id AS point_id, cluster, neighbor AS neighbor_cluster, score AS silhouette FROM scores"""
+    {_CURRENT}, {_SCORES}
+    SELECT id AS point_id, cluster, neighbor AS neighbor_cluster, score AS silhouette FROM scores"""
 
 MEAN_SILHOUETTE = f"{_CURRENT}, {_SCORES} SELECT count(*) AS total_points, avg(score) AS silhouette FROM scores"
 

@@ -48,7 +48,9 @@ def feed_as_csv_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'feed-csv')}/messages"
     messages = select(inputs.feed(spark, data_dir), ["sender", "message_id", "obs_date", *FEATURES]).distinct()
     sinks.write_csv_by_source(messages, path, "sender", "message_id")
-    return sinks.scan_csv_by_source(spark, path, "sender", f"message_id bigint, obs_date date, {typed(FEATURES, 'double')}")
+    return sinks.scan_csv_by_source(
+        spark, path, "sender", f"message_id bigint, obs_date date, {typed(FEATURES, 'double')}"
+    )
 
 
 def point_stats_as_json(spark: SparkSession, data_dir: str) -> DataFrame:

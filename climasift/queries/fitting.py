@@ -29,14 +29,18 @@ def trainer_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best of ten clusterings of the feature points, whose report tables are written as CSV."""
-    return report.run_report_job(spark, table_path(data_dir, "feature_points"), scratch_folder(spark, "report"), key="point_id")
+    return report.run_report_job(
+        spark, table_path(data_dir, "feature_points"), scratch_folder(spark, "report"), key="point_id"
+    )
 
 
 def quick_centers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight centers from a tenth of the feature points, also saved as JSON."""
     pattern, output = table_path(data_dir, "feature_points"), scratch_folder(spark, "quick-centers")
     fit = report.run_quick_centers_job(spark, pattern, output, key="point_id")
-    return fit.centers.to_frame(spark, {"sample_points bigint": fit.sample_points, "total_points bigint": fit.total_points})
+    return fit.centers.to_frame(
+        spark, {"sample_points bigint": fit.sample_points, "total_points bigint": fit.total_points}
+    )
 
 
 def clip_to_report_flow(spark: SparkSession, data_dir: str) -> DataFrame:

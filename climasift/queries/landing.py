@@ -57,7 +57,9 @@ def tolerantly_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_point_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comma-separated points of the numeric text files, each with its file and line."""
-    return select(parse_points(load_table(spark, data_dir, "point_lines"), FEATURES), ["file_path", "line_no", *FEATURES])
+    return select(
+        parse_points(load_table(spark, data_dir, "point_lines"), FEATURES), ["file_path", "line_no", *FEATURES]
+    )
 
 
 def point_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ SAFE_NAME = """lower(trim(regexp_replace(regexp_replace(
 
 _BLANKS = "' ' || chr(9)"
 _FEATURE_LIST = str(list(FEATURES))
+_LINE_KINDS = ("blank_lines", "header_lines", "wrong_width", "bad_number", "points")
 
 
 def _number(field: str) -> str:
@@ -42,7 +43,8 @@ def csv_files(rule: str = SNAKE_NAME, top_only: bool = False) -> str:
         SELECT *, trim(line_text, {_BLANKS}) != '' AS has_text FROM csv_lines
         WHERE suffix(file_path, '.csv') AND NOT ({top_only} AND contains(file_path, '/'))),
     tops AS (
-        SELECT file_path, min(line_no) FILTER (has_text) AS header_no, arg_min(line_text, line_no) FILTER (has_text) AS top,
+        SELECT file_path, min(line_no) FILTER (has_text) AS header_no,
+               arg_min(line_text, line_no) FILTER (has_text) AS top,
                greatest(count(*) FILTER (has_text) - 1, 0) AS data_lines
         FROM lines GROUP BY ALL),
     dialects AS (
@@ -89,7 +91,8 @@ def text_points(separator: str = ",") -> str:
                [{_number(f"trim(p, {_BLANKS})")} FOR p IN regexp_split_to_array(line, '{separator}')] AS numbers
         FROM point_lines),
     text_points AS (
-        SELECT file_path, line_no, {unpacked("numbers[@]")} FROM pieces WHERE len(numbers) = 8 AND list_count(numbers) = 8)"""
+        SELECT file_path, line_no, {unpacked("numbers[@]")} FROM pieces
+        WHERE len(numbers) = 8 AND list_count(numbers) = 8)"""
 
 
 CSV_FILE_DIALECTS = f"""
@@ -131,7 +134,8 @@ CSV_INFERRED_TYPES = f"""
 CSV_BAD_LINES = f"""
     WITH {csv_files()}
     SELECT file_path, line_no,
-           CASE WHEN is_long THEN 'long' WHEN junk_feature IS NOT NULL THEN 'junk' WHEN is_short THEN 'short' END AS reason,
+           CASE WHEN is_long THEN 'long' WHEN junk_feature IS NOT NULL THEN 'junk'
+                WHEN is_short THEN 'short' END AS reason,
            if(reason = 'junk', junk_feature, NULL) AS bad_feature, line_text
     FROM parsed WHERE reason IS NOT NULL"""
 
@@ -150,5 +154,5 @@ POINT_TEXT_AUDIT = f"""
                     ELSE 'points' END AS kind
         FROM pieces)
     SELECT file_path, count(*) AS total_lines,
-           {each("count(*) FILTER (kind = '@') AS @", ("blank_lines", "header_lines", "wrong_width", "bad_number", "points"))}
+           {each("count(*) FILTER (kind = '@') AS @", _LINE_KINDS)}
     FROM classed GROUP BY file_path"""

@@ -48,7 +48,9 @@ def humidity_units_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def humidity_units_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same question answered in one pass from an approximate percentile."""
-    report = units.approx_unit_report(inputs.marked_archive(spark, data_dir, ALL_MISSING_CODES), HUMIDITY, "source_file")
+    report = units.approx_unit_report(
+        inputs.marked_archive(spark, data_dir, ALL_MISSING_CODES), HUMIDITY, "source_file"
+    )
     return report.withColumnRenamed("value_count", "humidity_values")
 
 

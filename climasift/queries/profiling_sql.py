@@ -6,7 +6,8 @@ from climasift.queries.common_sql import ALL_CODES, IS_COMPLETE, MARKED, each, m
 TABLE_SHAPE = "SELECT count(*) AS total_rows, 11 AS total_columns FROM observations"
 
 NULL_PROFILE = f"WITH {MARKED} " + stacked(
-    "SELECT '@' AS column_name, count(*) - count(@) AS missing_count, count(*) AS total_rows, 11 AS total_columns FROM marked",
+    """SELECT '@' AS column_name, count(*) - count(@) AS missing_count, count(*) AS total_rows, 11 AS total_columns
+    FROM marked""",
     ("obs_date", *NUMERIC_COLUMNS, "remark"),
 )
 
@@ -48,8 +49,10 @@ QUANTILE_BOUNDS_EXACT = f"WITH {MARKED} {stacked(_bounds(1, 99))}"
 MEASURE_QUARTILES = f"WITH {MARKED} {stacked(_bounds(25, 75), MEASURES)}"
 
 TRIM_QUANTILES = f"""
-    WITH {MARKED}, complete AS (SELECT * FROM marked WHERE {each("@ IS NOT NULL", MEASURES, " AND ")}), {trimmed("complete")}
-    SELECT row_id, CASE {each("WHEN row_id NOT IN (SELECT row_id FROM after_@) THEN '@'", MEASURES, " ")} END AS removed_by
+    WITH {MARKED}, complete AS (SELECT * FROM marked WHERE {each("@ IS NOT NULL", MEASURES, " AND ")}),
+    {trimmed("complete")}
+    SELECT row_id,
+           CASE {each("WHEN row_id NOT IN (SELECT row_id FROM after_@) THEN '@'", MEASURES, " ")} END AS removed_by
     FROM complete"""
 
 CLEANER_AGREEMENT = f"""

@@ -14,10 +14,14 @@ from climasift.queries.common_sql import (
 )
 
 _LABELED_ARCHIVE = f"""
-    WITH {clipped("observations", "source_file")}, z AS (SELECT row_id, {SAVED_Z} FROM clipped), {nearest("z", "row_id")},
-    readings AS (SELECT clipped.*, cluster, sqrt(squared_distance) AS distance FROM clipped JOIN labeled USING (row_id))"""
+    WITH {clipped("observations", "source_file")}, z AS (SELECT row_id, {SAVED_Z} FROM clipped),
+    {nearest("z", "row_id")},
+    readings AS (
+        SELECT clipped.*, cluster, sqrt(squared_distance) AS distance FROM clipped JOIN labeled USING (row_id))"""
 _LABELED_POINTS = f"WITH {POINTS}, {nearest('points', 'point_id')}"
-_UNSCALED = each("@ * (SELECT std FROM saved_scales WHERE feature = '@') + (SELECT mean FROM saved_scales WHERE feature = '@') AS @")
+_UNSCALED = each(
+    "@ * (SELECT std FROM saved_scales WHERE feature = '@') + (SELECT mean FROM saved_scales WHERE feature = '@') AS @"
+)
 
 STANDARDIZED_MESSAGES = f"{MESSAGES}, {sound('messages')}, z AS (SELECT * REPLACE ({SAVED_Z}) FROM sound)"
 
@@ -47,13 +51,15 @@ CENTER_MAP_TABLE = f"""
 CLUSTER_MAP_GRID = f"""
     {_LABELED_POINTS},
     cells AS (
-        SELECT 5 * floor(longitude / 5) AS cell_longitude, 5 * floor(latitude / 5) AS cell_latitude, cluster, count(*) AS n
+        SELECT 5 * floor(longitude / 5) AS cell_longitude, 5 * floor(latitude / 5) AS cell_latitude,
+               cluster, count(*) AS n
         FROM (SELECT cluster, {_UNSCALED} FROM labeled) GROUP BY ALL)
     SELECT cell_longitude, cell_latitude, sum(n)::BIGINT AS count, count(*)::INT AS clusters,
            first(cluster ORDER BY n DESC, cluster) AS top_cluster, max(n) AS top_count
     FROM cells GROUP BY cell_longitude, cell_latitude"""
 
-ZSCORE_WITH_SAVED_SCALES = f"WITH {STANDARDIZED_MESSAGES} SELECT message_id, {COLUMNS}, {IS_OUTLIER} AS is_outlier FROM z"
+ZSCORE_WITH_SAVED_SCALES = f"""
+    WITH {STANDARDIZED_MESSAGES} SELECT message_id, {COLUMNS}, {IS_OUTLIER} AS is_outlier FROM z"""
 
 SENDER_DRIFT = f"WITH {STANDARDIZED_MESSAGES} " + stacked(
     """SELECT sender, date_trunc('month', sent_at)::DATE AS month_start, '@' AS feature, count(*) AS count,

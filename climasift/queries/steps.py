@@ -75,7 +75,9 @@ def humidity_as_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def midpoint_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's two temperatures and their midpoint."""
-    return cleaning.add_midpoint(select(_features(spark, data_dir), ["row_id", *TEMPERATURES]), *TEMPERATURES, "avg_temp")
+    return cleaning.add_midpoint(
+        select(_features(spark, data_dir), ["row_id", *TEMPERATURES]), *TEMPERATURES, "avg_temp"
+    )
 
 
 def narrowed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

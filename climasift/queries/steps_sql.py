@@ -26,7 +26,8 @@ COMPLETE_READINGS = f"SELECT * FROM {_FEATURES} WHERE {IS_COMPLETE}"
 UNINVERTED_READINGS = f"SELECT * FROM {_FEATURES} WHERE coalesce(min_temperature <= max_temperature, true)"
 
 CLAMPED_READINGS = f"""
-    SELECT row_id, {_clamped("longitude", -180, 180)} AS longitude, {_clamped("latitude", -90, 90)} AS latitude, elevation,
+    SELECT row_id, {_clamped("longitude", -180, 180)} AS longitude, {_clamped("latitude", -90, 90)} AS latitude,
+           elevation,
            {_clamped("max_temperature", -50, 60)} AS max_temperature,
            {_clamped("min_temperature", -50, 60)} AS min_temperature,
            {_clamped("precipitation", 0)} AS precipitation, {_clamped("wind", 0)} AS wind,
@@ -44,7 +45,8 @@ HUMIDITY_AS_FRACTION = f"""
     FROM ({_UNCODED})"""
 
 MIDPOINT_TEMPERATURES = f"""
-    SELECT row_id, min_temperature, max_temperature, (min_temperature + max_temperature) / 2 AS avg_temp FROM {_FEATURES}"""
+    SELECT row_id, min_temperature, max_temperature, (min_temperature + max_temperature) / 2 AS avg_temp
+    FROM {_FEATURES}"""
 
 NARROWED_READINGS = f"SELECT row_id, {each('@::FLOAT AS @')} FROM {_FEATURES}"
 
@@ -65,7 +67,8 @@ IMPUTE_MEANS = f"""
 MEAN_FILLED_MEASURES = f"SELECT row_id, {each('coalesce(@, avg(@) OVER ()) AS @', MEASURES)} FROM ({_UNCODED})"
 
 RAW_ZSCORES = f"""
-    SELECT row_id, {each("(@ - avg(@) OVER ()) / coalesce(nullif(stddev_pop(@) OVER (), 0), 1) AS @")} FROM {_FEATURES}"""
+    SELECT row_id, {each("(@ - avg(@) OVER ()) / coalesce(nullif(stddev_pop(@) OVER (), 0), 1) AS @")}
+    FROM {_FEATURES}"""
 
 POINTS_WITHIN_LIMIT = f"SELECT * FROM feature_points WHERE {each('isfinite(@) AND abs(@) <= 5', separator=' AND ')}"
 

@@ -20,7 +20,8 @@ _LINES_PER_CHUNK = 1_000_000
 
 def zfilter_to_lloyd_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's six typical weather regimes, as z-scores, and the number of readings in each."""
-    return flows.zfilter_to_lloyd(inputs.archive(spark, data_dir), scratch_folder(spark, "regimes")).summary.to_frame(spark)
+    result = flows.zfilter_to_lloyd(inputs.archive(spark, data_dir), scratch_folder(spark, "regimes"))
+    return result.summary.to_frame(spark)
 
 
 def first_starting_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,11 @@ def lloyd_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     stale = inputs.saved_model(spark, data_dir, inputs.STALE_MODEL)
     new_name = f"{inputs.STALE_MODEL}_refreshed"
     last = training.refresh_model(inputs.points(spark, data_dir), stale, new_name, scratch_folder(spark, "models"))
-    extra = {"count bigint": last.totals.counts, "drift double": last.centers.shifts_from(stale), "rounds int": last.number}
+    extra = {
+        "count bigint": last.totals.counts,
+        "drift double": last.centers.shifts_from(stale),
+        "rounds int": last.number,
+    }
     return last.centers.to_frame(spark, extra)
 
 

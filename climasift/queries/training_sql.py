@@ -15,14 +15,17 @@ from climasift.queries.common_sql import (
 
 _VECTORS = ranked_vectors("points", "point_id")
 _DEFAULT_RUN = f"WITH RECURSIVE {POINTS}, {lloyd(_VECTORS, FIRST_SIX)}"
-_STALE = f"SELECT model_name AS model, cluster_no AS cluster, [{COLUMNS}] AS center FROM saved_centers WHERE model = 'old8'"
+_STALE = f"""
+    SELECT model_name AS model, cluster_no AS cluster, [{COLUMNS}] AS center FROM saved_centers WHERE model = 'old8'"""
 _FIRST_K = """
-    SELECT k AS model, id - 1 AS cluster, v AS center FROM vectors, ks WHERE id <= k AND k <= (SELECT count(*) FROM vectors)"""
+    SELECT k AS model, id - 1 AS cluster, v AS center FROM vectors, ks
+    WHERE id <= k AND k <= (SELECT count(*) FROM vectors)"""
 
 ZFILTER_TO_LLOYD_FLOW = f"""
     WITH RECURSIVE {zfiltered("observations")}, {lloyd(ranked_vectors("kept", "row_id"), FIRST_SIX)} {FINAL_SUMMARY}"""
 
-FIRST_STARTING_POINTS = f"WITH {POINTS} SELECT (id - 1)::INT AS cluster, {unpacked('v[@]')} FROM ({_VECTORS}) WHERE id <= 6"
+FIRST_STARTING_POINTS = f"""
+    WITH {POINTS} SELECT (id - 1)::INT AS cluster, {unpacked('v[@]')} FROM ({_VECTORS}) WHERE id <= 6"""
 
 LLOYD_HISTORY = f"""
     {_DEFAULT_RUN}
@@ -38,7 +41,8 @@ LLOYD_RESUME_JOB = f"{_DEFAULT_RUN} SELECT *, (SELECT max(step) FROM last) AS ro
 
 LLOYD_WARM_START = f"""
     WITH RECURSIVE {POINTS}, {lloyd(_VECTORS, _STALE)}
-    SELECT last.cluster, {unpacked("last.center[@]")}, count, list_distance(last.center, stale.center) AS drift, step AS rounds
+    SELECT last.cluster, {unpacked("last.center[@]")}, count,
+           list_distance(last.center, stale.center) AS drift, step AS rounds
     FROM last JOIN ({_STALE}) stale USING (cluster)"""
 
 LLOYD_WIDE_VECTORS = f"""
@@ -50,7 +54,8 @@ LLOYD_SWEEP_K = f"""
     WITH RECURSIVE {POINTS}, ks AS (SELECT unnest([3, 4, 5, 6, 7, 8, 9, 10, 12, 15]) AS k),
     {lloyd(_VECTORS, _FIRST_K)}, {silhouettes("SELECT * FROM assigned")},
     outcomes AS (
-        SELECT k, (SELECT max(step) FROM last WHERE model = k) AS rounds, (SELECT sum(d) FROM assigned WHERE model = k) AS cost,
+        SELECT k, (SELECT max(step) FROM last WHERE model = k) AS rounds,
+               (SELECT sum(d) FROM assigned WHERE model = k) AS cost,
                (SELECT avg(score) FROM scores WHERE model = k) AS silhouette
         FROM ks)
     SELECT *, silhouette IS NOT NULL AND row_number() OVER (ORDER BY silhouette DESC NULLS LAST, k) = 1 AS is_best

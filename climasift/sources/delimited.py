@@ -78,7 +78,9 @@ class CsvFiles:
         Also adds ``is_long``, ``is_short`` and ``junk_feature``, the first feature that holds junk.
         """
         column_names = f"transform(header, name -> {rule.sql('name')})"
-        slots = {f"_slot{i}": f"int(array_position({column_names}, {sql.literal(f)})) - 1" for i, f in enumerate(features)}
+        slots = {
+            f"_slot{i}": f"int(array_position({column_names}, {sql.literal(f)})) - 1" for i, f in enumerate(features)
+        }
         field = {name: f"get(fields, _slot{i})" for i, name in enumerate(features)}
         number = {name: text.finite_or_null(f"_value{i}") for i, name in enumerate(features)}
         parsed = with_columns_once(

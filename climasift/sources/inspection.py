@@ -85,4 +85,6 @@ def bad_lines(files: CsvFiles, features: Sequence[str]) -> DataFrame:
     reason = sql.first_label({"long": "is_long", "junk": "junk_feature IS NOT NULL", "short": "is_short"})
     location = [name for name in files.lines.columns if name != "line_text"]
     bad = with_columns_once(files.parse(features, naming.SNAKE), {"reason": reason}).where("reason IS NOT NULL")
-    return select(bad, [*location, "reason"], {"bad_feature": "IF(is_long, NULL, junk_feature)", "line_text": "line_text"})
+    return select(
+        bad, [*location, "reason"], {"bad_feature": "IF(is_long, NULL, junk_feature)", "line_text": "line_text"}
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,30 +19,32 @@ Record = dict[str, Any]
 
 @dataclass(frozen=True)
 class Journal:
-    """Records ``0000000000.json``, ``0000000001.json``, ... for one writer at a time."""
+    """Consecutive records, from number 0 or 1 on, for one writer at a time."""
 
     spark: SparkSession
     folder: str
 
     def write(self, number: int, record: Record) -> None:
         """Stores a record. Writing a number again replaces its record."""
-        storage.publish_text(self.spark, self._path(number), json.dumps(record))
+        storage.publish_json(self.spark, self._path(number), record)
 
     def latest(self, before: int | None = None) -> tuple[int, Record] | None:
         """The highest number, optionally under ``before``, that has a whole record, and that record."""
-        if before is not None and storage.exists(self.spark, self._path(before - 1)):
-            record = self._read(before - 1)
-            if record is not None:
-                return before - 1, record
-        for number in reversed(self._numbers()):
-            record = self._read(number) if before is None or number < before else None
+        for number in reversed(range(self._first_unused() if before is None else before)):
+            record = None if self._is_unused(number) else self._read(number)
             if record is not None:
                 return number, record
         return None
 
-    def _numbers(self) -> list[int]:
-        stems = (name.removesuffix(".json") for name in storage.list_names(self.spark, self.folder))
-        return [int(stem) for stem in stems if stem.isdigit()]
+    def _first_unused(self) -> int:
+        """Found by bisection, as the folder of a long-running stream is too large to list in every batch."""
+        limit = 1
+        while not self._is_unused(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=self._is_unused)
+
+    def _is_unused(self, number: int) -> bool:
+        return not storage.exists(self.spark, self._path(number))
 
     def _read(self, number: int) -> Record | None:
         try:

@@ -29,7 +29,7 @@ def write_stats_json(spark: SparkSession, stats: Stats, path: str) -> None:
     """Writes one object that maps each feature to its mean, std, min, max and count."""
     fields = ("mean", "std", "min", "max", "count")
     content = {name: {field: getattr(column, field) for field in fields} for name, column in stats.items()}
-    storage.publish_text(spark, path, json.dumps(content, indent=2) + "\n")
+    storage.publish_json(spark, path, content)
 
 
 def read_stats_json(spark: SparkSession, path: str) -> Stats:
@@ -66,7 +66,7 @@ def _center_objects(centers: Centers) -> list[dict[str, float]]:
 
 def write_centers_json(spark: SparkSession, centers: Centers, path: str) -> None:
     """Writes one JSON array with an object per center: ``cluster`` and the features."""
-    storage.publish_text(spark, path, json.dumps(_center_objects(centers), indent=2) + "\n")
+    storage.publish_json(spark, path, _center_objects(centers))
 
 
 def read_centers_json(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
@@ -77,7 +77,9 @@ def read_centers_json(spark: SparkSession, path: str, features: Sequence[str]) -
 def write_centers_jsonl(spark: SparkSession, summary: ClusterSummary, path: str) -> None:
     """Writes a JSON line per center: ``cluster``, the features and ``count``."""
     objects = zip(_center_objects(summary.centers), summary.counts.tolist(), strict=True)
-    storage.publish_text(spark, path, "".join(json.dumps({**center, "count": count}) + "\n" for center, count in objects))
+    storage.publish_text(
+        spark, path, "".join(json.dumps({**center, "count": count}) + "\n" for center, count in objects)
+    )
 
 
 def read_centers_jsonl(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
@@ -108,9 +110,13 @@ def models_from_table(saved_centers: DataFrame, features: Sequence[str]) -> dict
 
 def model_to_table(spark: SparkSession, name: str, centers: Centers) -> DataFrame:
     """One model in the layout that :func:`models_from_table` reads."""
-    return centers.to_frame(spark).selectExpr(f"{literal(name)} AS model_name", "bigint(cluster) AS cluster_no", "* EXCEPT (cluster)")
+    return centers.to_frame(spark).selectExpr(
+        f"{literal(name)} AS model_name", "bigint(cluster) AS cluster_no", "* EXCEPT (cluster)"
+    )
 
 
 def scales_from_table(saved_scales: DataFrame) -> dict[str, Scale]:
     """The scales, by feature, of a table of ``feature``, ``mean`` and ``std``."""
-    return {name: Scale(mean, std) for name, mean, std in collect_model_rows(saved_scales.select("feature", "mean", "std"))}
+    return {
+        name: Scale(mean, std) for name, mean, std in collect_model_rows(saved_scales.select("feature", "mean", "std"))
+    }

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from climasift.frames import with_columns
 from climasift.sources import storage
-from climasift.sources.journal import Journal
+from climasift.sources.journal import Journal, Record
 
 _PART = "part"
 
@@ -31,7 +31,7 @@ class SnapshotTable:
         self._spark = spark
         self._path = path
         self._journal = Journal(spark, f"{path}/_versions")
-        self._version, self._state = self._journal.latest() or (-1, {"parts": {}})
+        self._version, self._state = self._journal.latest() or (-1, {"parts": {}, "note": {}})
 
     @property
     def exists(self) -> bool:
@@ -48,6 +48,11 @@ class SnapshotTable:
         """The names of the partitions that hold rows."""
         return set(self._state["parts"])
 
+    @property
+    def note(self) -> Record:
+        """What the writer recorded together with the last change."""
+        return self._state["note"]
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of all partitions, or only of the named ones."""
         schema = StructType.fromJson(self._state["schema"]) if self.exists else self._schema
@@ -57,7 +62,9 @@ class SnapshotTable:
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
 
-    def replace(self, rows: DataFrame, part: str = "'all'", emptied: Collection[str] = ("all",)) -> None:
+    def replace(
+        self, rows: DataFrame, part: str = "'all'", emptied: Collection[str] = ("all",), note: Record | None = None
+    ) -> None:
         """Replaces the partitions in which ``rows`` fall, and drops those of ``emptied`` that get none.
 
         ``part`` is an expression for a row's partition name, made of letters, digits and dashes.
@@ -67,7 +74,7 @@ class SnapshotTable:
         with_columns(rows, {_PART: part}).write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
         written = {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in self._part_folders(folder)}
         kept = {name: place for name, place in self._state["parts"].items() if name not in emptied}
-        state = {"schema": rows.schema.jsonValue(), "parts": kept | written}
+        state = {"schema": rows.schema.jsonValue(), "parts": kept | written, "note": note or {}}
         self._journal.write(self._version + 1, state)
         self._version, self._state = self._version + 1, state
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
@@ -46,29 +47,26 @@ def input_files(df: DataFrame) -> list[str]:
     return joined.split("\n") if joined else []
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes one small UTF-8 file, such as fitted centers or statistics."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes one small UTF-8 file by renaming a finished draft, so that readers never see half of it."""
+    file_system, target = _locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
     try:
         stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
-
-
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Like :func:`write_text`, but by renaming a finished draft, so readers never see half a file."""
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    write_text(spark, draft, text)
-    file_system, source = _locate(spark, draft)
-    _, target = _locate(spark, path)
-    if not file_system.rename(source, target):
-        # HDFS and object stores rename onto an existing file only through FileContext.
-        hadoop = spark._jvm.org.apache.hadoop.fs
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        # Only FileContext renames onto an existing file on every kind of storage.
         overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         overwrite[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, overwrite)
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, target, overwrite)
+
+
+def publish_json(spark: SparkSession, path: str, content: object) -> None:
+    """:func:`publish_text` for one JSON value."""
+    publish_text(spark, path, json.dumps(content, indent=2) + "\n")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -48,7 +48,9 @@ class _State:
         return cls(date.fromisoformat(saved[1]["closed_through"]), last_days)
 
     def save(self, spark: SparkSession, output: str, batch_id: int) -> None:
-        still_open = {batch: day.isoformat() for batch, day in self.last_day_of_batch.items() if day > self.closed_through}
+        still_open = {
+            batch: day.isoformat() for batch, day in self.last_day_of_batch.items() if day > self.closed_through
+        }
         record = {"closed_through": self.closed_through.isoformat(), "open_batches": still_open}
         _journal(spark, output).write(batch_id, record)
 

@@ -25,12 +25,14 @@ DAILY_REGIMES_SCHEMA = "obs_date date, cluster int, messages bigint, mean_distan
 def score_feed(
     feed: DataFrame, model: RegimeModel, output: str, rules: ZFilterRules = ZFILTER, interval: str | None = None
 ) -> StreamingQuery:
-    """Appends each message once: with its regime to ``<output>/scored``, or with its fault to ``<output>/quarantine``."""
+    """Appends each message once: to ``<output>/scored`` with its regime, or to ``<output>/quarantine``."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with runner.cached(batch):
             for table, test in (("scored", "="), ("quarantine", "!=")):
-                write_parquet(batch.where(f"status {test} '{SCORED}'"), runner.batch_folder(f"{output}/{table}", batch_id))
+                write_parquet(
+                    batch.where(f"status {test} '{SCORED}'"), runner.batch_folder(f"{output}/{table}", batch_id)
+                )
 
     labeled = select(label_messages(feed, model, rules), ["message_id", "status", "cluster", "distance"])
     writer = runner.drop_repeats(labeled, ["message_id"]).writeStream.foreachBatch(append)

@@ -38,8 +38,12 @@ def ingest_csv(
     def ingest(lines: DataFrame, batch_id: int) -> None:
         session = lines.sparkSession
         # A batch holds whole files, and its partitions are fixed, so all passes agree on this order.
-        numbered = lines.selectExpr("file_path", "struct(split_start, monotonically_increasing_id()) AS line_no", "line_text")
-        cleaned = clip.load_files(CsvFiles.from_lines(numbered), runner.batch_folder(f"{output}/file_report", batch_id), rules)
+        numbered = lines.selectExpr(
+            "file_path", "struct(split_start, monotonically_increasing_id()) AS line_no", "line_text"
+        )
+        cleaned = clip.load_files(
+            CsvFiles.from_lines(numbered), runner.batch_folder(f"{output}/file_report", batch_id), rules
+        )
         clip.write_features(cleaned, runner.batch_folder(f"{output}/cleaned", batch_id), ["file_path"], rules)
 
         moments = Journal(session, f"{output}/_moments")
@@ -54,7 +58,11 @@ def ingest_csv(
     files = spark.readStream.options(
         pathGlobFilter=f"*{CSV_ENDING}", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
     ).text(landing)
-    located = {"file_path": relative_path(spark, landing), "split_start": "_metadata.file_block_start", "line_text": "value"}
+    located = {
+        "file_path": relative_path(spark, landing),
+        "split_start": "_metadata.file_block_start",
+        "line_text": "value",
+    }
     lines = select(files, [], located).where("NOT contains(file_path, '/')")
     return runner.start(lines.writeStream.foreachBatch(ingest), output, interval)
 

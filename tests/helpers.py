@@ -20,7 +20,9 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def points_frame(spark: SparkSession, points: Sequence[Sequence[float]], partitions: int = 3) -> tuple[DataFrame, list[str]]:
+def points_frame(
+    spark: SparkSession, points: Sequence[Sequence[float]], partitions: int = 3
+) -> tuple[DataFrame, list[str]]:
     """The points with their position as ``id``, and the names of their columns."""
     names = [f"x{i}" for i in range(len(points[0]))]
     numbered = [(number, *map(float, point)) for number, point in enumerate(points)]
@@ -88,7 +90,9 @@ def silhouettes(points: np.ndarray, labels: np.ndarray, squared: bool = True) ->
     return scores
 
 
-def assert_settled(points: np.ndarray, centers: np.ndarray, counts: Sequence[int] | None = None, gain: float = 0.01) -> None:
+def assert_settled(
+    points: np.ndarray, centers: np.ndarray, counts: Sequence[int] | None = None, gain: float = 0.01
+) -> None:
     """The centers are distinct, attract the given counts, and gain little from a further move."""
     labels, distances = nearest(points, centers)
     assert len(np.unique(centers, axis=0)) == len(centers)

@@ -44,10 +44,62 @@ HEADER = [name.replace("_", " ").title() for name in FEATURES]
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _FAULTS = (None, nan, inf, -inf, -9999.0, -999.0, -99.0, -0.0, 0.0, 400.0, -75.0)
-_SOURCES = ("bulk.csv",) * 5 + ("a/x.csv", "b/x.csv", "A/X.csv", "50% + k=v [1].csv", "trạm:7.csv", "007", "", " ", "_x.csv")
-_REMARKS = (None,) * 6 + ("", " ", "NA", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", " é ", "x" * 5000)
-_ODD_FIELDS = ("", " ", "NA", "n/a", "NaN", "NULL", "-9999", "-999.0", "-99", " +7. ", "-.5", "1E-3", "-0", '"3"', '" 4"" "')
-_JUNK_FIELDS = ("abc", "1f", "1d", "0x1p3", "1e999", "Infinity", "1 2", ".", "-", "1e", "٣", "1_000", "7\N{LINE SEPARATOR}")
+_SOURCES = ("bulk.csv",) * 5 + (
+    "a/x.csv",
+    "b/x.csv",
+    "A/X.csv",
+    "50% + k=v [1].csv",
+    "trạm:7.csv",
+    "007",
+    "",
+    " ",
+    "_x.csv",
+)
+_REMARKS = (None,) * 6 + (
+    "",
+    " ",
+    "NA",
+    "a,b",
+    'say "hi"',
+    '"',
+    "back\\slash\\",
+    "two\nlines",
+    "cr\r\nlf\r",
+    " é ",
+    "x" * 5000,
+)
+_ODD_FIELDS = (
+    "",
+    " ",
+    "NA",
+    "n/a",
+    "NaN",
+    "NULL",
+    "-9999",
+    "-999.0",
+    "-99",
+    " +7. ",
+    "-.5",
+    "1E-3",
+    "-0",
+    '"3"',
+    '" 4"" "',
+)
+_JUNK_FIELDS = (
+    "abc",
+    "1f",
+    "1d",
+    "0x1p3",
+    "1e999",
+    "Infinity",
+    "1 2",
+    ".",
+    "-",
+    "1e",
+    "٣",
+    "1_000",
+    "7\N{LINE SEPARATOR}",
+)
 
 
 def write(folder: Path, rows: dict[str, list[tuple]]) -> str:
@@ -94,7 +146,14 @@ def reading(rng: random.Random, percent: bool = False) -> list[float]:
     longitude, latitude = rng.choice((-120.5, -0.0, 0.0, 33.25, 150.0)), rng.choice((-40.0, 5.5, 61.0))
     high = round(rng.uniform(-5, 35), 2)
     weather = [round(high - rng.uniform(0, 12), 2), round(max(rng.gauss(1, 4), 0), 2), round(rng.uniform(0.5, 8), 3)]
-    return [longitude, latitude, float(rng.randrange(2000)), high, *weather, round(rng.random() * (100 if percent else 1), 4)]
+    return [
+        longitude,
+        latitude,
+        float(rng.randrange(2000)),
+        high,
+        *weather,
+        round(rng.random() * (100 if percent else 1), 4),
+    ]
 
 
 def _faulty(rng: random.Random, values: list, faults: tuple = _FAULTS, chance: float = 0.02) -> list:
@@ -121,7 +180,9 @@ def _feed(rng: random.Random) -> list[tuple]:
     messages = []
     for number in range(500):
         sent_at = datetime(2023, 1, 1) + timedelta(days=rng.randrange(45), seconds=rng.choice((0, 86_399)))
-        day = rng.choice((None, date(2022, 1, 1), *(sent_at.date() - timedelta(delay) for delay in (-3, -1, 0, 1, 1, 7, 8))))
+        day = rng.choice(
+            (None, date(2022, 1, 1), *(sent_at.date() - timedelta(delay) for delay in (-3, -1, 0, 1, 1, 7, 8)))
+        )
         sender = rng.choice((None, "", "relay", "relay", "Relay", "percent"))
         messages.append((number - 5, sent_at, sender, day, *_faulty(rng, reading(rng, sender == "percent"))))
     return messages + messages[:40] + messages[:1] * 250 + [(1000 + row[0], *row[1:]) for row in messages[40:80]]
@@ -137,9 +198,15 @@ def _csv_files(rng: random.Random) -> dict[str, list[str | None]]:
         "semicolon.csv": ["", " \t", None, BOM + ";".join(HEADER), *lines(";", percent=True), "", None],
         "tab.csv": [BOM + "\t".join(HEADER), *lines("\t"), "\t\t\t"],
         "bar.csv": ["|".join(reversed(HEADER)).upper(), *("|".join(reversed(line.split("|"))) for line in lines("|"))],
-        "quoted.csv": [",".join(f'" {name} "' for name in HEADER) + ',"a,b"', *(f'{line},"x, ""y"""' for line in lines())],
+        "quoted.csv": [
+            ",".join(f'" {name} "' for name in HEADER) + ',"a,b"',
+            *(f'{line},"x, ""y"""' for line in lines()),
+        ],
         "open quote.csv": [header + ",Remark", f'{good},"never, closed', f'{good},mid"dle,"x'],
-        "twice.csv": [header + ",wind ,,Wind (m/s),Höhe %,!!", *(f"{line},abc,,1234567890123456789,12," for line in lines())],
+        "twice.csv": [
+            header + ",wind ,,Wind (m/s),Höhe %,!!",
+            *(f"{line},abc,,1234567890123456789,12," for line in lines()),
+        ],
         "short.csv": [header, *lines(), "1,2,3", ",", '""'],
         "long.csv": [header, *lines(), f"{good},", f"x,{good}"],
         "junk.csv": [header, *lines(), *(f"1,2,{junk},20,10,{junk},1,0.5" for junk in _JUNK_FIELDS), "1,x"],
@@ -164,7 +231,9 @@ def _csv_files(rng: random.Random) -> dict[str, list[str | None]]:
 def _point_files(rng: random.Random) -> dict[str, list[str | None]]:
     def lines(mark: str, count: int) -> list[str]:
         values = ([f"{rng.gauss(0, 1):.5f}" for _ in FEATURES] for _ in range(count))
-        return [mark.join(_faulty(rng, row, ("", "NaN", " +7. ", "-.5", "1E-3", '"3"', *_JUNK_FIELDS))) for row in values]
+        return [
+            mark.join(_faulty(rng, row, ("", "NaN", " +7. ", "-.5", "1E-3", '"3"', *_JUNK_FIELDS))) for row in values
+        ]
 
     broken = [None, "", " \t", "# note", "NaN,1,2,3,4,5,6,7", "1,2,3", "1,2,3,4,5,6,7,8,", "1," * 3000]
     return {
@@ -182,12 +251,20 @@ def _numbered(files: dict[str, list[str | None]]) -> list[tuple]:
 
 
 def _feature_points(rng: random.Random) -> list[tuple]:
-    points = [_faulty(rng, [rng.gauss(number % 3 - 1, 0.7) for _ in FEATURES], (None, nan, inf, -0.0), 0.01) for number in range(600)]
+    points = [
+        _faulty(rng, [rng.gauss(number % 3 - 1, 0.7) for _ in FEATURES], (None, nan, inf, -0.0), 0.01)
+        for number in range(600)
+    ]
     points += [[0.25] * 8] * 300 + [[1e4] * 8, [0.0] * 7 + [-35.0]]
     return [(3 * number - 50, *point) for number, point in enumerate(points)]
 
 
 def _embeddings(rng: random.Random) -> list[tuple]:
-    vectors = [([rng.gauss(number % 4, 1) for _ in range(64)], rng.choice((number % 4 - 1,) * 5 + (None,))) for number in range(80)]
+    vectors = [
+        ([rng.gauss(number % 4, 1) for _ in range(64)], rng.choice((number % 4 - 1,) * 5 + (None,)))
+        for number in range(80)
+    ]
     broken = [None, [], [1.0] * 63, [1.0] * 65, [None] + [1.0] * 63, [nan] * 64, [1.0] * 63 + [inf]]
-    return [(number, *row) for number, row in enumerate([*((vector, 1) for vector in broken), *vectors, ([9.0] * 64, 99)])]
+    return [
+        (number, *row) for number, row in enumerate([*((vector, 1) for vector in broken), *vectors, ([9.0] * 64, 99)])
+    ]

@@ -52,7 +52,8 @@ def test_z_limit_is_inclusive(spark):
 
 
 def test_integer_columns_are_filled_without_truncation(spark):
-    assert rows(imputation.impute_mean(column(spark, [1, 2, None], "int"), ["x"], "filled")) == [(1, 0), (1.5, 1), (2, 0)]
+    filled = imputation.impute_mean(column(spark, [1, 2, None], "int"), ["x"], "filled")
+    assert rows(filled) == [(1, 0), (1.5, 1), (2, 0)]
     assert rows(imputation.impute_mean(column(spark, [None]), ["x"], "filled")) == [(None, 0)]
 
 
@@ -128,7 +129,8 @@ def test_percentile_by_group_equals_numpy(spark, configure, probability, broadca
     found = {row.source: row[1:] for row in quantiles.percentile_by_group(df, "x", "source", probability, 64).collect()}
     assert found.pop("void") == (0, None)
     assert found == {
-        name: (len(values), pytest.approx(np.quantile(values, probability), rel=1e-15, abs=0)) for name, values in groups.items()
+        name: (len(values), pytest.approx(np.quantile(values, probability), rel=1e-15, abs=0))
+        for name, values in groups.items()
     }
 
 
@@ -136,7 +138,11 @@ def test_percentile_by_group_equals_numpy(spark, configure, probability, broadca
 def test_each_trim_sees_only_what_the_one_before_left(spark, rank_error):
     df = spark.range(1, 101).selectExpr("id AS x", "double(NULL) AS void", "double(id) AS y")
     trims = trimming.fit_trims(df, ["x", "void", "y"], (0.1, 0.9), rank_error)
-    assert [astuple(trim) for trim in trims] == [("x", 10, 90, 100, 19), ("void", None, None, 81, 0), ("y", 18, 82, 81, 16)]
+    assert [astuple(trim) for trim in trims] == [
+        ("x", 10, 90, 100, 19),
+        ("void", None, None, 81, 0),
+        ("y", 18, 82, 81, 16),
+    ]
     assert trimming.apply_trims(df, trims).count() == 65
 
 
@@ -155,7 +161,9 @@ def test_unit_verdict_equals_the_interpolated_percentile(spark):
 
 def test_a_large_lookup_spreads_its_hot_key_and_joins_the_same_rows(spark, configure):
     configure("spark.sql.adaptive.enabled", "false")
-    df = spark.range(0, 6000, 1, 16).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 7 > 0 THEN string(id % 90) END AS k")
+    df = spark.range(0, 6000, 1, 16).selectExpr(
+        "id", "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 7 > 0 THEN string(id % 90) END AS k"
+    )
     lookup = Lookup.of(aggregate(df, ["k"], {"n": "count(*)"}), "k", "n").where("NOT k <=> '1'")
     by_broadcast = rows(lookup.join(df, {"size": "n"}))
     configure(BROADCAST_LIMIT_SETTING, 0)

@@ -19,7 +19,9 @@ KEEP_EMPTY = LloydSettings(on_empty="keep")
 
 def blobs(groups=4, size=150, width=3, spread=1.0):
     rng = np.random.default_rng(3)
-    return rng.permutation(np.vstack([rng.normal(20 * rng.normal(size=width), spread, (size, width)) for _ in range(groups)]))
+    return rng.permutation(
+        np.vstack([rng.normal(20 * rng.normal(size=width), spread, (size, width)) for _ in range(groups)])
+    )
 
 
 @pytest.mark.parametrize("k", [1, 5, 60], ids=["one center", "as an expression", "by the kernel"])
@@ -174,7 +176,9 @@ def test_point_silhouettes_equal_all_pairs(spark, clusters_per_pass):
     labels = np.array([label for _, label, _, _ in found])
     assert [score for *_, score in found] == pytest.approx(helpers.silhouettes(data, labels))
     for number, label, neighbor, _ in found:
-        reach = {other: np.square(data[labels == other] - data[number]).sum(axis=1).mean() for other in set(labels) - {label}}
+        reach = {
+            other: np.square(data[labels == other] - data[number]).sum(axis=1).mean() for other in set(labels) - {label}
+        }
         assert neighbor == min(reach, key=reach.get)
 
 

@@ -21,7 +21,18 @@ def evaluate(spark, expression, values, data_type="string"):
 
 
 def test_literals_survive_the_parser(spark):
-    values = [None, -3, 2**62, 0.1, -1e-300, 5e-324, math.inf, -math.inf, date(2020, 2, 29), "it's \\n \n ${env:HOME} é"]
+    values = [
+        None,
+        -3,
+        2**62,
+        0.1,
+        -1e-300,
+        5e-324,
+        math.inf,
+        -math.inf,
+        date(2020, 2, 29),
+        "it's \\n \n ${env:HOME} é",
+    ]
     assert list(spark.range(1).selectExpr(*map(sql.literal, values)).first()) == values
 
 
@@ -100,7 +111,9 @@ def test_nearest_is_exact_on_ties_and_far_from_the_origin(points, centers, offse
 def test_draws_from_parts_merge_into_the_draw_from_the_whole():
     block = np.random.default_rng(0).normal(size=(2, 300)).repeat(3, axis=1)
     weights = np.maximum(block[0], 0)
-    parts = [kernels.weighted_draw(block[:, part], weights[part], 10, seed=5) for part in (slice(400), slice(400, None))]
+    parts = [
+        kernels.weighted_draw(block[:, part], weights[part], 10, seed=5) for part in (slice(400), slice(400, None))
+    ]
     whole = kernels.weighted_draw(block, weights, 10, seed=5)
     assert (kernels.lowest_tickets(*parts, size=10) == whole).all()
     assert len(np.unique(whole, axis=0)) == 10

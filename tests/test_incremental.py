@@ -9,6 +9,7 @@ from climasift.plans import clip, daily_stats, reload, upsert
 from climasift.presets import CLIP, FEATURES
 from climasift.queries import exports_sql, inputs
 from climasift.sources.journal import Journal
+from climasift.sources.snapshots import SnapshotTable
 from climasift.sources.tables import table_path
 from tests.compare import assert_matches_sql
 from tests.helpers import rows
@@ -46,6 +47,17 @@ def test_upsert_rewrites_only_the_years_it_touches(spark, odd_dir, tmp_path):
     assert [part.name for part in (tmp_path / "current").glob("data-000001-*/part=*")] == ["part=2022"]
 
 
+def test_small_deliveries_show_at_once_but_rewrite_nothing_until_they_add_up(spark, odd_dir, tmp_path):
+    folder, feed = str(tmp_path), upsert.feed_readings(inputs.feed(spark, odd_dir))
+    corrections = "obs_date <=> DATE '2022-01-01' AND origin_id BETWEEN 300 AND 499"
+    upsert.merge_readings(upsert.archive_readings(inputs.archive(spark, odd_dir)), folder, "archive")
+    upsert.merge_readings(feed.where(f"NOT ({corrections})"), folder, "large")
+    for delivery, is_waiting in ((feed.where(corrections), True), (feed.where(f"NOT ({corrections})"), False)):
+        upsert.merge_readings(delivery, folder, "next")
+        assert ("waiting-2" in SnapshotTable(spark, f"{folder}/current").parts) == is_waiting
+        assert_matches_sql(upsert.current_readings(spark, folder), exports_sql.OBSERVATION_UPSERT, odd_dir)
+
+
 def test_reload_ends_like_cleaning_everything_at_once(spark, odd_dir, tmp_path, monkeypatch):
     folder, archive = str(tmp_path), inputs.archive(spark, odd_dir)
     reload.load_changed_files(archive.where("year(obs_date) < 2022"), folder)

@@ -67,7 +67,14 @@ def test_how_the_cleaners_treat_one_fault(spark, change, clipped, zfiltered):
 
 
 def test_impute_job_on_raw_headers_without_ids(run, tmp_path, caplog):
-    lines = [(30, 20, 1, "a"), (30, 20, 1, "a"), (10, 20, 9, "b"), (-9999, 5, 9, "c"), (20, 10, -9999, "d"), (10, 0, 2, "")]
+    lines = [
+        (30, 20, 1, "a"),
+        (30, 20, 1, "a"),
+        (10, 20, 9, "b"),
+        (-9999, 5, 9, "c"),
+        (20, 10, -9999, "d"),
+        (10, 0, 2, ""),
+    ]
     write_files(tmp_path / "in", {"a.csv": csv_text(lines, ["Max Temperature", "Min Temperature", "Wind", "Note"])})
     for _ in range(2):
         run("clean-impute", tmp_path / "in", tmp_path / "out")
@@ -91,7 +98,9 @@ def test_impute_job_on_raw_headers_without_ids(run, tmp_path, caplog):
 
 
 def test_an_all_missing_measure_stays_null_and_trims_nothing(spark):
-    df = spark.range(5).selectExpr("id AS row_id", "id AS max_temperature", "0 AS min_temperature", "string(NULL) AS wind")
+    df = spark.range(5).selectExpr(
+        "id AS row_id", "id AS max_temperature", "0 AS min_temperature", "string(NULL) AS wind"
+    )
     result = impute.clean_impute(df)
     assert rows(result.rows, "wind", "wind_scaled", "min_temperature_scaled") == [(None, None, 0)] * 5
     assert rows(result.audit().where("column_name = 'wind'")) == [("outlier_filter", "wind", None, None, None, None, 0)]
@@ -126,7 +135,8 @@ def test_clip_job_feeds_the_parquet_trainers_and_the_scorer(run, tmp_path, odd_d
     assert next((model / "lonlat_sample").glob("*.csv")).read_text().startswith("longitude,latitude,cluster\n")
 
     run("quick-centers", cleaned / "zscores", model)
-    assert [list(center) for center in json.loads((model / "centers_k8.json").read_text())] == [["cluster", *FEATURES]] * 8
+    centers = json.loads((model / "centers_k8.json").read_text())
+    assert [list(center) for center in centers] == [["cluster", *FEATURES]] * 8
 
     options = ("--centers", model / "centers_k8.json", "--stats", cleaned / "feature_stats.json")
     run("score", table_path(odd_dir, "observations"), tmp_path / "scored", *options)
@@ -135,14 +145,24 @@ def test_clip_job_feeds_the_parquet_trainers_and_the_scorer(run, tmp_path, odd_d
 
 def test_zfilter_job_feeds_the_text_trainer(run, tmp_path, caplog):
     good = some_readings(200)
-    faults = [[0, 0, 0, 10, 20, 0, 1, 0.5], [0, 0, "", 20, 10, 0, 1, 0.5], [*good[0], "extra"], [0, 0, 1e6, 20, 10, 0, 1, 0.5]]
-    files = {"a.csv": csv_text(good[:150] + faults), "sub/a.csv": csv_text(good[150:]), "tabs.csv": csv_text(good, mark="\t")}
+    faults = [
+        [0, 0, 0, 10, 20, 0, 1, 0.5],
+        [0, 0, "", 20, 10, 0, 1, 0.5],
+        [*good[0], "extra"],
+        [0, 0, 1e6, 20, 10, 0, 1, 0.5],
+    ]
+    files = {
+        "a.csv": csv_text(good[:150] + faults),
+        "sub/a.csv": csv_text(good[150:]),
+        "tabs.csv": csv_text(good, mark="\t"),
+    }
     cleaned = tmp_path / "cleaned"
     run("clean-zfilter", write_files(tmp_path / "in", files), cleaned)
     assert "Of 204 lines, cleaning removed 3 (1 with inverted temperatures) and the z limit 1 more" in caplog.text
     outputs = [read_csv_folder(folder) for folder in sorted((cleaned / "zscores").glob("file_path=*"))]
     assert [len(output) for output in outputs] == [150, 50]
-    assert [line.split(",")[0] for line in (cleaned / "_stats" / "mean.csv").read_text().splitlines()] == ["", *FEATURES]
+    mean_lines = (cleaned / "_stats" / "mean.csv").read_text().splitlines()
+    assert [line.split(",")[0] for line in mean_lines] == ["", *FEATURES]
 
     run("train-text", cleaned, tmp_path / "model", "--k", 3, "--max-iterations", 4)
     points = np.array([list(row.values()) for output in outputs for row in output], dtype=float)
@@ -150,7 +170,8 @@ def test_zfilter_job_feeds_the_text_trainer(run, tmp_path, caplog):
     written = [line.split("\t")[1].split(",") for line in (tmp_path / "model" / "centers.txt").read_text().splitlines()]
     assert np.array(written, dtype=float) == pytest.approx(last)
     final = final_clusters(tmp_path / "model")
-    assert np.array([[cluster[name] for name in FEATURES] for cluster in final]) == pytest.approx(helpers.means(points, last))
+    published = np.array([[cluster[name] for name in FEATURES] for cluster in final])
+    assert published == pytest.approx(helpers.means(points, last))
     assert caplog.text.count("largest move") == iterations
 
 
@@ -210,8 +231,14 @@ def test_a_refreshed_model_is_saved_under_its_new_name(spark, odd_dir, tmp_path)
 @pytest.mark.parametrize(
     ("kind", "outputs"),
     [
-        ("zfilter-lloyd", ["zscores/_SUCCESS", "_stats/mean.csv", "_stats/std.csv", "centers.txt", "final/centers.jsonl"]),
-        ("clip-report", ["cleaned/_SUCCESS", "zscores/_SUCCESS", "feature_stats.json", "report/lonlat_sample/_SUCCESS"]),
+        (
+            "zfilter-lloyd",
+            ["zscores/_SUCCESS", "_stats/mean.csv", "_stats/std.csv", "centers.txt", "final/centers.jsonl"],
+        ),
+        (
+            "clip-report",
+            ["cleaned/_SUCCESS", "zscores/_SUCCESS", "feature_stats.json", "report/lonlat_sample/_SUCCESS"],
+        ),
         ("impute-clusters", ["clean_data/_SUCCESS", "etl_report/_SUCCESS", "centers_k8.json"]),
     ],
 )

@@ -130,7 +130,9 @@ def test_coordinate_sample(spark, folder, numbered_points, labels):
 
 
 def test_random_starting_points_have_their_ranks(spark, folder):
-    ranked = sql_matrix(f"WITH {landing_sql.text_points()} SELECT {COLUMNS} FROM text_points ORDER BY file_path, line_no", folder)
+    ranked = sql_matrix(
+        f"WITH {landing_sql.text_points()} SELECT {COLUMNS} FROM text_points ORDER BY file_path, line_no", folder
+    )
     found = training.random_starting_points(spark, folder)
     ranks = matrix(found, ["start_rank"]).astype(int).ravel()
     assert len(set(ranks)) == 8
@@ -198,7 +200,9 @@ def test_report_describes_the_winner(spark, folder, points):
     assert_settled(points, centers, counts(found))
     assert matrix(found, [f"mean_{name}" for name in FEATURES]) == pytest.approx(helpers.means(points, centers))
     assert (only_value(found, "best_k"), only_value(found, "total_points")) == (len(centers), len(points))
-    assert only_value(found, "silhouette") == pytest.approx(max(score for _, score in fitting.sweep_scores(spark, folder).collect()))
+    assert only_value(found, "silhouette") == pytest.approx(
+        max(score for _, score in fitting.sweep_scores(spark, folder).collect())
+    )
 
 
 def test_clip_to_report_flow(spark, folder):

@@ -46,7 +46,8 @@ def test_files_are_chosen_by_ending_and_depth_and_keep_their_relative_path(spark
     names = ["a.csv", "50% + é#.csv", "sub/a.csv", "year=1/a.csv", "notes.txt", "b.CSV", "_stats/mean.csv"]
     folder = write_files(tmp_path / "in put", dict.fromkeys(names, "x,y\n1,2\n"))
     assert rows(scan_csv_dir(spark, folder, XY), "file_path") == [(name,) for name in sorted(names[:4])]
-    assert rows(scan_csv_dir(spark, f"file://{folder}/", XY, recursive=False), "file_path") == [("50% + é#.csv",), ("a.csv",)]
+    top = scan_csv_dir(spark, f"file://{folder}/", XY, recursive=False)
+    assert rows(top, "file_path") == [("50% + é#.csv",), ("a.csv",)]
 
 
 @pytest.mark.parametrize("name", ["there", "absent"])
@@ -95,7 +96,8 @@ def test_a_folder_can_be_inspected_like_a_table_of_lines(spark, tmp_path):
 
 def test_points_skip_everything_but_lines_of_finite_numbers(spark, tmp_path):
     write_files(tmp_path, {"p.txt": "x,y\n\n1,2\n -1e1 , .5\n1,\n1,abc\n1,2,3\n1\n1,NaN\n1;2\n"})
-    assert rows(scan_points(spark, str(tmp_path / "p.txt"), XY), "file_path", *XY) == [("p.txt", -10, 0.5), ("p.txt", 1, 2)]
+    of_file = scan_points(spark, str(tmp_path / "p.txt"), XY)
+    assert rows(of_file, "file_path", *XY) == [("p.txt", -10, 0.5), ("p.txt", 1, 2)]
     assert scan_points(spark, str(tmp_path), XY, separator="[,;]").count() == 3
 
 
@@ -125,7 +127,8 @@ def test_parquet_files_are_bounded_snappy_and_replaced(spark, tmp_path):
     files = [pq.read_metadata(path) for path in (tmp_path / "out").glob("*.parquet")]
     assert sorted(file.num_rows for file in files) == [1, 2, 2]
     assert {file.row_group(0).column(0).compression for file in files} == {"SNAPPY"}
-    assert written.count() == scan_parquet(spark, f"{tmp_path}/out/*.parquet", "key").select("key").distinct().count() == 5
+    keyed = scan_parquet(spark, f"{tmp_path}/out/*.parquet", "key")
+    assert written.count() == keyed.select("key").distinct().count() == 5
 
 
 def test_each_source_gets_its_own_output_and_a_huge_one_is_split(spark, tmp_path):
@@ -144,7 +147,10 @@ def test_statistics_files(spark, tmp_path):
     assert model_files.read_stats_json(spark, f"{tmp_path}/stats.json") == stats
     assert list(json.loads((tmp_path / "stats.json").read_text())["wind"]) == ["mean", "std", "min", "max", "count"]
     assert (tmp_path / "_stats" / "std.csv").read_text() == ",std\nwind,1e-08\nelevation,1.0\n"
-    assert model_files.read_stats_csv(spark, str(tmp_path)) == {"wind": Scale(0.1 + 0.2, 1e-8), "elevation": Scale(5, 1)}
+    assert model_files.read_stats_csv(spark, str(tmp_path)) == {
+        "wind": Scale(0.1 + 0.2, 1e-8),
+        "elevation": Scale(5, 1),
+    }
 
 
 def test_center_files_lose_nothing(spark, tmp_path):
@@ -155,13 +161,16 @@ def test_center_files_lose_nothing(spark, tmp_path):
     expected = [tuple(row) for row in centers.rows()]
     assert rows(model_files.read_centers_json(spark, f"{tmp_path}/json", XY)) == expected
     assert rows(model_files.read_centers_text(spark, f"{tmp_path}/text", XY)) == expected
-    assert rows(model_files.read_centers_jsonl(spark, f"{tmp_path}/jsonl", XY)) == [(*expected[0], 5), (*expected[1], 2**40)]
-    assert model_files.models_from_table(model_files.model_to_table(spark, "m", centers), XY)["m"].rows() == centers.rows()
+    with_counts = [(*expected[0], 5), (*expected[1], 2**40)]
+    assert rows(model_files.read_centers_jsonl(spark, f"{tmp_path}/jsonl", XY)) == with_counts
+    table = model_files.model_to_table(spark, "m", centers)
+    assert model_files.models_from_table(table, XY)["m"].rows() == centers.rows()
 
 
 def test_centers_load_by_number_from_any_number_of_parts(spark, tmp_path):
     folder = write_files(tmp_path, {"part-0": "2\t5,6\n0\t1,2\n", "part-1": "1\t3,4\n"})
-    assert Centers.from_frame(model_files.read_centers_text(spark, folder, XY), XY).rows() == [[0, 1, 2], [1, 3, 4], [2, 5, 6]]
+    loaded = Centers.from_frame(model_files.read_centers_text(spark, folder, XY), XY)
+    assert loaded.rows() == [[0, 1, 2], [1, 3, 4], [2, 5, 6]]
 
 
 def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
@@ -183,6 +192,14 @@ def test_journal_passes_over_half_written_records(spark, tmp_path):
     assert journal.latest(before=0) is None
 
 
+@pytest.mark.parametrize("first", [0, 1])
+def test_journal_finds_its_last_record_at_any_length(spark, tmp_path, first):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(first, 19):
+        journal.write(number, {})
+        assert journal.latest() == (number, {})
+
+
 def test_snapshot_table_replaces_only_the_named_partitions(spark, tmp_path):
     path, part = str(tmp_path / "table"), "string(id DIV 10)"
     SnapshotTable(spark, path).replace(spark.range(0, 30, 5), part)

@@ -86,7 +86,8 @@ def test_each_message_is_scored_or_quarantined_once(spark, stream_feed, model_op
     output = stream_feed("stream-regimes", "--kind", "scores", *model_options)
     found = feed.read_scores(spark, output)
     assert rows(found) == rows(regimes.label_messages(messages, model), *found.columns)
-    assert set(rows(spark.read.parquet(f"{output}/quarantine"), "status")) == {("inverted",), ("incomplete",), ("outlier",)}
+    quarantined = spark.read.parquet(f"{output}/quarantine")
+    assert set(rows(quarantined, "status")) == {("inverted",), ("incomplete",), ("outlier",)}
 
 
 def test_each_reading_is_appended_once(spark, stream_feed, messages, tmp_path):
@@ -136,7 +137,8 @@ def test_a_day_is_published_once_and_later_messages_are_diverted(spark, stream,
         ("published", 2, 1),
         ("published", 9, 1),
     ]
-    assert rows(spark.read.parquet(f"{output}/diverted"), "message_id", "reason") == [(3, "early"), (5, "late"), (6, "late")]
+    diverted = spark.read.parquet(f"{output}/diverted")
+    assert rows(diverted, "message_id", "reason") == [(3, "early"), (5, "late"), (6, "late")]
     state = json.loads((tmp_path / "out" / "_state" / "0000000003.json").read_text())
     assert state == {"closed_through": "2023-01-22", "open_batches": {"3": "2023-01-29"}}
 
@@ -150,9 +152,13 @@ def start(spark, tmp_path):
 
 def test_means_of_text_points(spark, stream, start, tmp_path):
     points = np.random.default_rng(0).normal(size=(90, 8))
-    texts = ["header\n\n1,2\n" + "".join(",".join(map(str, point)) + "\n" for point in part) for part in np.split(points, 3)]
+    texts = [
+        "header\n\n1,2\n" + "".join(",".join(map(str, point)) + "\n" for point in part) for part in np.split(points, 3)
+    ]
     deliveries = [{f"{number}.csv": text} for number, text in enumerate(texts)]
-    found = centers.read_means(spark, stream("stream-means", deliveries, as_files, "--centers", f"{tmp_path}/start.json"), start)
+    found = centers.read_means(
+        spark, stream("stream-means", deliveries, as_files, "--centers", f"{tmp_path}/start.json"), start
+    )
     assert helpers.matrix(found) == pytest.approx(helpers.means(points, start.vectors)[:2])
     assert sum(row["count"] for row in found.collect()) == 90
 
@@ -166,7 +172,9 @@ def test_online_centers_are_the_means_of_all_they_received(spark, stream, start,
     for batch in batches:
         for point, cluster in zip(batch, helpers.nearest(batch, expected)[0], strict=True):
             received[cluster].append(point)
-        expected = np.array([np.mean(own, axis=0) if own else center for own, center in zip(received, expected, strict=True)])
+        expected = np.array(
+            [np.mean(own, axis=0) if own else center for own, center in zip(received, expected, strict=True)]
+        )
     found = centers.read_online_model(spark, output, start)
     assert found.centers.vectors == pytest.approx(expected)
     assert found.counts.tolist() == [len(own) for own in received]
@@ -187,8 +195,11 @@ def test_ingest_ends_like_the_batch_cleaner(spark, stream, tmp_path, configure):
     output = stream("stream-csv", deliveries, as_files)
     expected = clip.run_clip_job(spark, str(tmp_path / "in"), str(tmp_path / "batch"))
     found = ingest.read_stats(spark, output)
-    assert [astuple(found[name]) for name in FEATURES] == [pytest.approx(astuple(expected.stats[name])) for name in FEATURES]
-    assert rows(spark.read.parquet(f"{output}/cleaned").drop("batch")) == rows(spark.read.parquet(f"{tmp_path}/batch/cleaned"))
+    assert [astuple(found[name]) for name in FEATURES] == [
+        pytest.approx(astuple(expected.stats[name])) for name in FEATURES
+    ]
+    appended = spark.read.parquet(f"{output}/cleaned").drop("batch")
+    assert rows(appended) == rows(spark.read.parquet(f"{tmp_path}/batch/cleaned"))
     reported = [(row["file_path"], row["status"]) for row in read_csv_folder(tmp_path / "out" / "file_report")]
     assert reported == [("junk.csv", "junk"), ("big.csv", "loaded"), ("percent.csv", "loaded")]
 
@@ -200,7 +211,9 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     try:
         assert feed.read_rejection_counts(spark, str(tmp_path / "out")).count() == 0
         for number in (1, 2):
-            write_table(tmp_path / "draft.parquet", "observation_feed", [(number, datetime(2023, 1, 1), "relay", None, *SOUND)])
+            write_table(
+                tmp_path / "draft.parquet", "observation_feed", [(number, datetime(2023, 1, 1), "relay", None, *SOUND)]
+            )
             (tmp_path / "draft.parquet").rename(tmp_path / "in" / f"{number}.parquet")
             query.processAllAvailable()
             assert rows(feed.read_rejection_counts(spark, str(tmp_path / "out")), "sound") == [(number,)]
