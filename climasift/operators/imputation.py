@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from climasift.frames import aggregate_row, with_columns
+from climasift.frames import aggregate_per_column, with_columns
 from climasift.functions import sql
 from climasift.functions.sql import quote
 from climasift.operators.statistics import moments
@@ -22,14 +22,14 @@ class Fill:
     mean: float
 
 
-def fit_means(df: DataFrame, columns: Sequence[str]) -> tuple[list[Fill], int]:
-    """The fills that the columns need, and the number of rows. A column without any value has none."""
-    measures = {"rows": "count(*)"}
-    for i, name in enumerate(columns):
-        measures[f"column{i}"] = f"struct(count(*) - count({quote(name)}), {moments(quote(name))['mean']})"
-    rows, *found = aggregate_row(df, measures)
-    fills = [Fill(name, nulls, mean) for name, (nulls, mean) in zip(columns, found, strict=True)]
-    return [fill for fill in fills if fill.nulls and fill.mean is not None], rows
+def fit_means(df: DataFrame, columns: Sequence[str]) -> list[Fill]:
+    """The fills that the columns need, from one pass. A column without any value has none."""
+
+    def measures(name: str) -> dict[str, str]:
+        return {"nulls": f"count(*) - count({quote(name)})", "mean": moments(quote(name))["mean"]}
+
+    found = aggregate_per_column(df, columns, measures).collect() if columns else []
+    return [Fill(name, nulls, mean) for name, nulls, mean in found if nulls and mean is not None]
 
 
 def apply_fills(df: DataFrame, fills: Sequence[Fill], count_column: str | None = None) -> DataFrame:
@@ -42,5 +42,4 @@ def apply_fills(df: DataFrame, fills: Sequence[Fill], count_column: str | None =
 
 def impute_mean(df: DataFrame, columns: Sequence[str], count_column: str | None = None) -> DataFrame:
     """Fills each column's nulls with its mean. A filled integer column becomes a double."""
-    fills, _ = fit_means(df, columns)
-    return apply_fills(df, fills, count_column)
+    return apply_fills(df, fit_means(df, columns), count_column)

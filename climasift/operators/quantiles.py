@@ -72,6 +72,7 @@ class Histogram:
     lows: np.ndarray
     highs: np.ndarray
     running: np.ndarray
+    nulls: int
 
     @property
     def count(self) -> int:
@@ -85,31 +86,32 @@ class Histogram:
         return Span(float(self.lows[first]), float(self.highs[last]), through - below, below, self.count - through)
 
 
-def histograms(df: DataFrame, focus: Mapping[str, Iterable[Span]], buckets: int = FINE_BUCKETS) -> dict[str, Histogram]:
+def histograms(df: DataFrame, focus: Mapping[str, Sequence[Span]], buckets: int = FINE_BUCKETS) -> dict[str, Histogram]:
     """One pass over several columns: fine buckets in a column's spans, or coarse ones if it has none."""
     values = df.selectExpr(f"posexplode({sql.array(f'double({quote(name)})' for name in focus)}) AS (slot, value)")
     keys = [_bucket(spans, buckets) for spans in focus.values()]
     by_slot = {part: sql.case((f"slot = {slot}", key[part]) for slot, key in enumerate(keys)) for part in keys[0]}
-    values = with_columns(values.where("value IS NOT NULL"), by_slot)
     measures = {"low": "min(value)", "high": "max(value)", "count": "count(*)"}
-    table = aggregate(values, ["slot", "segment", "bucket"], measures).toArrow().sort_by("low")
+    table = aggregate(with_columns(values, by_slot), ["slot", *by_slot], measures).toArrow().sort_by("low")
     slots, lows, highs, counts = (table[name].to_numpy() for name in ("slot", *measures))
-    return {
-        name: Histogram(lows[slots == slot], highs[slots == slot], counts[slots == slot].cumsum())
-        for slot, name in enumerate(focus)
-    }
+
+    def histogram(of_column: np.ndarray) -> Histogram:
+        filled, null = of_column & ~np.isnan(lows), of_column & np.isnan(lows)
+        return Histogram(lows[filled], highs[filled], counts[filled].cumsum(), int(counts[null].sum()))
+
+    return {name: histogram(slots == slot) for slot, name in enumerate(focus)}
 
 
-def _bucket(spans: Iterable[Span], buckets: int) -> dict[str, str]:
-    """The segments are the spans and the stretches around them; only spans are divided further."""
-    branches = []
+def _bucket(spans: Sequence[Span], buckets: int) -> dict[str, str]:
+    """The segments are the nulls, the spans and the stretches around them; only spans are divided further."""
+    branches = [("value IS NULL", "0L")]
     for span in sorted(set(spans)):
         low, high = literal(span.low), literal(span.high)
         branches.append((f"value < {low}", "0L"))
         branches.append((f"value <= {high}", _fine_bucket("value", low, high, literal(span.count), buckets)))
     return {
         "segment": sql.case([(condition, str(i)) for i, (condition, _) in enumerate(branches)], str(len(branches))),
-        "bucket": sql.case(branches, "0L" if branches else _coarse_bucket("value")),
+        "bucket": sql.case(branches, "0L" if spans else _coarse_bucket("value")),
     }
 
 

@@ -34,22 +34,22 @@ def fit_trims(
     columns: Sequence[str],
     trim_range: tuple[float, float] = (0.01, 0.99),
     rank_error: float | None = None,
-    row_count: int | None = None,
 ) -> list[Trim]:
-    """Finds the bounds of each column in turn, in about one pass per column.
+    """Finds the bounds of each column in turn. The columns must be finite or null.
 
-    The bounds are exact unless a ``rank_error`` is allowed; the counts of removed rows always are.
-    A caller that knows the ``row_count`` can pass it to save counting.
+    The bounds are exact unless a ``rank_error`` is allowed, which makes do with one pass per column
+    at any size. The counts of removed rows are always exact.
     """
     if not columns:
         return []
     if rank_error:
         return _fit_approximately(df, columns, trim_range, rank_error)
-    return _fit_exactly(df, columns, trim_range, df.count() if row_count is None else row_count)
+    return _fit_exactly(df, columns, trim_range)
 
 
-def _fit_exactly(df: DataFrame, columns: Sequence[str], trim_range: tuple[float, float], rows: int) -> list[Trim]:
+def _fit_exactly(df: DataFrame, columns: Sequence[str], trim_range: tuple[float, float]) -> list[Trim]:
     untrimmed = quantiles.histograms(df, dict.fromkeys(columns, ()))
+    rows = untrimmed[columns[0]].count + untrimmed[columns[0]].nulls
     trims: list[Trim] = []
     removed = 0
     for name in columns:

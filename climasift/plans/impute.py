@@ -102,11 +102,10 @@ def clean_impute(df: DataFrame, rules: ImputeRules = IMPUTE) -> ImputeResult:
     """
     distinct = materialize(distinct_readings(df, rules, _COPIES), "distinct")
     ordered = cleaning.filter_ordered_pair(distinct.drop(_COPIES), *rules.ordered_pair)
-    fills, ordered_rows = imputation.fit_means(
-        ordered, columns.numeric_columns(ordered, [rules.order_key, *rules.lineage])
-    )
+    fills = imputation.fit_means(ordered, columns.numeric_columns(ordered, [rules.order_key, *rules.lineage]))
     filled = imputation.apply_fills(ordered, fills)
-    trims = trimming.fit_trims(filled, present(df, rules.measures), rules.trim_range, rules.rank_error, ordered_rows)
+    trims = trimming.fit_trims(filled, present(df, rules.measures), rules.trim_range, rules.rank_error)
+    ordered_rows = trims[0].rows_before if trims else ordered.count()
     return ImputeResult(rules, distinct, trimming.apply_trims(filled, trims), ordered_rows, fills, trims)
 
 

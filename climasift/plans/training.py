@@ -21,10 +21,9 @@ from climasift.operators.sampling import SEED
 from climasift.presets import FEATURES
 from climasift.sources import model_files
 from climasift.sources.journal import Journal
-from climasift.sources.lines import LINE_ORDER
+from climasift.sources.lines import LINE_ORDER, store_parsed
 from climasift.sources.points import scan_points
 from climasift.sources.sinks import write_parquet
-from climasift.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -141,7 +140,7 @@ def run_text_training_job(
     The start is the first ``k`` points by path and line or, with ``draw_among``, ``k`` points
     drawn at random from that many leading ones.
     """
-    parsed = materialize(scan_points(spark, input_path, features, separator), "points")
+    parsed = store_parsed(scan_points(spark, input_path, features, separator))
     if draw_among is None:
         return cluster_lloyd(parsed, LINE_ORDER, output, features, k, settings, resumable)
     with PointSet(parsed, features) as points:

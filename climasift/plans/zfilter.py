@@ -20,9 +20,10 @@ from climasift.operators import cleaning, columns, scaling, statistics
 from climasift.operators.scaling import Scales
 from climasift.presets import ZFILTER, ZFilterRules
 from climasift.sources.delimited import CsvFiles
+from climasift.sources.lines import store_parsed
 from climasift.sources.model_files import STATS_FOLDER, write_stats_csv
 from climasift.sources.sinks import write_csv_by_source
-from climasift.sources.storage import materialize, publish_json
+from climasift.sources.storage import publish_json
 
 log = logging.getLogger(__name__)
 
@@ -144,7 +145,7 @@ def run_zfilter_job(
     parsed = files.parse(rules.features, naming.SNAKE)
     # The values of a long line may have slipped a column, so it counts as having none.
     values = {name: f"IF(is_long, NULL, {quote(name)})" for name in rules.features}
-    result = clean_zfilter(materialize(select(parsed, ["file_path"], values), "parsed"), rules)
+    result = clean_zfilter(store_parsed(select(parsed, ["file_path"], values)), rules)
     write_outputs(result, output, "file_path")
 
     lost = result.rejection_counts().collect()[0]

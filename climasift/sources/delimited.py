@@ -21,10 +21,12 @@ from climasift.functions import naming, sql, text
 from climasift.functions.naming import NamingRule
 from climasift.functions.numeric import is_present
 from climasift.operators.lookup import Lookup
-from climasift.sources.lines import TextFolder
-from climasift.sources.storage import checkpoint, materialize
+from climasift.session import EVEN_TEXT_SPLITS, default_settings
+from climasift.sources.lines import TextFolder, number_lines, store_parsed
+from climasift.sources.storage import checkpoint
 
 CSV_ENDING = ".csv"
+_HAS_TEXT = f"NOT {text.is_blank('line_text')}"
 _IS_LOADED = "status = 'loaded'"
 
 
@@ -43,8 +45,7 @@ class CsvFiles:
     def from_lines(cls, lines: DataFrame) -> CsvFiles:
         """From rows of ``file_path``, ``line_no`` and ``line_text``. Other endings than .csv are left out."""
         lines = lines.where(f"endswith(file_path, {sql.literal(CSV_ENDING)})")
-        has_text = f"NOT {text.is_blank('line_text')}"
-        return cls(_describe(_first_lines(lines, has_text, "line_no")), lines.where(has_text))
+        return cls(_describe(_first_lines(lines)), lines)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str, recursive: bool = True, allow_none: bool = False) -> CsvFiles:
@@ -54,10 +55,9 @@ class CsvFiles:
         if not paths and not allow_none:
             raise FileNotFoundError(f"No CSV file in {path}")
         listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
-        # The reader of the data lines also takes a line of control characters for blank.
-        has_text = "line_text RLIKE " + sql.literal(r"[^\x00-\x20]")
-        first_lines = _first_lines(folder.lines(), has_text, "struct(split_start, position)")
-        return cls(_describe(listed.join(first_lines, "file_path", "left")), folder.lines_after_header())
+        lines = number_lines(folder.lines())
+        with default_settings(spark, EVEN_TEXT_SPLITS):
+            return cls(_describe(listed.join(_first_lines(lines), "file_path", "left")), lines)
 
     def with_delimiter(self, delimiter: str) -> CsvFiles:
         """Only the files that use the given delimiter."""
@@ -66,9 +66,7 @@ class CsvFiles:
     def fields(self, per_file: dict[str, str] | None = None) -> DataFrame:
         """The data lines with their ``fields``, the header's ``width`` and any ``per_file`` expressions."""
         wanted = {"delimiter": "delimiter", "width": "size(header)", "header_at": "header_at", **(per_file or {})}
-        lines = self.headers.join(self.lines, wanted)
-        if "line_no" in self.lines.columns:
-            lines = lines.where("line_no > header_at")
+        lines = self.headers.join(self.lines.where(_HAS_TEXT), wanted).where("line_no > header_at")
         return with_columns_once(lines, {"fields": text.split_fields("line_text", "delimiter")})
 
     def parse(self, features: Sequence[str], rule: NamingRule) -> DataFrame:
@@ -99,9 +97,9 @@ class CsvFiles:
         return select(self.parse(features, rule).where("NOT is_long"), ["file_path", *features])
 
 
-def _first_lines(lines: DataFrame, has_text: str, order: str) -> DataFrame:
-    marked = with_columns(lines, {"has_text": has_text})
-    first = f"min({sql.struct({'at': order, 'line': 'line_text'})}) FILTER (WHERE has_text)"
+def _first_lines(lines: DataFrame) -> DataFrame:
+    marked = with_columns(lines, {"has_text": _HAS_TEXT})
+    first = "min(struct(line_no AS at, line_text AS line)) FILTER (WHERE has_text)"
     return aggregate(marked, ["file_path"], {"first": first, "text_lines": "count_if(has_text)"})
 
 
@@ -150,7 +148,7 @@ def scan_csv_tolerant(
     ``lacks_feature``, ``no_rows`` and ``loaded``. The text is parsed only once.
     """
     columns = ["file_path", *features]
-    parsed = materialize(select(files.parse(features, rule), [*columns, "is_long", "junk_feature"]), "parsed")
+    parsed = store_parsed(select(files.parse(features, rule), [*columns, "is_long", "junk_feature"]))
     is_complete = sql.all_of(is_present(sql.quote(name), missing_codes) for name in features)
     findings = aggregate(
         parsed,

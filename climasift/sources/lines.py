@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 from climasift.frames import select
 from climasift.functions.sql import literal
+from climasift.session import EVEN_TEXT_SPLITS, default_settings
 from climasift.sources import storage
 
-# Sorting by these columns gives file order, then line order. ``position`` depends on how the scan
-# is partitioned, so compare it only within one job or one cached DataFrame.
+# Sorting the result of ``with_positions`` by these columns gives file order, then line order.
 LINE_ORDER = ("file_path", "split_start", "position")
 
 
-def relative_path(spark: SparkSession, root: str) -> str:
-    """An expression for the path, below ``root``, of the file that a scanned row comes from."""
-    prefix = storage.uri_prefix(spark, root)
-    tail = f"substring(_metadata.file_path, locate({literal(prefix)}, _metadata.file_path) + {len(prefix)})"
-    return f"IF(contains({tail}, '%'), url_decode(replace({tail}, '+', '%2B')), {tail})"
-
-
 @dataclass(frozen=True)
 class TextFolder:
     """The files under ``root`` whose names match ``pattern``; ``root`` may also be a single file.
@@ -41,29 +39,73 @@ class TextFolder:
 
         This is Spark's own listing, which the application holds for every scan anyway.
         """
-        uris = storage.input_files(self._reader().text(self.root)) if storage.exists(self.spark, self.root) else []
-        prefix = storage.uri_prefix(self.spark, self.root)
-        paths = [unquote(uri.partition(prefix)[2]) for uri in uris]
+        if not storage.exists(self.spark, self.root):
+            return []
+        paths = (unquote(uri.partition(self._prefix)[2]) for uri in storage.input_files(self._scan))
         return [path for path in paths if self.recursive or "/" not in path]
 
     def lines(self) -> DataFrame:
-        """Every line as ``line_text``, with the columns of :data:`LINE_ORDER`."""
-        lines = self._located(self._reader().text(self.root), {"split_start": "_metadata.file_block_start"})
-        return lines.selectExpr("*", "monotonically_increasing_id() AS position")
+        """Every line: its relative ``file_path``, the ``split_start`` of its part of the file, and ``line_text``."""
+        return self._located(self._scan)
 
-    def lines_after_header(self) -> DataFrame:
-        """``file_path`` and ``line_text`` of the non-blank lines after each file's first one.
-
-        Spark's CSV reader skips that line without a shuffle. With a separator that no line can
-        hold and no quote character, it hands over the others whole.
-        """
-        reader = self._reader().schema("value string")
-        return self._located(reader.csv(self.root, header=True, sep="\n", quote=""), {})
+    def arriving_lines(self, files_per_batch: int) -> DataFrame:
+        """:meth:`lines` as a stream. A batch holds whole files."""
+        reader = self.spark.readStream.options(**self._options, maxFilesPerTrigger=files_per_batch)
+        return self._located(reader.text(self.root))
 
-    def _reader(self) -> DataFrameReader:
+    @property
+    def _options(self) -> dict[str, str | bool]:
         # Recursive lookup also keeps Spark from taking folders named "key=value" for partitions.
-        return self.spark.read.options(pathGlobFilter=self.pattern, recursiveFileLookup=True)
+        return {"pathGlobFilter": self.pattern, "recursiveFileLookup": True}
 
-    def _located(self, scan: DataFrame, extra: dict[str, str]) -> DataFrame:
-        lines = select(scan, [], {"file_path": relative_path(self.spark, self.root), "line_text": "value", **extra})
+    @cached_property
+    def _scan(self) -> DataFrame:
+        return self.spark.read.options(**self._options).text(self.root)
+
+    @cached_property
+    def _prefix(self) -> str:
+        return storage.uri_prefix(self.spark, self.root)
+
+    def _located(self, scan: DataFrame) -> DataFrame:
+        uri = "_metadata.file_path"
+        tail = f"substring({uri}, locate({literal(self._prefix)}, {uri}) + {len(self._prefix)})"
+        path = f"IF(contains({tail}, '%'), url_decode(replace({tail}, '+', '%2B')), {tail})"
+        lines = select(scan, [], {"file_path": path, "split_start": "_metadata.file_block_start", "line_text": "value"})
         return lines if self.recursive else lines.where("NOT contains(file_path, '/')")
+
+
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Adds a ``position`` that ascends within each split.
+
+    Its values depend on how the scan is partitioned, which may change when executors come and go.
+    Compare them only within one job or after they have been stored.
+    """
+    return lines.selectExpr("*", "monotonically_increasing_id() AS position")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file_path``, ``line_no`` and ``line_text``, where ``line_no`` is the split and a count from 1 within it.
+
+    Unlike a position, this names the top lines of a file alike in every job. A window could count
+    them too, but would shuffle all the text.
+    """
+
+    def count_from_each_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split, origin = None, 0
+        for batch in filter(len, batches):
+            paths, starts, positions = (batch[name] for name in LINE_ORDER)
+            differs = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+            opens_split = np.append((paths[0], starts[0]) != last_split, differs)
+            origins = np.maximum.accumulate(np.where(opens_split, positions, origin))
+            last_split, origin = (paths[-1], starts[-1]), origins[-1]
+            yield batch.drop_columns("position").append_column("position", pc.subtract(positions, origins - 1))
+
+    positioned = with_positions(lines)
+    counted = positioned.mapInArrow(count_from_each_split, positioned.schema)
+    return counted.selectExpr("file_path", "struct(split_start, position) AS line_no", "line_text")
+
+
+def store_parsed(parsed: DataFrame) -> DataFrame:
+    """Runs the parsing of text files, evenly spread over the tasks, and keeps the result for later passes."""
+    with default_settings(parsed.sparkSession, EVEN_TEXT_SPLITS):
+        return storage.materialize(parsed, "parsed")

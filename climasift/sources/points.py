@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from climasift.frames import aggregate, select, with_columns, with_columns_once
 from climasift.functions import sql, text
 from climasift.functions.numeric import is_finite
-from climasift.sources.lines import TextFolder
+from climasift.sources.lines import TextFolder, with_positions
 
 
 def scan_points(spark: SparkSession, path: str, features: Sequence[str], separator: str = ",") -> DataFrame:
     """The points of a file, or of all files under a folder, with the columns of ``lines.LINE_ORDER``."""
-    return parse_points(TextFolder(spark, path).lines(), features, separator)
+    return parse_points(with_positions(TextFolder(spark, path).lines()), features, separator)
 
 
 def parse_points(lines: DataFrame, features: Sequence[str], separator: str = ",") -> DataFrame:

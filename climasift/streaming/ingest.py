@@ -7,15 +7,15 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from climasift.frames import select
 from climasift.operators import statistics
 from climasift.operators.statistics import FeatureStats, Stats
 from climasift.plans import clip
 from climasift.presets import CLIP, ClipRules
+from climasift.session import EVEN_TEXT_SPLITS, default_settings
 from climasift.sources import storage
 from climasift.sources.delimited import CSV_ENDING, CsvFiles
 from climasift.sources.journal import Journal
-from climasift.sources.lines import relative_path
+from climasift.sources.lines import TextFolder, number_lines
 from climasift.sources.model_files import read_stats_json, write_stats_json
 from climasift.streaming import runner
 
@@ -36,35 +36,22 @@ def ingest_csv(
     """
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
-        session = lines.sparkSession
-        # A batch holds whole files, and its partitions are fixed, so all passes agree on this order.
-        numbered = lines.selectExpr(
-            "file_path", "struct(split_start, monotonically_increasing_id()) AS line_no", "line_text"
-        )
-        cleaned = clip.load_files(
-            CsvFiles.from_lines(numbered), runner.batch_folder(f"{output}/file_report", batch_id), rules
-        )
+        files = CsvFiles.from_lines(number_lines(lines))
+        cleaned = clip.load_files(files, runner.batch_folder(f"{output}/file_report", batch_id), rules)
         clip.write_features(cleaned, runner.batch_folder(f"{output}/cleaned", batch_id), ["file_path"], rules)
+        _add_to_stats(lines.sparkSession, output, batch_id, statistics.feature_stats(cleaned, rules.features))
 
-        moments = Journal(session, f"{output}/_moments")
-        _, earlier = moments.latest(batch_id) or (None, {})
-        stats = statistics.merge_stats(
-            {name: FeatureStats(**fields) for name, fields in earlier.items()},
-            statistics.feature_stats(cleaned, rules.features),
-        )
-        moments.write(batch_id, {name: asdict(column) for name, column in stats.items()})
-        write_stats_json(session, statistics.with_unit_std(stats), f"{output}/{clip.STATS_FILE}")
+    arriving = TextFolder(spark, landing, f"*{CSV_ENDING}", recursive=False).arriving_lines(files_per_batch)
+    with default_settings(spark, EVEN_TEXT_SPLITS):
+        return runner.start(arriving.writeStream.foreachBatch(ingest), output, interval)
 
-    files = spark.readStream.options(
-        pathGlobFilter=f"*{CSV_ENDING}", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-    ).text(landing)
-    located = {
-        "file_path": relative_path(spark, landing),
-        "split_start": "_metadata.file_block_start",
-        "line_text": "value",
-    }
-    lines = select(files, [], located).where("NOT contains(file_path, '/')")
-    return runner.start(lines.writeStream.foreachBatch(ingest), output, interval)
+
+def _add_to_stats(spark: SparkSession, output: str, batch_id: int, of_batch: Stats) -> None:
+    moments = Journal(spark, f"{output}/_moments")
+    _, earlier = moments.latest(before=batch_id) or (None, {})
+    stats = statistics.merge_stats({name: FeatureStats(**fields) for name, fields in earlier.items()}, of_batch)
+    moments.write(batch_id, {name: asdict(column) for name, column in stats.items()})
+    write_stats_json(spark, statistics.with_unit_std(stats), f"{output}/{clip.STATS_FILE}")
 
 
 def read_stats(spark: SparkSession, output: str) -> Stats:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from climasift.session import default_settings
 from climasift.sources import storage
+from climasift.sources.lines import TextFolder
 from climasift.sources.snapshots import SnapshotTable
 from climasift.sources.tables import SCHEMAS
 
@@ -39,8 +40,7 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The lines, as ``line_text``, of the text files that arrive at any depth of a folder."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return reader.text(folder).toDF("line_text")
+    return TextFolder(spark, folder).arriving_lines(files_per_batch).select("line_text")
 
 
 def drop_repeats(df: DataFrame, key: list[str] | None = None) -> DataFrame:

@@ -146,6 +146,11 @@ def test_each_trim_sees_only_what_the_one_before_left(spark, rank_error):
     assert trimming.apply_trims(df, trims).count() == 65
 
 
+def test_a_rank_error_wider_than_the_tails_trims_nothing(spark):
+    (trim,) = trimming.fit_trims(spark.range(1000), ["id"], rank_error=0.05)
+    assert (trim.low, trim.high, trim.rows_removed) == (0, 999, 0)
+
+
 def test_unit_verdict_equals_the_interpolated_percentile(spark):
     rng = np.random.default_rng(1)
     groups = {

@@ -65,6 +65,20 @@ def test_a_large_file_is_read_by_many_tasks_and_loses_only_its_first_header(spar
     assert rows(found, *XY) == [(None, None)] * 1499 + [(i, -i) for i in range(1500)]
 
 
+def test_headers_are_found_again_when_the_scan_is_partitioned_differently(spark, tmp_path, configure):
+    folder = write_files(tmp_path, {f"{i}.csv": "\n" * i + "x,y\n" + f"{i},1\n" * 50 for i in range(9)})
+    found = scan_csv_dir(spark, folder, XY)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    for setting, value in (("minPartitionNum", 1), ("maxPartitionBytes", 100)):
+        configure(f"spark.sql.files.{setting}", value)
+        assert rows(found.groupBy(*XY).count()) == [(i, 1, 50) for i in range(9)]
+
+
+def test_bytes_that_are_not_utf8_spoil_only_their_own_field(spark, tmp_path):
+    (tmp_path / "latin.csv").write_bytes(b"x,y,H\xf6he\n1,2,\xe9t\xe9\n3,\xb04,\n\x1a")
+    assert rows(scan_csv_dir(spark, str(tmp_path), XY), *XY) == [(None, None), (1, 2), (3, None)]
+
+
 def test_tolerant_loader_judges_each_file_alone(spark, tmp_path):
     files = {
         "good.csv": "X,Y,Note\n1,2,abc\n3,NA,\n",
@@ -90,7 +104,10 @@ def test_tolerant_loader_judges_each_file_alone(spark, tmp_path):
 
 def test_a_folder_can_be_inspected_like_a_table_of_lines(spark, tmp_path):
     files = CsvFiles.from_folder(spark, write_files(tmp_path, {"a.csv": "x;y\n1;2.5\n1;abc\n3\n"}))
-    assert rows(inspection.bad_lines(files, XY)) == [("a.csv", "junk", "y", "1;abc"), ("a.csv", "short", None, "3")]
+    assert rows(inspection.bad_lines(files, XY)) == [
+        ("a.csv", (0, 3), "junk", "y", "1;abc"),
+        ("a.csv", (0, 4), "short", None, "3"),
+    ]
     assert rows(inspection.inferred_types(files), "raw_name", "inferred_type") == [("x", "bigint"), ("y", "string")]
 
 
