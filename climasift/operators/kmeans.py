@@ -19,7 +19,7 @@ from climasift.operators.silhouette import mean_silhouettes
 log = logging.getLogger(__name__)
 
 SWEEP_KS = (3, 4, 5, 6, 7, 8, 9, 10, 12, 15)
-FIT_SETTINGS = LloydSettings(max_iterations=50, tolerance=1e-4, on_empty="keep")
+FIT_SETTINGS = LloydSettings(max_iterations=50, tolerance=1e-4, on_empty="keep", momentum=0.9)
 
 
 def kmeans_fit(points: PointSet, k: int, seed: int = SEED, settings: LloydSettings = FIT_SETTINGS) -> Centers:

@@ -25,15 +25,22 @@ class EmptyClusterError(ValueError):
 
 @dataclass(frozen=True)
 class LloydSettings:
-    """When to stop, and whether a center without points is an ``"error"`` or may ``"keep"`` its place."""
+    """When to stop, and whether a center without points is an ``"error"`` or may ``"keep"`` its place.
+
+    With ``momentum``, an iteration starts that share of the last move further along. This reaches
+    the same tolerance in about half the passes, but not by the textbook's sequence of centers.
+    """
 
     max_iterations: int = 20
     tolerance: float = 0.001
     on_empty: Literal["error", "keep"] = "error"
+    momentum: float = 0.0
 
     def __post_init__(self) -> None:
         if self.max_iterations < 1:
             raise ValueError("max_iterations must be at least 1")
+        if not 0 <= self.momentum < 1:
+            raise ValueError("momentum must be at least 0 and below 1")
         if self.on_empty not in ("error", "keep"):
             raise ValueError(f"on_empty must be 'error' or 'keep', not {self.on_empty!r}")
 
@@ -125,13 +132,15 @@ def lloyd_together(
     A model stops after its first iteration in which no center moves further than the tolerance.
     ``done`` is the number of iterations that an earlier, interrupted run has finished.
     """
-    moving = dict(starts)
+    moving: dict[Key, Centers] = dict(starts)
+    step: dict[Key, Iteration] = {}
     for number in range(done + 1, settings.max_iterations + 1):
         if not moving:
             return
-        step = {key: _move(number, totals, settings) for key, totals in totals_together(points, moving).items()}
+        before, totals = step, totals_together(points, moving)
+        step = {key: _move(number, totals[key], before.get(key), settings) for key in moving}
         yield step
-        moving = {key: iteration.centers for key, iteration in step.items() if not iteration.converged}
+        moving = {key: _next_start(step[key], before.get(key), settings) for key in step if not step[key].converged}
 
 
 def kmeans_lloyd(points: PointSet, start: Centers, settings: LloydSettings, done: int = 0) -> Iterator[Iteration]:
@@ -150,7 +159,26 @@ def kmeans_final_summary(points: PointSet, centers: Centers) -> ClusterSummary:
     return cluster_totals(points, centers).summary()
 
 
-def _move(number: int, totals: ClusterTotals, settings: LloydSettings) -> Iteration:
+def _next_start(last: Iteration, before: Iteration | None, settings: LloydSettings) -> Centers:
+    """Momentum applies only while the points pull the way the centers are going (O'Donoghue and Candes, 2015)."""
+    if before is None or not settings.momentum:
+        return last.centers
+    reached = last.centers.vectors
+    trend, pull = reached - before.centers.vectors, reached - last.totals.centers.vectors
+    if np.vdot(trend, pull) <= 0:
+        return last.centers
+    return replace(last.centers, vectors=reached + settings.momentum * trend)
+
+
+def _overshot(totals: ClusterTotals, before: Iteration) -> bool:
+    """Whether momentum has carried the centers to where the cost is higher or a cluster is lost."""
+    was_carried = totals.centers is not before.centers
+    return was_carried and (totals.cost > before.totals.cost or (before.totals.occupied & ~totals.occupied).any())
+
+
+def _move(number: int, totals: ClusterTotals, before: Iteration | None, settings: LloydSettings) -> Iteration:
+    if before is not None and _overshot(totals, before):
+        return replace(before, number=number)
     if settings.on_empty == "error" and not totals.occupied.all():
         empty = list(totals.centers.only(~totals.occupied).clusters)
         raise EmptyClusterError(f"Clusters {empty} have no points in iteration {number}")

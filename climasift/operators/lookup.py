@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from climasift.frames import aggregate_row, select, with_columns
 from climasift.functions.sql import literal, quote
-from climasift.sources.storage import checkpoint
+from climasift.storage import checkpoint
 
 # Session setting: the largest table, in bytes, that is sent whole to every executor.
 BROADCAST_LIMIT_SETTING = "spark.climasift.broadcastLimitBytes"

@@ -22,7 +22,7 @@ from climasift.functions import sql
 from climasift.functions.sql import literal, quote
 from climasift.operators.columns import union_by_name
 from climasift.operators.lookup import Lookup
-from climasift.sources.storage import checkpoint
+from climasift.storage import checkpoint
 
 FINE_BUCKETS = 2**14
 

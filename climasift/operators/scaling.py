@@ -30,12 +30,11 @@ class Scale:
 Scales = Mapping[str, Scale | FeatureStats]
 
 
-def zscore(df: DataFrame, scales: Scales) -> DataFrame:
-    """Replaces each column that has a scale by ``(x - mean) / std``. Works on streams too."""
+def zscore(df: DataFrame, scales: Scales, prefix: str = "") -> DataFrame:
+    """Replaces each column that has a scale by ``(x - mean) / std``, or adds that under a ``prefix``."""
+    chosen = {name: scales[name] for name in present(df, scales)}
     return with_columns(
-        df, {
-            name: numeric.standardize(quote(name), scales[name].mean, scales[name].std) for name in present(df, scales)
-        }
+        df, {prefix + name: numeric.standardize(quote(name), s.mean, s.std) for name, s in chosen.items()}
     )
 
 

@@ -23,7 +23,7 @@ from climasift.operators.lloyd import ClusterTotals, Key
 from climasift.operators.pointset import Batches, Features, PointLayout, PointSet
 from climasift.operators.sampling import SEED, uniform_draw
 from climasift.operators.statistics import moments
-from climasift.sources.storage import materialize
+from climasift.storage import materialize
 
 CLUSTERS_PER_PASS = 10_000
 PARTNERS_PER_CLUSTER = 512

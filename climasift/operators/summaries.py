@@ -10,7 +10,7 @@ from climasift.frames import aggregate, aggregate_row, select, with_columns
 from climasift.functions.sql import case, literal, quote
 from climasift.operators.centers import collect_model_rows
 from climasift.operators.statistics import moments
-from climasift.sources.storage import checkpoint
+from climasift.storage import checkpoint
 
 
 def cluster_sizes(labeled: DataFrame) -> DataFrame:

@@ -14,15 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from climasift.frames import aggregate, select
-from climasift.functions.numeric import standardize
-from climasift.functions.sql import quote
 from climasift.operators import cleaning, columns, scaling, statistics, units
 from climasift.operators.lookup import Lookup
 from climasift.presets import CLIP, ClipRules
 from climasift.sources.delimited import CsvFiles, scan_csv_tolerant
 from climasift.sources.model_files import write_stats_json
 from climasift.sources.sinks import write_csv, write_parquet
-from climasift.sources.storage import materialize
+from climasift.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -73,10 +71,11 @@ class ClipResult:
 
     def side_by_side(self, keep: Sequence[str] = ()) -> DataFrame:
         """Both outputs in one table: each feature and its ``z_<feature>``, as 32-bit floats."""
-        scales = {name: self.stats.get(name, scaling.Scale(0.0, 1.0)) for name in self.rules.features}
-        values = {name: quote(name) for name in scales}
-        values |= {f"z_{name}": standardize(quote(name), scale.mean, scale.std) for name, scale in scales.items()}
-        return select(self.cleaned, keep, {name: f"float({value})" for name, value in values.items()})
+        features = self.rules.features
+        # A table without rows has no statistics, but still has all the columns.
+        scales = self.stats or dict.fromkeys(features, scaling.Scale(0.0, 1.0))
+        both = [*features, *(f"z_{name}" for name in features)]
+        return select(columns.cast_float32(scaling.zscore(self.cleaned, scales, prefix="z_"), both), [*keep, *both])
 
 
 def write_outputs(cleaned: DataFrame, output: str, keep: Sequence[str] = (), rules: ClipRules = CLIP) -> ClipResult:

@@ -19,8 +19,8 @@ from climasift.functions import naming
 from climasift.operators import cleaning, columns, imputation, scaling, statistics, trimming
 from climasift.presets import IMPUTE, ImputeRules
 from climasift.sources.sinks import write_csv, write_report_csv
-from climasift.sources.storage import materialize, publish_json
 from climasift.sources.tables import scan_csv
+from climasift.storage import materialize, publish_json
 
 log = logging.getLogger(__name__)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -39,11 +39,9 @@ def label_archive(archive: DataFrame, model: RegimeModel, rules: ClipRules = CLI
     The features stay in cleaned units; only the labeling sees z-scores.
     """
     cleaned = clip.clean_clip(archive, "source_file", rules)
-    saved = {name: f"_cleaned{i}" for i, name in enumerate(rules.features)}
-    kept = with_columns(cleaned, {copy: quote(name) for name, copy in saved.items()})
-    labeled = assign_nearest(scaling.zscore(kept, model.scales), model.centers)
-    restored = {name: quote(saved.get(name, name)) for name in cleaned.columns}
-    return select(labeled, [], {**restored, "cluster": "cluster", "distance": "sqrt(squared_distance)"})
+    centers = replace(model.centers, features=tuple(f"_z_{name}" for name in model.centers.features))
+    labeled = assign_nearest(scaling.zscore(cleaned, model.scales, prefix="_z_"), centers)
+    return select(labeled, [*cleaned.columns, "cluster"], {"distance": "sqrt(squared_distance)"})
 
 
 def run_scoring_job(archive: DataFrame, model: RegimeModel, output: str, rules: ClipRules = CLIP) -> DataFrame:

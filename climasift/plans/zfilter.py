@@ -23,7 +23,7 @@ from climasift.sources.delimited import CsvFiles
 from climasift.sources.lines import store_parsed
 from climasift.sources.model_files import STATS_FOLDER, write_stats_csv
 from climasift.sources.sinks import write_csv_by_source
-from climasift.sources.storage import publish_json
+from climasift.storage import publish_json
 
 log = logging.getLogger(__name__)
 
@@ -86,23 +86,23 @@ class ZFilterResult:
 
     def outlier_values(self, keep: Sequence[str]) -> DataFrame:
         """A row per value beyond the limit: the ``keep`` columns, ``feature``, ``raw_value`` and ``z``."""
-        features, limit = self.rules.features, self.rules.z_limit
-        raw = with_columns(self.raw, {f"_raw{i}": f"double({quote(name)})" for i, name in enumerate(features)})
-        scored = scaling.zscore(sound_rows(raw, self.rules), self.stats)
-        outliers = scored.where(cleaning.exceeds_limit(features, limit))
         values = sql.array(
-            sql.struct({"feature": literal(name), "raw_value": f"_raw{i}", "z": quote(name)})
-            for i, name in enumerate(features)
+            sql.struct({"feature": literal(name), "raw_value": f"_raw.{quote(name)}", "z": quote(name)})
+            for name in self.rules.features
         )
-        return outliers.selectExpr(*map(quote, keep), f"inline({values})").where(cleaning.exceeds_limit(["z"], limit))
+        with_raw = with_columns(self.raw, {"_raw": f"struct({sql.names(self.rules.features)})"})
+        outliers = judge(with_raw, self.stats, self.rules).where("status = 'outlier'")
+        is_beyond = cleaning.exceeds_limit(["z"], self.rules.z_limit)
+        return outliers.selectExpr(*map(quote, keep), f"inline({values})").where(is_beyond)
 
     def stats_shift(self) -> DataFrame:
         """Per feature, the statistics used beside those of the kept rows, in the same units."""
-        kept = statistics.feature_stats(self.rows, list(self.stats))
+        both = scaling.zscore(sound_rows(self.raw, self.rules), self.stats, prefix="_z_")
+        survivors = cleaning.filter_zscore(both, [f"_z_{name}" for name in self.stats], self.rules.z_limit)
+        kept = statistics.feature_stats(survivors, list(self.stats))
         rows = []
         for name, used in self.stats.items():
-            z = kept.get(name)
-            after = (z.count, used.mean + z.mean * used.std, z.std * used.std) if z else (0, None, None)
+            after = (kept[name].count, kept[name].mean, kept[name].std) if kept else (0, None, None)
             rows.append((name, used.count, used.mean, used.std, *after))
         schema = (
             "feature string, count bigint, mean double, std double, "

@@ -10,7 +10,7 @@ from climasift.plans import clip, impute, zfilter
 from climasift.presets import FEATURES
 from climasift.queries import inputs
 from climasift.sources.model_files import write_stats_csv
-from climasift.sources.storage import scratch_folder
+from climasift.storage import scratch_folder
 
 
 def _impute_findings(spark: SparkSession, data_dir: str) -> impute.ImputeResult:

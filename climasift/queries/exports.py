@@ -11,8 +11,8 @@ from climasift.plans import clip, daily_stats, upsert, zfilter
 from climasift.presets import FEATURES
 from climasift.queries import inputs
 from climasift.sources import model_files, sinks
-from climasift.sources.storage import scratch_folder
 from climasift.sources.tables import SCHEMAS, scan_csv, scan_parquet
+from climasift.storage import scratch_folder
 
 
 def clip_parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:

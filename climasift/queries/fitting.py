@@ -15,8 +15,8 @@ from climasift.plans import flows, report
 from climasift.presets import FEATURES
 from climasift.queries import inputs
 from climasift.sources.model_files import read_centers_json, write_centers_json
-from climasift.sources.storage import scratch_folder
 from climasift.sources.tables import table_path
+from climasift.storage import scratch_folder
 
 REGIMES = 8
 

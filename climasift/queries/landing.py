@@ -11,8 +11,8 @@ from climasift.sources import inspection
 from climasift.sources.delimited import CsvFiles, scan_csv_tolerant
 from climasift.sources.points import audit_point_lines, parse_points
 from climasift.sources.sinks import write_parquet
-from climasift.sources.storage import scratch_folder
 from climasift.sources.tables import load_table
+from climasift.storage import scratch_folder
 
 
 def _csv_files(spark: SparkSession, data_dir: str) -> CsvFiles:

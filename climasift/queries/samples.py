@@ -8,7 +8,7 @@ from climasift.operators import sampling
 from climasift.operators.columns import union_by_name
 from climasift.plans import report
 from climasift.queries import inputs
-from climasift.sources.storage import checkpoint, scratch_folder
+from climasift.storage import checkpoint, scratch_folder
 
 TRAINING_FRACTION = 0.1
 START_POINTS = 8

@@ -8,7 +8,7 @@ from climasift.frames import select
 from climasift.plans import regimes
 from climasift.presets import FEATURES
 from climasift.queries import inputs
-from climasift.sources.storage import scratch_folder
+from climasift.storage import scratch_folder
 
 
 def _labeled_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from climasift.plans.training import DEFAULT_K, LENIENT, STRICT
 from climasift.presets import FEATURES
 from climasift.queries import inputs
 from climasift.sources.points import parse_points
-from climasift.sources.storage import scratch_folder
 from climasift.sources.tables import load_table
+from climasift.storage import scratch_folder
 
 _LINES_PER_CHUNK = 1_000_000
 

@@ -23,7 +23,7 @@ from climasift.functions.numeric import is_present
 from climasift.operators.lookup import Lookup
 from climasift.session import EVEN_TEXT_SPLITS, default_settings
 from climasift.sources.lines import TextFolder, number_lines, store_parsed
-from climasift.sources.storage import checkpoint
+from climasift.storage import checkpoint
 
 CSV_ENDING = ".csv"
 _HAS_TEXT = f"NOT {text.is_blank('line_text')}"

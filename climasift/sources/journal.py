@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from climasift.sources import storage
+from climasift import storage
 
 log = logging.getLogger(__name__)
 

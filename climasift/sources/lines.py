@@ -12,10 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from climasift import storage
 from climasift.frames import select
 from climasift.functions.sql import literal
 from climasift.session import EVEN_TEXT_SPLITS, default_settings
-from climasift.sources import storage
 
 # Sorting the result of ``with_positions`` by these columns gives file order, then line order.
 LINE_ORDER = ("file_path", "split_start", "position")

@@ -14,13 +14,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from climasift import storage
 from climasift.frames import select, typed
 from climasift.functions.sql import literal
 from climasift.operators.centers import Centers, collect_model_rows
 from climasift.operators.lloyd import ClusterSummary
 from climasift.operators.scaling import Scale, Scales
 from climasift.operators.statistics import FeatureStats, Stats
-from climasift.sources import storage
 
 STATS_FOLDER = "_stats"
 

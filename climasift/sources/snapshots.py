@@ -13,8 +13,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from climasift import storage
 from climasift.frames import with_columns
-from climasift.sources import storage
 from climasift.sources.journal import Journal, Record
 
 _PART = "part"

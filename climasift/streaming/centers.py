@@ -8,12 +8,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from climasift import storage
 from climasift.frames import local_frame, typed
 from climasift.operators.assignment import assign_nearest
 from climasift.operators.centers import Centers
 from climasift.operators.lloyd import ClusterSummary
 from climasift.operators.summaries import update_centroids
-from climasift.sources import model_files, storage
+from climasift.sources import model_files
 from climasift.sources.journal import Journal
 from climasift.sources.points import parse_points
 from climasift.streaming import runner

@@ -7,12 +7,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from climasift import storage
 from climasift.operators import statistics
 from climasift.operators.statistics import FeatureStats, Stats
 from climasift.plans import clip
 from climasift.presets import CLIP, ClipRules
 from climasift.session import EVEN_TEXT_SPLITS, default_settings
-from climasift.sources import storage
 from climasift.sources.delimited import CSV_ENDING, CsvFiles
 from climasift.sources.journal import Journal
 from climasift.sources.lines import TextFolder, number_lines

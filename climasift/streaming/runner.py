@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from climasift import storage
 from climasift.session import default_settings
-from climasift.sources import storage
 from climasift.sources.lines import TextFolder
 from climasift.sources.snapshots import SnapshotTable
 from climasift.sources.tables import SCHEMAS

@@ -96,6 +96,29 @@ def test_models_trained_together_equal_models_trained_alone(spark):
         assert (iteration.centers.vectors, iteration.number) == (pytest.approx(centers), iterations)
 
 
+def test_momentum_ends_at_a_fixed_point_in_fewer_passes_and_never_raises_the_cost(spark):
+    data = np.random.default_rng(5).random((20_000, 2)) * [3, 1]
+    df, names = points_frame(spark, data, partitions=1)
+    start = Centers.numbered(names, data[:5])
+    with PointSet(df, names) as points:
+        plain = lloyd.train(points, start, LloydSettings(200, 1e-4))
+        run = list(lloyd.kmeans_lloyd(points, start, LloydSettings(200, 1e-4, momentum=0.9)))
+    costs, centers = [step.totals.cost for step in run], run[-1].centers.vectors
+    assert run[-1].converged
+    assert len(run) < plain.number
+    assert costs == sorted(costs, reverse=True)
+    assert helpers.means(data, centers) == pytest.approx(centers, abs=2e-4)
+
+
+def test_a_step_in_which_momentum_loses_a_cluster_is_taken_back(spark):
+    with PointSet(*points_frame(spark, [(7,), (10,), (14,), (17,), (20,), (21,)])) as points:
+        start = seeding.init_first_k(points, 3, ["id"])
+        run = list(lloyd.kmeans_lloyd(points, start, LloydSettings(on_empty="error", momentum=0.9)))
+    assert run[3].totals is run[2].totals
+    assert run[-1].converged
+    assert run[-1].centers.vectors.ravel().tolist() == [8.5, 15.5, 20.5]
+
+
 def test_many_partitions_merge_in_a_tree(spark):
     data = blobs()
     with PointSet(*points_frame(spark, data, partitions=11), fan_in=2) as points:

@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from climasift import storage
 from climasift.frames import local_frame
 from climasift.operators.centers import Centers
 from climasift.operators.lloyd import ClusterSummary
 from climasift.operators.scaling import Scale
 from climasift.operators.statistics import FeatureStats
-from climasift.sources import inspection, model_files, sinks, storage
+from climasift.sources import inspection, model_files, sinks
 from climasift.sources.delimited import CsvFiles, scan_csv_dir, scan_csv_tolerant
 from climasift.sources.journal import Journal
 from climasift.sources.lines import LINE_ORDER
