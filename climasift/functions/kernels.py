@@ -102,10 +102,14 @@ def mean_distance_to(block: np.ndarray, others: np.ndarray, slice_points: int =
 
 
 def uniform_draws(block: np.ndarray, seed: int) -> np.ndarray:
-    """A number in (0, 1) per point that depends only on its coordinates and the seed (SplitMix64)."""
-    state = np.full(block.shape[1], seed, dtype=np.uint64)
+    """A number in (0, 1) per point that depends only on its coordinates and the seed (SplitMix64).
+
+    Only the leading nine digits of a coordinate count, so rounding error upstream changes no draw.
+    """
+    state = np.full(block.shape[1], np.random.SeedSequence(seed).generate_state(1, np.uint64)[0])
     for values in block:
-        state += (values + 0.0).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+        leading_bits = ((values + 0.0).view(np.uint64) + np.uint64(1 << 21)) >> np.uint64(22)
+        state += leading_bits + np.uint64(0x9E3779B97F4A7C15)
         state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
         state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
         state ^= state >> np.uint64(31)

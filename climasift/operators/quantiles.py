@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import zip_longest
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -89,10 +90,9 @@ class Histogram:
 def histograms(df: DataFrame, focus: Mapping[str, Sequence[Span]], buckets: int = FINE_BUCKETS) -> dict[str, Histogram]:
     """One pass over several columns: fine buckets in a column's spans, or coarse ones if it has none."""
     values = df.selectExpr(f"posexplode({sql.array(f'double({quote(name)})' for name in focus)}) AS (slot, value)")
-    keys = [_bucket(spans, buckets) for spans in focus.values()]
-    by_slot = {part: sql.case((f"slot = {slot}", key[part]) for slot, key in enumerate(keys)) for part in keys[0]}
+    keys = _bucket_keys([sorted(set(spans)) for spans in focus.values()], buckets)
     measures = {"low": "min(value)", "high": "max(value)", "count": "count(*)"}
-    table = aggregate(with_columns(values, by_slot), ["slot", *by_slot], measures).toArrow().sort_by("low")
+    table = aggregate(with_columns(values, keys), ["slot", *keys], measures).toArrow().sort_by("low")
     slots, lows, highs, counts = (table[name].to_numpy() for name in ("slot", *measures))
 
     def histogram(of_column: np.ndarray) -> Histogram:
@@ -102,16 +102,23 @@ def histograms(df: DataFrame, focus: Mapping[str, Sequence[Span]], buckets: int
     return {name: histogram(slots == slot) for slot, name in enumerate(focus)}
 
 
-def _bucket(spans: Sequence[Span], buckets: int) -> dict[str, str]:
-    """The segments are the nulls, the spans and the stretches around them; only spans are divided further."""
-    branches = [("value IS NULL", "0L")]
-    for span in sorted(set(spans)):
-        low, high = literal(span.low), literal(span.high)
+def _bucket_keys(spans_by_slot: Sequence[Sequence[Span]], buckets: int) -> dict[str, str]:
+    """The segments are the nulls, the spans and the stretches around them; only spans are divided further.
+
+    The spans are looked up in arrays by the column's slot, so the generated code is the same in every pass.
+    """
+
+    def of_slot(values: Iterable[float | None]) -> str:
+        return f"{sql.array(map(literal, values))}[slot]"
+
+    branches = [("value IS NULL", "0L"), (f"{of_slot(map(len, spans_by_slot))} = 0", _coarse_bucket("value"))]
+    for spans in zip_longest(*spans_by_slot):
+        low, high, count = (of_slot(getattr(span, field, None) for span in spans) for field in ("low", "high", "count"))
         branches.append((f"value < {low}", "0L"))
-        branches.append((f"value <= {high}", _fine_bucket("value", low, high, literal(span.count), buckets)))
+        branches.append((f"value <= {high}", _fine_bucket("value", low, high, count, buckets)))
     return {
         "segment": sql.case([(condition, str(i)) for i, (condition, _) in enumerate(branches)], str(len(branches))),
-        "bucket": sql.case(branches, "0L" if spans else _coarse_bucket("value")),
+        "bucket": sql.case(branches, "0L"),
     }
 
 

@@ -24,7 +24,9 @@ _OVERSAMPLING = 4
 _MIN_DRAW = 32
 # One uniform draw, then two by squared distance.
 _DRAW_PASSES = 3
+# Effort spent on the candidates alone, which takes milliseconds.
 _LOCAL_RESTARTS = 8
+_LOCAL_TRIALS = 4
 _LOCAL_ITERATIONS = 30
 
 
@@ -95,16 +97,22 @@ class Candidates:
         if len(self.vectors) <= k:
             return Centers.numbered(self.features, self.vectors)
         generator = np.random.default_rng([seed, k])
-        attempts = [self._settle(self._spread(k, generator)) for _ in range(_LOCAL_RESTARTS)]
-        return Centers.numbered(self.features, min(attempts, key=lambda attempt: attempt[0])[1])
+        attempts = (self._settle(self._spread(k, generator)) for _ in range(_LOCAL_RESTARTS))
+        _, best = min(attempts, key=lambda attempt: attempt[0])
+        # Several attempts may find the same centers in different orders, with costs that differ
+        # only by rounding. Sorting keeps the numbering from depending on which of them wins.
+        return Centers.numbered(self.features, best[np.lexsort(best.astype(np.float32).T[::-1])])
 
     def _spread(self, k: int, generator: np.random.Generator) -> np.ndarray:
-        chosen: list[int] = []
+        """Greedy k-means++: of a few candidates drawn by their cost, the one that lowers the total most."""
+        chosen = []
         odds, distance = self.weights, np.inf
         for _ in range(k):
-            chosen.append(generator.choice(len(odds), p=odds / odds.sum()))
-            distance = np.minimum(distance, np.square(self.vectors - self.vectors[chosen[-1]]).sum(axis=1))
-            odds = self.weights * distance
+            tried = generator.choice(len(odds), _LOCAL_TRIALS, p=odds / odds.sum())
+            outcomes = np.minimum(distance, kernels.squared_distances(self.vectors.T, self.vectors[tried]))
+            best = (outcomes @ self.weights).argmin()
+            chosen.append(tried[best])
+            odds, distance = self.weights * outcomes[best], outcomes[best]
         return self.vectors[chosen]
 
     def _settle(self, centers: np.ndarray) -> tuple[float, np.ndarray]:

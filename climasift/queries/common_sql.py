@@ -132,18 +132,21 @@ def squared_distance(first: str, second: str, width: int) -> str:
     return each(f"({first}[@] - {second}[@]) * ({first}[@] - {second}[@])", range(1, width + 1), " + ")
 
 
-def mean_vector(width: int) -> str:
+def mean_vector(width: int, order: str = "") -> str:
     """An aggregate for the mean of the lists ``v``."""
-    return f"[{each('avg(v[@])', range(1, width + 1))}]"
+    return f"[{each(f'avg(v[@] {order})', range(1, width + 1))}]"
 
 
 def silhouettes(members: str, width: int = len(FEATURES)) -> str:
-    """``scores``: the neighbor and silhouette of each row of a query for ``model``, ``id``, ``cluster`` and ``v``."""
+    """``scores``: the neighbor and silhouette of each row of a query for ``model``, ``id``, ``cluster`` and ``v``.
+
+    Sums run in a fixed order, so that equal models tie exactly.
+    """
     return f"""
     members AS MATERIALIZED ({members}),
     shapes AS (
-        SELECT model, cluster AS other, count(*) AS size, {mean_vector(width)} AS mean,
-               avg(list_dot_product(v, v)) AS norm
+        SELECT model, cluster AS other, count(*) AS size, {mean_vector(width, "ORDER BY id")} AS mean,
+               avg(list_dot_product(v, v) ORDER BY id) AS norm
         FROM members GROUP BY ALL),
     reach AS (
         SELECT model, id, cluster, other, size, list_dot_product(v, v) + norm - 2 * list_dot_product(v, mean) AS d

@@ -61,7 +61,7 @@ SILHOUETTE_BEST_MODEL = f"""
     models AS (
         SELECT model_name, count(*)::INT AS k,
                (SELECT count(*) FROM shapes WHERE model = model_name)::INT AS occupied_clusters,
-               (SELECT avg(score) FROM scores WHERE model = model_name) AS silhouette
+               (SELECT avg(score ORDER BY id) FROM scores WHERE model = model_name) AS silhouette
         FROM saved_centers GROUP BY model_name)
     SELECT *, silhouette IS NOT NULL
               AND row_number() OVER (ORDER BY silhouette DESC NULLS LAST, k, model_name) = 1 AS is_best

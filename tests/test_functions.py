@@ -120,6 +120,11 @@ def test_draws_from_parts_merge_into_the_draw_from_the_whole():
     assert (whole[:, 1] > 0).all()
 
 
+def test_draws_ignore_rounding_error():
+    block = np.array([[0.1, 1.0, -3.7], [2.5, 1 / 3, 1e-5]])
+    assert (kernels.uniform_draws(block, 1) == kernels.uniform_draws(np.nextafter(block, 0), 1)).all()
+
+
 def test_draws_follow_their_weights():
     block, weights = np.array([[1.0, 2.0]]), np.array([1.0, 3.0])
     winners = [kernels.weighted_draw(block, weights, 1, seed)[0, 1] for seed in range(2000)]
