@@ -18,11 +18,10 @@ from climasift.sources.snapshots import SnapshotTable
 
 SOURCE = "source_file"
 
-# A load's rows are stored in this many groups of files. Adding files rewrites nothing, and
-# replacing one rewrites only the group that held it.
-_GROUPS_PER_LOAD = 8
-_PART = f"concat(load_no, '-', pmod(xxhash64({SOURCE}), {_GROUPS_PER_LOAD}))"
-_RECORD_SCHEMA = f"{SOURCE} string, row_count bigint, checksum bigint, load_no int"
+# A load's rows are stored in up to this many partitions, each of files that lay together in the input.
+# Adding files rewrites nothing, and replacing one rewrites only the partition that held it.
+_PARTS_PER_LOAD = 1024
+_RECORD_SCHEMA = f"{SOURCE} string, row_count bigint, checksum bigint, load_part string"
 
 
 def load_changed_files(archive: DataFrame, folder: str, rules: ClipRules = CLIP) -> DataFrame:
@@ -35,42 +34,46 @@ def load_changed_files(archive: DataFrame, folder: str, rules: ClipRules = CLIP)
     spark = archive.sparkSession
     table = _table(spark, folder)
     load_no = table.version + 1
-    files = Lookup.of(_compare(archive, loaded_files(spark, folder)), SOURCE, "row_count")
+    files = Lookup.of(_compare(archive, loaded_files(spark, folder), load_no), SOURCE, "row_count")
     changed, unchanged = files.where("action != 'unchanged'"), files.where("action = 'unchanged'")
 
-    # Added files have no earlier part and show up here as None.
-    stale_parts = {part for (part,) in changed.table.selectExpr(_PART).distinct().collect()}
+    # Added files have no earlier partition and show up here as None.
+    stale_parts = {part for (part,) in changed.table.select("earlier_part").distinct().collect()}
     if stale_parts or not table.exists:
-        rows = with_columns(clean_clip(changed.join(archive, {}), SOURCE, rules), {"load_no": str(load_no)})
+        rows = clean_clip(changed.join(archive, {"load_part": "load_part"}), SOURCE, rules)
         if stale_parts & table.parts:
             rows = rows.unionByName(unchanged.join(table.read(stale_parts), {}))
-        loaded_in = {"load_no": f"IF(action = 'unchanged', load_no, {load_no})"}
-        write_parquet(select(files.table, [SOURCE, "row_count", "checksum"], loaded_in), _record_path(folder, load_no))
-        table.replace(rows, _PART, stale_parts)
+        write_parquet(files.table.drop("action", "earlier_part"), _record_path(folder, load_no))
+        table.replace(rows, "load_part", stale_parts)
     return select(files.table, [SOURCE, "action"])
 
 
-def _compare(archive: DataFrame, loaded: DataFrame) -> DataFrame:
-    content = f"bit_xor(xxhash64({sql.names(sorted(archive.columns))}))"
-    seen = aggregate(archive, [SOURCE], {"rows_now": "count(*)", "checksum_now": content})
-    action = sql.first_label(
-        {"added": "load_no IS NULL", "replaced": "rows_now != row_count OR checksum_now != checksum"}, "unchanged"
-    )
+def _compare(archive: DataFrame, loaded: DataFrame, load_no: int) -> DataFrame:
+    """The next record of loaded files, with each file's ``action`` and ``earlier_part``."""
+    fingerprint = {
+        "rows_now": "count(*)",
+        "checksum_now": f"bit_xor(xxhash64({sql.names(sorted(archive.columns))}))",
+        "part_now": f"concat({load_no}, '-', min(_task) % {_PARTS_PER_LOAD})",
+    }
+    seen = aggregate(with_columns(archive, {"_task": "spark_partition_id()"}), [SOURCE], fingerprint)
+    changes = {"added": "load_part IS NULL", "replaced": "rows_now != row_count OR checksum_now != checksum"}
     state = {
         "row_count": "coalesce(rows_now, row_count)",
         "checksum": "coalesce(checksum_now, checksum)",
-        "action": action,
+        "load_part": f"IF({sql.any_of(changes.values())}, part_now, load_part)",
+        "earlier_part": "load_part",
+        "action": sql.first_label(changes, "unchanged"),
     }
-    return select(seen.join(loaded, SOURCE, "full"), [SOURCE, "load_no"], state)
+    return select(seen.join(loaded, SOURCE, "full"), [SOURCE], state)
 
 
 def cleaned_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned table, each row with the ``load_no`` that brought it."""
-    return _table(spark, folder).read()
+    """The cleaned table."""
+    return _table(spark, folder).read().drop("load_part")
 
 
 def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The record of the files in the table: their raw row count, checksum and ``load_no``."""
+    """The record of the files in the table: their raw row count, checksum and partition."""
     table = _table(spark, folder)
     if not table.exists:
         return local_frame(spark, [], _RECORD_SCHEMA)

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Small Arrow batches let a task compute on one batch of points while the next is on its way.
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # Jobs that make many passes reuse their generated code, if Spark keeps more than 100 classes of it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark release the checkpoints of aggregates that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -28,19 +28,17 @@ def score_feed(
     """Appends each message once: to ``<output>/scored`` with its regime, or to ``<output>/quarantine``."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        is_scored = f"status = '{SCORED}'"
         with runner.cached(batch):
-            for table, test in (("scored", "="), ("quarantine", "!=")):
-                write_parquet(
-                    batch.where(f"status {test} '{SCORED}'"), runner.batch_folder(f"{output}/{table}", batch_id)
-                )
+            write_parquet(batch.where(is_scored), runner.batch_folder(f"{output}/scored", batch_id))
+            write_parquet(batch.where(f"NOT {is_scored}"), runner.batch_folder(f"{output}/quarantine", batch_id))
 
-    labeled = select(label_messages(feed, model, rules), ["message_id", "status", "cluster", "distance"])
-    writer = runner.drop_repeats(labeled, ["message_id"]).writeStream.foreachBatch(append)
+    writer = label_messages(runner.drop_repeats(feed, ["message_id"]), model, rules).writeStream.foreachBatch(append)
     return runner.start_with_large_state(feed.sparkSession, writer, output, interval)
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
-    """Both tables of :func:`score_feed` together."""
+    """The outcome of every message, from both tables of :func:`score_feed`."""
     schema = "message_id bigint, status string, cluster int, distance double"
     return union_by_name(runner.read_appended(spark, f"{output}/{table}", schema) for table in ("scored", "quarantine"))
 

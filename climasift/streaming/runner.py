@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -54,7 +55,9 @@ def drop_repeats(df: DataFrame, key: list[str] | None = None) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+            numbered = pa.table(batch).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key or batch.schema.names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
 
     return df.mapInArrow(thin_out, df.schema).dropDuplicates(key)
 

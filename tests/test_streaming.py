@@ -87,6 +87,8 @@ def test_each_message_is_scored_or_quarantined_once(spark, stream_feed, model_op
     found = feed.read_scores(spark, output)
     assert rows(found) == rows(regimes.label_messages(messages, model), *found.columns)
     quarantined = spark.read.parquet(f"{output}/quarantine")
+    sent = messages.join(quarantined, "message_id", "left_semi")
+    assert_same_table(quarantined.select(*sent.columns).toArrow(), sent.toArrow())
     assert set(rows(quarantined, "status")) == {("inverted",), ("incomplete",), ("outlier",)}
 
 
@@ -97,6 +99,16 @@ def test_each_reading_is_appended_once(spark, stream_feed, messages, tmp_path):
     assert [spark.conf.get(key, None) for key in runner.LARGE_STATE] == [None, None]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    write_table(
+        tmp_path / "in" / "a.parquet", "observation_feed", [(1, datetime(2023, 1, 1), None, None, *SOUND)] * 30_000
+    )
+    query = feed.distinct_readings(runner.watch_table(spark, f"{tmp_path}/in", "observation_feed"), f"{tmp_path}/out")
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert feed.read_distinct_readings(spark, f"{tmp_path}/out").count() == 1
+
+
 def test_rejection_counts(spark, stream_feed, messages):
     found = feed.read_rejection_counts(spark, stream_feed("stream-feed", "--kind", "rejections"))
     by_day = zfilter.screen(messages).selectExpr("date(sent_at) AS day", "sender", "status").groupBy("day", "sender")
