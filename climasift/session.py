@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 # Spark plans a scan as if opening a file cost as much as reading 4 MB. Among many small text files,
 # that gives most tasks almost nothing to parse and leaves a few with whole large files.
-EVEN_TEXT_SPLITS = {"spark.sql.files.openCostInBytes": "32k"}
+EVEN_TEXT_SPLITS = {"spark.sql.files.openCostInBytes": "8k"}
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
