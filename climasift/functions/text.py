@@ -6,7 +6,6 @@ or *junk*. The patterns never backtrack, so their time is linear in the length o
 
 from __future__ import annotations
 
-from climasift.functions.numeric import is_finite
 from climasift.functions.sql import case, literal
 
 # Recognized delimiters by name, in the order that breaks ties.
@@ -46,16 +45,12 @@ def is_whole_number(field: str) -> str:
 def to_decimal(field: str) -> str:
     """The field as a double if it is written as a decimal, else null; infinite if it is too large.
 
-    A bare cast would also accept ``1f``, ``0x1p3`` and ``Infinity``.
+    A bare cast would also accept ``1f``, ``0x1p3`` and ``Infinity``. Check for finiteness in a
+    later step, as doing so in the same expression would parse the text twice.
     """
     return f"IF({_is_padded(field, _NUMBER)}, double({field}) + 0D, NULL)"
 
 
-def finite_or_null(value: str) -> str:
-    """Completes :func:`to_decimal`. Apply it to a column, or the text is parsed twice."""
-    return f"IF({is_finite(value)}, {value}, NULL)"
-
-
 def has_byte_order_mark(line: str) -> str:
     """Holds if the line starts with U+FEFF."""
     return f"startswith({line}, {literal(BYTE_ORDER_MARK)})"

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from climasift.frames import aggregate, aggregate_per_column, local_frame, select, with_columns
 from climasift.functions import sql
+from climasift.functions.numeric import present_or_null
 from climasift.functions.sql import literal, quote
 from climasift.operators.columns import union_by_name
 from climasift.operators.lookup import Lookup
@@ -89,7 +90,7 @@ class Histogram:
 
 def histograms(df: DataFrame, focus: Mapping[str, Sequence[Span]], buckets: int = FINE_BUCKETS) -> dict[str, Histogram]:
     """One pass over several columns: fine buckets in a column's spans, or coarse ones if it has none."""
-    values = df.selectExpr(f"posexplode({sql.array(f'double({quote(name)})' for name in focus)}) AS (slot, value)")
+    values = df.selectExpr(f"posexplode({sql.array(present_or_null(quote(name)) for name in focus)}) AS (slot, value)")
     keys = _bucket_keys([sorted(set(spans)) for spans in focus.values()], buckets)
     measures = {"low": "min(value)", "high": "max(value)", "count": "count(*)"}
     table = aggregate(with_columns(values, keys), ["slot", *keys], measures).toArrow().sort_by("low")
@@ -131,7 +132,7 @@ def exact_quantiles(
 ) -> dict[str, list[Span]]:
     """Per column and probability, the value at :func:`rank_of` as a span whose ends are equal.
 
-    The columns must be finite or null; one without values gets an empty list. ``hints`` say where
+    Only finite values count, and a column without any gets an empty list. ``hints`` say where
     to look first. A good hint saves a pass and a bad one does no harm.
     """
     focus = {name: (hints or {}).get(name, ()) for name in columns}
@@ -185,12 +186,12 @@ def approx_quantiles(
 def percentile_by_group(
     df: DataFrame, column: str, by: str, probability: float, buckets: int = FINE_BUCKETS
 ) -> DataFrame:
-    """Per group, ``value_count`` and the exact, linearly interpolated ``percentile`` of a finite column.
+    """Per group, ``value_count`` and the exact, linearly interpolated ``percentile`` of the finite values.
 
     There may be any number of groups, so the state of the search is itself a table. Each pass
     joins it to the values and goes on only with the groups that are still open.
     """
-    values = select(df, [], {"key": quote(by), "value": f"double({quote(column)})"})
+    values = select(df, [], {"key": quote(by), "value": present_or_null(quote(column))})
     ends = {"low": "min(value)", "high": "max(value)", "count": "count(value)"}
     coarse = aggregate(with_columns(values, {"bucket": _coarse_bucket("value")}), ["key", "bucket"], ends)
     carried = {"value_count": "sum(count) OVER (PARTITION BY key)", "below": "0L", "next_value": "double(NULL)"}

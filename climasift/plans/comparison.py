@@ -16,7 +16,7 @@ def cleaner_agreement(
 ) -> DataFrame:
     """The ``row_count`` of each combination of verdicts, before any quantile trim or z limit.
 
-    Only the mean-filling cleaner tells copies apart. Each distinct reading is therefore judged
+    Only the mean-filling cleaner tells copies apart. Each distinct reading is therefore classified
     once and then counted as its first row and its remaining copies, with no join back to the rows.
     """
 
@@ -30,8 +30,10 @@ def cleaner_agreement(
             [is_complete(zfilter.features, zfilter.missing_codes), is_ordered(zfilter.ordered_pair)]
         ),
     }
-    judged = select(distinct_readings(df, impute), ["copies"], {n: f"({rule}) IS TRUE" for n, rule in verdicts.items()})
-    counted = judged.selectExpr("*", "stack(2, first_is_kept, 1L, false, copies - 1) AS (impute_keeps, rows)")
+    classified = select(
+        distinct_readings(df, impute), ["copies"], {n: f"({rule}) IS TRUE" for n, rule in verdicts.items()}
+    )
+    counted = classified.selectExpr("*", "stack(2, first_is_kept, 1L, false, copies - 1) AS (impute_keeps, rows)")
     return aggregate(
         counted.where("rows > 0"), ["impute_keeps", "clip_keeps", "zfilter_keeps"], {"row_count": "sum(rows)"}
     )

@@ -89,13 +89,13 @@ def map_grid(points: DataFrame, model: RegimeModel, cell_degrees: float = 5.0) -
 
 
 def label_messages(feed: DataFrame, model: RegimeModel, rules: ZFilterRules = ZFILTER) -> DataFrame:
-    """Judges every message by the five-sigma rules. Works on streams too.
+    """Classifies every message by the five-sigma rules. Works on streams too.
 
     The messages stay as they were sent, and gain a ``status`` and, where that is ``scored``, a
     ``cluster`` and a ``distance``.
     """
-    judged = zfilter.judge(with_columns(feed, {"_message": "struct(*)"}), model.scales, rules, passed=SCORED)
-    labeled = label_where(judged, f"status = '{SCORED}'", model.centers)
+    classified = zfilter.classify(with_columns(feed, {"_message": "struct(*)"}), model.scales, rules, passed=SCORED)
+    labeled = label_where(classified, f"status = '{SCORED}'", model.centers)
     return labeled.selectExpr("_message.*", "status", "cluster", "sqrt(squared_distance) AS distance")
 
 

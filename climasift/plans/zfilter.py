@@ -52,16 +52,16 @@ def sound_rows(df: DataFrame, rules: ZFilterRules = ZFILTER) -> DataFrame:
     return to_model_units(cleaning.filter_ordered_pair(complete, *rules.ordered_pair), rules)
 
 
-def judge(df: DataFrame, scales: Scales, rules: ZFilterRules = ZFILTER, passed: str = "kept") -> DataFrame:
+def classify(df: DataFrame, scales: Scales, rules: ZFilterRules = ZFILTER, passed: str = "kept") -> DataFrame:
     """All rows as z-scores, with a ``status`` of ``inverted``, ``incomplete``, ``outlier`` or ``passed``."""
     scored = scaling.zscore(to_model_units(screen(df, rules), rules), scales)
     verdict = sql.first_label({"outlier": cleaning.exceeds_limit(rules.features, rules.z_limit)}, passed)
-    judged = with_columns_once(scored, {"verdict": f"IF(status = 'sound', {verdict}, status)"})
-    return judged.drop("status").withColumnRenamed("verdict", "status")
+    classified = with_columns_once(scored, {"verdict": f"IF(status = 'sound', {verdict}, status)"})
+    return classified.drop("status").withColumnRenamed("verdict", "status")
 
 
 def kept_rows(df: DataFrame, scales: Scales, rules: ZFilterRules = ZFILTER) -> DataFrame:
-    """Only the rows that :func:`judge` lets pass, as z-scores."""
+    """Only the rows that :func:`classify` lets pass, as z-scores."""
     return cleaning.filter_zscore(scaling.zscore(sound_rows(df, rules), scales), rules.features, rules.z_limit)
 
 
@@ -82,7 +82,7 @@ class ZFilterResult:
         """Per group, its ``raw_rows`` and how they divide by the first rule that they fail."""
         statuses = ("inverted", "incomplete", "outlier", "kept")
         counts = {f"{status}_rows": f"count_if(status = '{status}')" for status in statuses}
-        return aggregate(judge(self.raw, self.stats, self.rules), by, {"raw_rows": "count(*)", **counts})
+        return aggregate(classify(self.raw, self.stats, self.rules), by, {"raw_rows": "count(*)", **counts})
 
     def outlier_values(self, keep: Sequence[str]) -> DataFrame:
         """A row per value beyond the limit: the ``keep`` columns, ``feature``, ``raw_value`` and ``z``."""
@@ -91,7 +91,7 @@ class ZFilterResult:
             for name in self.rules.features
         )
         with_raw = with_columns(self.raw, {"_raw": f"struct({sql.names(self.rules.features)})"})
-        outliers = judge(with_raw, self.stats, self.rules).where("status = 'outlier'")
+        outliers = classify(with_raw, self.stats, self.rules).where("status = 'outlier'")
         is_beyond = cleaning.exceeds_limit(["z"], self.rules.z_limit)
         return outliers.selectExpr(*map(quote, keep), f"inline({values})").where(is_beyond)
 

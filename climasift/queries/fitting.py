@@ -94,7 +94,7 @@ def sweep_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fit on all points beside one on a tenth, both judged on all points, with the gaps between their centers."""
+    """A fit on all points beside one on a tenth, both measured on all points, with the gaps between their centers."""
     with inputs.point_set(spark, data_dir) as points:
         sampled, _ = kmeans.kmeans_fit_sampled(points.rows, FEATURES, "point_id", REGIMES)
         fits = lloyd.totals_together(points, {"full": kmeans.kmeans_fit(points, REGIMES), "sample": sampled})

@@ -57,11 +57,11 @@ TRIM_QUANTILES = f"""
 
 CLEANER_AGREEMENT = f"""
     WITH {MARKED},
-    judged AS (
+    classified AS (
         SELECT coalesce(max_temperature >= min_temperature, false) AS is_ordered, {IS_COMPLETE} AS is_complete,
                row_id = min(row_id) OVER (PARTITION BY obs_date, remark, {each("@", NUMERIC_COLUMNS)}) AS is_first,
                {each("@ NOT IN (-999, -99)", separator=" AND ")} AS has_no_code
         FROM marked)
     SELECT is_ordered AND is_first AS impute_keeps, is_complete AND has_no_code AS clip_keeps,
            is_complete AND is_ordered AS zfilter_keeps, count(*) AS row_count
-    FROM judged GROUP BY ALL"""
+    FROM classified GROUP BY ALL"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from climasift.frames import aggregate, select, with_columns, with_columns_once
 from climasift.functions import naming, sql, text
 from climasift.functions.naming import NamingRule
-from climasift.functions.numeric import is_present
+from climasift.functions.numeric import is_present, present_or_null
 from climasift.operators.lookup import Lookup
 from climasift.session import EVEN_TEXT_SPLITS, default_settings
 from climasift.sources.lines import TextFolder, number_lines, store_parsed
@@ -80,7 +80,7 @@ class CsvFiles:
             f"_slot{i}": f"int(array_position({column_names}, {sql.literal(f)})) - 1" for i, f in enumerate(features)
         }
         field = {name: f"get(fields, _slot{i})" for i, name in enumerate(features)}
-        number = {name: text.finite_or_null(f"_value{i}") for i, name in enumerate(features)}
+        number = {name: present_or_null(f"_value{i}") for i, name in enumerate(features)}
         parsed = with_columns_once(
             self.fields(slots), {f"_value{i}": text.to_decimal(field[name]) for i, name in enumerate(features)}
         )
@@ -166,6 +166,6 @@ def scan_csv_tolerant(
         },
         "loaded",
     )
-    judged = with_columns(files.headers.table.join(findings, "file_path", "left"), {"status": status})
-    report = select(judged, ["file_path", "status", "data_lines"], {"kept_lines": f"IF({_IS_LOADED}, complete, 0)"})
+    classified = with_columns(files.headers.table.join(findings, "file_path", "left"), {"status": status})
+    report = select(classified, ["file_path", "status", "data_lines"], {"kept_lines": f"IF({_IS_LOADED}, complete, 0)"})
     return TolerantLoad(select(parsed, columns), checkpoint(report))

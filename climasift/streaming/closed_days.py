@@ -94,12 +94,14 @@ def _take_in(batch: DataFrame, batch_id: int, state: _State, output: str, allowa
         "late": f"{delay} > {allowance_days} OR obs_date <= {literal(state.closed_through)}",
         "early": f"{delay} < -{_DAYS_AHEAD}",
     }
-    judged = with_columns(batch, {"reason": sql.first_label(reasons)})
-    write_parquet(judged.where("reason IS NULL").drop("reason"), runner.batch_folder(f"{output}/accepted", batch_id))
-    write_parquet(judged.where("reason IS NOT NULL"), runner.batch_folder(f"{output}/diverted", batch_id))
+    classified = with_columns(batch, {"reason": sql.first_label(reasons)})
+    write_parquet(
+        classified.where("reason IS NULL").drop("reason"), runner.batch_folder(f"{output}/accepted", batch_id)
+    )
+    write_parquet(classified.where("reason IS NOT NULL"), runner.batch_folder(f"{output}/diverted", batch_id))
 
     clock, last_day = aggregate_row(
-        judged, {"clock": "max(date(sent_at))", "last_day": "max(obs_date) FILTER (WHERE reason IS NULL)"}
+        classified, {"clock": "max(date(sent_at))", "last_day": "max(obs_date) FILTER (WHERE reason IS NULL)"}
     )
     closed_through = max(state.closed_through, clock - timedelta(allowance_days + 1)) if clock else state.closed_through
     return _State(closed_through, state.last_day_of_batch | ({batch_id: last_day} if last_day else {}))

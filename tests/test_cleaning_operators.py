@@ -108,7 +108,7 @@ def awkward_samples():
 def test_exact_quantiles_equal_a_full_sort(spark, name, buckets):
     values = np.sort(awkward_samples()[name])
     percents = (0, 1, 7, 50, 99, 100)
-    df = column(spark, [*values.tolist(), None]).repartition(4)
+    df = column(spark, [*values.tolist(), None, math.nan, math.inf]).repartition(4)
     found = quantiles.exact_quantiles(df, ["x"], [p / 100 for p in percents], buckets=buckets)["x"]
     for span, percent in zip(found, percents, strict=True):
         value = values[max(-(-percent * len(values) // 100), 1) - 1]
@@ -125,7 +125,7 @@ def test_a_wrong_hint_does_no_harm(spark):
 def test_percentile_by_group_equals_numpy(spark, configure, probability, broadcast_limit):
     configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
     groups = awkward_samples() | {None: [1.0, 2.0]}
-    df = grouped(spark, {name: [*values, None] for name, values in groups.items()} | {"void": [None]})
+    df = grouped(spark, {name: [*values, None, math.nan] for name, values in groups.items()} | {"void": [None]})
     found = {row.source: row[1:] for row in quantiles.percentile_by_group(df, "x", "source", probability, 64).collect()}
     assert found.pop("void") == (0, None)
     assert found == {

@@ -54,7 +54,7 @@ def test_floor_to_handles_negatives_and_huge_values(spark):
 def test_only_finite_ascii_decimals_are_numbers(spark):
     numbers = {"7": 7, "+7.": 7, "-.5": -0.5, " 1E-3\t": 0.001}
     others = [None, "", ".", "1f", "1d", "0x1p3", "NaN", "Infinity", "1e999", "1e", "1 2", "٣", "1\x0b"]
-    found = evaluate(spark, text.finite_or_null(text.to_decimal("v")), [*numbers, *others])
+    found = evaluate(spark, numeric.present_or_null(text.to_decimal("v")), [*numbers, *others])
     assert found == [*numbers.values(), *[None] * len(others)]
 
 

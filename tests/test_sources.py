@@ -2,7 +2,9 @@
 
 import gzip
 import json
+import tempfile
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -80,7 +82,7 @@ def test_bytes_that_are_not_utf8_spoil_only_their_own_field(spark, tmp_path):
     assert rows(scan_csv_dir(spark, str(tmp_path), XY), *XY) == [(None, None), (1, 2), (3, None)]
 
 
-def test_tolerant_loader_judges_each_file_alone(spark, tmp_path):
+def test_tolerant_loader_treats_each_file_alone(spark, tmp_path):
     files = {
         "good.csv": "X,Y,Note\n1,2,abc\n3,NA,\n",
         "zero.csv": "",
@@ -198,6 +200,18 @@ def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
     assert storage.list_names(spark, first) == []
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]", "local[4]"])
+def test_only_a_single_machine_may_do_without_a_shared_folder(master, tmp_path, monkeypatch):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    if master == "local[4]":
+        assert Path(storage.shared_folder(session)).parent == tmp_path
+    else:
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            storage.shared_folder(session)
+
+
 def test_journal_passes_over_half_written_records(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"))
     assert journal.latest() is None
