@@ -14,7 +14,19 @@ from climasift.operators import kmeans
 from climasift.operators.centers import Centers
 from climasift.operators.lloyd import LloydSettings
 from climasift.operators.sampling import SEED
-from climasift.plans import clip, daily_stats, flows, impute, regimes, reload, report, training, upsert, zfilter
+from climasift.plans import (
+    clip,
+    daily_stats,
+    flows,
+    impute,
+    landing,
+    regimes,
+    reload,
+    report,
+    training,
+    upsert,
+    zfilter,
+)
 from climasift.presets import FEATURES, IMPUTE, ZFILTER
 from climasift.session import session_builder
 from climasift.sources import model_files
@@ -40,6 +52,11 @@ _REGIME_STREAMS = {
 }
 
 
+def _inspect(spark: SparkSession, args: Namespace) -> None:
+    """Report the dialects, headers, column types and bad lines of a tree of CSV files."""
+    landing.run_inspection_job(spark, args.input, args.output)
+
+
 def _clean_impute(spark: SparkSession, args: Namespace) -> None:
     """Deduplicate, mean-fill, trim and scale CSV files that share a header."""
     rules = replace(IMPUTE, rank_error=args.rank_error)
@@ -177,6 +194,7 @@ def build_parser() -> ArgumentParser:
 
 
 def _add_cleaners(command: Callable[[str, Job], ArgumentParser]) -> None:
+    command("inspect", _inspect)
     added = command("clean-impute", _clean_impute)
     added.add_argument("--schema", help="column names and types, to save the inference pass")
     added.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")

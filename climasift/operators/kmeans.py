@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from climasift.operators.centers import Centers
@@ -18,9 +20,13 @@ from climasift.operators.silhouette import mean_silhouettes
 
 log = logging.getLogger(__name__)
 
+# The numbers of clusters that a sweep tries.
 SWEEP_KS = (3, 4, 5, 6, 7, 8, 9, 10, 12, 15)
 FIT_SETTINGS = LloydSettings(max_iterations=50, tolerance=1e-4, on_empty="keep", momentum=0.9)
 
+Result = TypeVar("Result")
+_FAILURES = (ValueError, PySparkException)
+
 
 def kmeans_fit(points: PointSet, k: int, seed: int = SEED, settings: LloydSettings = FIT_SETTINGS) -> Centers:
     """Fits ``k`` centers, fewer only if there are fewer distinct points. Having no point is an error."""
@@ -102,15 +108,26 @@ def sweep_k_from_first_points(
 
 
 def _sweep(points: PointSet, ks: Sequence[int], start: Callable[[int], Centers], settings: LloydSettings) -> Sweep:
-    if settings.on_empty != "keep":
-        raise ValueError("A sweep needs on_empty='keep', or one model's empty cluster would stop all the others")
-    starts = {}
+    starts = _for_each_k(ks, start)
+    try:
+        models = _train_and_score(points, starts, settings)
+    except _FAILURES as error:
+        log.warning("Training all models together failed, so each is trained alone: %s", error)
+        models = _for_each_k(starts, lambda k: _train_and_score(points, {k: starts[k]}, settings)[k])
+    return Sweep(tuple(ks), models)
+
+
+def _for_each_k(ks: Iterable[int], attempt: Callable[[int], Result]) -> dict[int, Result]:
+    results = {}
     for k in ks:
         try:
-            starts[k] = start(k)
-        except ValueError as error:
+            results[k] = attempt(k)
+        except _FAILURES as error:
             log.warning("k=%d failed and is skipped: %s", k, error)
+    return results
+
 
+def _train_and_score(points: PointSet, starts: dict[int, Centers], settings: LloydSettings) -> dict[int, ScoredModel]:
     last = {}
     for step in lloyd_together(points, starts, settings):
         last |= step
@@ -121,4 +138,4 @@ def _sweep(points: PointSet, ks: Sequence[int], start: Callable[[int], Centers],
             log.warning("k=%d cannot win: it occupies fewer than two clusters", k)
         else:
             log.info("k=%d: silhouette %.6f after %d iterations", k, score, last[k].number)
-    return Sweep(tuple(ks), {k: ScoredModel(totals[k], last[k].number, scores[k]) for k in last})
+    return {k: ScoredModel(totals[k], last[k].number, scores[k]) for k in last}

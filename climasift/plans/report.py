@@ -24,9 +24,11 @@ from climasift.sources.tables import scan_parquet
 
 log = logging.getLogger(__name__)
 
+# The share of the points that a scatter plot shows, and the most that it can take.
 MAP_SAMPLE_FRACTION = 0.02
 MAP_SAMPLE_LIMIT = 300_000
 
+# The quick fit: its number of clusters, its share of the points and its iteration limit.
 QUICK_K = 8
 QUICK_FRACTION = 0.1
 QUICK_SETTINGS = replace(kmeans.FIT_SETTINGS, max_iterations=20)
@@ -125,11 +127,8 @@ def cluster_report(
             "total_points bigint": totals.points,
         },
     )
-    for table, shown in (
-        ("cluster_counts", ["count"]),
-        ("cluster_centers", features),
-        ("cluster_feature_means", means),
-    ):
+    tables = {"cluster_counts": ["count"], "cluster_centers": features, "cluster_feature_means": means}
+    for table, shown in tables.items():
         write_report_csv(select(winner, ["cluster", *shown]), f"{output}/{table}")
     write_centers_json(spark, totals.centers, f"{output}/centers_k{sweep.best_k}.json")
     write_coordinate_sample(coordinate_sample(df, totals.centers, key, seed=seed), key, output)

@@ -27,6 +27,7 @@ from climasift.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
 
+# The default run, in which an empty cluster is an error, and the same run that tolerates one.
 DEFAULT_K = 6
 STRICT = LloydSettings(max_iterations=20, tolerance=0.001, on_empty="error")
 LENIENT = replace(STRICT, on_empty="keep")

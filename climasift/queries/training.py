@@ -34,7 +34,9 @@ def random_starting_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight starting centers drawn from the leading points of the text files, with their ranks."""
     lines = with_columns(load_table(spark, data_dir, "point_lines"), {"chunk": f"line_no DIV {_LINES_PER_CHUNK}"})
     with PointSet(parse_points(lines, FEATURES), FEATURES) as points:
-        centers, ranks = seeding.init_random_k(points, 8, training.PRODUCTION_DRAW, ["file_path", "chunk", "line_no"])
+        centers, ranks = seeding.init_random_k(
+            points, training.PRODUCTION_K, training.PRODUCTION_DRAW, ["file_path", "chunk", "line_no"]
+        )
     return centers.to_frame(spark, {"start_rank bigint": ranks})
 
 

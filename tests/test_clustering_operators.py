@@ -185,6 +185,13 @@ def test_a_failing_k_is_logged_and_cannot_win(spark, caplog):
     assert "k=1 cannot win" in caplog.text
 
 
+def test_a_k_that_fails_in_training_does_not_stop_the_others(spark, caplog):
+    with PointSet(*points_frame(spark, [(0,), (9,), (9,), (1,)])) as points:
+        sweep = kmeans.sweep_k_from_first_points(points, ["id"], [2, 3], LloydSettings(on_empty="error"))
+    assert list(sweep.models) == [2]
+    assert "k=3 failed" in caplog.text
+
+
 def test_the_earliest_of_equal_scores_wins_and_nan_never_does():
     assert kmeans.best_of({3: math.nan, 4: 0.5, 5: 0.5, 6: None}) == 4
     assert kmeans.best_of({3: math.nan}) is None

@@ -66,6 +66,16 @@ def test_how_the_cleaners_treat_one_fault(spark, change, clipped, zfiltered):
         assert (found and {name: found[name] for name in expected}) == (expected and pytest.approx(expected))
 
 
+def test_inspection_explains_why_a_file_would_be_skipped(run, tmp_path):
+    run("inspect", write_files(tmp_path / "in", {"sub/a.csv": "Wind;Wind (m/s)\n1;2\n1,5;3\n"}), tmp_path)
+    assert [row["delimiter"] for row in read_csv_folder(tmp_path / "dialects")] == ["semicolon"]
+    assert {row["safe_name"] for row in read_csv_folder(tmp_path / "header_names")} == {"wind", "wind_m_per_s"}
+    assert [row["is_valid"] for row in read_csv_folder(tmp_path / "schema_check")] == ["false"]
+    types = {row["raw_name"]: row["inferred_type"] for row in read_csv_folder(tmp_path / "inferred_types")}
+    assert types == {"Wind": "string", "Wind (m/s)": "bigint"}
+    assert pq.read_table(tmp_path / "quarantine")["line_text"].to_pylist() == ["1,5;3"]
+
+
 def test_impute_job_on_raw_headers_without_ids(run, tmp_path, caplog):
     lines = [
         (30, 20, 1, "a"),
