@@ -86,16 +86,15 @@ def _train_and_publish(
 ) -> TrainingResult | None:
     spark = points.rows.sparkSession
     journal = Journal(spark, f"{output}/iterations")
-    progress = (resumable and _load_progress(journal, points.layout.names, k)) or _Progress(0, choose_start())
-    remaining = () if progress.converged else lloyd.kmeans_lloyd(
-        points, progress.centers, settings, progress.iterations
-    )
-    for iteration in remaining:
-        progress = _Progress(iteration.number, iteration.centers, iteration.converged)
-        if resumable:
-            _save_progress(journal, progress)
-        if iteration.number == halt_after:
-            return None
+    saved = _load_progress(journal, points.layout.names, k) if resumable else None
+    progress = saved or _Progress(0, choose_start())
+    if not progress.converged:
+        for iteration in lloyd.kmeans_lloyd(points, progress.centers, settings, progress.iterations):
+            progress = _Progress(iteration.number, iteration.centers, iteration.converged)
+            if resumable:
+                _save_progress(journal, progress)
+            if iteration.number == halt_after:
+                return None
     model_files.write_centers_text(spark, progress.centers, f"{output}/centers.txt")
     summary = lloyd.kmeans_final_summary(points, progress.centers)
     model_files.write_centers_jsonl(spark, summary, f"{output}/final/centers.jsonl")

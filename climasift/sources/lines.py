@@ -20,6 +20,9 @@ from climasift.session import EVEN_TEXT_SPLITS, default_settings
 # Sorting the result of ``with_positions`` by these columns gives file order, then line order.
 LINE_ORDER = ("file_path", "split_start", "position")
 
+# By default a stream passes over a new file whose modification time is a week older than another's.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class TextFolder:
@@ -50,7 +53,7 @@ class TextFolder:
 
     def arriving_lines(self, files_per_batch: int) -> DataFrame:
         """:meth:`lines` as a stream. A batch holds whole files."""
-        reader = self.spark.readStream.options(**self._options, maxFilesPerTrigger=files_per_batch)
+        reader = self.spark.readStream.options(**self._options, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
         return self._located(reader.text(self.root))
 
     @property

@@ -79,9 +79,13 @@ class SnapshotTable:
         self._version, self._state = self._version + 1, state
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current table does not use, for a retention job to remove once readers are done."""
+        """Folders that the current table does not use, for a retention job to remove once readers are done.
+
+        Those of a change that may still be under way are not among them.
+        """
         used = set(self._state["parts"].values())
-        changes = [name for name in storage.list_names(self._spark, self._path) if name.startswith("data-")]
+        attempts = [name for name in storage.list_names(self._spark, self._path) if name.startswith("data-")]
+        changes = [name for name in attempts if int(name.split("-")[1]) <= self._version]
         stored = [f"{change}/{name}" for change in changes for name in self._part_folders(change)]
         return [f"{self._path}/{folder}" for folder in stored if folder not in used]
 

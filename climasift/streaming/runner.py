@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from climasift import storage
 from climasift.session import default_settings
-from climasift.sources.lines import TextFolder
+from climasift.sources.lines import ANY_FILE_AGE, TextFolder
 from climasift.sources.snapshots import SnapshotTable
 from climasift.sources.tables import SCHEMAS
 
@@ -36,7 +36,7 @@ LARGE_STATE = {
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive at any depth of a folder, with the declared schema of the named table."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
+    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE).parquet(folder)
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -237,6 +237,7 @@ def test_snapshot_table_replaces_only_the_named_partitions(spark, tmp_path):
     SnapshotTable(spark, path).replace(spark.range(0, 30, 5), part)
     earlier = SnapshotTable(spark, path).read()
     SnapshotTable(spark, path).replace(spark.range(11, 12), part, emptied={"2"})
+    (tmp_path / "table" / "data-000002-underway" / "part=0").mkdir(parents=True)
     table = SnapshotTable(spark, path)
     assert rows(table.read()) == [(0,), (5,), (11,)]
     assert rows(table.read({"1", "2"})) == [(11,)]

@@ -4,6 +4,7 @@ All messages and files are made up for the tests.
 """
 
 import json
+import os
 import random
 from dataclasses import astuple
 from datetime import date, datetime
@@ -54,6 +55,9 @@ def stream(spark, tmp_path):
     def run(command, deliveries, deliver, *options):
         for number, delivery in enumerate(deliveries):
             deliver(tmp_path / "in", number, delivery)
+            # Files that are copied in often keep an old modification time.
+            for path in (tmp_path / "in").rglob("*") if number == 2 else ():
+                os.utime(path, (1e9, 1e9))
             main([command, str(tmp_path / "in"), str(tmp_path / "out"), *options])
             if number == 1:
                 forget_last_commit(tmp_path / "out")
@@ -93,7 +97,11 @@ def test_each_message_is_scored_or_quarantined_once(spark, stream_feed, model_op
 
 
 def test_each_reading_is_appended_once(spark, stream_feed, messages, tmp_path):
-    found = feed.read_distinct_readings(spark, stream_feed("stream-feed", "--kind", "distinct"))
+    output = stream_feed("stream-feed", "--kind", "distinct")
+    # A failed task can leave a file behind that no batch has committed.
+    committed = max((tmp_path / "out" / "readings").glob("*.parquet"), key=os.path.getsize)
+    committed.with_name("orphan.parquet").write_bytes(committed.read_bytes())
+    found = feed.read_distinct_readings(spark, output)
     assert rows(found) == rows(replace_sentinels(messages, FEATURES, [-9999]).select(*found.columns).distinct())
     assert "RocksDB" in (tmp_path / "out" / "_checkpoint" / "offsets" / "0").read_text()
     assert [spark.conf.get(key, None) for key in runner.LARGE_STATE] == [None, None]
