@@ -53,15 +53,15 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None, multilin
 
     Without a ``schema`` the types are inferred, which costs a pass over the files. A file whose
     header differs is an error rather than a silent swap of columns; ``sources.delimited`` reads
-    mixed files. ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+    mixed files. Spark can only warn of that if header fields are empty or repeated, as it renames
+    those. ``multiline`` allows line breaks inside quotes, at the price of one task per file.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        header=True,
-        inferSchema=schema is None,
-        enforceSchema=False,
-        escape='"',
-        nullValue=_NULL_MARKER,
-        multiLine=multiline,
-    )
+
+    def read(**options: object) -> DataFrame:
+        return spark.read.csv(path, escape='"', nullValue=_NULL_MARKER, multiLine=multiline, **options)
+
+    if schema is not None:
+        return read(schema=schema, header=True, enforceSchema=False)
+    inferred = read(header=True, inferSchema=True).schema
+    was_renamed = list(read().first() or ()) != inferred.names
+    return read(schema=inferred, header=True, enforceSchema=was_renamed)

@@ -79,7 +79,7 @@ def closed_day_regimes(
         with runner.cached(batch):
             after = _take_in(batch, batch_id, before, output, allowance_days)
         closing = f"obs_date > {literal(before.closed_through)} AND obs_date <= {literal(after.closed_through)}"
-        if batch_id == 0 or after.closed_through > before.closed_through:
+        if after.closed_through > before.closed_through:
             counts = daily_regimes(after.accepted(spark, output).where(closing))
             write_parquet(counts, runner.batch_folder(f"{output}/published", batch_id))
         after.save(spark, output, batch_id)

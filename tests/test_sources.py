@@ -141,6 +141,12 @@ def test_uniform_csv_reader_refuses_reordered_columns(spark, tmp_path):
         scan_csv(spark, folder).collect()
 
 
+@pytest.mark.parametrize("header", [",x,y", "x,X,y", BOM + "a, b ,c", 'a,"b,c",'])
+def test_uniform_csv_reader_accepts_odd_header_fields(spark, tmp_path, header):
+    folder = write_files(tmp_path, dict.fromkeys(["a.csv", "b.csv"], f"{header}\n1,2.5,\n"))
+    assert rows(scan_csv(spark, folder)) == [(1, 2.5, None)] * 2
+
+
 def test_parquet_files_are_bounded_snappy_and_replaced(spark, tmp_path):
     sinks.write_parquet(spark.range(100), str(tmp_path / "out"))
     written = sinks.write_parquet(spark.range(0, 5, 1, 1), str(tmp_path / "out"), max_rows=2)
