@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,8 +56,8 @@ class Lookup:
         """The keys that meet a condition. The measurements remain as upper bounds."""
         return replace(self, table=self.table.where(condition))
 
-    def join(self, rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-        """The ``rows`` whose key is in this table, with ``columns`` computed once per key.
+    def join(self, rows: DataFrame, columns: dict[str, str], how: Literal["inner", "left"] = "inner") -> DataFrame:
+        """The ``rows`` whose key is in this table, or all in a left join, with ``columns`` computed once per key.
 
         A table within the broadcast limit leaves the rows where they are. A larger one takes a
         shuffle in which every key is spread over as many tasks as its share of the rows calls for.
@@ -65,7 +66,7 @@ class Lookup:
         matches = f"{quote(self.key)} <=> _key"
         wanted = {"_key": quote(self.key), **columns}
         if self.is_small:
-            return rows.join(F.broadcast(select(self.table, [], wanted)), F.expr(matches)).drop("_key")
+            return rows.join(F.broadcast(select(self.table, [], wanted)), F.expr(matches), how).drop("_key")
 
         rows_per_task = max(self.total_weight / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1.0)
         salts = f"greatest(int(ceil({quote(self.weight)} / {literal(rows_per_task)})), 1)"
@@ -76,5 +77,5 @@ class Lookup:
             rows.join(F.broadcast(hot), F.expr(f"{quote(self.key)} <=> _hot_key"), "left"),
             {"_salt": "coalesce(pmod(spark_partition_id(), _salts), 0)"},
         )
-        joined = salted.join(copies.hint("shuffle_hash"), F.expr(f"{matches} AND _salt = _copy"))
+        joined = salted.join(copies.hint("shuffle_hash"), F.expr(f"{matches} AND _salt = _copy"), how)
         return joined.drop("_key", "_copy", "_hot_key", "_salts", "_salt")

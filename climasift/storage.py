@@ -33,6 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString().rstrip("/")
+
+
 def uri_prefix(spark: SparkSession, path: str) -> str:
     """What follows the scheme in the URIs of all files in a folder, or beside a file."""
     file_system, location = _locate(spark, path)
