@@ -1,3 +1,10 @@
 """Cleaning and k-means clustering of large tables of numeric observations on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that they run, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

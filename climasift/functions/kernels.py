@@ -6,14 +6,8 @@ memory. Centers are a ``(clusters, dimensions)`` matrix.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# These functions travel with the tasks that call them, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Shares of |x|^2 + |c|^2. Two distances closer than the first may be a tie, and a distance below
 # the second has lost too many digits to cancellation.
