@@ -9,15 +9,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from climasift.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Runs a statement with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if Path(table_path(data_dir, name)).exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -46,6 +46,8 @@ def configure(spark: SparkSession) -> Iterator:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A folder of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
