@@ -44,19 +44,8 @@ class LeakSearch:
         if not 1 <= self.gram <= self.min_chars <= self.probe_chars:
             raise ValueError("gram, min_chars and probe_chars must be positive and in rising order")
 
-    def matches(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Per document key and probe found: ``item_id``, ``item_offset`` in the folded item, and ``edit_distance``."""
-        spark = documents.sparkSession
-        items = benchmark.selectExpr("bigint(item_id) AS item_id", "binary(text) AS text")
-        probes = stored(items.mapInArrow(self._probes, "item_id long, item_offset long, probe string"), "probes")
-        passes = math.ceil(probes.count() / self.probes_per_pass)
-        texts = keyed(documents, {"text": "binary(text)"})
-        shares = (probes.where(f"pmod(xxhash64(*), {passes}) = {number}").toArrow() for number in range(passes))
-        found = [self._search(texts, share) for share in shares if len(share)] or [local_frame(spark, [], _MATCHES)]
-        by = [*DOCUMENT_KEY, "item_id", "item_offset"]
-        return aggregate(reduce(DataFrame.union, found), by, {"edit_distance": "min(edit_distance)"})
-
-    def _probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Folds items and cuts them into probes."""
         folder = Folder()
         schema = pa.schema({"item_id": pa.int64(), "item_offset": pa.int64(), "probe": pa.string()})
         for batch in batches:
@@ -68,19 +57,34 @@ class LeakSearch:
                 rows += [(item["item_id"], offset, text[offset : offset + self.probe_chars]) for offset in offsets]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
-    def _search(self, texts: DataFrame, probes: pa.Table) -> DataFrame:
-        index = ProbeIndex.build(probes["probe"].to_pylist(), self.gram, self.error_rate)
-        origins = probes.drop_columns("probe")
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folder = Folder()
-            for batch in chunks(batches, "text", _CHUNK_BYTES):
-                for rows, found, distances in index.matches([folder.fold(text) for text in batch["text"].to_pylist()]):
-                    columns = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
-                    columns |= {name: origins[name].take(found) for name in origins.column_names}
-                    yield from pa.table(columns | {"edit_distance": distances.astype(np.int64)}).to_batches()
+def find_matches(search: LeakSearch, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Per document key and probe found: ``item_id``, ``item_offset`` in the folded item, and ``edit_distance``."""
+    spark = documents.sparkSession
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "binary(text) AS text")
+    probes = stored(items.mapInArrow(search.probes, "item_id long, item_offset long, probe string"), "probes")
+    passes = math.ceil(probes.count() / search.probes_per_pass)
+    texts = keyed(documents, {"text": "binary(text)"})
+    shares = (probes.where(f"pmod(xxhash64(*), {passes}) = {number}").toArrow() for number in range(passes))
+    found = [_one_pass(search, texts, share) for share in shares if len(share)]
+    everything = reduce(DataFrame.union, found, local_frame(spark, [], _MATCHES))
+    by = [*DOCUMENT_KEY, "item_id", "item_offset"]
+    return aggregate(everything, by, {"edit_distance": "min(edit_distance)"})
 
-        return stored(texts.mapInArrow(search, _MATCHES), "matches")
+
+def _one_pass(search: LeakSearch, texts: DataFrame, probes: pa.Table) -> DataFrame:
+    index = ProbeIndex.build(probes["probe"].to_pylist(), search.gram, search.error_rate)
+    origins = probes.drop_columns("probe")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder()
+        for batch in chunks(batches, "text", _CHUNK_BYTES):
+            for rows, found, distances in index.matches([folder.fold(text) for text in batch["text"].to_pylist()]):
+                columns = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
+                columns |= {name: origins[name].take(found) for name in origins.column_names}
+                yield from pa.table(columns | {"edit_distance": distances.astype(np.int64)}).to_batches()
+
+    return stored(texts.mapInArrow(scan, _MATCHES), "matches")
 
 
 def flag_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch | None = None) -> DataFrame:
@@ -90,7 +94,7 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch |
     An item with a null id contaminates like any other but is not listed. Other columns are ignored.
     """
     measures = {"item_ids": "sort_array(collect_set(item_id))", "edit_distance": "min(edit_distance)"}
-    leaks = aggregate((search or LeakSearch()).matches(documents, benchmark), DOCUMENT_KEY, measures)
+    leaks = aggregate(find_matches(search or LeakSearch(), documents, benchmark), DOCUMENT_KEY, measures)
     flagged = keyed(documents, {"doc_id": "doc_id"}).join(leaks, list(DOCUMENT_KEY), "left")
     flags = {"contaminated": "edit_distance IS NOT NULL", "item_ids": "coalesce(item_ids, array())"}
     return with_columns(flagged, flags).select("doc_id", "contaminated", "item_ids", "edit_distance")
@@ -98,5 +102,5 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch |
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch | None = None) -> DataFrame:
     """The rows, with all their columns, that :func:`flag_leaks` finds clean."""
-    leaks = (search or LeakSearch()).matches(documents, benchmark).select(*DOCUMENT_KEY).distinct()
+    leaks = find_matches(search or LeakSearch(), documents, benchmark).select(*DOCUMENT_KEY).distinct()
     return with_facts(documents, stored(leaks, "leaks"), "left_anti")

@@ -34,7 +34,7 @@ _LONGEST_RUN = 256
 
 @dataclass(frozen=True)
 class RepeatSearch(ABC):
-    """Finds what windows of ``length`` units cover, if they are repeated in the way that a subclass defines.
+    """What tasks do to find windows of ``length`` units that are repeated in the way that a subclass defines.
 
     ``gram`` is the length of the first minimizers. ``block_bytes`` of text are sketched at a time, and a
     bucket of more than ``bucket_passages`` is split. None of these three changes the result.
@@ -69,41 +69,7 @@ class RepeatSearch(ABC):
     def spared(self, passages: pa.RecordBatch) -> tuple[np.ndarray, Units, np.ndarray]:
         """Judges whole buckets: the rows of some passages, their units, and the windows there that remove nothing."""
 
-    def removed_spans(self, documents: DataFrame) -> DataFrame:
-        """For each document that loses something, its key and ``removed_spans``: ordered, maximal, half-open."""
-        passages = stored(self._suspect_passages(documents), "passages")
-        buckets = reduce(DataFrame.union, self._small_buckets(passages))
-        spared = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(self._judge, _RANGES)
-        # Spared ranges lie within suspect ones, so all their sorted edges pair up to the ranges that are left.
-        ranges = passages.select(spared.columns).union(spared)
-        edges = aggregate(ranges, DOCUMENT_KEY, {"edges": "sort_array(flatten(collect_list(array(start, end))))"})
-        spans = edges.mapInArrow(self._covered, f"doc_key long, text_key long, removed_spans {SPANS}")
-        return stored(spans.where("size(removed_spans) > 0"), "spans")
-
-    def _suspect_passages(self, documents: DataFrame) -> DataFrame:
-        """One pass sketches the keys; a second one cuts out the windows whose key is estimated to be repeated."""
-        texts = keyed(documents, {"start": "0", "content": "binary(text)"}).where(f"length(content) >= {self.length}")
-        corpus_bytes = aggregate_row(texts, {"size": "coalesce(sum(length(content)), 1)"}).size
-        sketch, block_count = self.sketch(corpus_bytes), math.ceil(corpus_bytes / self.block_bytes)
-        blocks = with_columns(texts, {"block": f"int(pmod(xxhash64(doc_key, text_key), {block_count}))"})
-
-        def count(block: pa.Table) -> pa.Table:
-            parts = chunks(block.to_batches(), "content", _CHUNK_BYTES)
-            keys = [self.counted_keys(self.split(part["content"])) for part in parts]
-            return sketch.part(block["block"][0].as_py(), np.concatenate(keys))
-
-        def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
-            repeated, passages = sketch.read_answers(answers), []
-            for part in chunks(block.to_batches(), "content", _CHUNK_BYTES):
-                units = self.split(part["content"])
-                suspect = sketch.contains(repeated, self.window_keys(units)) & units.window_starts(self.length)
-                passages.append(self._passages(part, units, suspect, self.gram))
-            return pa.Table.from_batches(passages)
-
-        answers = sketch.repeated(blocks.groupBy("block").applyInArrow(count, PART_SCHEMA))
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, _PASSAGES)
-
-    def _passages(self, texts: pa.RecordBatch, units: Units, wanted: np.ndarray, gram: int) -> pa.RecordBatch:
+    def passages(self, texts: pa.RecordBatch, units: Units, wanted: np.ndarray, gram: int) -> pa.RecordBatch:
         """The runs of wanted windows that share a minimizer, with their content."""
         windows = np.flatnonzero(wanted)
         buckets = units.minimizers(self.length, gram)[windows]
@@ -115,39 +81,13 @@ class RepeatSearch(ABC):
         located = _locate(texts, units, starts, ends).append_column("bucket", pa.array(buckets[firsts].view(np.int64)))
         return located.append_column("content", units.contents(starts, ends + self.length - 1))
 
-    def _small_buckets(self, passages: DataFrame) -> Iterator[DataFrame]:
-        """The passages in buckets of bounded size. Crowded ones lose their copies and are cut by ever longer grams."""
-        gram = self.gram
-        while True:
-            sizes = aggregate(passages, ["bucket"], {"size": "count(*)"}).where(f"size > {self.bucket_passages}")
-            crowded = stored_lookup(sizes, "bucket", "size")
-            if not crowded.keys:
-                yield passages
-                return
-            marked = crowded.join(passages, {"crowded": "true"}, "left")
-            yield marked.where("crowded IS NULL").drop("crowded")
-            passages = _earliest_copies(marked.where("crowded").drop("crowded"))
-            if gram == self.length:
-                # The windows of a bucket are all equal now, and few of them are left.
-                yield passages
-                return
-            gram = self.length - (self.length - gram) // 9
-            passages = stored(self._recut(passages, gram), "passages")
-
-    def _recut(self, passages: DataFrame, gram: int) -> DataFrame:
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in chunks(batches, "content", _CHUNK_BYTES):
-                units = self.split(part["content"])
-                yield self._passages(part, units, units.window_starts(self.length), gram)
-
-        return passages.mapInArrow(cut, _PASSAGES)
-
-    def _judge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From passages sorted by bucket to the ranges of window starts that are spared."""
         for passages in whole_groups(batches, "bucket", "content", _COMPARED_BYTES):
             rows, units, spared = self.spared(passages)
             yield _locate(passages.take(rows), units, *true_runs(spared))
 
-    def _covered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def covered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From ranges of window starts to the spans of units that those windows cover."""
         for batch in batches:
             starts, ends = batch["edges"].flatten().to_numpy().reshape(-1, 2).T
@@ -160,6 +100,71 @@ class RepeatSearch(ABC):
             yield batch.select(DOCUMENT_KEY).append_column("removed_spans", per_document)
 
 
+def removed_spans(search: RepeatSearch, documents: DataFrame) -> DataFrame:
+    """For each document that loses something, its key and ``removed_spans``: ordered, maximal, half-open."""
+    passages = stored(_suspect_passages(search, documents), "passages")
+    buckets = reduce(DataFrame.union, _small_buckets(search, passages))
+    spared = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search.judge, _RANGES)
+    # Spared ranges lie within suspect ones, so all their sorted edges pair up to the ranges that are left.
+    ranges = passages.select(spared.columns).union(spared)
+    edges = aggregate(ranges, DOCUMENT_KEY, {"edges": "sort_array(flatten(collect_list(array(start, end))))"})
+    spans = edges.mapInArrow(search.covered, f"doc_key long, text_key long, removed_spans {SPANS}")
+    return stored(spans.where("size(removed_spans) > 0"), "spans")
+
+
+def _suspect_passages(search: RepeatSearch, documents: DataFrame) -> DataFrame:
+    """One pass sketches the keys; a second one cuts out the windows whose key is estimated to be repeated."""
+    texts = keyed(documents, {"start": "0", "content": "binary(text)"}).where(f"length(content) >= {search.length}")
+    corpus_bytes = aggregate_row(texts, {"size": "coalesce(sum(length(content)), 1)"}).size
+    sketch, block_count = search.sketch(corpus_bytes), math.ceil(corpus_bytes / search.block_bytes)
+    blocks = with_columns(texts, {"block": f"int(pmod(xxhash64(doc_key, text_key), {block_count}))"})
+
+    def count(block: pa.Table) -> pa.Table:
+        parts = chunks(block.to_batches(), "content", _CHUNK_BYTES)
+        keys = [search.counted_keys(search.split(part["content"])) for part in parts]
+        return sketch.part(block["block"][0].as_py(), np.concatenate(keys))
+
+    def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
+        repeated, passages = sketch.read_answers(answers), []
+        for part in chunks(block.to_batches(), "content", _CHUNK_BYTES):
+            units = search.split(part["content"])
+            suspect = sketch.contains(repeated, search.window_keys(units)) & units.window_starts(search.length)
+            passages.append(search.passages(part, units, suspect, search.gram))
+        return pa.Table.from_batches(passages)
+
+    answers = sketch.repeated(blocks.groupBy("block").applyInArrow(count, PART_SCHEMA))
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, _PASSAGES)
+
+
+def _small_buckets(search: RepeatSearch, passages: DataFrame) -> Iterator[DataFrame]:
+    """The passages in buckets of bounded size. Crowded ones lose their copies and are cut by ever longer grams."""
+    gram = search.gram
+    while True:
+        sizes = aggregate(passages, ["bucket"], {"size": "count(*)"}).where(f"size > {search.bucket_passages}")
+        crowded = stored_lookup(sizes, "bucket", "size")
+        if not crowded.keys:
+            yield passages
+            return
+        marked = crowded.join(passages, {"crowded": "true"}, "left")
+        yield marked.where("crowded IS NULL").drop("crowded")
+        passages = _earliest_copies(marked.where("crowded").drop("crowded"))
+        if gram == search.length:
+            # The windows of a bucket are all equal now, and few of them are left.
+            yield passages
+            return
+        gram = search.length - (search.length - gram) // 9
+        passages = stored(_recut(search, passages, gram), "passages")
+
+
+def _recut(search: RepeatSearch, passages: DataFrame, gram: int) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches, "content", _CHUNK_BYTES):
+            units = search.split(part["content"])
+            yield search.passages(part, units, units.window_starts(search.length), gram)
+
+    return passages.mapInArrow(cut, _PASSAGES)
+
+
 def _locate(texts: pa.RecordBatch, units: Units, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     """Turns ranges of a batch's units into ranges of the documents that its texts were cut from."""
     rows = units.row_of(starts)

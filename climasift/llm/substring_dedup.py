@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from climasift.llm.arrays import changes
 from climasift.llm.count_min import CountMin
-from climasift.llm.repeats import RepeatSearch
+from climasift.llm.repeats import RepeatSearch, removed_spans
 from climasift.llm.tables import unused_name, with_facts
 from climasift.llm.units import Units, split_words
 
@@ -60,7 +60,7 @@ def remove_repeated_windows(documents: DataFrame, search: EarlierWindows | None
     A null text stays null and has no words. Rows equal in id and text are one document and get one
     result. Other rows that share an id take a fixed order, and a null id counts as the largest.
     """
-    marked = with_facts(documents, (search or EarlierWindows()).removed_spans(documents))
+    marked = with_facts(documents, removed_spans(search or EarlierWindows(), documents))
     cut = marked.withColumn("text", _cut_column("removed_spans"))
     counts = {name: F.col(f"text.{name}") for name in ("n_words", "n_removed")}
     spans = F.coalesce("removed_spans", F.array())
@@ -70,7 +70,7 @@ def remove_repeated_windows(documents: DataFrame, search: EarlierWindows | None
 def without_repeated_windows(documents: DataFrame, search: EarlierWindows | None = None) -> DataFrame:
     """Like :func:`remove_repeated_windows`, but with no added columns and without rows that lose all their words."""
     spans = unused_name(documents)
-    removed = (search or EarlierWindows()).removed_spans(documents).withColumnRenamed("removed_spans", spans)
+    removed = removed_spans(search or EarlierWindows(), documents).withColumnRenamed("removed_spans", spans)
     cut = with_facts(documents, removed).withColumn("text", _cut_column(spans)["text"].cast("string"))
     return cut.where(f"{spans} IS NULL OR text != ''").drop(spans)
 

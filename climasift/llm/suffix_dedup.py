@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from climasift.llm.arrays import sliding
 from climasift.llm.count_min import CountMin
-from climasift.llm.repeats import RepeatSearch
+from climasift.llm.repeats import RepeatSearch, removed_spans
 from climasift.llm.suffix_sort import equal_windows
 from climasift.llm.tables import with_facts
 from climasift.llm.units import Units, split_bytes
@@ -68,7 +68,7 @@ def remove_repeated_strings(documents: DataFrame, search: RepeatedStrings | None
 
     A null text is empty. Repeated rows are repeats like any other, and ids, null or not, play no part.
     """
-    marked = with_facts(documents, (search or RepeatedStrings()).removed_spans(documents))
+    marked = with_facts(documents, removed_spans(search or RepeatedStrings(), documents))
     kept = F.arrow_udf(_cut_texts, "binary")(F.col("text").cast("binary"), "removed_spans")
     return marked.withColumns({"kept_bytes": kept, "removed_spans": F.coalesce("removed_spans", F.array())})
 
