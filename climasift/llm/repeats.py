@@ -90,8 +90,8 @@ class RepeatSearch(ABC):
     def covered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From ranges of window starts to the spans of units that those windows cover."""
         for batch in batches:
-            starts, ends = batch["edges"].flatten().to_numpy().reshape(-1, 2).T
-            rows = np.repeat(np.arange(len(batch)), batch["edges"].value_lengths().to_numpy() // 2)
+            starts, ends = batch["start"].flatten().to_numpy(), batch["end"].flatten().to_numpy()
+            rows = np.repeat(np.arange(len(batch)), batch["start"].value_lengths().to_numpy())
             real = starts < ends
             rows, starts, ends = rows[real], starts[real], ends[real] + (self.length - 1)
             opens = changes(rows) | (starts > np.roll(ends, 1))
@@ -105,9 +105,9 @@ def removed_spans(search: RepeatSearch, documents: DataFrame) -> DataFrame:
     passages = stored(_suspect_passages(search, documents), "passages")
     buckets = reduce(DataFrame.union, _small_buckets(search, passages))
     spared = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search.judge, _RANGES)
-    # Spared ranges lie within suspect ones, so all their sorted edges pair up to the ranges that are left.
-    ranges = passages.select(spared.columns).union(spared)
-    edges = aggregate(ranges, DOCUMENT_KEY, {"edges": "sort_array(flatten(collect_list(array(start, end))))"})
+    # A spared range lies within a suspect one, which ends where it starts and starts again where it ends.
+    ranges = passages.select(spared.columns).union(spared.select(*DOCUMENT_KEY, "end", "start"))
+    edges = aggregate(ranges, DOCUMENT_KEY, {name: f"sort_array(collect_list({name}))" for name in ("start", "end")})
     spans = edges.mapInArrow(search.covered, f"doc_key long, text_key long, removed_spans {SPANS}")
     return stored(spans.where("size(removed_spans) > 0"), "spans")
 
