@@ -19,8 +19,8 @@ from climasift.functions.sql import literal, quote
 from climasift.operators import cleaning, columns, scaling, statistics
 from climasift.operators.scaling import Scales
 from climasift.presets import ZFILTER, ZFilterRules
-from climasift.sources.delimited import CsvFiles
-from climasift.sources.lines import store_parsed
+from climasift.sources.delimited import CsvFiles, require_whole
+from climasift.sources.lines import LINE_ORDER
 from climasift.sources.model_files import STATS_FOLDER, write_stats_csv
 from climasift.sources.sinks import write_csv_by_source
 from climasift.storage import publish_json
@@ -117,39 +117,46 @@ def clean_zfilter(df: DataFrame, rules: ZFilterRules = ZFILTER) -> ZFilterResult
     return ZFilterResult(df, statistics.with_std_floor(stats, rules.std_floor), rules)
 
 
-def write_outputs(result: ZFilterResult, output: str, source: str, order_key: str | None = None) -> None:
+def write_outputs(
+    result: ZFilterResult, output: str, source: str, order: Sequence[str] = (), keep: Sequence[str] = ()
+) -> None:
     """Writes a CSV output of 32-bit z-scores per source under ``<output>/zscores``, and ``<output>/_stats``.
 
-    An ``order_key`` is written too; see ``sources.sinks.write_csv_by_source``.
+    The ``keep`` columns are written too. For ``order`` see ``sources.sinks.write_csv_by_source``.
     """
-    features = result.rules.features
-    rows = select(result.rows, [source, *filter(None, [order_key]), *features])
-    write_csv_by_source(columns.cast_float32(rows, features), f"{output}/{ZSCORES_FOLDER}", source, order_key)
+    rows = columns.cast_float32(result.rows, result.rules.features)
+    write_csv_by_source(rows, f"{output}/{ZSCORES_FOLDER}", source, order, [*keep, *result.rules.features])
     write_stats_csv(rows.sparkSession, result.stats, output)
 
 
 def run_zfilter_job(
-    spark: SparkSession, input_folder: str, output: str, rules: ZFilterRules = ZFILTER
+    spark: SparkSession, input_folder: str, output: str, rules: ZFilterRules = ZFILTER, keep_order: bool = False
 ) -> ZFilterResult | None:
-    """Cleans the comma-separated CSV files at any depth of a folder.
+    """Cleans the comma-separated CSV files at any depth of a folder. An unreadable one is an error.
 
-    ``output`` is then ready as the input of the text trainer. The lines lost are logged and kept in
-    ``<output>/_stats/run_report.json``. Without any CSV file the job says so, writes nothing and
-    returns None.
+    ``output`` is then ready as the input of the text trainer. The lines lost, and the files left out for
+    their delimiter, are logged and counted in ``<output>/_stats/run_report.json``. To ``keep_order``
+    among the parts of a large file's output takes a shuffle. Without any CSV file the job says so,
+    writes nothing and returns None.
     """
     try:
-        files = CsvFiles.from_folder(spark, input_folder).with_delimiter(",")
+        files = CsvFiles.from_folder(spark, input_folder)
     except FileNotFoundError as absent:
         log.warning("%s; nothing is written", absent)
         return None
-    parsed = files.parse(rules.features, naming.SNAKE)
+    others = files.headers.table.where("delimiter != ','").count()
+    parsed = files.without("delimiter != ','").load(rules.features, naming.SNAKE, ordered=keep_order)
+    require_whole(parsed.files)
+    order = LINE_ORDER[1:] if keep_order else ()
     # The values of a long line may have slipped a column, so it counts as having none.
     values = {name: f"IF(is_long, NULL, {quote(name)})" for name in rules.features}
-    result = clean_zfilter(store_parsed(select(parsed, ["file_path"], values)), rules)
-    write_outputs(result, output, "file_path")
+    result = clean_zfilter(select(parsed.lines, ["file_path", *order], values), rules)
+    write_outputs(result, output, "file_path", order)
 
     lost = result.rejection_counts().collect()[0]
-    publish_json(spark, f"{output}/{STATS_FOLDER}/run_report.json", lost.asDict())
+    report = {"csv_files": files.headers.keys, "files_with_other_delimiter": others, **lost.asDict()}
+    publish_json(spark, f"{output}/{STATS_FOLDER}/run_report.json", report)
+    log.info("Of %d CSV files, %d were left out for their delimiter", files.headers.keys, others)
     log.info(
         "Of %d lines, cleaning removed %d (%d with inverted temperatures) and the z limit %d more",
         lost.raw_rows,

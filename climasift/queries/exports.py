@@ -25,7 +25,8 @@ def clip_parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def zfilter_export_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's z-scores as one CSV output per source file."""
     output = scratch_folder(spark, "zfilter-export")
-    zfilter.write_outputs(zfilter.clean_zfilter(inputs.archive(spark, data_dir)), output, "source_file", "row_id")
+    cleaned = zfilter.clean_zfilter(inputs.archive(spark, data_dir))
+    zfilter.write_outputs(cleaned, output, "source_file", order=["row_id"], keep=["row_id"])
     schema = f"row_id bigint, {typed(FEATURES, 'float')}"
     stored = sinks.scan_csv_by_source(spark, f"{output}/{zfilter.ZSCORES_FOLDER}", "source_file", schema)
     return select(stored, ["row_id", "source_file", *FEATURES])
@@ -44,10 +45,10 @@ def points_as_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_as_csv_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's readings as one CSV output per sender; messages without one go under the empty name."""
+    """The feed's readings as one CSV output per sender; messages without one have an output too."""
     path = f"{scratch_folder(spark, 'feed-csv')}/messages"
     messages = select(inputs.feed(spark, data_dir), ["sender", "message_id", "obs_date", *FEATURES]).distinct()
-    sinks.write_csv_by_source(messages, path, "sender", "message_id")
+    sinks.write_csv_by_source(messages, path, "sender", ["message_id"])
     return sinks.scan_csv_by_source(
         spark, path, "sender", f"message_id bigint, obs_date date, {typed(FEATURES, 'double')}"
     )

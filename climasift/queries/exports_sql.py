@@ -29,7 +29,7 @@ ARCHIVE_AS_CSV = "SELECT * FROM observations"
 POINTS_AS_PARQUET = f"WITH {POINTS} SELECT point_id, {_AS_FLOATS} FROM points"
 
 FEED_AS_CSV_BY_SENDER = f"""
-    WITH {MESSAGES} SELECT message_id, obs_date, {COLUMNS}, coalesce(sender, '') AS sender FROM messages"""
+    WITH {MESSAGES} SELECT message_id, obs_date, {COLUMNS}, sender FROM messages"""
 
 POINT_STATS_AS_JSON = f"WITH {POINTS} {moments('points')}"
 

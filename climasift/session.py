@@ -28,6 +28,11 @@ def session_builder(app_name: str) -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """Keeps Spark from listing each of many small folders in a task of its own."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Applies, for the length of a ``with`` statement, those settings that the session has not set itself."""

@@ -1,8 +1,8 @@
 """Reads CSV files that differ in delimiter, header spelling and column order.
 
-Spark's CSV reader applies one dialect to all files and binds their columns by position. Here one
-aggregation finds each file's header, and every data line is then split and matched by the header
-of its own file. The plan is the same for one layout or a million.
+Spark's CSV reader applies one dialect to all files and binds their columns by position. Here each
+file's header is read first, and every data line is then split and matched by the header of its own
+file. The plan is the same for one layout or a million.
 
 A file's header is its first non-blank line and all later non-blank lines are data lines. A data
 line is *long* or *short* if it has more or fewer fields than the header.
@@ -10,32 +10,46 @@ line is *long* or *short* if it has more or fewer fields than the header.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from climasift.frames import aggregate, select, with_columns, with_columns_once
+from climasift.frames import aggregate, aggregate_row, select, with_columns, with_columns_once
 from climasift.functions import naming, sql, text
 from climasift.functions.naming import NamingRule
 from climasift.functions.numeric import is_present, present_or_null
 from climasift.operators.lookup import Lookup
-from climasift.session import EVEN_TEXT_SPLITS, default_settings
-from climasift.sources.lines import TextFolder, number_lines, store_parsed
+from climasift.sources.lines import TextFolder, number_lines, store_parsed, with_positions
 from climasift.storage import checkpoint
 
 CSV_ENDING = ".csv"
 _HAS_TEXT = f"NOT {text.is_blank('line_text')}"
 _IS_LOADED = "status = 'loaded'"
+_WAS_READ_WHOLE = "coalesce(read_bytes, 0) >= text_bytes"
+_COPIES_AT_ONCE = 10_000
+
+
+@dataclass(frozen=True)
+class ParsedFiles:
+    """The stored result of one pass over CSV files.
+
+    ``lines`` are the data lines as :meth:`CsvFiles.parse` describes them, without their text. ``files`` adds
+    to each header row ``data_lines``, ``long_lines``, ``junk_lines``, ``is_utf8`` and ``is_whole``, which
+    says that every byte could be read.
+    """
+
+    lines: DataFrame
+    files: DataFrame
 
 
 @dataclass(frozen=True)
 class CsvFiles:
     """A set of CSV files whose headers have been read.
 
-    ``headers.table`` has a row per file: ``file_path``, ``has_bom``, ``delimiter``, ``header`` (its
-    trimmed fields; null for a file without a non-blank line) and ``data_lines``.
+    ``headers.table`` has a row per file: ``file_path``, ``has_bom``, ``delimiter`` and ``header`` (its
+    trimmed fields; null for a file without a non-blank line).
     """
 
     headers: Lookup
@@ -45,74 +59,154 @@ class CsvFiles:
     def from_lines(cls, lines: DataFrame) -> CsvFiles:
         """From rows of ``file_path``, ``line_no`` and ``line_text``. Other endings than .csv are left out."""
         lines = lines.where(f"endswith(file_path, {sql.literal(CSV_ENDING)})")
-        return cls(_describe(_first_lines(lines)), lines)
+        tops = with_columns(_tops(lines), {"starts_with_mark": "false", "text_bytes": "0"})
+        return cls(Lookup.of(_describe(tops), "file_path", "data_lines"), lines)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, path: str, recursive: bool = True, allow_none: bool = False) -> CsvFiles:
-        """From the ``*.csv`` files of a folder. Having none raises ``FileNotFoundError`` unless allowed."""
-        folder = TextFolder(spark, path, f"*{CSV_ENDING}", recursive)
-        paths = folder.file_paths()
-        if not paths and not allow_none:
+    def from_folder(
+        cls,
+        spark: SparkSession,
+        path: str,
+        recursive: bool = True,
+        allow_none: bool = False,
+        only: Sequence[str] | None = None,
+    ) -> CsvFiles:
+        """From the ``*.csv`` files of a folder, or ``only`` some. None raises ``FileNotFoundError`` unless allowed."""
+        folder = TextFolder(spark, path, CSV_ENDING, recursive, None if only is None else tuple(only))
+        mark_bytes = len(text.BYTE_ORDER_MARK.encode())
+        tops = with_columns(folder.first_lines(), {"text_bytes": f"size - {mark_bytes} * int(starts_with_mark)"})
+        headers = Lookup.of(_describe(tops), "file_path", "size")
+        if not headers.keys and not allow_none:
             raise FileNotFoundError(f"No CSV file in {path}")
-        listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
-        lines = number_lines(folder.lines())
-        with default_settings(spark, EVEN_TEXT_SPLITS):
-            return cls(_describe(listed.join(_first_lines(lines), "file_path", "left")), lines)
-
-    def with_delimiter(self, delimiter: str) -> CsvFiles:
-        """Only the files that use the given delimiter."""
-        return replace(self, headers=self.headers.where(f"delimiter = {sql.literal(delimiter)}"))
+        return cls(headers, folder.lines(headers.table, skip_damage=True))
+
+    def without(self, condition: str) -> CsvFiles:
+        """The files other than those whose header row meets a condition."""
+        return CsvFiles(self.headers.where(f"({condition}) IS NOT TRUE"), self.lines)
+
+    @cached_property
+    def numbered(self) -> CsvFiles:
+        """The same files with every ``line_no``, and each file's ``data_lines``. For a folder this stores the text."""
+        if "line_no" in self.lines.columns:
+            return self
+        lines = number_lines(self.lines)
+        counts = _tops(lines, {"read_bytes": "sum(line_bytes)"}).drop("first_line")
+        counted = {"data_lines": "coalesce(data_lines, 0)", "is_whole": _WAS_READ_WHOLE}
+        files = with_columns(self.headers.table.join(counts, "file_path", "left"), counted)
+        headers = Lookup.of(files, "file_path", "data_lines")
+        require_whole(headers.table)
+        return CsvFiles(headers, lines.select("file_path", "line_no", "line_text"))
 
     def fields(self, per_file: dict[str, str] | None = None) -> DataFrame:
-        """The data lines with their ``fields``, the header's ``width`` and any ``per_file`` expressions."""
+        """The numbered data lines with their ``fields``, the header's ``width`` and any ``per_file`` expressions."""
+        files = self.numbered
         wanted = {"delimiter": "delimiter", "width": "size(header)", "header_at": "header_at", **(per_file or {})}
-        lines = self.headers.join(self.lines.where(_HAS_TEXT), wanted).where("line_no > header_at")
+        lines = files.headers.join(files.lines.where(_HAS_TEXT), wanted).where("line_no > header_at")
         return with_columns_once(lines, {"fields": text.split_fields("line_text", "delimiter")})
 
     def parse(self, features: Sequence[str], rule: NamingRule) -> DataFrame:
-        """The data lines with the features as doubles, matched to the header by name under ``rule``.
+        """The numbered data lines with the features as doubles, matched to the header by name under ``rule``.
 
         Of equal names the leftmost counts. A gap, junk or a column that the file lacks gives null.
         Also adds ``is_long``, ``is_short`` and ``junk_feature``, the first feature that holds junk.
         """
-        column_names = f"transform(header, name -> {rule.sql('name')})"
-        slots = {
-            f"_slot{i}": f"int(array_position({column_names}, {sql.literal(f)})) - 1" for i, f in enumerate(features)
+        return _parse_fields(self.fields(_slots(features, rule)), features, self.numbered.lines.columns)
+
+    def unnumbered_pass(self, features: Sequence[str], rule: NamingRule) -> DataFrame:
+        """Like :meth:`parse`, but every line, with ``has_text`` and ``like_header`` in place of its text."""
+        wanted = {"delimiter": "delimiter", "width": "size(header)", "first_line": "first_line"}
+        kinds = {"has_text": _HAS_TEXT, "like_header": "line_text <=> first_line"}
+        lines = self.headers.join(self.lines, wanted | _slots(features, rule))
+        split = with_columns_once(lines, {"fields": text.split_fields("line_text", "delimiter"), **kinds})
+        return _parse_fields(split, features, [*self.lines.drop("line_text").columns, *kinds])
+
+    def load(
+        self, features: Sequence[str], rule: NamingRule, measures: dict[str, str] | None = None, ordered: bool = False
+    ) -> ParsedFiles:
+        """Parses and counts all lines in one scan. ``measures`` are further aggregates of each file's features.
+
+        An ``ordered`` load of a folder keeps the columns of ``lines.LINE_ORDER``.
+        """
+        parsed = self.unnumbered_pass(features, rule)
+        stored = store_parsed(with_positions(parsed) if ordered else parsed)
+        on_storage = "line_bytes" in stored.columns
+        counts = {
+            "data_lines": "count_if(has_text) - 1",
+            "long_lines": "count_if(has_text AND is_long)",
+            "junk_lines": "count(junk_feature) - max(int(like_header AND junk_feature IS NOT NULL))",
+            "header_copies": "count_if(has_text AND like_header) - 1",
+            "read_bytes": "sum(line_bytes)" if on_storage else "0",
+            "is_utf8": "every(is_utf8)" if on_storage else "true",
+            **(measures or {}),
         }
-        field = {name: f"get(fields, _slot{i})" for i, name in enumerate(features)}
-        number = {name: present_or_null(f"_value{i}") for i, name in enumerate(features)}
-        parsed = with_columns_once(
-            self.fields(slots), {f"_value{i}": text.to_decimal(field[name]) for i, name in enumerate(features)}
-        )
-        is_junk = {name: f"{number[name]} IS NULL AND NOT {text.is_gap(field[name])}" for name in features}
-        verdicts = {
-            "is_long": "size(fields) > width",
-            "is_short": "size(fields) < width",
-            "junk_feature": sql.first_label(is_junk),
+        counted = self.headers.table.join(aggregate(stored, ["file_path"], counts), "file_path", "left")
+        settled = {
+            "data_lines": "greatest(data_lines, 0)",
+            "is_utf8": "is_utf8 IS NOT FALSE",
+            "is_whole": f"({_WAS_READ_WHOLE}) IS TRUE",
         }
-        return select(parsed, self.lines.columns, number | verdicts)
+        files = checkpoint(with_columns(counted, settled))
+        lines = stored.where("has_text AND NOT like_header").drop("has_text", "like_header", "line_bytes", "is_utf8")
+        return ParsedFiles(lines.unionByName(_header_copies(files), allowMissingColumns=True), files)
 
     def rows(self, features: Sequence[str], rule: NamingRule = naming.SNAKE) -> DataFrame:
-        """``file_path`` and the features of every data line that is not long."""
-        return select(self.parse(features, rule).where("NOT is_long"), ["file_path", *features])
+        """``file_path`` and the features of every data line that is not long. An unreadable file is an error."""
+        parsed = self.load(features, rule)
+        require_whole(parsed.files)
+        return select(parsed.lines.where("NOT is_long"), ["file_path", *features])
+
+
+def require_whole(files: DataFrame) -> None:
+    """Raises ``OSError`` unless every one of the parsed files could be read to its end."""
+    damaged = aggregate_row(files.where("is_whole IS NOT TRUE"), {"files": "count(*)", "first": "min(file_path)"})
+    if damaged.files:
+        raise OSError(f"{damaged.files} files could not be read whole, among them {damaged.first}")
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    marked = with_columns(lines, {"has_text": _HAS_TEXT})
-    first = "min(struct(line_no AS at, line_text AS line)) FILTER (WHERE has_text)"
-    return aggregate(marked, ["file_path"], {"first": first, "text_lines": "count_if(has_text)"})
+def _tops(lines: DataFrame, measures: Mapping[str, str] | None = None) -> DataFrame:
+    """For each file of numbered lines: its ``first_line`` with text, that line's number and its ``data_lines``."""
+    first = "min(struct(line_no AS header_at, line_text AS first_line)) FILTER (WHERE has_text)"
+    found = {"first": first, "data_lines": "greatest(count_if(has_text) - 1, 0)", **(measures or {})}
+    tops = aggregate(with_columns(lines, {"has_text": _HAS_TEXT}), ["file_path"], found)
+    return tops.select("*", "first.*").drop("first")
 
 
-def _describe(first_lines: DataFrame) -> Lookup:
-    dialects = with_columns(first_lines, {"delimiter": text.detect_delimiter("first.line")})
-    fields = text.split_fields(text.without_byte_order_mark("first.line"), "delimiter")
+def _describe(tops: DataFrame) -> DataFrame:
+    fields = text.split_fields(text.without_byte_order_mark("first_line"), "delimiter")
     described = {
-        "has_bom": f"coalesce({text.has_byte_order_mark('first.line')}, false)",
+        "has_bom": f"(starts_with_mark OR {text.has_byte_order_mark('first_line')}) IS TRUE",
         "header": f"transform({fields}, field -> {text.trim('field')})",
-        "header_at": "first.at",
-        "data_lines": "greatest(text_lines - 1, 0)",
     }
-    return Lookup.of(select(dialects, ["file_path", "delimiter"], described), "file_path", "data_lines")
+    return with_columns(with_columns(tops, {"delimiter": text.detect_delimiter("first_line")}), described)
+
+
+def _slots(features: Sequence[str], rule: NamingRule) -> dict[str, str]:
+    """For a row of headers, the place of each feature among the fields."""
+    names = f"transform(header, name -> {rule.sql('name')})"
+    return {f"_slot{i}": f"int(array_position({names}, {sql.literal(name)})) - 1" for i, name in enumerate(features)}
+
+
+def _parse_fields(lines: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    field = {name: f"get(fields, _slot{i})" for i, name in enumerate(features)}
+    number = {name: present_or_null(f"_value{i}") for i, name in enumerate(features)}
+    parsed = with_columns_once(lines, {f"_value{i}": text.to_decimal(field[name]) for i, name in enumerate(features)})
+    is_junk = {name: f"{number[name]} IS NULL AND NOT {text.is_gap(field[name])}" for name in features}
+    verdicts = {
+        "is_long": "size(fields) > width",
+        "is_short": "size(fields) < width",
+        "junk_feature": sql.first_label(is_junk),
+    }
+    return select(parsed, keep, number | verdicts)
+
+
+def _header_copies(files: DataFrame) -> DataFrame:
+    """A data line without numbers for each time that a file repeats its header.
+
+    Without line numbers a header cannot be told from its copies, so all are set aside and all but one put back.
+    """
+    runs = files.where("header_copies > 0").selectExpr("*", f"explode(sequence(1, header_copies, {_COPIES_AT_ONCE})) n")
+    copies = f"explode(array_repeat(false, int(least(header_copies - n + 1, {_COPIES_AT_ONCE}))))"
+    return select(runs, ["file_path"], {"is_long": copies})
 
 
 def scan_csv_dir(
@@ -144,28 +238,24 @@ def scan_csv_tolerant(
     """Loads each file whole or not at all, so that one bad file neither stops nor taints a run.
 
     The report has ``file_path``, ``status``, ``data_lines`` and ``kept_lines``, the complete lines
-    of a loaded file. The status is the first that applies of ``empty``, ``long_line``, ``junk``,
-    ``lacks_feature``, ``no_rows`` and ``loaded``. The text is parsed only once.
+    of a loaded file. The status is the first that applies of ``unreadable`` (not all of it could be
+    read as UTF-8), ``empty``, ``long_line``, ``junk``, ``lacks_feature``, ``no_rows`` and ``loaded``.
+    The text is parsed only once.
     """
-    columns = ["file_path", *features]
-    parsed = store_parsed(select(files.parse(features, rule), [*columns, "is_long", "junk_feature"]))
     is_complete = sql.all_of(is_present(sql.quote(name), missing_codes) for name in features)
-    findings = aggregate(
-        parsed,
-        ["file_path"],
-        {"long": "count_if(is_long)", "junk": "count(junk_feature)", "complete": f"count_if({is_complete})"},
-    )
+    parsed = files.load(features, rule, {"complete": f"count_if({is_complete})"})
     absent = f"array_except({sql.array(map(sql.literal, features))}, transform(header, name -> {rule.sql('name')}))"
     status = sql.first_label(
         {
+            "unreadable": "NOT (is_whole AND is_utf8)",
             "empty": "data_lines = 0",
-            "long_line": "long > 0",
-            "junk": "junk > 0",
+            "long_line": "long_lines > 0",
+            "junk": "junk_lines > 0",
             "lacks_feature": f"size({absent}) > 0",
             "no_rows": "complete = 0",
         },
         "loaded",
     )
-    classified = with_columns(files.headers.table.join(findings, "file_path", "left"), {"status": status})
+    classified = with_columns(parsed.files, {"status": status})
     report = select(classified, ["file_path", "status", "data_lines"], {"kept_lines": f"IF({_IS_LOADED}, complete, 0)"})
-    return TolerantLoad(select(parsed, columns), checkpoint(report))
+    return TolerantLoad(select(parsed.lines, ["file_path", *features]), report)

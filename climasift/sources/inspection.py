@@ -16,7 +16,7 @@ def file_dialects(files: CsvFiles) -> DataFrame:
     """Each file's byte order mark, delimiter by name, number of header fields and of data lines."""
     named = sql.first_label({name: f"delimiter = {sql.literal(mark)}" for name, mark in text.DELIMITERS.items()})
     described = {"delimiter": named, "header_fields": "coalesce(array_size(header), 0)", "data_lines": "data_lines"}
-    return select(files.headers.table, ["file_path", "has_bom"], described)
+    return select(files.numbered.headers.table, ["file_path", "has_bom"], described)
 
 
 def header_names(files: CsvFiles) -> DataFrame:
@@ -83,7 +83,7 @@ def inferred_types(files: CsvFiles) -> DataFrame:
 def bad_lines(files: CsvFiles, features: Sequence[str]) -> DataFrame:
     """The data lines that are ``long``, hold ``junk`` in a feature or are ``short``, with that reason."""
     reason = sql.first_label({"long": "is_long", "junk": "junk_feature IS NOT NULL", "short": "is_short"})
-    location = [name for name in files.lines.columns if name != "line_text"]
+    location = [name for name in files.numbered.lines.columns if name != "line_text"]
     bad = with_columns_once(files.parse(features, naming.SNAKE), {"reason": reason}).where("reason IS NOT NULL")
     return select(
         bad, [*location, "reason"], {"bad_feature": "IF(is_long, NULL, junk_feature)", "line_text": "line_text"}

@@ -2,79 +2,177 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyarrow.fs import FileInfo, FileSelector
 from pyspark.sql import DataFrame, SparkSession
 
 from climasift import storage
-from climasift.frames import select
+from climasift.frames import aggregate, aggregate_row, select, with_columns
+from climasift.functions import sql
 from climasift.functions.sql import literal
+from climasift.operators.lookup import Lookup
 from climasift.session import EVEN_TEXT_SPLITS, default_settings
+from climasift.sources import stores
 
 # Sorting the result of ``with_positions`` by these columns gives file order, then line order.
 LINE_ORDER = ("file_path", "split_start", "position")
 
-# By default a stream passes over a new file whose modification time is a week older than another's.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# What Spark, Hadoop and the jobs of this library leave beside their data. Every other file is input.
+_BOOKKEEPING = (
+    r"(^|/)(_SUCCESS|\.[^/]*\.crc|\.draft-[0-9a-f]{32}|_temporary/\d+/.*"
+    r"|_stats/(mean\.csv|std\.csv|run_report\.json)|_sources/part-[^/]*\.parquet)$"
+)
+# The paths that Spark's readers pass over or cannot open.
+_IS_CONCEALED = "file_path RLIKE " + literal(r"(^|/)[_.]|:|\._COPYING_")
 
 
 @dataclass(frozen=True)
 class TextFolder:
-    """The files under ``root`` whose names match ``pattern``; ``root`` may also be a single file.
+    """The files under ``root`` whose names have the ``ending``, whatever they start with; ``root`` may be one file.
 
-    Large files are split across tasks. As everywhere in Spark, files and folders whose names start
-    with ``_`` or ``.`` are hidden.
+    ``only`` narrows them to a few relative paths. Large files are split across tasks.
     """
 
     spark: SparkSession
     root: str
-    pattern: str = "*"
+    ending: str = ""
     recursive: bool = True
-
-    def file_paths(self) -> list[str]:
-        """The relative path of every file, zero-byte files included.
-
-        This is Spark's own listing, which the application holds for every scan anyway.
+    only: tuple[str, ...] | None = None
+
+    def files(self) -> DataFrame:
+        """The relative ``file_path`` and the ``size`` of every file, zero-byte ones included. Executors list them."""
+        root, base = storage.qualified_uri(self.spark, self.root), self._base
+
+        def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, path = stores.open_store(root)
+            wanted = FileSelector(path, allow_not_found=True) if root == base else [path]
+            yield _listing(store.get_file_info(wanted), stores.open_store(base)[1])
+
+        def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, path = stores.open_store(base)
+            for batch in batches:
+                yield batch
+                for folder in batch["file_path"].filter(batch["size"].is_null()).to_pylist():
+                    yield from (_listing(entries, path) for entries in stores.walk(store, f"{path}/{folder}"))
+
+        entries = self.spark.range(1, numPartitions=1).mapInArrow(list_top, "file_path string, size bigint")
+        if self.recursive:
+            entries = _spread(entries).mapInArrow(list_below, entries.schema)
+        is_input = f"endswith(file_path, {literal(self.ending)}) AND NOT file_path RLIKE {literal(_BOOKKEEPING)}"
+        return entries.where(f"size IS NOT NULL AND {is_input} AND {self._is_chosen}")
+
+    def first_lines(self) -> DataFrame:
+        """:meth:`files` with the columns of :func:`with_first_lines`."""
+        return with_first_lines(self.files(), self._base)
+
+    def lines(self, files: DataFrame, skip_damage: bool = False) -> DataFrame:
+        """Every line of the folder, given its :meth:`files`.
+
+        A line has its ``file_path``, the ``split_start`` of its part of the file, ``line_text``, ``is_utf8`` and
+        ``line_bytes``, which count a line feed. With ``skip_damage`` a read that fails just ends early, which
+        shows in the sum of the file's bytes.
+
+        Spark's own reader does the work. Only files that it cannot see, if there are any, are read through Arrow.
         """
-        if not storage.exists(self.spark, self.root):
-            return []
-        paths = (unquote(uri.partition(self._prefix)[2]) for uri in storage.input_files(self._scan))
-        return [path for path in paths if self.recursive or "/" not in path]
+        options = {"ignoreCorruptFiles": skip_damage, "ignoreMissingFiles": skip_damage, "lineSep": "\n"}
+        # Recursive lookup also keeps Spark from taking folders named "key=value" for partitions.
+        reader = self.spark.read.options(**options, pathGlobFilter=f"*{self.ending}", recursiveFileLookup=True)
+        roots = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.root)] if storage.exists(self.spark, self.root) else []
+        located = {"file_path": self._relative_path, "split_start": "_metadata.file_block_start", "value": "value"}
+        scan = select(reader.text(roots), [], located).where(self._is_chosen)
 
-    def lines(self) -> DataFrame:
-        """Every line: its relative ``file_path``, the ``split_start`` of its part of the file, and ``line_text``."""
-        return self._located(self._scan)
+        concealed = files.where(f"size > 0 AND {_IS_CONCEALED}")
+        if size := aggregate_row(concealed, {"size": "sum(size)"}).size:
+            scan = scan.where(f"NOT {_IS_CONCEALED}").union(self._read_concealed(concealed, size, skip_damage))
+        return _split_at_carriage_returns(scan)
 
-    def arriving_lines(self, files_per_batch: int) -> DataFrame:
-        """:meth:`lines` as a stream. A batch holds whole files."""
-        reader = self.spark.readStream.options(**self._options, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
-        return self._located(reader.text(self.root))
+    @cached_property
+    def _base(self) -> str:
+        """The URI of the folder that paths are relative to."""
+        uri = storage.qualified_uri(self.spark, self.root)
+        return uri.rpartition("/")[0] if storage.is_file(self.spark, self.root) else uri
 
     @property
-    def _options(self) -> dict[str, str | bool]:
-        # Recursive lookup also keeps Spark from taking folders named "key=value" for partitions.
-        return {"pathGlobFilter": self.pattern, "recursiveFileLookup": True}
+    def _relative_path(self) -> str:
+        uri, prefix = "_metadata.file_path", self._base.partition(":")[2].removeprefix("//") + "/"
+        tail = f"substring({uri}, locate({literal(prefix)}, {uri}) + {len(prefix)})"
+        return f"IF(contains({uri}, '%'), url_decode(replace({tail}, '+', '%2B')), {tail})"
 
-    @cached_property
-    def _scan(self) -> DataFrame:
-        return self.spark.read.options(**self._options).text(self.root)
+    @property
+    def _is_chosen(self) -> str:
+        if self.only is not None:
+            return f"file_path IN ({', '.join(map(literal, (*self.only, '')))})"
+        return "true" if self.recursive else "NOT contains(file_path, '/')"
+
+    def _read_concealed(self, files: DataFrame, size: int, skip_damage: bool) -> DataFrame:
+        base, split_bytes = self._base, self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        step = f"IF(file_path RLIKE {literal(stores.COMPRESSED)}, {2**62}, {split_bytes})"
+        splits = select(files, ["file_path"], {"step": step, "start": f"explode(sequence(0, size - 1, {step}))"})
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = stores.open_store(base)
+            for path, step, start in (split.values() for batch in batches for split in batch.to_pylist()):
+                try:
+                    for lines in stores.read_lines(store, f"{root}/{path}", start, start + step):
+                        columns = [pa.repeat(path, len(lines)), np.full(len(lines), start), lines]
+                        yield pa.record_batch(columns, ["file_path", "split_start", "value"])
+                except OSError:
+                    if not skip_damage:
+                        raise
+
+        spread = _spread(splits, math.ceil(size / split_bytes))
+        lines = spread.mapInArrow(read, "file_path string, split_start bigint, value binary")
+        return with_columns(lines, {"value": "string(value)"})
+
+
+def with_first_lines(files: DataFrame, base: str | None = None) -> DataFrame:
+    """Adds ``first_line``, each file's first non-blank one, and ``starts_with_mark``, reading no further than that.
+
+    ``file_path`` is relative to the URI ``base``, or else a URI itself. Both are null for a file that cannot be read.
+    """
 
-    @cached_property
-    def _prefix(self) -> str:
-        return storage.uri_prefix(self.spark, self.root)
+    def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = stores.open_store(base) if base else (None, None)
+        for batch in filter(len, batches):
+            found = []
+            for path in batch["file_path"].to_pylist():
+                try:
+                    found.append(stores.first_line(*((store, f"{root}/{path}") if base else stores.open_store(path))))
+                except OSError:
+                    found.append((None, None))
+            marks, lines = zip(*found, strict=True)
+            marked = batch.append_column("starts_with_mark", pa.array(marks, pa.bool_()))
+            yield marked.append_column("first_line", pa.array(lines, pa.binary()))
 
-    def _located(self, scan: DataFrame) -> DataFrame:
-        uri = "_metadata.file_path"
-        tail = f"substring({uri}, locate({literal(self._prefix)}, {uri}) + {len(self._prefix)})"
-        path = f"IF(contains({tail}, '%'), url_decode(replace({tail}, '+', '%2B')), {tail})"
-        lines = select(scan, [], {"file_path": path, "split_start": "_metadata.file_block_start", "line_text": "value"})
-        return lines if self.recursive else lines.where("NOT contains(file_path, '/')")
+    peeked = _spread(files).mapInArrow(peek, f"{files.schema.toDDL()}, starts_with_mark boolean, first_line binary")
+    return with_columns(peeked, {"first_line": "make_valid_utf8(string(first_line))"})
+
+
+def _listing(entries: Iterable[FileInfo], base: str) -> pa.RecordBatch:
+    """Paths relative to ``base``, and sizes, which are null for folders."""
+    rows = [(entry.path[len(base) + 1 :], entry.size if entry.is_file else None) for entry in entries]
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct({"file_path": pa.string(), "size": pa.int64()})))
+
+
+def _spread(files: DataFrame, tasks: int = 1) -> DataFrame:
+    return files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism))
+
+
+def _split_at_carriage_returns(scan: DataFrame) -> DataFrame:
+    """Files are read up to each line feed, so that every byte is counted. A carriage return ends a line too."""
+    value = "make_valid_utf8(value)"
+    trimmed = with_columns(scan, {"text": f"IF(endswith(value, '\\r'), left({value}, length({value}) - 1), {value})"})
+    pieces = "IF(contains(text, '\\r'), split(text, '\\r'), array(text))"
+    described = {"line_bytes": "IF(piece = 0, octet_length(value) + 1, 0)", "is_utf8": "is_valid_utf8(value)"}
+    lines = trimmed.selectExpr("*", f"posexplode({pieces}) AS (piece, line_text)")
+    return select(lines, ["file_path", "split_start", "line_text"], described)
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
@@ -87,25 +185,12 @@ def with_positions(lines: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line_text``, where ``line_no`` is the split and a count from 1 within it.
-
-    Unlike a position, this names the top lines of a file alike in every job. A window could count
-    them too, but would shuffle all the text.
-    """
-
-    def count_from_each_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_split, origin = None, 0
-        for batch in filter(len, batches):
-            paths, starts, positions = (batch[name] for name in LINE_ORDER)
-            differs = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(starts[1:], starts[:-1]))
-            opens_split = np.append((paths[0], starts[0]) != last_split, differs)
-            origins = np.maximum.accumulate(np.where(opens_split, positions, origin))
-            last_split, origin = (paths[-1], starts[-1]), origins[-1]
-            yield batch.drop_columns("position").append_column("position", pc.subtract(positions, origins - 1))
-
-    positioned = with_positions(lines)
-    counted = positioned.mapInArrow(count_from_each_split, positioned.schema)
-    return counted.selectExpr("file_path", "struct(split_start, position) AS line_no", "line_text")
+    """Stores the lines of a folder, and adds ``line_no``, counted from 1 in each file. No text is shuffled for that."""
+    stored = with_columns(store_parsed(with_positions(lines)), {"split": f"struct({sql.names(LINE_ORDER[:-1])})"})
+    splits = aggregate(stored, ["split"], {"first": "min(position)", "lines": "count(*)"})
+    before = "sum(lines) OVER (PARTITION BY split.file_path ORDER BY split.split_start) - lines"
+    shifts = Lookup.of(with_columns(splits, {"shift": f"{before} - first + 1"}), "split", "lines")
+    return select(shifts.join(stored, {"shift": "shift"}), lines.columns, {"line_no": "position + shift"})
 
 
 def store_parsed(parsed: DataFrame) -> DataFrame:

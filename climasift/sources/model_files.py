@@ -40,7 +40,7 @@ def read_stats_json(spark: SparkSession, path: str) -> Stats:
 def write_stats_csv(spark: SparkSession, scales: Scales, folder: str) -> None:
     """Writes ``_stats/mean.csv`` and ``_stats/std.csv``, a row per feature, under an unnamed first column.
 
-    The underscore hides them from any Spark scan of the data in the same folder.
+    No reader takes them for data in the same folder.
     """
     for field in ("mean", "std"):
         content = io.StringIO()

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from climasift import storage
 from climasift.frames import aggregate, select, with_columns, with_columns_once
 from climasift.functions import sql, text
 from climasift.functions.numeric import is_finite
@@ -14,7 +15,11 @@ from climasift.sources.lines import TextFolder, with_positions
 
 def scan_points(spark: SparkSession, path: str, features: Sequence[str], separator: str = ",") -> DataFrame:
     """The points of a file, or of all files under a folder, with the columns of ``lines.LINE_ORDER``."""
-    return parse_points(with_positions(TextFolder(spark, path).lines()), features, separator)
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"No file or folder at {path}")
+    folder = TextFolder(spark, path)
+    lines = folder.lines(folder.files()).drop("line_bytes", "is_utf8")
+    return parse_points(with_positions(lines), features, separator)
 
 
 def parse_points(lines: DataFrame, features: Sequence[str], separator: str = ",") -> DataFrame:

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
-from climasift.frames import with_columns
+from climasift.frames import aggregate, select, with_columns
 from climasift.functions.sql import quote
-from climasift.session import default_settings
+from climasift.operators.lookup import Lookup
+from climasift.session import default_settings, listing_settings
 from climasift.sources.tables import scan_csv
 
 MAX_ROWS_PER_FILE = 2_000_000
-ROWS_PER_SOURCE_PART = 250_000
+PART_ORDER = ("part_name", "split_start", "position")
+
+_OUTPUT = "output"
+_SOURCES = "_sources"
+_STEM_CHARS = 80
 
 
 def _csv_writer(df: DataFrame) -> DataFrameWriter:
@@ -37,27 +43,36 @@ def write_parquet(df: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_FILE) -
 
 
 def write_csv_by_source(
-    df: DataFrame, path: str, source: str, order_key: str | None = None, rows_per_part: int = ROWS_PER_SOURCE_PART
+    df: DataFrame, path: str, source: str, order: Sequence[str] = (), columns: Sequence[str] | None = None
 ) -> None:
-    """Writes one CSV output per source: a folder ``<source>=<escaped path>`` of parts with a header.
+    """Writes the ``columns``, by default all others, as one CSV output per source: a folder of parts with a header.
 
-    The folder is named for the whole relative path, so equal file names in different folders stay
-    apart. Rows that were read from files already lie together and are written where they are.
-    For other rows, name a unique integer ``order_key``: they are then gathered by source and key
-    range, which keeps the parts few yet splits a huge source across tasks.
+    A folder is named for the end of its source's path and a digest of all of it, so names stay short and
+    apart at any depth. ``<path>/_sources`` says which is which. Rows that were read from files already lie
+    together and are written where they are. With an ``order`` they are sorted into ranges first: the parts
+    of a source then follow that order and stay few, yet a huge source is split across tasks.
     """
-    if order_key is not None:
-        key_range = F.expr(f"{quote(order_key)} DIV {rows_per_part}")
+    stem = f"regexp_replace(right({quote(source)}, {_STEM_CHARS}), '[^A-Za-z0-9._-]', '_')"
+    output = {_OUTPUT: f"coalesce({stem} || '-' || md5({quote(source)}), 'unnamed')"}
+    rows = with_columns(df, output)
+    if order:
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartition(tasks, quote(source), key_range).sortWithinPartitions(quote(source), quote(order_key))
-    _csv_writer(df).partitionBy(source).csv(path)
-
-
-def scan_csv_by_source(spark: SparkSession, path: str, source: str, schema: str) -> DataFrame:
-    """Reads back :func:`write_csv_by_source`. ``schema`` lists the columns besides ``source``."""
-    # Spark would list each source's small folder in a task of its own.
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with default_settings(spark, listing_tasks):
-        rows = scan_csv(spark, path, f"{schema}, {quote(source)} string")
-    # Spark stores an empty partition value as null.
-    return with_columns(rows, {source: f"coalesce({quote(source)}, '')"})
+        keys = [_OUTPUT, *map(quote, order)]
+        rows = rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+    _csv_writer(select(rows, [*(columns or df.drop(source).columns), _OUTPUT])).partitionBy(_OUTPUT).csv(path)
+    counts = aggregate(df, [source], {"_rows": "count(*)"})
+    write_parquet(select(counts, [], {**output, "source": quote(source), "rows": "_rows"}), f"{path}/{_SOURCES}")
+
+
+def scan_csv_by_source(spark: SparkSession, path: str, source: str, schema: str, ordered: bool = False) -> DataFrame:
+    """Reads back :func:`write_csv_by_source`. ``schema`` lists the columns besides ``source``.
+
+    If ``ordered``, rows also get the columns ``PART_ORDER``, which sort a source's rows as they were written.
+    """
+    with default_settings(spark, listing_settings(spark)):
+        rows = scan_csv(spark, path, f"{schema}, {_OUTPUT} string")
+    if ordered:
+        places = ("_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id()")
+        rows = with_columns(rows, dict(zip(PART_ORDER, places, strict=True)))
+    sources = spark.read.schema(f"{_OUTPUT} string, source string, rows bigint").parquet(f"{path}/{_SOURCES}/part-*")
+    return Lookup.of_stored(sources, _OUTPUT, "rows").join(rows, {source: "source"}).drop(_OUTPUT)

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climasift.frames import typed
+from climasift.frames import aggregate, typed, with_columns
+from climasift.functions import text
 from climasift.presets import FEATURES
+from climasift.sources.lines import with_first_lines
 
 _DOUBLES = typed(FEATURES, "double")
 _LINES = "file_path string, line_no bigint, line_text string"
+_MESSAGE = f"message_id bigint, sent_at timestamp_ntz, sender string, obs_date date, {_DOUBLES}"
 
 SCHEMAS = {
     "observations": f"row_id bigint, source_file string, obs_date date, {_DOUBLES}, solar double, remark string",
-    "observation_feed": f"message_id bigint, sent_at timestamp_ntz, sender string, obs_date date, {_DOUBLES}",
+    "observation_feed": _MESSAGE,
+    "feed_arrivals": f"arrival_id bigint, arrived_at timestamp_ntz, {_MESSAGE}",
     "csv_lines": _LINES,
     "feature_points": f"point_id bigint, {typed(FEATURES, 'float')}",
     "point_lines": _LINES,
@@ -51,17 +55,28 @@ def scan_parquet(spark: SparkSession, pattern: str, row_key: str | None = None)
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False) -> DataFrame:
     """Reads RFC 4180 CSV files that share one header into typed columns.
 
-    Without a ``schema`` the types are inferred, which costs a pass over the files. A file whose
-    header differs is an error rather than a silent swap of columns; ``sources.delimited`` reads
-    mixed files. Spark can only warn of that if header fields are empty or repeated, as it renames
-    those. ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+    Without a ``schema`` the types are inferred, which costs a pass over the files. Nothing is bound
+    by guess: a file whose header differs is an error, and so is a record with too many or too few
+    fields; ``sources.delimited`` reads mixed and dirty files. ``multiline`` allows line breaks inside
+    quotes, at the price of one task per file.
     """
 
     def read(**options: object) -> DataFrame:
-        return spark.read.csv(path, escape='"', nullValue=_NULL_MARKER, multiLine=multiline, **options)
+        # With column pruning the parser would not notice the surplus fields of a long line.
+        reader = spark.read.options(header=True, escape='"', nullValue=_NULL_MARKER, columnPruning=False)
+        return reader.csv(path, multiLine=multiline, mode="FAILFAST", **options)
 
     if schema is not None:
-        return read(schema=schema, header=True, enforceSchema=False)
-    inferred = read(header=True, inferSchema=True).schema
-    was_renamed = list(read().first() or ()) != inferred.names
-    return read(schema=inferred, header=True, enforceSchema=was_renamed)
+        return read(schema=schema, enforceSchema=False)
+    # Spark cannot compare headers that have unnamed or repeated fields, as it renames those.
+    _require_one_header(spark, path)
+    return read(inferSchema=True)
+
+
+def _require_one_header(spark: SparkSession, path: str) -> None:
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    fields = text.split_fields("lower(first_line)", "','")
+    headers = with_first_lines(files).where("first_line IS NOT NULL OR starts_with_mark IS NULL")
+    kinds = aggregate(with_columns(headers, {"fields": fields}), ["fields"], {"example": "min(file_path)"}).take(2)
+    if len(kinds) > 1:
+        raise ValueError("The headers differ: " + " but ".join(f"{kind.example} has {kind.fields}" for kind in kinds))

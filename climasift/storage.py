@@ -6,12 +6,17 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+# The scratch folders that were made within the innermost ``scratch_scope`` of this thread.
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -25,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -36,21 +47,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same on every machine."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString().rstrip("/")
-
-
-def uri_prefix(spark: SparkSession, path: str) -> str:
-    """What follows the scheme in the URIs of all files in a folder, or beside a file."""
-    file_system, location = _locate(spark, path)
-    location = file_system.makeQualified(location)
-    uri = (location.getParent() if file_system.isFile(location) else location).toUri()
-    return (uri.getRawAuthority() or "") + uri.getRawPath().rstrip("/") + "/"
-
-
-def input_files(df: DataFrame) -> list[str]:
-    """``df.inputFiles()`` in one call to the JVM instead of one per file."""
-    joined = df.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", df._jdf.inputFiles())
-    return joined.split("\n") if joined else []
+    return file_system.makeQualified(location).toUri().toString().rstrip("/")
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
@@ -106,14 +103,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Makes a new, empty folder in the shared folder. It lasts until the application exits."""
+    """Makes a new, empty folder in the shared folder. It lasts as long as the application or its scope."""
     folder = f"{shared_folder(spark)}/climasift-{purpose}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if (scope := _scoped_folders.get()) is None:
+        file_system.deleteOnExit(location)
+    else:
+        scope.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Removes the scratch folders that are made within a ``with`` statement, checkpoints included, when it ends."""
+    made: list[str] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for file_system, location in (_locate(spark, folder) for folder in made):
+            file_system.delete(location, True)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Computes a large intermediate result once, as a Parquet table in the shared folder.
 
@@ -127,5 +140,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Computes an aggregate once and cuts its lineage, in the shared folder."""
+    if _scoped_folders.get() is not None:
+        return materialize(df, "checkpoint")
     shared_folder(df.sparkSession)
     return df.checkpoint()

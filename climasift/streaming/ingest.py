@@ -1,4 +1,8 @@
-"""Cleans CSV files by the clipping rules as they land, and keeps the feature statistics current."""
+"""Cleans CSV files by the clipping rules as they land, and keeps the feature statistics current.
+
+Spark's file stream shows neither zero-byte files nor names that start with ``_`` or ``.``. So the stream
+only sets the pace here, and each tick compares the folder's listing with a table of the files taken so far.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from climasift import storage
+from climasift.frames import local_frame
 from climasift.operators import statistics
 from climasift.operators.statistics import FeatureStats, Stats
 from climasift.plans import clip
 from climasift.presets import CLIP, ClipRules
-from climasift.session import EVEN_TEXT_SPLITS, default_settings
 from climasift.sources.delimited import CSV_ENDING, CsvFiles
 from climasift.sources.journal import Journal
-from climasift.sources.lines import TextFolder, number_lines
+from climasift.sources.lines import TextFolder
 from climasift.sources.model_files import read_stats_json, write_stats_json
+from climasift.sources.sinks import write_parquet
 from climasift.streaming import runner
 
 
@@ -32,26 +37,42 @@ def ingest_csv(
 
     Each batch is appended to ``<output>/cleaned`` and ``<output>/file_report``. Its moments are
     merged into those of the batch before, so ``<output>/feature_stats.json`` covers all rows
-    without any being read again.
+    without any being read again. A batch's scratch space is released when it ends.
     """
 
-    def ingest(lines: DataFrame, batch_id: int) -> None:
-        files = CsvFiles.from_lines(number_lines(lines))
-        cleaned = clip.load_files(files, runner.batch_folder(f"{output}/file_report", batch_id), rules)
-        clip.write_features(cleaned, runner.batch_folder(f"{output}/cleaned", batch_id), ["file_path"], rules)
-        _add_to_stats(lines.sparkSession, output, batch_id, statistics.feature_stats(cleaned, rules.features))
+    def catch_up(tick: DataFrame, _: int) -> None:
+        while _take_batch(tick.sparkSession, landing, output, rules, files_per_batch):
+            pass
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return runner.start(ticks.writeStream.foreachBatch(catch_up), storage.scratch_folder(spark, "ticks"), interval)
 
-    arriving = TextFolder(spark, landing, f"*{CSV_ENDING}", recursive=False).arriving_lines(files_per_batch)
-    with default_settings(spark, EVEN_TEXT_SPLITS):
-        return runner.start(arriving.writeStream.foreachBatch(ingest), output, interval)
 
+def _take_batch(spark: SparkSession, landing: str, output: str, rules: ClipRules, files_per_batch: int) -> bool:
+    """Ingests the next files, if there are any.
 
-def _add_to_stats(spark: SparkSession, output: str, batch_id: int, of_batch: Stats) -> None:
+    Writing its moments commits a batch. Until then a restart does it again, in place of what it had written.
+    """
     moments = Journal(spark, f"{output}/_moments")
-    _, earlier = moments.latest(before=batch_id) or (None, {})
+    last, earlier = moments.latest() or (-1, {})
+    number = last + 1
+    taken = runner.read_appended(spark, f"{output}/_taken", "file_path string, number int").where(f"number < {number}")
+    new = TextFolder(spark, landing, CSV_ENDING, recursive=False).files().join(taken, "file_path", "left_anti")
+    paths = [row.file_path for row in new.orderBy("file_path").take(files_per_batch)]
+    if not paths:
+        return False
+
+    with storage.scratch_scope(spark):
+        files = CsvFiles.from_folder(spark, landing, recursive=False, allow_none=True, only=paths)
+        cleaned = clip.load_files(files, runner.batch_folder(f"{output}/file_report", number), rules)
+        clip.write_features(cleaned, runner.batch_folder(f"{output}/cleaned", number), ["file_path"], rules)
+        of_batch = statistics.feature_stats(cleaned, rules.features)
+    listed = local_frame(spark, [(path, number) for path in paths], taken.schema.toDDL())
+    write_parquet(listed.coalesce(1), runner.batch_folder(f"{output}/_taken", number))
     stats = statistics.merge_stats({name: FeatureStats(**fields) for name, fields in earlier.items()}, of_batch)
-    moments.write(batch_id, {name: asdict(column) for name, column in stats.items()})
     write_stats_json(spark, statistics.with_unit_std(stats), f"{output}/{clip.STATS_FILE}")
+    moments.write(number, {name: asdict(column) for name, column in stats.items()})
+    return True
 
 
 def read_stats(spark: SparkSession, output: str) -> Stats:

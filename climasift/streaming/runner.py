@@ -13,11 +13,10 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from climasift import storage
 from climasift.session import default_settings
-from climasift.sources.lines import ANY_FILE_AGE, TextFolder
 from climasift.sources.snapshots import SnapshotTable
 from climasift.sources.tables import SCHEMAS
 
@@ -35,13 +34,17 @@ LARGE_STATE = {
 
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive at any depth of a folder, with the declared schema of the named table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE).parquet(folder)
+    return _watch(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The lines, as ``line_text``, of the text files that arrive at any depth of a folder."""
-    return TextFolder(spark, folder).arriving_lines(files_per_batch).select("line_text")
+    return _watch(spark, files_per_batch).text(folder).toDF("line_text")
+
+
+def _watch(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default a stream passes over a new file whose modification time is a week older than another's.
+    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def drop_repeats(df: DataFrame, key: list[str] | None = None) -> DataFrame:

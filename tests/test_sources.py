@@ -33,7 +33,7 @@ def test_columns_bind_by_name_in_every_dialect(spark, tmp_path):
     files = {
         "bom.csv": BOM + "X,Y\r\n1,2\r\n",
         "swapped.csv": "\n \t\n Y ;Note;X\n4;\"a;b\";3",
-        "narrow.csv": "x\tz\n5\t9\n",
+        "narrow.csv": "x\tz\r5\t9\r",
         "twice.csv": "x|x|y\n6|0|7\n8\n1|2|3|4\n",
     }
     assert rows(scan_csv_dir(spark, write_files(tmp_path, files), XY)) == [
@@ -53,6 +53,15 @@ def test_files_are_chosen_by_ending_and_depth_and_keep_their_relative_path(spark
     assert rows(top, "file_path") == [("50% + é#.csv",), ("a.csv",)]
 
 
+def test_files_are_read_whatever_their_names_start_with_but_bookkeeping_is_not(spark, tmp_path):
+    names = ["A.csv", "_b.csv", ".c.csv", "_old/d.csv", "_year=1/e.csv", "12:30.csv", "_stats/f.csv", "_metadata.csv"]
+    bookkeeping = ["_stats/mean.csv", "sub/_stats/std.csv", "_SUCCESS", "sub/.x.crc", "_temporary/0/part-0.csv"]
+    folder = write_files(tmp_path / "_é [1]", dict.fromkeys(names + bookkeeping, BOM + "x,y\r\n1,2"))
+    assert rows(scan_csv_dir(spark, folder, XY)) == [(name, 1, 2) for name in sorted(names)]
+    points = scan_points(spark, folder, XY).orderBy(*LINE_ORDER)
+    assert [row.file_path for row in points.collect()] == sorted(names)
+
+
 @pytest.mark.parametrize("name", ["there", "absent"])
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path, name):
     write_files(tmp_path / "there", {"notes.txt": "x\n1\n"})
@@ -60,12 +69,14 @@ def test_a_folder_without_csv_files_is_an_error(spark, tmp_path, name):
         scan_csv_dir(spark, str(tmp_path / name), XY)
 
 
-def test_a_large_file_is_read_by_many_tasks_and_loses_only_its_first_header(spark, tmp_path, configure):
+@pytest.mark.parametrize("name", ["big.csv", "_big.csv"])
+def test_a_large_file_is_read_in_many_splits_and_loses_only_its_first_header(spark, tmp_path, configure, name):
     configure("spark.sql.files.maxPartitionBytes", 2000)
-    folder = write_files(tmp_path, {"big.csv": "".join(f"y;x\n{-i};{i}\n" for i in range(1500))})
-    found = scan_csv_dir(spark, folder, XY)
-    assert found.rdd.getNumPartitions() > 8
-    assert rows(found, *XY) == [(None, None)] * 1499 + [(i, -i) for i in range(1500)]
+    folder = write_files(tmp_path, {name: " \n" * 3000 + "".join(f"y;x\n{-i};{i}\n" for i in range(1500))})
+    files = CsvFiles.from_folder(spark, folder)
+    assert files.lines.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert files.lines.select("split_start").distinct().count() > 8
+    assert rows(files.rows(XY), *XY) == [(None, None)] * 1499 + [(i, -i) for i in range(1500)]
 
 
 def test_headers_are_found_again_when_the_scan_is_partitioned_differently(spark, tmp_path, configure):
@@ -105,11 +116,31 @@ def test_tolerant_loader_treats_each_file_alone(spark, tmp_path):
     ]
 
 
-def test_a_folder_can_be_inspected_like_a_table_of_lines(spark, tmp_path):
-    files = CsvFiles.from_folder(spark, write_files(tmp_path, {"a.csv": "x;y\n1;2.5\n1;abc\n3\n"}))
+def test_a_file_that_fails_partway_is_skipped_whole_or_stops_a_strict_reader(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 100_000)
+    folder = write_files(tmp_path, {"good.csv": "x,y\n1,2\n"})
+    (tmp_path / "_latin.csv").write_bytes(b"x,y\n1,2\n\xff")
+    # Hadoop stores a checksum beside what it writes, so it notices the changed digit.
+    storage.publish_text(spark, f"{folder}/rotten.csv", "x,y\n" + "1,2\n" * 100_000)
+    with (tmp_path / "rotten.csv").open("r+b") as file:
+        file.seek(250_000)
+        file.write(b"7")
+    load = scan_csv_tolerant(CsvFiles.from_folder(spark, folder), XY, [])
+    assert rows(load.rows()) == [("good.csv", 1, 2)]
+    assert rows(load.report, "status", "kept_lines") == [("loaded", 1), ("unreadable", 0), ("unreadable", 0)]
+    with pytest.raises(OSError, match="rotten.csv"):
+        scan_csv_dir(spark, folder, XY)
+
+
+def test_a_folder_can_be_inspected_like_a_table_of_lines(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    contents = {"a.csv": BOM + "x;y\r\n" + "1;2.5\r\n\r\n" * 200 + "1;abc\r\n3\r\n", "zero.csv": ""}
+    files = CsvFiles.from_folder(spark, write_files(tmp_path, contents))
+    dialects = rows(inspection.file_dialects(files))
+    assert dialects == [("a.csv", True, "semicolon", 2, 202), ("zero.csv", False, None, 0, 0)]
     assert rows(inspection.bad_lines(files, XY)) == [
-        ("a.csv", (0, 3), "junk", "y", "1;abc"),
-        ("a.csv", (0, 4), "short", None, "3"),
+        ("a.csv", 402, "junk", "y", "1;abc"),
+        ("a.csv", 403, "short", None, "3"),
     ]
     assert rows(inspection.inferred_types(files), "raw_name", "inferred_type") == [("x", "bigint"), ("y", "string")]
 
@@ -123,8 +154,10 @@ def test_points_skip_everything_but_lines_of_finite_numbers(spark, tmp_path):
 
 def test_points_keep_file_and_line_order_across_splits_and_compression(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 1000)
-    write_files(tmp_path, {"b.csv": "".join(f"{i},0\n" for i in range(2, 900))})
-    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"0,0\n1,0\n"))
+    for name, numbers in {"_b.csv": range(2, 400), "b.csv": range(402, 900)}.items():
+        write_files(tmp_path, {name: "".join(f"{i},0\n" for i in numbers)})
+    (tmp_path / ".a.csv.gz").write_bytes(gzip.compress(b"0,0\n1,0\n"))
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"400,0\n401,0\n"))
     assert [row.x for row in scan_points(spark, str(tmp_path), XY).orderBy(*LINE_ORDER).collect()] == list(range(900))
 
 
@@ -135,10 +168,19 @@ def test_csv_round_trip_keeps_every_string(spark, tmp_path):
     assert rows(scan_csv(spark, str(tmp_path / "out"), "text string, i int", multiline=True)) == rows(df)
 
 
-def test_uniform_csv_reader_refuses_reordered_columns(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": "x,y\n1,2\n", "b.csv": "y,x\n2,1\n"})
+@pytest.mark.parametrize("headers", [("i,x,y", "i,y,x"), (",x,y", ",y,x"), ("x,x,y", "x,y,x")])
+def test_uniform_csv_reader_refuses_reordered_columns(spark, tmp_path, headers):
+    folder = write_files(tmp_path, {f"{i}.csv": f"{header}\n0,1,2\n" for i, header in enumerate(headers)})
+    with pytest.raises(ValueError, match="headers differ"):
+        scan_csv(spark, folder)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        scan_csv(spark, folder, "i int, x int, y int").collect()
+
+
+@pytest.mark.parametrize("record", ["32,5,20,1,3", '1,2,"two\nlines"'])
+def test_uniform_csv_reader_refuses_malformed_records_whichever_columns_are_read(spark, tmp_path, record):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        scan_csv(spark, folder).collect()
+        scan_csv(spark, write_files(tmp_path, {"a.csv": f"x,y,note\n{record}\n"})).select("x").collect()
 
 
 @pytest.mark.parametrize("header", [",x,y", "x,X,y", BOM + "a, b ,c", 'a,"b,c",'])
@@ -158,12 +200,14 @@ def test_parquet_files_are_bounded_snappy_and_replaced(spark, tmp_path):
 
 
 def test_each_source_gets_its_own_output_and_a_huge_one_is_split(spark, tmp_path):
-    sources = ["big.csv"] * 400 + ["a.csv", "sub/a.csv", "007", ""]
+    deep = "é folder/" * 33 + "a.csv"
+    sources = ["big.csv"] * 400 + ["a.csv", "sub/a.csv", "007", "", None, f"1/{deep}", f"2/{deep}"]
     df = local_frame(spark, enumerate(sources), "id bigint, source string")
-    sinks.write_csv_by_source(df, str(tmp_path / "out"), "source", "id", rows_per_part=20)
-    assert rows(sinks.scan_csv_by_source(spark, str(tmp_path / "out"), "source", "id bigint")) == rows(df)
-    assert len(list((tmp_path / "out" / "source=big.csv").glob("*.csv"))) > 3
-    assert read_csv_folder(tmp_path / "out" / "source=sub%2Fa.csv") == [{"id": "401"}]
+    sinks.write_csv_by_source(df.repartition(3), str(tmp_path / "out"), "source", ["id"])
+    stored = sinks.scan_csv_by_source(spark, str(tmp_path / "out"), "source", "id bigint", ordered=True)
+    assert stored.orderBy("source", *sinks.PART_ORDER)["id", "source"].collect() == df.orderBy("source", "id").collect()
+    assert len(list((tmp_path / "out").glob("output=big.csv-*/*.csv"))) > 3
+    assert read_csv_folder(next((tmp_path / "out").glob("output=sub_a.csv-*"))) == [{"id": "401"}]
 
 
 def test_statistics_files(spark, tmp_path):
