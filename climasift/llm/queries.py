@@ -71,7 +71,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the pages as WARC archives with revisits for copies, and describes the records that are read back."""
     manifest = warc.write_warc(read_table(spark, data_dir, "pages"), scratch_folder(spark, "archives"))
-    return warc.archived_pages(warc.read_warc(manifest)).drop("path", "offset")
+    return warc.archived_pages(warc.read_warc(manifest)).drop("url", "path", "offset")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +18,7 @@ from climasift.frames import aggregate, select, with_columns
 from climasift.llm.arrays import chunks
 from climasift.llm.tables import stored, stored_lookup
 from climasift.llm.warc_format import encode_record, labelled_digest, read_records
+from climasift.sources.stores import open_store
 from climasift.storage import exists, qualified_uri
 
 MIN_REVISIT_BYTES = 1000
@@ -66,7 +66,7 @@ def write_warc(
     date = (crawled_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+        file_system, root = open_store(uri)
         rows = (row for batch in chunks(batches, "payload", _BUFFER_BYTES) for row in batch.to_pylist())
         members = (encode_record(*_record(date, **row), level) for row in rows)
         for number, first in enumerate(members):
@@ -99,7 +99,7 @@ def read_warc(files: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-            file_system, path = FileSystem.from_uri(uri)
+            file_system, path = open_store(uri)
             rows, size = [], 0
             with file_system.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as stream:
                 for record in read_records(stream):
