@@ -79,8 +79,11 @@ def _by_kernel(df: DataFrame, vector: str, centers: Centers) -> DataFrame:
         given = points.is_valid().to_numpy(zero_copy_only=False)
         clusters, distances = np.zeros(len(points), np.int32), np.zeros(len(points))
         if given.any():
-            member, distances[given] = kernels.nearest(kernels.block_of(points.drop_null()).astype(float), vectors)
-            clusters[given] = numbers[member.argmax(axis=0)]
+            block = kernels.block_of(points.drop_null()).astype(float)
+            winners = kernels.nearest(block, vectors)[0].argmax(axis=0)
+            clusters[given] = numbers[winners]
+            # Summed term by term in feature order, as the expression does, so that both give the same bits.
+            distances[given] = sum(np.square(block - vectors[winners].T))
         return pa.StructArray.from_arrays([clusters, distances], ["_cluster", "_distance"])
 
     return df.withColumn("_nearest", nearest(F.expr(vector))).select("*", "_nearest.*")

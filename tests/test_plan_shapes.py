@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from climasift.functions import naming
+from climasift.operators import assignment
 from climasift.operators.assignment import MAX_UNROLLED_TERMS, assign_nearest
 from climasift.operators.centers import Centers
 from climasift.operators.lookup import BROADCAST_LIMIT_SETTING
@@ -12,8 +14,10 @@ from climasift.presets import FEATURES
 from climasift.queries import cleaners, evaluation, inputs, landing, profiling, samples, scoring
 from climasift.queries.cleaners_sql import CLIPPED_ROWS
 from climasift.queries.landing_sql import TOLERANTLY_LOADED_ROWS
+from climasift.sources.delimited import CsvFiles
 from climasift.streaming.feed import dated_scores
 from tests.compare import assert_matches_sql
+from tests.helpers import rows, write_files
 
 # The JVM interprets methods with more bytecode than this instead of compiling them.
 JIT_LIMIT = 8000
@@ -100,3 +104,21 @@ def test_results_are_the_same_when_the_per_file_tables_are_too_large_to_broadcas
     reused = clip.clean_clip(inputs.archive(spark, odd_dir), "source_file", reused=True)
     assert shuffles(reused) == 0
     assert_matches_sql(reused.select("row_id", *FEATURES), CLIPPED_ROWS, odd_dir)
+
+
+def test_a_folder_of_csv_files_is_parsed_in_one_compiled_scan(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    files = CsvFiles.from_folder(spark, write_files(tmp_path, {"a.csv": "wind\n1\n"}))
+    parsed = files.unnumbered_pass(FEATURES, naming.SNAKE)
+    assert (shuffles(parsed), plan(parsed).count("FileScan text")) == (0, 1)
+    assert not re.search("Python|Arrow|Sort", plan(parsed))
+    assert longest_method(parsed) < JIT_LIMIT
+    assert "FileScan text" not in plan(files.rows(FEATURES))
+
+
+def test_both_ways_of_labeling_give_the_same_bits(spark, data_dir, monkeypatch):
+    unrolled = rows(largest_unrolled_model(spark, data_dir), "point_id", "squared_distance")
+    monkeypatch.setattr(assignment, "MAX_UNROLLED_TERMS", 0)
+    by_kernel = largest_unrolled_model(spark, data_dir)
+    assert "Python" in plan(by_kernel)
+    assert rows(by_kernel, "point_id", "squared_distance") == unrolled != []
