@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climasift.frames import aggregate_row, select, with_columns
@@ -17,6 +17,11 @@ BROADCAST_LIMIT_SETTING = "spark.climasift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 
+def may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether a table of this size is within the session's broadcast limit."""
+    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table with one row per key, such as per source file, whose size has been measured.
@@ -49,8 +54,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table is within the session's broadcast limit."""
-        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.size_bytes <= int(limit)
+        return may_broadcast(self.table.sparkSession, self.size_bytes)
 
     def where(self, condition: str) -> Lookup:
         """The keys that meet a condition. The measurements remain as upper bounds."""

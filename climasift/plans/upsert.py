@@ -7,26 +7,48 @@ order and to repeats.
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from climasift.frames import greatest_per_key, select, typed
+from climasift.frames import greatest_per_key, select, typed, with_columns
 from climasift.functions import sql
 from climasift.operators.cleaning import replace_sentinels
+from climasift.operators.lookup import may_broadcast
 from climasift.presets import COORDINATES, FEATURES, MISSING_CODE
 from climasift.sources.sinks import write_parquet
 from climasift.sources.snapshots import SnapshotTable
+from climasift.storage import materialize, scratch_scope
 
 KEY = (*COORDINATES, "obs_date")
 VALUES = tuple(name for name in FEATURES if name not in KEY)
 
 _PRECEDENCE = ("sent_at", "origin_id", "origin")
-_YEAR = "string(year(obs_date))"
 _SCHEMA = f"obs_date date, {typed(FEATURES, 'double')}, sent_at timestamp_ntz, origin_id bigint, origin string"
+# What a key takes in a broadcast hash table.
+_KEY_BYTES = 64
+# Files under this size are compacted when their partition is rewritten, so that merges do not multiply them.
+_SMALL_FILE_BYTES = 8 * 2**20
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table has a partition for each period of so many ``days`` and each of the ``site_buckets``.
+
+    A merge rewrites the partitions that it touches, so choose them at a few hundred megabytes: for
+    100 TB over four years, one day and 256 buckets.
+    """
 
-# Small deliveries wait, as partitions of their own, until they reach this share of the table or this number.
-_WAITING = "waiting-"
-_MAX_WAITING_SHARE = 0.1
-_MAX_WAITING_PARTS = 500
+    days: int = 32
+    site_buckets: int = 2
+
+    @property
+    def part(self) -> str:
+        """An expression for the name of a reading's partition."""
+        # Adding zero turns -0.0, which hashes differently, into 0.0.
+        site = ", ".join(f"{name} + 0D" for name in COORDINATES)
+        return f"concat(floor(unix_date(obs_date) / {self.days}), '-', pmod(xxhash64({site}), {self.site_buckets}))"
 
 
 def archive_readings(observations: DataFrame) -> DataFrame:
@@ -44,45 +66,50 @@ def _readings(df: DataFrame, *precedence: str) -> DataFrame:
     return select(marked, [*KEY, *VALUES], dict(zip(_PRECEDENCE, precedence, strict=True)))
 
 
-def merge_readings(readings: DataFrame, folder: str, delivery: str) -> None:
-    """Merges readings into the table in ``folder``, which the first merge creates.
+def merge_readings(readings: DataFrame, folder: str, delivery: str, layout: Layout | None = None) -> None:
+    """Merges readings into the table in ``folder``. The first merge creates it, with the ``layout`` for good.
 
-    The change becomes visible all at once, and rewrites only the years that it touches. Deliveries
-    that are small beside the table rewrite nothing: they are stored next to it until together they
-    are worth a rewrite. Readings without a site or day are set aside in
+    The change becomes visible all at once. Only the touched partitions are read, and of their rows
+    only those with a delivered key are ranked. Readings without a site or day are set aside in
     ``<folder>/unkeyed/delivery=<delivery>``.
     """
+    spark = readings.sparkSession
     has_key = sql.all_of(f"{name} IS NOT NULL" for name in KEY)
     write_parquet(readings.where(f"NOT {has_key}"), f"{folder}/unkeyed/delivery={delivery}")
 
-    table, keyed = _table(readings.sparkSession, folder), readings.where(has_key)
-    waiting = _waiting_parts(table)
-    merged_rows, waiting_rows = table.note.get("merged_rows", 0), table.note.get("waiting_rows", 0) + keyed.count()
-    if waiting_rows < _MAX_WAITING_SHARE * merged_rows and len(waiting) < _MAX_WAITING_PARTS:
-        part = sql.literal(f"{_WAITING}{table.version + 1}")
-        table.replace(_winners(keyed), part, note={"merged_rows": merged_rows, "waiting_rows": waiting_rows})
-        return
-
-    if table.exists:
-        keyed = keyed.unionByName(table.read(waiting))
-        years = {year for (year,) in keyed.selectExpr(_YEAR).distinct().collect()}
-        keyed = keyed.unionByName(table.read(years))
-    table.replace(_winners(keyed), _YEAR, waiting, note={"merged_rows": merged_rows + waiting_rows})
+    table, delivered = _table(spark, folder), _winners(readings.where(has_key))
+    layout = Layout(**table.note) if table.exists else layout or Layout()
+    with scratch_scope(spark):
+        merged = _merged(table, delivered, layout) if table.parts else _gathered(delivered, layout)
+        table.replace(merged, layout.part, note=asdict(layout))
 
 
 def current_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The table: site, day, ``origin`` (``feed`` or ``archive``), ``origin_id`` and the other features."""
-    table = _table(spark, folder)
-    current = _winners(table.read()) if _waiting_parts(table) else table.read()
-    return select(current, [*KEY, "origin", "origin_id", *VALUES])
+    return select(_table(spark, folder).read(), [*KEY, "origin", "origin_id", *VALUES])
+
+
+def _merged(table: SnapshotTable, delivered: DataFrame, layout: Layout) -> DataFrame:
+    """The new content of the partitions that a delivery with one row per key touches."""
+    delivered = materialize(delivered, "delivery")
+    sizes = dict(delivered.groupBy(F.expr(layout.part)).count().collect())
+    keys = delivered.select(*KEY)
+    if may_broadcast(delivered.sparkSession, _KEY_BYTES * sum(sizes.values())):
+        keys = F.broadcast(keys)
+
+    stored, is_small = table.read(sizes), f"_metadata.file_size < {_SMALL_FILE_BYTES}"
+    changed = _winners(stored.join(keys, list(KEY), "left_semi").unionByName(delivered))
+    compacted, in_place = (stored.where(f"{no} {is_small}").join(keys, list(KEY), "left_anti") for no in ("", "NOT"))
+    return _gathered(changed.unionByName(compacted), layout).unionByName(in_place)
 
 
 def _winners(readings: DataFrame) -> DataFrame:
     return greatest_per_key(readings, KEY, [*_PRECEDENCE, *VALUES])
 
 
-def _waiting_parts(table: SnapshotTable) -> set[str]:
-    return {part for part in table.parts if part.startswith(_WAITING)}
+def _gathered(readings: DataFrame, layout: Layout) -> DataFrame:
+    """Brings each partition's rows together. Adaptive execution splits a large partition across tasks."""
+    return with_columns(readings, {"_part": layout.part}).hint("rebalance", "_part").drop("_part")
 
 
 def _table(spark: SparkSession, folder: str) -> SnapshotTable:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from climasift import storage
 from climasift.frames import with_columns
+from climasift.session import default_settings, listing_settings
 from climasift.sources.journal import Journal, Record
 
 _PART = "part"
@@ -38,11 +39,6 @@ class SnapshotTable:
         """Whether anything has been committed."""
         return self._version >= 0
 
-    @property
-    def version(self) -> int:
-        """The number of the last change, from 0; -1 before the first."""
-        return self._version
-
     @property
     def parts(self) -> set[str]:
         """The names of the partitions that hold rows."""
@@ -60,7 +56,8 @@ class SnapshotTable:
             raise FileNotFoundError(f"No table has been committed at {self._path}")
         folders = [folder for part, folder in self._state["parts"].items() if parts is None or part in parts]
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
+        with default_settings(self._spark, listing_settings(self._spark)):
+            return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
 
     def replace(
         self, rows: DataFrame, part: str = "'all'", emptied: Collection[str] = ("all",), note: Record | None = None

@@ -5,11 +5,11 @@ from dataclasses import replace
 import pytest
 
 from climasift.cli import main
+from climasift.operators.lookup import BROADCAST_LIMIT_SETTING
 from climasift.plans import clip, daily_stats, reload, upsert
 from climasift.presets import CLIP, FEATURES
 from climasift.queries import exports_sql, inputs
 from climasift.sources.journal import Journal
-from climasift.sources.snapshots import SnapshotTable
 from climasift.sources.tables import table_path
 from tests.compare import assert_matches_sql
 from tests.helpers import rows
@@ -40,22 +40,24 @@ def test_upsert_ignores_order_repeats_and_a_stop(spark, odd_dir, tmp_path, monke
     assert unkeyed.count() == feed.count() - feed.dropna(subset=list(upsert.KEY)).count() > 0
 
 
-def test_upsert_rewrites_only_the_years_it_touches(spark, odd_dir, tmp_path):
-    archive = upsert.archive_readings(inputs.archive(spark, odd_dir))
-    upsert.merge_readings(archive, str(tmp_path), "all")
-    upsert.merge_readings(archive.where("year(obs_date) = 2022"), str(tmp_path), "again")
-    assert [part.name for part in (tmp_path / "current").glob("data-000001-*/part=*")] == ["part=2022"]
-
-
-def test_small_deliveries_show_at_once_but_rewrite_nothing_until_they_add_up(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize(("broadcast_limit", "small_file_bytes"), [(2**20, 2**20), (0, 0)])
+def test_one_message_rewrites_one_partition_and_leaves_a_plain_table(
+    spark, odd_dir, tmp_path, configure, monkeypatch, broadcast_limit, small_file_bytes
+):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    monkeypatch.setattr(upsert, "_SMALL_FILE_BYTES", small_file_bytes)
     folder, feed = str(tmp_path), upsert.feed_readings(inputs.feed(spark, odd_dir))
-    corrections = "obs_date <=> DATE '2022-01-01' AND origin_id BETWEEN 300 AND 499"
-    upsert.merge_readings(upsert.archive_readings(inputs.archive(spark, odd_dir)), folder, "archive")
-    upsert.merge_readings(feed.where(f"NOT ({corrections})"), folder, "large")
-    for delivery, is_waiting in ((feed.where(corrections), True), (feed.where(f"NOT ({corrections})"), False)):
-        upsert.merge_readings(delivery, folder, "next")
-        assert ("waiting-2" in SnapshotTable(spark, f"{folder}/current").parts) == is_waiting
-        assert_matches_sql(upsert.current_readings(spark, folder), exports_sql.OBSERVATION_UPSERT, odd_dir)
+    correction = feed.where("year(obs_date) = 2022").dropna(subset=list(upsert.KEY)).orderBy("sent_at").tail(1)[0]
+    archive = upsert.archive_readings(inputs.archive(spark, odd_dir))
+    upsert.merge_readings(archive, folder, "archive", upsert.Layout(days=7, site_buckets=3))
+    upsert.merge_readings(feed.where(f"origin_id != {correction.origin_id}"), folder, "large")
+    before = set(upsert.current_readings(spark, folder).inputFiles())
+
+    upsert.merge_readings(feed.where(f"origin_id = {correction.origin_id}"), folder, "small")
+    current = upsert.current_readings(spark, folder)
+    assert len({file.split("/")[-2] for file in before ^ set(current.inputFiles())}) == 1
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+    assert_matches_sql(current, exports_sql.OBSERVATION_UPSERT, odd_dir)
 
 
 def test_reload_ends_like_cleaning_everything_at_once(spark, odd_dir, tmp_path, monkeypatch):
