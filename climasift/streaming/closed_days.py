@@ -1,8 +1,10 @@
 """Publishes each day's regime counts exactly once, so that an endless feed needs bounded state.
 
-A day closes when a message has been seen that was sent more than the allowance after it. Its
-counts are then appended to ``published`` and never revised. A message is diverted if its day has
-closed, if it was sent too late for its day, or if it claims a day that had not yet begun.
+A message's *stamp* is its ``arrived_at`` if the feed has that column, and else its ``sent_at``. A day
+closes when a message has been accepted that is stamped more than the allowance after it. Its counts
+are then appended to ``published`` and never revised. A message is diverted if it is ``late`` for its
+day or that day has closed, if it is ``early`` for a day that had not yet begun, or if its stamp is
+implausibly far ``ahead``. Diverted messages never move the clock.
 
 Spark's own watermark would drop such messages without a trace, so the job keeps the closing date
 itself. Its whole state is that date and the numbers of the batches that hold still open days.
@@ -10,13 +12,15 @@ itself. Its whole state is that date and the numbers of the batches that hold st
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass, field
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from climasift.frames import aggregate_row, with_columns
+from climasift.frames import aggregate, aggregate_row, select, with_columns
 from climasift.functions import sql
 from climasift.functions.sql import literal
 from climasift.operators.columns import union_by_name
@@ -31,6 +35,10 @@ ALLOWANCE_DAYS = 7
 
 # A site east of Greenwich can report a day that has not yet begun in UTC.
 _DAYS_AHEAD = 1
+# The clock follows single messages across a silence of so many days; across a longer one only a
+# batch of so many messages, to its median.
+_MAX_SILENCE_DAYS = 30
+_QUORUM = 100
 _MESSAGE_SCHEMA = "message_id bigint, obs_date date, cluster int, distance double"
 
 
@@ -89,24 +97,40 @@ def closed_day_regimes(
 
 def _take_in(batch: DataFrame, batch_id: int, state: _State, output: str, allowance_days: int) -> _State:
     """Stores a batch's messages as accepted or diverted, and moves the closing date on."""
-    delay = "datediff(date(sent_at), obs_date)"
+    stamp = "date(arrived_at)" if "arrived_at" in batch.columns else "date(sent_at)"
+    delay, lag = f"datediff({stamp}, obs_date)", timedelta(allowance_days + 1)
     reasons = {
         "late": f"{delay} > {allowance_days} OR obs_date <= {literal(state.closed_through)}",
         "early": f"{delay} < -{_DAYS_AHEAD}",
     }
+    stamps = select(batch.where(f"NOT {sql.any_of(reasons.values())}"), ["message_id"], {"day": stamp})
+    clock = _advance_clock(None if state.closed_through == date.min else state.closed_through + lag, stamps)
+    reasons["ahead"] = f"{stamp} > {literal(clock)}" if clock else "true"
     classified = with_columns(batch, {"reason": sql.first_label(reasons)})
     write_parquet(
         classified.where("reason IS NULL").drop("reason"), runner.batch_folder(f"{output}/accepted", batch_id)
     )
     write_parquet(classified.where("reason IS NOT NULL"), runner.batch_folder(f"{output}/diverted", batch_id))
 
-    clock, last_day = aggregate_row(
-        classified, {"clock": "max(date(sent_at))", "last_day": "max(obs_date) FILTER (WHERE reason IS NULL)"}
-    )
-    closed_through = max(state.closed_through, clock - timedelta(allowance_days + 1)) if clock else state.closed_through
+    last_day = aggregate_row(classified.where("reason IS NULL"), {"day": "max(obs_date)"}).day
+    closed_through = clock - lag if clock else state.closed_through
     return _State(closed_through, state.last_day_of_batch | ({batch_id: last_day} if last_day else {}))
 
 
+def _advance_clock(clock: date | None, stamps: DataFrame) -> date | None:
+    """The latest plausible ``day`` of stamps: not in the future, and not set apart from the feed by a long silence."""
+    tomorrow = datetime.now(UTC).date() + timedelta(_DAYS_AHEAD)
+    possible = stamps.where(f"day BETWEEN {literal(clock or date(1900, 1, 1))} AND {literal(tomorrow)}")
+    counts = sorted(aggregate(possible, ["day"], {"messages": "count(DISTINCT message_id)"}).collect())
+    totals = list(accumulate(messages for _, messages in counts))
+    if counts and (clock is None or totals[-1] >= _QUORUM):
+        clock = counts[bisect_left(totals, totals[-1] / 2)].day
+    for day, _ in counts:
+        if clock < day <= clock + timedelta(_MAX_SILENCE_DAYS):
+            clock = day
+    return clock
+
+
 def read_published(spark: SparkSession, output: str) -> DataFrame:
     """The final counts of the closed days."""
     return runner.read_appended(spark, f"{output}/published", DAILY_REGIMES_SCHEMA)
@@ -115,12 +139,15 @@ def read_published(spark: SparkSession, output: str) -> DataFrame:
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
     """Accounts for every message so far: daily counts whose ``status`` is ``published``, ``open`` or ``diverted``.
 
-    A repeat that arrives after its day has closed is diverted, although its first copy is published.
+    Each counts once: a late repeat lies among the diverted rows, but is counted where its first copy was accepted.
     """
     state = _State.load(spark, output)
+    accepted, diverted = (
+        runner.read_appended(spark, f"{output}/{table}", _MESSAGE_SCHEMA) for table in ("accepted", "diverted")
+    )
     tables = {
         "published": read_published(spark, output),
         "open": daily_regimes(state.accepted(spark, output).where(f"obs_date > {literal(state.closed_through)}")),
-        "diverted": daily_regimes(runner.read_appended(spark, f"{output}/diverted", _MESSAGE_SCHEMA)),
+        "diverted": daily_regimes(diverted.subtract(accepted)),
     }
     return union_by_name(counts.selectExpr(f"'{status}' AS status", "*") for status, counts in tables.items())

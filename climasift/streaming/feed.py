@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from climasift.frames import aggregate, select, typed
+from climasift.frames import aggregate, present, select, typed
 from climasift.operators.assignment import assign_nearest
 from climasift.operators.cleaning import replace_sentinels
 from climasift.operators.columns import union_by_name
@@ -84,7 +84,8 @@ def daily_regimes(scored: DataFrame) -> DataFrame:
 def dated_scores(feed: DataFrame, model: RegimeModel, rules: ZFilterRules = ZFILTER) -> DataFrame:
     """The messages that have a day and pass the five-sigma rules, with ``cluster`` and ``distance``."""
     scored = assign_nearest(zfilter.kept_rows(feed.where("obs_date IS NOT NULL"), model.scales, rules), model.centers)
-    return select(scored, ["message_id", "sent_at", "obs_date", "cluster"], {"distance": "sqrt(squared_distance)"})
+    times = present(feed, ["sent_at", "arrived_at"])
+    return select(scored, ["message_id", *times, "obs_date", "cluster"], {"distance": "sqrt(squared_distance)"})
 
 
 def regime_counts(
@@ -101,11 +102,13 @@ def read_regime_counts(spark: SparkSession, output: str) -> DataFrame:
     return runner.read_current(spark, f"{output}/counts", DAILY_REGIMES_SCHEMA)
 
 
-def latest_readings(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def latest_readings(
+    feed: DataFrame, output: str, interval: str | None = None, layout: upsert.Layout | None = None
+) -> StreamingQuery:
     """Merges every batch into the table that ``plans.upsert.current_readings`` reads. Needs no stream state."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with runner.cached(batch):
-            upsert.merge_readings(batch, output, f"batch-{batch_id}")
+            upsert.merge_readings(batch, output, f"batch-{batch_id}", layout)
 
     return runner.start(upsert.feed_readings(feed).writeStream.foreachBatch(merge), output, interval)

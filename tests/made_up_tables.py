@@ -16,6 +16,7 @@ from climasift.sources.tables import table_path
 _DOUBLES = [(name, pa.float64()) for name in FEATURES]
 _LINES = [("file_path", pa.string()), ("line_no", pa.int64()), ("line_text", pa.string())]
 _DAY = ("obs_date", pa.date32())
+_MESSAGE = [("message_id", pa.int64()), ("sent_at", pa.timestamp("us")), ("sender", pa.string()), _DAY, *_DOUBLES]
 ARROW_SCHEMAS = {
     "observations": [
         ("row_id", pa.int64()),
@@ -25,13 +26,8 @@ ARROW_SCHEMAS = {
         ("solar", pa.float64()),
         ("remark", pa.string()),
     ],
-    "observation_feed": [
-        ("message_id", pa.int64()),
-        ("sent_at", pa.timestamp("us")),
-        ("sender", pa.string()),
-        _DAY,
-        *_DOUBLES,
-    ],
+    "observation_feed": _MESSAGE,
+    "feed_arrivals": [("arrival_id", pa.int64()), ("arrived_at", pa.timestamp("us")), *_MESSAGE],
     "csv_lines": _LINES,
     "feature_points": [("point_id", pa.int64()), *((name, pa.float32()) for name in FEATURES)],
     "point_lines": _LINES,
@@ -137,6 +133,7 @@ def odd_rows() -> dict[str, list[tuple]]:
         "point_lines": _numbered(_point_files(rng)),
         "feature_points": _feature_points(rng),
         "embeddings": _embeddings(rng),
+        "feed_arrivals": _arrivals(random.Random(3)),
     }
     return model_rows() | {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
@@ -188,6 +185,14 @@ def _feed(rng: random.Random) -> list[tuple]:
     return messages + messages[:40] + messages[:1] * 250 + [(1000 + row[0], *row[1:]) for row in messages[40:80]]
 
 
+def _arrivals(rng: random.Random) -> list[tuple]:
+    arrivals = []
+    for number, (message_id, sent_at, *rest) in enumerate(_feed(rng)):
+        stated = rng.choice((sent_at,) * 8 + (datetime(2000, 1, 1), datetime(2099, 1, 1)))
+        arrivals.append((number, sent_at + timedelta(rng.choice((0, 0, 0, 1, 20))), message_id, stated, *rest))
+    return arrivals
+
+
 def _csv_files(rng: random.Random) -> dict[str, list[str | None]]:
     def lines(mark: str = ",", count: int = 25, faults: tuple = _ODD_FIELDS, percent: bool = False) -> list[str]:
         return [mark.join(map(str, _faulty(rng, reading(rng, percent), faults, 0.05))) for _ in range(count)]

@@ -8,10 +8,12 @@ import os
 import random
 from dataclasses import astuple
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from climasift import storage
 from climasift.cli import main
 from climasift.operators.centers import Centers
 from climasift.operators.cleaning import replace_sentinels
@@ -163,6 +165,25 @@ def test_a_day_is_published_once_and_later_messages_are_diverted(spark, stream,
     assert state == {"closed_through": "2023-01-22", "open_batches": {"3": "2023-01-29"}}
 
 
+def test_wrong_clocks_and_late_repeats_do_not_disturb_closed_days(spark, stream, model_options):
+    def message(number, sent, observed=None):
+        return (number, datetime(*sent), "relay", date(*(observed or sent)), *SOUND)
+
+    deliveries = [
+        [message(1, (2099, 1, 1))],
+        [message(2, (2023, 1, 1)), message(3, (2099, 1, 1), (2023, 1, 1))],
+        [message(4, (2024, 6, 1))],
+        [message(5, (2023, 1, 2)), message(6, (2023, 1, 12)), message(7, (2099, 1, 2))],
+        # After a real silence, many messages agree on the new time.
+        [message(2, (2023, 1, 1)), *(message(number, (2023, 6, 1)) for number in range(100, 200))],
+    ]
+    output = stream("stream-regimes", deliveries, as_table("observation_feed"), "--kind", "closed-days", *model_options)
+    totals = closed_days.read_ledger(spark, output).groupBy("status").sum("messages")
+    assert rows(totals) == [("diverted", 4), ("open", 100), ("published", 3)]
+    reasons = rows(spark.read.parquet(f"{output}/diverted"), "message_id", "reason")
+    assert reasons == [(1, "ahead"), (2, "late"), (3, "late"), (4, "ahead"), (7, "ahead")]
+
+
 @pytest.fixture
 def start(spark, tmp_path):
     fixed = Centers.numbered(FEATURES, [[-1] * 8, [1] * 8, [99] * 8])
@@ -200,7 +221,7 @@ def test_online_centers_are_the_means_of_all_they_received(spark, stream, start,
     assert found.counts.tolist() == [len(own) for own in received]
 
 
-def test_ingest_ends_like_the_batch_cleaner(spark, stream, tmp_path, configure):
+def test_ingest_ends_like_the_batch_cleaner(spark, tmp_path, configure):
     def text(count, mark=",", percent=False):
         lines = [HEADER, *(made_up_tables.reading(rng, percent) for _ in range(count))]
         return "".join(mark.join(map(str, line)) + "\n" for line in lines)
@@ -210,9 +231,14 @@ def test_ingest_ends_like_the_batch_cleaner(spark, stream, tmp_path, configure):
     deliveries = [
         {"junk.csv": text(3) + text(3), "sub/deep.csv": text(3)},
         {"big.csv": text(400), "notes.txt": text(3)},
-        {"percent.csv": text(30, ";", percent=True), "zero.csv": ""},
+        {"_percent.csv": text(30, ";", percent=True), "zero.csv": ""},
     ]
-    output = stream("stream-csv", deliveries, as_files)
+    output = str(tmp_path / "out")
+    for number, files in enumerate(deliveries):
+        main(["stream-csv", write_files(tmp_path / "in", files), output])
+        if number == 1:
+            # As if the job had stopped just before it committed this batch.
+            (tmp_path / "out" / "_moments" / "0000000001.json").unlink()
     expected = clip.run_clip_job(spark, str(tmp_path / "in"), str(tmp_path / "batch"))
     found = ingest.read_stats(spark, output)
     assert [astuple(found[name]) for name in FEATURES] == [
@@ -220,8 +246,25 @@ def test_ingest_ends_like_the_batch_cleaner(spark, stream, tmp_path, configure):
     ]
     appended = spark.read.parquet(f"{output}/cleaned").drop("batch")
     assert rows(appended) == rows(spark.read.parquet(f"{tmp_path}/batch/cleaned"))
-    reported = [(row["file_path"], row["status"]) for row in read_csv_folder(tmp_path / "out" / "file_report")]
-    assert reported == [("junk.csv", "junk"), ("big.csv", "loaded"), ("percent.csv", "loaded")]
+    streamed, batched = (read_csv_folder(tmp_path / name / "file_report") for name in ("out", "batch"))
+    assert sorted(streamed, key=str) == sorted(batched, key=str)
+    assert sorted(row["status"] for row in streamed) == ["empty", "junk", "loaded", "loaded"]
+
+
+def test_ingest_keeps_running_and_its_scratch_space_does_not_grow(spark, tmp_path):
+    def scratch_tables():
+        return set(Path(storage.shared_folder(spark).removeprefix("file:")).rglob("part-*"))
+
+    before, content = scratch_tables(), f"{','.join(HEADER)}\n{','.join(map(str, SOUND))}\n"
+    query = ingest.ingest_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=1, interval="1 second")
+    try:
+        Path(write_files(tmp_path / "draft", {f"{i}.csv": content for i in range(3)})).rename(tmp_path / "in")
+        while not (tmp_path / "out" / "_moments" / "0000000002.json").exists():
+            assert not query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert ingest.read_stats(spark, f"{tmp_path}/out")["wind"].count == 3
+    assert scratch_tables() <= before
 
 
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
