@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climasift.frames import local_frame
+from climasift.frames import aggregate_row, local_frame
 from climasift.operators import lloyd, seeding
 from climasift.operators.centers import Centers
 from climasift.operators.lloyd import ClusterSummary, Iteration, LloydSettings
@@ -20,7 +20,7 @@ from climasift.operators.pointset import Features, PointSet
 from climasift.operators.sampling import SEED
 from climasift.presets import FEATURES
 from climasift.sources import model_files
-from climasift.sources.journal import Journal
+from climasift.sources.journal import Journal, Record
 from climasift.sources.lines import LINE_ORDER, store_parsed
 from climasift.sources.points import scan_points
 from climasift.sources.sinks import write_parquet
@@ -57,27 +57,33 @@ class _Progress:
     converged: bool = False
 
 
-def _save_progress(journal: Journal, progress: _Progress) -> None:
+def _describe_run(points: PointSet, start: Record, settings: LloydSettings) -> Record:
+    """All that decides a run's result. The input is known by the number of its points and a checksum of them."""
+    checksum = f"string(sum(CAST(xxhash64({points.layout.vector}) AS decimal(38))))"
+    content = aggregate_row(points.rows, {"points": "count(*)", "checksum": checksum})
+    return {"features": list(points.layout.names), **start, **asdict(settings), "input": content.asDict()}
+
+
+def _save_progress(journal: Journal, run: Record, progress: _Progress) -> None:
     centers = {cluster: vector for cluster, *vector in progress.centers.rows()}
-    record = {"features": progress.centers.features, "centers": centers, "converged": progress.converged}
-    journal.write(progress.iterations, record)
+    journal.write(progress.iterations, {**run, "centers": centers, "converged": progress.converged})
 
 
-def _load_progress(journal: Journal, features: Sequence[str], k: int) -> _Progress | None:
+def _load_progress(journal: Journal, run: Record) -> _Progress | None:
     saved = journal.latest()
     if saved is None:
         return None
     number, record = saved
-    if record["features"] != list(features) or len(record["centers"]) != k:
-        raise ValueError(f"{journal.folder} holds a run with other features or another k")
+    if differences := [name for name, value in run.items() if record.get(name) != value]:
+        raise ValueError(f"{journal.folder} holds a run with another {', '.join(differences)}")
     log.info("Resuming after iteration %d", number)
     rows = [(int(cluster), *vector) for cluster, vector in record["centers"].items()]
-    return _Progress(number, Centers.from_rows(features, rows), record["converged"])
+    return _Progress(number, Centers.from_rows(run["features"], rows), record["converged"])
 
 
 def _train_and_publish(
     points: PointSet,
-    k: int,
+    start: Record,
     choose_start: Callable[[], Centers],
     output: str,
     settings: LloydSettings,
@@ -86,13 +92,14 @@ def _train_and_publish(
 ) -> TrainingResult | None:
     spark = points.rows.sparkSession
     journal = Journal(spark, f"{output}/iterations")
-    saved = _load_progress(journal, points.layout.names, k) if resumable else None
+    run = _describe_run(points, start, settings) if resumable else None
+    saved = _load_progress(journal, run) if resumable else None
     progress = saved or _Progress(0, choose_start())
     if not progress.converged:
         for iteration in lloyd.kmeans_lloyd(points, progress.centers, settings, progress.iterations):
             progress = _Progress(iteration.number, iteration.centers, iteration.converged)
             if resumable:
-                _save_progress(journal, progress)
+                _save_progress(journal, run, progress)
             if iteration.number == halt_after:
                 return None
     model_files.write_centers_text(spark, progress.centers, f"{output}/centers.txt")
@@ -114,12 +121,13 @@ def cluster_lloyd(
     """Trains from the first ``k`` points of a table and publishes the result.
 
     A ``resumable`` run saves every finished iteration in ``<output>/iterations`` and begins after
-    the last one that it finds there, so it needs an output folder of its own. ``halt_after`` stops
+    the last one that it finds there, and refuses one with other settings or input. ``halt_after`` stops
     the run after that iteration and returns None, for training that must fit a time window.
     """
+    start = {"k": k, "start": list(order_by)}
     with PointSet(df, features) as points:
         return _train_and_publish(
-            points, k, lambda: seeding.init_first_k(points, k, order_by), output, settings, resumable, halt_after
+            points, start, lambda: seeding.init_first_k(points, k, order_by), output, settings, resumable, halt_after
         )
 
 
@@ -144,8 +152,9 @@ def run_text_training_job(
     if draw_among is None:
         return cluster_lloyd(parsed, LINE_ORDER, output, features, k, settings, resumable)
     with PointSet(parsed, features) as points:
-        start, ranks = seeding.init_random_k(points, k, draw_among, LINE_ORDER, seed)
-        return replace(_train_and_publish(points, k, lambda: start, output, settings, resumable), start_ranks=ranks)
+        drawn, ranks = seeding.init_random_k(points, k, draw_among, LINE_ORDER, seed)
+        result = _train_and_publish(points, {"k": k, "start": ranks}, lambda: drawn, output, settings, resumable)
+        return replace(result, start_ranks=ranks)
 
 
 def history_table(spark: SparkSession, iterations: Sequence[Iteration]) -> DataFrame:
