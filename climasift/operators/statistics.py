@@ -47,22 +47,18 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.selectExpr("count(*) AS total_rows", f"{len(df.columns)} AS total_columns")
 
 
-def null_profile(
-    df: DataFrame, columns: Sequence[str], codes: Sequence[float] = (), weight: str | None = None
-) -> DataFrame:
+def null_profile(df: DataFrame, columns: Sequence[str], codes: Sequence[float] = ()) -> DataFrame:
     """Per column, its number of missing values beside the shape of the table.
 
-    Null is missing everywhere; in numeric columns so are NaN, infinities and the codes. ``weight``
-    names a column that says how many rows each row stands for.
+    Null is missing everywhere; in numeric columns so are NaN, infinities and the codes.
     """
     numbers = set(numeric_columns(df))
-    rows = quote(weight) if weight else "1"
 
     def measures(name: str) -> dict[str, str]:
         has_value = numeric.is_present(quote(name), codes) if name in numbers else f"{quote(name)} IS NOT NULL"
         return {
-            "missing_count": f"coalesce(sum(IF({has_value}, 0, {rows})), 0)",
-            "total_rows": f"coalesce(sum({rows}), 0)",
+            "missing_count": f"count(*) - count_if({has_value})",
+            "total_rows": "count(*)",
             "total_columns": str(len(columns)),
         }
 

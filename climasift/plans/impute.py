@@ -12,10 +12,11 @@ import logging
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from climasift.frames import local_frame, present, select
-from climasift.functions import naming
+from climasift.frames import aggregate_row, local_frame, present, typed
+from climasift.functions import naming, sql
+from climasift.functions.sql import quote
 from climasift.operators import cleaning, columns, imputation, scaling, statistics, trimming
 from climasift.presets import IMPUTE, ImputeRules
 from climasift.sources.sinks import write_csv, write_report_csv
@@ -29,14 +30,26 @@ _COPIES = "_copies"
 
 @dataclass(frozen=True)
 class ImputeResult:
-    """A fitted cleaning. ``distinct`` is the stored input without copies; ``trimmed`` the survivors, unscaled."""
+    """A cleaning of ``distinct``, the stored input without copies. Each step is fitted when it is first needed."""
 
     rules: ImputeRules
     distinct: DataFrame
-    trimmed: DataFrame
-    ordered_rows: int
-    fills: list[imputation.Fill]
-    trims: list[trimming.Trim]
+
+    @cached_property
+    def fills(self) -> list[imputation.Fill]:
+        """The means that fill the gaps."""
+        return imputation.fit_means(self._ordered, columns.numeric_columns(self._ordered, self._bookkeeping))
+
+    @cached_property
+    def trims(self) -> list[trimming.Trim]:
+        """The bounds of each measure in turn."""
+        measures = present(self.distinct, self.rules.measures)
+        return trimming.fit_trims(self._filled, measures, self.rules.trim_range, self.rules.rank_error)
+
+    @property
+    def trimmed(self) -> DataFrame:
+        """The survivors, unscaled."""
+        return trimming.apply_trims(self._filled, self.trims)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -45,11 +58,20 @@ class ImputeResult:
         rows = cleaning.add_midpoint(self.trimmed, *self.rules.ordered_pair, self.rules.midpoint_column)
         return scaling.add_scaled_columns(rows, measures, statistics.feature_stats(self.trimmed, measures))
 
-    def raw_profile(self) -> DataFrame:
-        """The input's shape and missing values per column, without reading the input again."""
-        bookkeeping = {self.rules.order_key, *self.rules.lineage, _COPIES}
-        delivered = [name for name in self.distinct.columns if name not in bookkeeping]
-        return statistics.null_profile(self.distinct, delivered, weight=_COPIES)
+    @cached_property
+    def profile(self) -> Row:
+        """From one scan: ``raw_rows``, ``distinct_rows``, ``ordered_rows`` and each column's ``missing`` values."""
+        low, high = self.rules.ordered_pair
+        has_pair = len(present(self.distinct, (low, high))) == 2
+        delivered = [name for name in self.distinct.columns if name not in self._bookkeeping]
+        missing = {name: f"coalesce(sum(IF({quote(name)} IS NULL, {_COPIES}, 0)), 0)" for name in delivered}
+        counts = {
+            "raw_rows": f"coalesce(sum({_COPIES}), 0)",
+            "distinct_rows": "count(*)",
+            "ordered_rows": f"count_if({quote(low)} <= {quote(high)})" if has_pair else "count(*)",
+            "missing": sql.struct(missing),
+        }
+        return aggregate_row(self.distinct, counts)
 
     def imputation_report(self) -> DataFrame:
         """Each column that had gaps: how many were filled, and with which mean."""
@@ -73,17 +95,29 @@ class ImputeResult:
     def summary(self) -> DataFrame:
         """One row that accounts for every raw row: lost as a copy, to the temperature rule, to a trim, or kept."""
         trimmed = sum(trim.rows_removed for trim in self.trims)
-        raw, final = f"coalesce(sum({_COPIES}), 0)", self.ordered_rows - trimmed
+        raw, distinct, ordered, _ = self.profile
         counts = {
             "raw_rows": raw,
-            "duplicate_rows": f"{raw} - count(*)",
-            "temperature_rows": f"count(*) - {self.ordered_rows}",
-            "trimmed_rows": f"{trimmed}L",
-            "final_rows": f"{final}L",
-            "removed_rows": f"{raw} - {final}",
-            "percent_removed": f"try_divide(100D * ({raw} - {final}), {raw})",
+            "duplicate_rows": raw - distinct,
+            "temperature_rows": distinct - ordered,
+            "trimmed_rows": trimmed,
+            "final_rows": ordered - trimmed,
+            "removed_rows": raw - ordered + trimmed,
         }
-        return select(self.distinct, [], counts)
+        row = (*counts.values(), 100 * counts["removed_rows"] / raw if raw else None)
+        return local_frame(self.distinct.sparkSession, [row], f"{typed(counts, 'bigint')}, percent_removed double")
+
+    @property
+    def _bookkeeping(self) -> list[str]:
+        return [self.rules.order_key, *self.rules.lineage, _COPIES]
+
+    @property
+    def _ordered(self) -> DataFrame:
+        return cleaning.filter_ordered_pair(self.distinct.drop(_COPIES), *self.rules.ordered_pair)
+
+    @property
+    def _filled(self) -> DataFrame:
+        return imputation.apply_fills(self._ordered, self.fills)
 
 
 def distinct_readings(df: DataFrame, rules: ImputeRules = IMPUTE, copies: str = "copies") -> DataFrame:
@@ -100,13 +134,7 @@ def clean_impute(df: DataFrame, rules: ImputeRules = IMPUTE) -> ImputeResult:
     The input is read and shuffled once, to remove copies. All fitting then scans a few columns of
     that stored result.
     """
-    distinct = materialize(distinct_readings(df, rules, _COPIES), "distinct")
-    ordered = cleaning.filter_ordered_pair(distinct.drop(_COPIES), *rules.ordered_pair)
-    fills = imputation.fit_means(ordered, columns.numeric_columns(ordered, [rules.order_key, *rules.lineage]))
-    filled = imputation.apply_fills(ordered, fills)
-    trims = trimming.fit_trims(filled, present(df, rules.measures), rules.trim_range, rules.rank_error)
-    ordered_rows = trims[0].rows_before if trims else ordered.count()
-    return ImputeResult(rules, distinct, trimming.apply_trims(filled, trims), ordered_rows, fills, trims)
+    return ImputeResult(rules, materialize(distinct_readings(df, rules, _COPIES), "distinct"))
 
 
 def write_audit(result: ImputeResult, output: str) -> None:
@@ -135,7 +163,7 @@ def run_impute_job(
     ``schema`` and ``multiline`` are as for ``sources.tables.scan_csv``.
     """
     result = clean_impute(columns.normalize_names(scan_csv(spark, input_path, schema, multiline), naming.SNAKE), rules)
-    missing = {row.column_name: row.missing_count for row in result.raw_profile().collect()}
+    missing = result.profile.missing.asDict()
     summary = result.summary().collect()[0].asDict()
     log.info("Read %d rows of %d columns from %s", summary["raw_rows"], len(missing), input_path)
     log.info("Missing values: %s", missing)
