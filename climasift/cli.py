@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,18 +19,21 @@ from climasift.plans import (
     clip,
     daily_stats,
     flows,
+    holdout,
     impute,
     landing,
     regimes,
     reload,
     report,
     training,
+    tree_load,
     upsert,
     zfilter,
 )
 from climasift.presets import FEATURES, IMPUTE, ZFILTER
 from climasift.session import session_builder
 from climasift.sources import model_files
+from climasift.sources.sinks import write_report_csv
 from climasift.sources.tables import SCHEMAS
 from climasift.streaming import centers, closed_days, feed, ingest, runner
 
@@ -57,6 +61,11 @@ def _inspect(spark: SparkSession, args: Namespace) -> None:
     landing.run_inspection_job(spark, args.input, args.output)
 
 
+def _load_tree(spark: SparkSession, args: Namespace) -> None:
+    """Load the sound files of a damaged CSV tree into Parquet, and account for every file."""
+    tree_load.run_tree_load_job(spark, args.input, args.output)
+
+
 def _clean_impute(spark: SparkSession, args: Namespace) -> None:
     """Deduplicate, mean-fill, trim and scale CSV files that share a header."""
     rules = replace(IMPUTE, rank_error=args.rank_error)
@@ -108,6 +117,17 @@ def _flow(spark: SparkSession, args: Namespace) -> None:
     _FLOWS[args.kind](_read(spark, args.input, "observations"), args.output)
 
 
+def _file_flow(spark: SparkSession, args: Namespace) -> None:
+    """Clean a tree of CSV files into z-scored CSV, and cluster those outputs."""
+    flows.zfilter_files_to_lloyd(spark, args.input, args.output, args.k)
+
+
+def _holdout(spark: SparkSession, args: Namespace) -> None:
+    """Learn regimes from the earlier years of a Parquet archive, and compare their fit on the later ones."""
+    fit = holdout.run_holdout_job(_read(spark, args.input, "observations"), args.output, args.test_from, args.k)
+    write_report_csv(fit.orderBy("period", "cluster"), f"{args.output}/fit")
+
+
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Label a Parquet archive with the regimes of a saved model."""
     regimes.run_scoring_job(_read(spark, args.input, "observations"), _regime_model(spark, args), args.output)
@@ -116,7 +136,8 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge archive rows or feed messages into the table of current readings."""
     to_readings = upsert.archive_readings if args.table == "observations" else upsert.feed_readings
-    upsert.merge_readings(to_readings(_read(spark, args.input, args.table)), args.output, args.delivery)
+    layout = upsert.Layout(args.days, args.site_buckets)
+    upsert.merge_readings(to_readings(_read(spark, args.input, args.table)), args.output, args.delivery, layout)
 
 
 def _reload(spark: SparkSession, args: Namespace) -> None:
@@ -142,7 +163,7 @@ def _stream_feed(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_regimes(spark: SparkSession, args: Namespace) -> None:
     """Label a folder of feed messages: a row per message, running counts or closed days."""
-    messages = runner.watch_table(spark, args.input, "observation_feed")
+    messages = runner.watch_table(spark, args.input, args.table)
     model = _regime_model(spark, args)
     _REGIME_STREAMS[args.kind](messages, model, args.output, interval=args.interval).awaitTermination()
 
@@ -195,6 +216,7 @@ def build_parser() -> ArgumentParser:
 
 def _add_cleaners(command: Callable[[str, Job], ArgumentParser]) -> None:
     command("inspect", _inspect)
+    command("load-tree", _load_tree)
     added = command("clean-impute", _clean_impute)
     added.add_argument("--schema", help="column names and types, to save the inference pass")
     added.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
@@ -232,12 +254,18 @@ def _add_trainers(command: Callable[[str, Job], ArgumentParser]) -> None:
 
 def _add_table_jobs(command: Callable[[str, Job], ArgumentParser]) -> None:
     command("flow", _flow).add_argument("--kind", choices=_FLOWS, required=True)
+    file_flow, check = command("file-flow", _file_flow), command("holdout", _holdout)
+    for added in (file_flow, check):
+        added.add_argument("--k", type=int, default=training.DEFAULT_K, help="number of clusters")
+    check.add_argument("--test-from", type=date.fromisoformat, default=holdout.TEST_FROM, help="first unseen day")
     _add_model_options(command("score", _score))
     added = command("upsert", _upsert)
     added.add_argument(
         "--table", choices=("observations", "observation_feed"), required=True, help="the input's layout"
     )
     added.add_argument("--delivery", required=True, help="name under which readings without a key are set aside")
+    added.add_argument("--days", type=int, default=upsert.Layout.days, help="days per partition of a new table")
+    added.add_argument("--site-buckets", type=int, default=upsert.Layout.site_buckets, help="partitions per period")
     command("reload", _reload)
     command("daily-stats", _daily_stats)
 
@@ -254,6 +282,9 @@ def _add_streams(command: Callable[[str, Job], ArgumentParser]) -> None:
     stream("stream-feed", _stream_feed).add_argument("--kind", choices=_FEED_STREAMS, required=True)
     labeling = stream("stream-regimes", _stream_regimes)
     labeling.add_argument("--kind", choices=_REGIME_STREAMS, required=True)
+    labeling.add_argument(
+        "--table", choices=("observation_feed", "feed_arrivals"), default="observation_feed", help="the input's layout"
+    )
     _add_model_options(labeling)
     _add_model_options(stream("stream-means", _stream_means), with_stats=False)
     _add_model_options(stream("stream-kmeans", _stream_kmeans), with_stats=False)

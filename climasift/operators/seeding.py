@@ -24,6 +24,8 @@ _OVERSAMPLING = 4
 _MIN_DRAW = 32
 # One uniform draw, then two by squared distance.
 _DRAW_PASSES = 3
+# Leading points read at once for each different one that is wanted.
+_LOOK_AHEAD = 16
 # Effort spent on the candidates alone, which takes milliseconds.
 _LOCAL_RESTARTS = 8
 _LOCAL_TRIALS = 4
@@ -37,6 +39,22 @@ def init_first_k(points: PointSet, k: int, order_by: Sequence[str]) -> Centers:
     return Centers.numbered(points.layout.names, vectors)
 
 
+def init_first_distinct_k(points: PointSet, k: int, order_by: Sequence[str]) -> Centers:
+    """The first ``k`` different points in the given order. Having fewer is an error.
+
+    Each pass is a top-k over the points not chosen so far, so nothing is shuffled, and mostly one pass is enough.
+    """
+    chosen: dict[tuple[float, ...], None] = {}
+    while len(chosen) < k:
+        is_chosen = sql.any_of(f"{points.layout.vector} = {sql.array(map(literal, vector))}" for vector in chosen)
+        others = points.rows.where(f"NOT {is_chosen}").orderBy(*map(quote, order_by)).limit(_LOOK_AHEAD * k)
+        if not (leading := others.selectExpr(points.layout.vector).collect()):
+            break
+        chosen |= dict.fromkeys(tuple(row[0]) for row in leading)
+    _require_points(len(chosen), k)
+    return Centers.numbered(points.layout.names, list(chosen)[:k])
+
+
 def first_vectors(points: PointSet, count: int, order_by: Sequence[str]) -> list[list[float]]:
     """Up to ``count`` leading points in the given order, by a top-k rather than a sort."""
     leading = points.rows.orderBy(*map(quote, order_by)).limit(count)

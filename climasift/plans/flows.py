@@ -1,4 +1,4 @@
-"""From the raw archive to clusters: each cleaner feeding the trainer that suits it.
+"""From raw readings to clusters: each cleaner feeding the trainer that suits it.
 
 The archive has a unique ``row_id`` and a ``source_file``. Every flow stores its cleaned rows
 first, so that training can be repeated without cleaning again.
@@ -6,17 +6,18 @@ first, so that training can be repeated without cleaning again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from climasift.frames import select
+from climasift.frames import select, typed
 from climasift.functions.sql import quote
 from climasift.operators import kmeans, lloyd
 from climasift.operators.pointset import PointSet
 from climasift.operators.scaling import SCALED_SUFFIX
 from climasift.plans import clip, impute, report, training, zfilter
 from climasift.presets import CLIP, IMPUTE, ZFILTER, ClipRules, ImputeRules, ZFilterRules
+from climasift.sources.lines import store_parsed
 from climasift.sources.model_files import write_centers_json, write_stats_csv
-from climasift.sources.sinks import write_parquet
+from climasift.sources.sinks import PART_ORDER, scan_csv_by_source, write_parquet
 
 
 def zfilter_to_lloyd(
@@ -29,6 +30,20 @@ def zfilter_to_lloyd(
     return training.cluster_lloyd(points, ["row_id"], output, rules.features, k)
 
 
+def zfilter_files_to_lloyd(
+    spark: SparkSession, input_folder: str, output: str, k: int = training.DEFAULT_K, rules: ZFilterRules = ZFILTER
+) -> training.TrainingResult:
+    """From a tree of CSV files to regimes: trains on the CSV outputs that the five-sigma cleaner writes.
+
+    The start is the first ``k`` points by the original paths and lines. Writes the outputs of both jobs.
+    """
+    if zfilter.run_zfilter_job(spark, input_folder, output, rules, keep_order=True) is None:
+        raise FileNotFoundError(f"No CSV file to train on in {input_folder}")
+    written, schema = f"{output}/{zfilter.ZSCORES_FOLDER}", typed(rules.features, "float")
+    points = store_parsed(scan_csv_by_source(spark, written, "file_path", schema, ordered=True))
+    return training.cluster_lloyd(points, ["file_path", *PART_ORDER], output, rules.features, k)
+
+
 def clip_to_report(archive: DataFrame, output: str, rules: ClipRules = CLIP) -> DataFrame:
     """The best clustering of the written z-scores. Writes the cleaner's outputs and, in ``report``, the trainer's."""
     readings = select(archive, ["row_id", "source_file", *rules.features])

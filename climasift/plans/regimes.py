@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from climasift.frames import aggregate_per_column, select, with_columns
+from climasift.frames import aggregate, aggregate_per_column, select, with_columns
 from climasift.functions import numeric
 from climasift.functions.sql import quote
 from climasift.operators import cleaning, scaling, summaries
 from climasift.operators.assignment import assign_nearest, label_where
 from climasift.operators.centers import Centers
-from climasift.operators.scaling import Scales
+from climasift.operators.scaling import Scale, Scales
 from climasift.plans import clip, zfilter
 from climasift.presets import CLIP, COORDINATES, LOG_FEATURES, TEMPERATURES, ZFILTER, ClipRules, ZFilterRules
 from climasift.sources.sinks import write_parquet
+from climasift.storage import publish_json, read_text
 
 SCORED = "scored"
 
@@ -32,6 +34,18 @@ class RegimeModel:
         if unscaled:
             raise ValueError(f"The model has no scale for {unscaled}")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Writes scales and centers as one JSON file, so that neither can be replaced without the other."""
+        scales = {name: {"mean": scale.mean, "std": scale.std} for name, scale in self.scales.items()}
+        publish_json(spark, path, {"scales": scales, "features": self.centers.features, "centers": self.centers.rows()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RegimeModel:
+        """Reads what :meth:`save` wrote."""
+        saved = json.loads(read_text(spark, path))
+        scales = {name: Scale(**fields) for name, fields in saved["scales"].items()}
+        return cls(scales, Centers.from_rows(saved["features"], saved["centers"]))
+
 
 def label_archive(archive: DataFrame, model: RegimeModel, rules: ClipRules = CLIP) -> DataFrame:
     """Cleans raw readings by the clipping rules and adds ``cluster`` and ``distance``. Nothing is refitted.
@@ -67,6 +81,23 @@ def regime_share_by_month(labeled: DataFrame) -> DataFrame:
     return shares.withColumnRenamed("count", "readings")
 
 
+def regime_transitions(labeled: DataFrame) -> DataFrame:
+    """How often, and at how many sites, each regime is followed by each one on the next calendar day.
+
+    Of several readings of a site and day, the last loaded counts. Gaps are not bridged. ``share`` is the
+    fraction of all transitions from the same regime.
+    """
+    dated = labeled.where("obs_date IS NOT NULL")
+    days = aggregate(dated, [*COORDINATES, "obs_date"], {"to_cluster": "max_by(cluster, row_id)"})
+    # A site has one row per day by now, so the calendar bounds the window however many readings it had.
+    site = f"OVER (PARTITION BY {', '.join(COORDINATES)} ORDER BY obs_date)"
+    steps = {"from_cluster": f"IF(datediff(obs_date, lag(obs_date) {site}) = 1, lag(to_cluster) {site}, NULL)"}
+    moves = with_columns(days, steps).where("from_cluster IS NOT NULL")
+    measures = {"transitions": "count(*)", "sites": f"count(DISTINCT {', '.join(COORDINATES)})"}
+    counts = aggregate(moves, ["from_cluster", "to_cluster"], measures)
+    return with_columns(counts, {"share": "transitions / sum(transitions) OVER (PARTITION BY from_cluster)"})
+
+
 def center_map(points: DataFrame, model: RegimeModel) -> DataFrame:
     """Every center in degrees and physical units, with the ``count`` and ``share`` of the points it attracts."""
     sizes = dict(summaries.cluster_sizes(assign_nearest(points, model.centers)).collect())

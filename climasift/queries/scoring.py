@@ -31,6 +31,11 @@ def regime_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.regime_share_by_month(_labeled_archive(spark, data_dir))
 
 
+def regime_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regimes persist or follow one another from one day to the next at the same site."""
+    return regimes.regime_transitions(_labeled_archive(spark, data_dir))
+
+
 def center_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's centers in degrees and physical units, with their sizes, for a world map."""
     return regimes.center_map(inputs.points(spark, data_dir), inputs.regime_model(spark, data_dir))

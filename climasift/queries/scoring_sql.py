@@ -65,3 +65,12 @@ SENDER_DRIFT = f"WITH {STANDARDIZED_MESSAGES} " + stacked(
     """SELECT sender, date_trunc('month', sent_at)::DATE AS month_start, '@' AS feature, count(*) AS count,
     avg(@) AS mean_z, max(abs(@)) AS max_abs_z, count(*) FILTER (abs(@) > 5) AS outlier_count FROM z GROUP BY ALL"""
 )
+
+REGIME_TRANSITIONS = f"""
+    {_LABELED_ARCHIVE},
+    days AS (SELECT longitude, latitude, obs_date, arg_max(cluster, row_id) AS cluster FROM readings GROUP BY ALL)
+    SELECT a.cluster AS from_cluster, b.cluster AS to_cluster, count(*) AS transitions,
+           count(DISTINCT (a.longitude, a.latitude)) AS sites,
+           count(*) / sum(count(*)) OVER (PARTITION BY a.cluster) AS share
+    FROM days a JOIN days b ON a.longitude = b.longitude AND a.latitude = b.latitude AND a.obs_date + 1 = b.obs_date
+    GROUP BY a.cluster, b.cluster"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from climasift.frames import local_frame, with_columns
 from climasift.operators import kmeans, lloyd, seeding
 from climasift.operators.pointset import PointSet
-from climasift.plans import flows, training
+from climasift.plans import flows, holdout, training
 from climasift.plans.training import DEFAULT_K, LENIENT, STRICT
 from climasift.presets import FEATURES
 from climasift.queries import inputs
@@ -103,3 +103,8 @@ def lloyd_sweep_k(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = {k: (model.iterations, model.totals.cost, model.silhouette) for k, model in sweep.models.items()}
     rows = [(k, *outcomes.get(k, (None, None, None)), k == sweep.best_k) for k in sweep.ks]
     return local_frame(spark, rows, "k int, rounds int, cost double, silhouette double, is_best boolean")
+
+
+def regime_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well regimes learned from the years before 2022 fit those years, and the later readings."""
+    return holdout.run_holdout_job(inputs.archive(spark, data_dir), scratch_folder(spark, "holdout"))

@@ -4,11 +4,14 @@ from climasift.queries.common_sql import (
     COLUMNS,
     FINAL_SUMMARY,
     FIRST_SIX,
+    IS_OUTLIER,
     POINTS,
     WIDE_POINTS,
+    each,
     lloyd,
     ranked_vectors,
     silhouettes,
+    sound,
     unpacked,
     zfiltered,
 )
@@ -60,3 +63,23 @@ LLOYD_SWEEP_K = f"""
         FROM ks)
     SELECT *, silhouette IS NOT NULL AND row_number() OVER (ORDER BY silhouette DESC NULLS LAST, k) = 1 AS is_best
     FROM outcomes"""
+
+_TRAIN_Z = each(
+    "(@ - avg(@) FILTER (period = 'train') OVER ())"
+    " / greatest(stddev_pop(@) FILTER (period = 'train') OVER (), 1e-8) AS @"
+)
+_FIRST_SIX_DISTINCT = """
+    SELECT 6 AS model, row_number() OVER (ORDER BY min(id)) - 1 AS cluster, v AS center FROM vectors
+    GROUP BY v QUALIFY cluster < 6"""
+
+REGIME_HOLDOUT_JOB = f"""
+    WITH RECURSIVE {sound("observations")},
+    dated AS (SELECT *, if(obs_date < '2022-01-01', 'train', 'test') AS period FROM sound WHERE obs_date IS NOT NULL),
+    kept AS MATERIALIZED (SELECT * FROM (SELECT row_id, period, {_TRAIN_Z} FROM dated) WHERE NOT {IS_OUTLIER}),
+    {lloyd(ranked_vectors("kept WHERE period = 'train'", "row_id"), _FIRST_SIX_DISTINCT)},
+    labeled AS (
+        SELECT period, cluster, list_distance([{COLUMNS}], center) AS distance FROM kept, last
+        QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY distance, cluster) = 1)
+    SELECT period, cluster, count(*) AS readings, count(*) / sum(count(*)) OVER (PARTITION BY period) AS share,
+           avg(distance) AS mean_distance
+    FROM labeled GROUP BY period, cluster"""

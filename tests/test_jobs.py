@@ -4,6 +4,7 @@ import json
 import logging
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,9 @@ import pytest
 
 from climasift.cli import main
 from climasift.frames import local_frame, typed
-from climasift.operators import lloyd, seeding
+from climasift.operators import lloyd, seeding, trimming
 from climasift.plans import clip, impute, report, training, zfilter
+from climasift.plans.regimes import RegimeModel
 from climasift.presets import FEATURES, MEASURES
 from climasift.sources import model_files
 from climasift.sources.tables import load_table, table_path
@@ -116,6 +118,11 @@ def test_an_all_missing_measure_stays_null_and_trims_nothing(spark):
     assert rows(result.audit().where("column_name = 'wind'")) == [("outlier_filter", "wind", None, None, None, None, 0)]
 
 
+def test_the_imputation_report_fits_no_trims(spark, odd_dir, monkeypatch):
+    monkeypatch.delattr(trimming, "fit_trims")
+    assert impute.clean_impute(load_table(spark, odd_dir, "observations")).imputation_report().count() > 0
+
+
 def test_clip_job_feeds_the_parquet_trainers_and_the_scorer(run, tmp_path, odd_dir):
     files = {
         "fractions.csv": csv_text(some_readings(300)),
@@ -169,8 +176,9 @@ def test_zfilter_job_feeds_the_text_trainer(run, tmp_path, caplog):
     cleaned = tmp_path / "cleaned"
     run("clean-zfilter", write_files(tmp_path / "in", files), cleaned)
     assert "Of 204 lines, cleaning removed 3 (1 with inverted temperatures) and the z limit 1 more" in caplog.text
-    outputs = [read_csv_folder(folder) for folder in sorted((cleaned / "zscores").glob("file_path=*"))]
+    outputs = [read_csv_folder(folder) for folder in sorted((cleaned / "zscores").glob("output=*"))]
     assert [len(output) for output in outputs] == [150, 50]
+    assert json.loads((cleaned / "_stats" / "run_report.json").read_text())["files_with_other_delimiter"] == 1
     mean_lines = (cleaned / "_stats" / "mean.csv").read_text().splitlines()
     assert [line.split(",")[0] for line in mean_lines] == ["", *FEATURES]
 
@@ -185,6 +193,52 @@ def test_zfilter_job_feeds_the_text_trainer(run, tmp_path, caplog):
     assert caplog.text.count("largest move") == iterations
 
 
+def test_the_file_flow_starts_from_the_first_points_by_original_path_and_line(run, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 3000)
+    good = some_readings(300)
+    deep = f"A{'/deep' * 60}/z.csv"
+    files = {deep: csv_text(good[:2]), "_b.csv": csv_text(good[2:200]), "a.csv": csv_text(good[200:])}
+    run("file-flow", write_files(tmp_path / "in", files), tmp_path / "out", "--k", 4)
+
+    points = np.array(good, dtype=float)
+    points[:, 5:7] = np.log1p(points[:, 5:7])
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    points = points[np.abs(points).max(axis=1) <= 5].astype(np.float32).astype(float)
+    last, _ = helpers.lloyd(points, points[:4], 20, 0.001)
+    published = np.array([[cluster[name] for name in FEATURES] for cluster in final_clusters(tmp_path / "out")])
+    assert published == pytest.approx(helpers.means(points, last))
+
+
+def test_the_tree_loader_accounts_for_every_file(run, tmp_path):
+    good = some_readings(3)
+    files = {
+        "_a/.good.csv": csv_text([*good, [-99] * 8], mark="|"),
+        ".zero.csv": "",
+        "long.csv": csv_text([*good, [1] * 9]),
+        "twice.csv": csv_text(good) * 2,
+    }
+    landing = write_files(tmp_path / "in", files)
+    (tmp_path / "in" / "stray.csv").write_bytes(csv_text(good).encode() + b"\xff")
+    run("load-tree", landing, tmp_path / "out")
+    assert sorted(tuple(row.values())[:3] for row in read_csv_folder(tmp_path / "out" / "file_report")) == [
+        (".zero.csv", "no_rows", "0"),
+        ("_a/.good.csv", "loaded", "3"),
+        ("long.csv", "malformed", "0"),
+        ("stray.csv", "unreadable", "0"),
+        ("twice.csv", "malformed", "0"),
+    ]
+    assert pq.read_table(tmp_path / "out" / "readings").to_pandas()[list(FEATURES)].values.tolist() == good
+
+
+def test_held_out_readings_never_affect_the_model(run, spark, odd_dir, tmp_path):
+    load_table(spark, odd_dir, "observations").where("year(obs_date) < 2022").write.parquet(f"{tmp_path}/earlier")
+    run("holdout", table_path(odd_dir, "observations"), tmp_path / "all")
+    run("holdout", tmp_path / "earlier", tmp_path / "train")
+    both, alone = (RegimeModel.load(spark, f"{tmp_path}/{name}/model.json") for name in ("all", "train"))
+    assert both.centers.vectors == pytest.approx(alone.centers.vectors)
+    assert {row["period"] for row in read_csv_folder(tmp_path / "all" / "fit")} == {"train", "test"}
+
+
 def test_cleaners_without_csv_files(spark, tmp_path, caplog):
     landing = write_files(tmp_path / "in", {"notes.txt": "nothing"})
     assert zfilter.run_zfilter_job(spark, landing, str(tmp_path / "out")) is None
@@ -205,7 +259,7 @@ def test_parquet_trainers_sanitize_names_and_need_every_feature_and_a_winner(spa
 
 def test_random_start_is_determined_by_its_ranks(spark, tmp_path):
     points = np.random.default_rng(0).normal(size=(300, 2))
-    files = {"b.txt": csv_text(points[40:], "xy", " "), "a.txt": csv_text(points[:40], "xy", " ")}
+    files = {"_b.txt": csv_text(points[40:], "xy", " "), "A.txt": csv_text(points[:40], "xy", " ")}
     result = training.run_text_training_job(
         spark, write_files(tmp_path / "in", files), str(tmp_path / "out"), 4, training.PRODUCTION, " ", ["x", "y"], 100
     )
@@ -229,6 +283,11 @@ def test_a_resumed_run_repeats_nothing_and_ends_like_an_unbroken_one(spark, odd_
     assert final_clusters(output) == final_clusters(tmp_path / "unbroken")
     with pytest.raises(ValueError, match="another k"):
         training.cluster_lloyd(points, ["point_id"], str(output), k=3, resumable=True)
+    tighter = replace(training.STRICT, tolerance=1e-9)
+    with pytest.raises(ValueError, match="another tolerance"):
+        training.cluster_lloyd(points, ["point_id"], str(output), settings=tighter, resumable=True)
+    with pytest.raises(ValueError, match="another input"):
+        training.cluster_lloyd(points.withColumn("wind", -points.wind), ["point_id"], str(output), resumable=True)
 
 
 def test_a_refreshed_model_is_saved_under_its_new_name(spark, odd_dir, tmp_path):

@@ -18,6 +18,7 @@ _NEED_POINTS = {
     "lloyd_final_summary",
     "lloyd_resume_job",
     "lloyd_wide_vectors",
+    "regime_holdout_job",
 }
 
 
