@@ -24,6 +24,7 @@ from climasift.llm.arrays import bounds_of, changes, chunks, lists, sliding
 from climasift.llm.html_blocks import FURNITURE, UNMARKED, read_blocks
 from climasift.llm.suffix_sort import equal_windows
 from climasift.llm.tables import stored_lookup
+from climasift.llm.units import split_words
 
 _BLOCKS = "array<struct<text: string, markup: string, zone: tinyint, container: int>>"
 _BLOCK = pa.struct({"text": pa.string(), "markup": pa.string(), "zone": pa.int8(), "container": pa.int32()})
@@ -33,64 +34,88 @@ _BLOCK = pa.struct({"text": pa.string(), "markup": pa.string(), "zone": pa.int8(
 class HostTemplates:
     """What counts as boilerplate.
 
-    A repeat has at least ``min_tokens`` and is on at least ``min_pages``. Within the body of a page it must
-    be site-wide: on ``site_share`` of the pages and on ``min_site_pages`` at least.
+    A repeat has at least ``min_tokens`` and is on two pages or more. Within the body of a page it must be
+    site-wide: on ``site_share`` of the pages and on ``min_site_pages`` at least. ``use_markup=False`` goes by
+    repetition alone, and then no page has a body.
 
     A host with more than ``shard_pages`` or ``shard_bytes`` is dealt at random into shards of about that size,
-    each with a suffix array of its own. A template shows in every shard; a repeat on just a few pages of a
-    large host may not, and is then left to the markup. ``use_markup=False`` goes by repetition alone.
+    each with a suffix array of its own. The shards compare their sequences outside of bodies, so those are
+    judged against the whole host. What is site-wide shows in every shard and is judged there.
     """
 
     min_tokens: int = 6
-    min_pages: int = 2
     site_share: float = 0.75
     min_site_pages: int = 5
     shard_pages: int = 256
     shard_bytes: int = 16 * 2**20
     use_markup: bool = True
 
-    def main_texts(self, shard: pa.Table) -> pa.Table:
-        """Replaces the ``blocks`` of one shard's pages by their main text."""
-        per_page = shard["blocks"].combine_chunks()
-        blocks = per_page.flatten()
-        pages = np.repeat(np.arange(len(shard)), per_page.value_lengths().to_numpy())
-        sizes = pc.utf8_length(blocks.field("text")).to_numpy()
-        support = self._support(blocks, pages, len(shard))
-        repeated = support >= self.min_pages
-        site_wide = support >= max(self.min_site_pages, math.ceil(self.site_share * len(shard)))
-
-        kept = ~repeated
-        if self.use_markup:
-            body, allowed = _bodies(blocks, pages, sizes * ~site_wide / np.sqrt(support))
-            # A body that is mostly site-wide is an article with many copies, not a template.
-            copied = np.bincount(pages, body * sizes * (site_wide - 0.5))[pages] > 0
-            kept = np.where(body, copied | ~site_wide, kept & allowed)
-
-        texts = lists(blocks.field("text").filter(kept), np.bincount(pages[kept], minlength=len(shard)))
-        removed = {
-            name: np.bincount(pages, sizes * (reason & ~kept), len(shard)).astype(np.int64)
-            for name, reason in (("n_repeated_chars", repeated), ("n_marked_chars", ~repeated))
-        }
-        columns = {"page_id": shard["page_id"], "url": shard["url"], "text": pc.binary_join(texts, " ")}
-        return pa.table(columns | removed)
-
-    def _support(self, blocks: pa.StructArray, pages: np.ndarray, page_count: int) -> np.ndarray:
-        """For each block, the greatest number of pages such that repeats on so many cover most of its words."""
-        fields = pa.concat_arrays([blocks.field("markup"), blocks.field("text")])
-        pieces = pc.ascii_split_whitespace(fields.take(np.arange(len(fields)).reshape(2, -1).T.ravel()))
-        lengths = pieces.value_lengths().to_numpy()
-        tokens = pieces.flatten().dictionary_encode().indices.to_numpy()
-        token_pieces = np.repeat(np.arange(len(pieces)), lengths)
-        token_pages = pages[token_pieces // 2]
-
-        starts, repeats = equal_windows(tokens, bounds_of(np.bincount(token_pages)), self.min_tokens)
-        sightings = np.sort(repeats * page_count + token_pages[starts])
-        support = np.ones(len(tokens), np.int64)
-        support[starts] = np.bincount(sightings[changes(sightings)] // page_count)[repeats]
-        support = sliding(np.maximum, support[::-1], self.min_tokens)[::-1]
-
-        ordered = np.sort(token_pieces * (page_count + 1) + support) % (page_count + 1)
-        return ordered[(bounds_of(lengths)[:-1] + (lengths - 1) // 2)[1::2]]
+
+class _Shard:
+    """Pages of one host, and what their suffix array says about each sequence of ``min_tokens``."""
+
+    def __init__(self, table: pa.Table, templates: HostTemplates) -> None:
+        self.table, self.templates = table, templates
+        per_page = table["blocks"].combine_chunks()
+        self.blocks = per_page.flatten()
+        self.pages = np.repeat(np.arange(len(table)), per_page.value_lengths().to_numpy())
+        self.sizes = pc.utf8_length(self.blocks.field("text")).to_numpy()
+
+        # The stream has two pieces for each block: its tags, then its words.
+        fields = pa.concat_arrays([self.blocks.field("markup"), self.blocks.field("text")])
+        self.stream = split_words(fields.take(np.arange(len(fields)).reshape(2, -1).T.ravel()).cast(pa.binary()))
+        self.token_blocks = np.repeat(np.arange(len(self.blocks)), np.diff(self.stream.rows[::2]))
+        token_pages = self.pages[self.token_blocks]
+        page_bounds = bounds_of(np.bincount(token_pages))
+        self.starts, self.sequences = equal_windows(self.stream.numbers(), page_bounds, templates.min_tokens)
+        sightings = np.sort(self.sequences * len(table) + token_pages[self.starts])
+        self.page_counts = np.bincount(sightings[changes(sightings)] // len(table))
+
+        support = self._support(self.page_counts)
+        self.site_wide = support >= max(templates.min_site_pages, math.ceil(templates.site_share * len(table)))
+        self.body, self.allowed = np.zeros(len(self.blocks), bool), np.ones(len(self.blocks), bool)
+        if templates.use_markup:
+            self.body, self.allowed = _bodies(self.blocks, self.pages, self.sizes * ~self.site_wide / np.sqrt(support))
+
+    def outer_sequences(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and hashes of the distinct sequences that touch a block outside a body."""
+        touches = sliding(np.maximum, ~self.body[self.token_blocks], self.templates.min_tokens)
+        touching = np.flatnonzero(touches[self.starts])
+        distinct = touching[changes(self.sequences[touching])]
+        hashes = self.stream.gram_hashes(self.templates.min_tokens)[self.starts[distinct]]
+        return self.sequences[distinct], hashes.view(np.int64)
+
+    def sightings(self) -> pa.Table:
+        """What this shard tells the others of its host: on how many of its pages each outer sequence is."""
+        sequences, hashes = self.outer_sequences()
+        place = {name: pa.repeat(self.table[name][0], len(hashes)) for name in ("host", "shard")}
+        return pa.table(place | {"sequence": hashes, "pages": self.page_counts[sequences]})
+
+    def main_texts(self, unique_in_host: np.ndarray) -> pa.Table:
+        """The pages' main texts, given which of the outer sequences the whole host has on only one page."""
+        page_counts = self.page_counts.copy()
+        if self.table["shards"][0].is_valid:
+            sequences, hashes = self.outer_sequences()
+            page_counts[sequences] += ~np.isin(hashes, unique_in_host)
+        repeated, pages, count = self._support(page_counts) > 1, self.pages, len(self.table)
+        # A body that is mostly site-wide is an article with many copies, not a template.
+        copied = np.bincount(pages, self.body * self.sizes * (self.site_wide - 0.5))[pages] > 0
+        kept = np.where(self.body, copied | ~self.site_wide, ~repeated & self.allowed)
+
+        texts = lists(self.blocks.field("text").filter(kept), np.bincount(pages[kept], minlength=count))
+        columns = {"page_id": self.table["page_id"], "url": self.table["url"], "text": pc.binary_join(texts, " ")}
+        for name, reason in (("n_repeated_chars", repeated), ("n_marked_chars", ~repeated)):
+            columns[name] = np.bincount(pages, self.sizes * (reason & ~kept), count).astype(np.int64)
+        return pa.table(columns)
+
+    def _support(self, page_counts: np.ndarray) -> np.ndarray:
+        """For each block, the greatest number of pages such that sequences on so many cover most of its words."""
+        support = np.ones(len(self.stream), np.int64)
+        support[self.starts] = page_counts[self.sequences]
+        support = sliding(np.maximum, support[::-1], self.templates.min_tokens)[::-1]
+        lengths = np.diff(self.stream.rows)
+        ordered = np.sort(np.repeat(np.arange(len(lengths)), lengths) << 32 | support)
+        return ordered[(self.stream.rows[:-1] + (lengths - 1) // 2)[1::2]] & 0xFFFFFFFF
 
 
 def _bodies(blocks: pa.StructArray, pages: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,8 +153,19 @@ def extract_main_text(pages: DataFrame, templates: HostTemplates | None = None)
     read = pages.mapInArrow(_read_pages, f"page_id long, url string, host string, blocks {_BLOCKS}")
     read = stored_lookup(hosts.where("shards > 1"), "host", "pages").join(read, {"shards": "shards"}, "left")
     dealt = with_columns(read, {"shard": "pmod(xxhash64(page_id, url), coalesce(shards, 1))"})
+    by_shard = dealt.groupBy("host", "shard")
+
+    def report(shard: pa.Table) -> pa.Table:
+        return _Shard(shard, templates).sightings() if shard["shards"][0].is_valid else pa.table({})
+
+    def extract(shard: pa.Table, unique: pa.Table) -> pa.Table:
+        return _Shard(shard, templates).main_texts(unique["sequence"].to_numpy())
+
+    # Only sequences on a single page are answered, so a template on all pages of a huge host is no hot key.
+    sightings = by_shard.applyInArrow(report, "host string, shard long, sequence long, pages long")
+    totals = aggregate(sightings, ["host", "sequence"], {"pages": "sum(pages)", "shard": "min(shard)"})
     schema = "page_id long, url string, text string, n_repeated_chars long, n_marked_chars long"
-    texts = dealt.groupBy("host", "shard").applyInArrow(lambda shard: templates.main_texts(shard), schema)
+    texts = by_shard.cogroup(totals.where("pages = 1").groupBy("host", "shard")).applyInArrow(extract, schema)
     return texts.selectExpr(*texts.columns[:3], "bigint(length(text)) AS n_chars", *texts.columns[3:])
 
 

@@ -41,6 +41,11 @@ class Units:
         ranges = zip(self.bounds[starts].tolist(), self.bounds[ends].tolist(), strict=True)
         return pa.array([data[start:end] for start, end in ranges], pa.binary())
 
+    def numbers(self) -> np.ndarray:
+        """For each unit, a small number that exactly the equal ones share."""
+        buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).dictionary_encode().indices.to_numpy()
+
     def gram_hashes(self, gram: int) -> np.ndarray:
         """At each position, a polynomial hash of the next ``gram`` units; zero if fewer are left."""
         sums, shifts = self._prefix_sums

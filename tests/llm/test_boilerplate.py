@@ -65,6 +65,16 @@ def test_repetition_finds_a_template_that_no_markup_names(spark, settings):
     assert extract(spark, rows, **settings) == [" ".join(story) for story in stories]
 
 
+@pytest.mark.parametrize("use_markup", [True, False])
+def test_a_notice_on_just_two_pages_is_found_across_the_shards_of_a_host(spark, use_markup):
+    def page(number):
+        return f"<div><p>{paragraph(number)}</div><p>{paragraph(200 + number, 8)}<hr>{paragraph(100 + number // 2, 8)}"
+
+    rows = [(i, "http://a.example/", page(i)) for i in range(40)]
+    expected = [f"{paragraph(i)} {paragraph(200 + i, 8)}" for i in range(40)]
+    assert extract(spark, rows, shard_pages=4, use_markup=use_markup) == expected
+
+
 def test_repeats_count_only_across_pages_of_one_host(spark):
     rows = [(i, f"http://{i}.example/", f"<p>{paragraph(1)}" * 2) for i in range(3)]
     assert extract(spark, rows, use_markup=False) == [f"{paragraph(1)} {paragraph(1)}"] * 3
