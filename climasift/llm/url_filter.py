@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from climasift.frames import aggregate, select, with_columns, with_columns_once
-from climasift.functions.sql import literal
+from climasift.frames import aggregate, aggregate_row, select, with_columns, with_columns_once
+from climasift.functions.sql import array, literal
 from climasift.llm import urls
 from climasift.llm.components import connected_components
 from climasift.llm.tables import stored, stored_lookup
@@ -67,9 +67,10 @@ def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     Rules are joined on the host's suffixes, so a list of millions costs no more per URL than a short one.
     """
     located = with_columns(rows, {"host": urls.host("url"), "path": urls.path("url")})
-    suffixes = "transform(sequence(1, size(split(host, '[.]'))), labels -> substring_index(host, '.', -labels))"
+    depth = aggregate_row(rules, {"labels": "coalesce(max(size(split(host, '[.]'))), 1)"}).labels
+    suffixes = array(f"substring_index(host, '.', {-labels})" for labels in range(1, depth + 1))
     fitting = (
-        located.selectExpr("host", "path", f"explode({suffixes}) AS domain")
+        located.selectExpr("host", "path", f"explode(array_distinct({suffixes})) AS domain")
         .join(rules.selectExpr("verdict", "lower(host) AS domain", "coalesce(path, '') AS prefix"), "domain")
         .where("startswith(path, prefix)")
     )
