@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from climasift.frames import select
 from climasift.operators.lookup import Lookup
 from climasift.session import default_settings
 from climasift.sources.tables import table_path
-from climasift.storage import materialize
+from climasift.storage import scratch_folder, scratch_scope
 
 # A word is a run of anything but ASCII white space.
 SPACE = r"[\x20\x09-\x0D]"
@@ -30,8 +32,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Computes a result once into the cluster's shared folder, where the loss of an executor cannot harm it."""
-    with default_settings(df.sparkSession, _STORE_SETTINGS):
-        return materialize(df, purpose)
+    return stored_result(df.sparkSession, lambda: df, purpose)
+
+
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """:func:`stored` for the result of several steps. The tables that those store on the way are released."""
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    with scratch_scope(spark), default_settings(spark, _STORE_SETTINGS):
+        result = compute()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
 
 
 def stored_lookup(table: DataFrame, key: str, weight: str) -> Lookup:

@@ -7,6 +7,8 @@ an empty table. What nulls, ties and repeated rows lead to is stated with each s
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from climasift.frames import map_columns
@@ -16,7 +18,7 @@ from climasift.llm.quality import drop_low_quality
 from climasift.llm.queries import WEIGHT_CYCLE, quality_model
 from climasift.llm.simhash import drop_near_duplicates
 from climasift.llm.substring_dedup import without_repeated_windows
-from climasift.llm.tables import read_table, stored
+from climasift.llm.tables import read_table, stored_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies the stages to the folder's documents. Each result is written as Parquet and read again."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
+        docs = stored_result(spark, partial(stage, spark, docs, data_dir), name)
     return docs
 
 
