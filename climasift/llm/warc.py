@@ -90,6 +90,12 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
 
+def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every ``*.warc.gz`` file at any depth of a folder that has no manifest."""
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    return reader.load(folder).selectExpr("_metadata.file_path AS path")
+
+
 def read_warc(files: DataFrame) -> DataFrame:
     """A row per record of the archives whose URIs are in the column ``path``, whoever wrote them.
 
