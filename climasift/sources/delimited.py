@@ -35,14 +35,25 @@ _COPIES_AT_ONCE = 10_000
 class ParsedFiles:
     """The stored result of one pass over CSV files.
 
-    ``lines`` are the data lines as :meth:`CsvFiles.parse` describes them, without their text. ``files`` adds
-    to each header row ``data_lines``, ``long_lines``, ``junk_lines``, ``is_utf8`` and ``is_whole``, which
-    says that every byte could be read.
+    ``readings`` are the data lines as :meth:`CsvFiles.parse` describes them, without their text and without
+    those that repeat the header. ``files`` adds to each header row ``data_lines``, ``long_lines``,
+    ``junk_lines``, ``header_copies``, ``is_utf8`` and ``is_whole``, which says that every byte could be read.
     """
 
-    lines: DataFrame
+    readings: DataFrame
     files: DataFrame
 
+    @property
+    def lines(self) -> DataFrame:
+        """All data lines: the readings, and one without numbers for each time that a file repeats its header.
+
+        Without line numbers a header cannot be told from its copies, so all are set aside and all but one put back.
+        """
+        repeating = self.files.where("header_copies > 0")
+        runs = with_columns(repeating, {"run": f"explode(sequence(1, header_copies, {_COPIES_AT_ONCE}))"})
+        copies = f"explode(array_repeat(false, int(least(header_copies - run + 1, {_COPIES_AT_ONCE}))))"
+        return self.readings.unionByName(select(runs, ["file_path"], {"is_long": copies}), allowMissingColumns=True)
+
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -147,7 +158,7 @@ class CsvFiles:
         }
         files = checkpoint(with_columns(counted, settled))
         lines = stored.where("has_text AND NOT like_header").drop("has_text", "like_header", "line_bytes", "is_utf8")
-        return ParsedFiles(lines.unionByName(_header_copies(files), allowMissingColumns=True), files)
+        return ParsedFiles(lines, files)
 
     def rows(self, features: Sequence[str], rule: NamingRule = naming.SNAKE) -> DataFrame:
         """``file_path`` and the features of every data line that is not long. An unreadable file is an error."""
@@ -199,16 +210,6 @@ def _parse_fields(lines: DataFrame, features: Sequence[str], keep: Sequence[str]
     return select(parsed, keep, number | verdicts)
 
 
-def _header_copies(files: DataFrame) -> DataFrame:
-    """A data line without numbers for each time that a file repeats its header.
-
-    Without line numbers a header cannot be told from its copies, so all are set aside and all but one put back.
-    """
-    runs = files.where("header_copies > 0").selectExpr("*", f"explode(sequence(1, header_copies, {_COPIES_AT_ONCE})) n")
-    copies = f"explode(array_repeat(false, int(least(header_copies - n + 1, {_COPIES_AT_ONCE}))))"
-    return select(runs, ["file_path"], {"is_long": copies})
-
-
 def scan_csv_dir(
     spark: SparkSession, path: str, features: Sequence[str], recursive: bool = True, rule: NamingRule = naming.SNAKE
 ) -> DataFrame:
@@ -258,4 +259,4 @@ def scan_csv_tolerant(
     )
     classified = with_columns(parsed.files, {"status": status})
     report = select(classified, ["file_path", "status", "data_lines"], {"kept_lines": f"IF({_IS_LOADED}, complete, 0)"})
-    return TolerantLoad(select(parsed.lines, ["file_path", *features]), report)
+    return TolerantLoad(select(parsed.readings, ["file_path", *features]), report)
