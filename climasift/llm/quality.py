@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from climasift.llm.tables import unused_name
 
 MAX_TRAINING_ROWS = 50_000
 
+# Distinct words are counted stretch by stretch, or long texts would seem repetitive for their length alone.
+_STRETCH_WORDS = 100
 _KINDS = ("lower", "upper", "digit", "space", "punctuation", "symbol")
 STATISTICS = (
     *(f"{kind}_share" for kind in _KINDS),
@@ -23,7 +26,6 @@ STATISTICS = (
     "line_length",
     "top_word_share",
     "distinct_word_share",
-    "vocabulary_growth",
     "distinct_trigram_share",
     "distinct_line_share",
     "sentence_line_share",
@@ -92,8 +94,7 @@ def _measure(text: bytes, kinds: np.ndarray) -> list[float]:
         len(points) / n_words,
         len(words) / n_lines,
         (max(counts.values(), default=1) - 1) / n_words,
-        len(counts) / n_words,
-        math.log1p(len(counts)) / math.log1p(n_words),
+        sum(len(set(stretch)) for stretch in batched(words, _STRETCH_WORDS)) / n_words,
         (len(set(zip(words, words[1:], words[2:], strict=False))) + 2) / max(len(words), 2),
         len(set(lines)) / n_lines,
         sum(line.endswith((b".", b"?", b'"')) for line in lines) / n_lines,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 _BINS = 64
 _LEARNING_RATE = 0.3
 _MIN_LEAF_ROWS = 3
+_REFITS = 4
+_LEAST_NOISE = 0.02
+_RULES_PER_WEIGHT = 5
 _ROWS_AT_ONCE = 4096
 
 
@@ -61,24 +65,34 @@ def fit_rule_ensemble(
     labels: np.ndarray,
     trees: int = 60,
     depth: int = 3,
-    sparsity: float = 0.03,
+    sparsity: float = 1.3,
     seed: int = 42,
 ) -> RuleEnsemble:
     """Grows boosted trees, takes the path to every node as a rule, and weighs the rules by lasso logistic regression.
 
-    The penalty on each weight is ``sparsity`` times the root of the number of rows. Without examples of both
+    The penalty on each weight is ``sparsity`` times the length of the residuals, found in a few refits as in the
+    scaled lasso (Sun and Zhang, 2012). So noisy labels give fewer rules, not more. Without examples of both
     labels there are no rules, only the smoothed share of label 1.
     """
     prior = math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     if len(np.unique(labels)) < 2:
         return RuleEnsemble(prior, {})
     paths = _boosted_paths(statistics, labels, prior, trees, depth, seed)
-    # Of rules that pick the same rows, the shortest stands for all.
-    by_rows = {np.packbits(_holds(rule, statistics)).tobytes(): rule for rule in sorted(paths, key=len, reverse=True)}
-    rules = sorted(by_rows.values(), key=len)
-    design = np.array([np.ones(len(labels), bool), *(_holds(rule, statistics) for rule in rules)]).T
-    intercept, *weights = lasso_logistic(design, labels, sparsity * math.sqrt(len(labels))).tolist()
-    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights, strict=True) if weight})
+    # The lasso cannot tell apart rules that pick the same rows. A few of them, on different statistics, share
+    # one weight, so that no single lucky threshold decides about unseen texts.
+    alike: dict[bytes, dict[frozenset[str], Rule]] = defaultdict(dict)
+    for rule in sorted(paths, key=len):
+        used = frozenset(condition.statistic for condition in rule)
+        alike[np.packbits(_holds(rule, statistics)).tobytes()].setdefault(used, rule)
+    groups = [list(rules.values())[:_RULES_PER_WEIGHT] for rules in alike.values()]
+    design = np.array([np.ones(len(labels), bool), *(_holds(rules[0], statistics) for rules in groups)]).T
+    fitted = np.append(prior, np.zeros(len(groups)))
+    for _ in range(_REFITS):
+        noise = max(np.std(labels - _logistic(_log_odds(design, fitted))), _LEAST_NOISE)
+        fitted = lasso_logistic(design, labels, sparsity * noise * math.sqrt(len(labels)), fitted)
+    intercept, *weights = fitted.tolist()
+    chosen = ((rules, weight) for rules, weight in zip(groups, weights, strict=True) if weight)
+    return RuleEnsemble(intercept, {rule: weight / len(rules) for rules, weight in chosen for rule in rules})
 
 
 def _holds(rule: Rule, statistics: Column | dict[str, np.ndarray]) -> Column | np.ndarray:
@@ -89,6 +103,10 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+def _log_odds(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return sum((weights[rule] * design[:, rule] for rule in np.flatnonzero(weights)), np.zeros(len(design)))
+
+
 def _boosted_paths(
     statistics: dict[str, np.ndarray], labels: np.ndarray, prior: float, trees: int, depth: int, seed: int
 ) -> Iterator[Rule]:
@@ -133,7 +151,9 @@ def _best_split(
     return best
 
 
-def lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float, max_steps: int = 30) -> np.ndarray:
+def lasso_logistic(
+    design: np.ndarray, labels: np.ndarray, penalty: float, start: np.ndarray | None = None, max_steps: int = 30
+) -> np.ndarray:
     """Minimizes the summed log loss plus ``penalty`` times the sizes of all weights but the first, the intercept's.
 
     Each step solves a quadratic model of the loss by coordinate descent, and is halved until it is an improvement.
@@ -142,10 +162,10 @@ def lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float, max_s
     blocks = [slice(first, first + _ROWS_AT_ONCE) for first in range(0, len(design), _ROWS_AT_ONCE)]
 
     def objective(weights: np.ndarray) -> float:
-        log_odds = np.concatenate([design[rows] @ weights for rows in blocks])
+        log_odds = _log_odds(design, weights)
         return (np.logaddexp(0, log_odds) - labels * log_odds).sum() + penalties @ np.abs(weights)
 
-    weights = np.zeros(len(penalties))
+    weights = np.zeros(len(penalties)) if start is None else start
     loss = objective(weights)
     for _ in range(max_steps):
         slope, curvature = np.zeros(len(weights)), 1e-6 * np.eye(len(weights))

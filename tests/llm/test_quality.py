@@ -38,6 +38,15 @@ def test_a_conjunction_is_learned_and_compiled_into_built_in_expressions(spark):
     assert np.mean([label == (score >= 0.5) for label, score in scored.collect()]) > 0.98
 
 
+def test_noise_in_the_labels_is_not_learned():
+    x, other, chance = np.random.default_rng(0).random((3, 2000))
+    model = fit_rule_ensemble({"x": x, "other": other}, ((x > 0.2) ^ (chance < 0.15)).astype(int))
+    strong = [rule for rule, weight in model.weights.items() if abs(weight) > 0.5]
+    assert strong
+    assert all(any(c.statistic == "x" and abs(c.threshold - 0.2) < 0.02 for c in rule) for rule in strong)
+    assert len(model.weights) < 25
+
+
 def test_held_out_accuracy_on_realistic_documents(spark, data_dir):
     judged = queries.quality_scores(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
     by_label = judged.where("held_out").groupBy("quality")
