@@ -39,6 +39,11 @@ class SnapshotTable:
         """Whether anything has been committed."""
         return self._version >= 0
 
+    @property
+    def version(self) -> int:
+        """The number of the last change, from 0; -1 before the first."""
+        return self._version
+
     @property
     def parts(self) -> set[str]:
         """The names of the partitions that hold rows."""
