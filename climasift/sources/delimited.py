@@ -150,7 +150,8 @@ class CsvFiles:
             "is_utf8": "every(is_utf8)" if on_storage else "true",
             **(measures or {}),
         }
-        counted = self.headers.table.join(aggregate(stored, ["file_path"], counts), "file_path", "left")
+        findings = aggregate(stored, ["file_path"], counts)
+        counted = self.headers.table.drop(*counts).join(findings, "file_path", "left")
         settled = {
             "data_lines": "greatest(data_lines, 0)",
             "is_utf8": "is_utf8 IS NOT FALSE",
