@@ -56,7 +56,7 @@ def _take_batch(spark: SparkSession, landing: str, output: str, rules: ClipRules
     moments = Journal(spark, f"{output}/_moments")
     last, earlier = moments.latest() or (-1, {})
     number = last + 1
-    taken = runner.read_appended(spark, f"{output}/_taken", "file_path string, number int").where(f"number < {number}")
+    taken = _taken_files(spark, output, range(number))
     new = TextFolder(spark, landing, CSV_ENDING, recursive=False).files().join(taken, "file_path", "left_anti")
     paths = [row.file_path for row in new.orderBy("file_path").take(files_per_batch)]
     if not paths:
@@ -67,14 +67,31 @@ def _take_batch(spark: SparkSession, landing: str, output: str, rules: ClipRules
         cleaned = clip.load_files(files, runner.batch_folder(f"{output}/file_report", number), rules)
         clip.write_features(cleaned, runner.batch_folder(f"{output}/cleaned", number), ["file_path"], rules)
         of_batch = statistics.feature_stats(cleaned, rules.features)
-    listed = local_frame(spark, [(path, number) for path in paths], taken.schema.toDDL())
-    write_parquet(listed.coalesce(1), runner.batch_folder(f"{output}/_taken", number))
+    listed = local_frame(spark, zip(paths), "file_path string").coalesce(1)
+    covered = _taken_files(spark, output, range(_first_covered(number), number))
+    write_parquet(listed.union(covered), runner.batch_folder(f"{output}/_taken", number))
     stats = statistics.merge_stats({name: FeatureStats(**fields) for name, fields in earlier.items()}, of_batch)
     write_stats_json(spark, statistics.with_unit_std(stats), f"{output}/{clip.STATS_FILE}")
     moments.write(number, {name: asdict(column) for name, column in stats.items()})
     return True
 
 
+def _first_covered(batch: int) -> int:
+    """A batch's list of files also covers the batches from this one on, as in a Fenwick tree.
+
+    The history of a job that has run for years is thus read from some twenty folders.
+    """
+    return batch & (batch + 1)
+
+
+def _taken_files(spark: SparkSession, output: str, batches: range) -> DataFrame:
+    folders, batch = [], batches.stop - 1
+    while batch >= batches.start:
+        folders.append(runner.batch_folder(f"{output}/_taken", batch))
+        batch = _first_covered(batch) - 1
+    return spark.read.schema("file_path string").parquet(*folders)
+
+
 def read_stats(spark: SparkSession, output: str) -> Stats:
     """The statistics of everything that :func:`ingest_csv` has cleaned so far."""
     path = f"{output}/{clip.STATS_FILE}"
