@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from climasift.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from climasift.llm.tables import unused_name
+from climasift.operators.sampling import sample_n
 
 MAX_TRAINING_ROWS = 50_000
 
@@ -50,7 +51,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_rows: int =
     included, are ignored, and a document with both labels counts as bad.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    drawn = known.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    drawn = sample_n(known.join(documents.select("doc_id"), "doc_id", "left_semi"), max_rows, "doc_id")
     examples = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     measured = examples.select("doc_id", "label", text_statistics(F.col("text")).alias("statistics"))
     # The second limit holds even if ids are repeated, and the order makes the fit independent of partitioning.
