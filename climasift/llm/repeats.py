@@ -53,6 +53,10 @@ class RepeatSearch(ABC):
     def split(self, texts: pa.Array) -> Units:
         """Cuts binary texts into units."""
 
+    @abstractmethod
+    def pieces(self, text: bytes, size: int) -> dict[int, bytes]:
+        """One long text as overlapping pieces of about ``size`` bytes, by first unit. Each window is in exactly one."""
+
     @abstractmethod
     def sketch(self, corpus_bytes: int) -> CountMin:
         """A sketch that suits the number of keys in a corpus of this size."""
@@ -120,13 +124,12 @@ def _suspect_passages(search: RepeatSearch, documents: DataFrame) -> DataFrame:
     blocks = with_columns(texts, {"block": f"int(pmod(xxhash64(doc_key, text_key), {block_count}))"})
 
     def count(block: pa.Table) -> pa.Table:
-        parts = chunks(block.to_batches(), "content", _CHUNK_BYTES)
-        keys = [search.counted_keys(search.split(part["content"])) for part in parts]
+        keys = [search.counted_keys(search.split(part["content"])) for part in _parts(search, block)]
         return sketch.part(block["block"][0].as_py(), np.concatenate(keys))
 
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
         repeated, passages = sketch.read_answers(answers), []
-        for part in chunks(block.to_batches(), "content", _CHUNK_BYTES):
+        for part in _parts(search, block):
             units = search.split(part["content"])
             suspect = sketch.contains(repeated, search.window_keys(units)) & units.window_starts(search.length)
             passages.append(search.passages(part, units, suspect, search.gram))
@@ -136,6 +139,16 @@ def _suspect_passages(search: RepeatSearch, documents: DataFrame) -> DataFrame:
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, _PASSAGES)
 
 
+def _parts(search: RepeatSearch, block: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A block in small parts. A long text comes in pieces, as work arrays are many times the size of their part."""
+    for part in chunks(block.to_batches(), "content", _CHUNK_BYTES):
+        if len(part) > 1:
+            yield part
+            continue
+        for start, piece in search.pieces(part["content"][0].as_py(), _CHUNK_BYTES).items():
+            yield pa.record_batch({name: part[name] for name in DOCUMENT_KEY} | {"start": [start], "content": [piece]})
+
+
 def _small_buckets(search: RepeatSearch, passages: DataFrame) -> Iterator[DataFrame]:
     """The passages in buckets of bounded size. Crowded ones lose their copies and are cut by ever longer grams."""
     gram = search.gram

@@ -29,6 +29,11 @@ class EarlierWindows(RepeatSearch):
     def split(self, texts: pa.Array) -> Units:
         return split_words(texts)
 
+    def pieces(self, text: bytes, size: int) -> dict[int, bytes]:
+        words, step = text.split(), size // _TYPICAL_WORD_BYTES
+        starts = range(0, max(len(words) - self.length + 1, 1), step)
+        return {start: b" ".join(words[start : start + step + self.length - 1]) for start in starts}
+
     def sketch(self, corpus_bytes: int) -> CountMin:
         return CountMin.for_keys(corpus_bytes / _TYPICAL_WORD_BYTES)
 

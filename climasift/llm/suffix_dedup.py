@@ -32,6 +32,10 @@ class RepeatedStrings(RepeatSearch):
     def split(self, texts: pa.Array) -> Units:
         return split_bytes(texts)
 
+    def pieces(self, text: bytes, size: int) -> dict[int, bytes]:
+        starts = range(0, max(len(text) - self.length + 1, 1), size)
+        return {start: text[start : start + size + self.length - 1] for start in starts}
+
     def sketch(self, corpus_bytes: int) -> CountMin:
         return CountMin.for_keys(2 * corpus_bytes / (self.length - self.gram + 2))
 

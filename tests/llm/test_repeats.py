@@ -33,7 +33,9 @@ def patchwork():
         return [prose(seed, rng.randrange(30)), " ".join(rng.choice(shared)[start : start + rng.randrange(10, 60)])]
 
     texts = ["\n".join(pieces(10 + i) + pieces(200 + i)) if i % 3 else prose(5, 80) for i in range(90)]
-    return list(enumerate(texts))
+    # Long texts are worked on in pieces, whose seams these two have in different places.
+    long_text = prose(6, 25_000)
+    return list(enumerate([*texts, long_text, long_text[5000:].replace(" zu ", " za ")]))
 
 
 def kept_words(rows, length):
