@@ -118,14 +118,19 @@ def clean_zfilter(df: DataFrame, rules: ZFilterRules = ZFILTER) -> ZFilterResult
 
 
 def write_outputs(
-    result: ZFilterResult, output: str, source: str, order: Sequence[str] = (), keep: Sequence[str] = ()
+    result: ZFilterResult,
+    output: str,
+    source: str,
+    order: Sequence[str] = (),
+    keep: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> None:
     """Writes a CSV output of 32-bit z-scores per source under ``<output>/zscores``, and ``<output>/_stats``.
 
-    The ``keep`` columns are written too. For ``order`` see ``sources.sinks.write_csv_by_source``.
+    The ``keep`` columns are written too. For ``order`` and ``sizes`` see ``sources.sinks.write_csv_by_source``.
     """
     rows = columns.cast_float32(result.rows, result.rules.features)
-    write_csv_by_source(rows, f"{output}/{ZSCORES_FOLDER}", source, order, [*keep, *result.rules.features])
+    write_csv_by_source(rows, f"{output}/{ZSCORES_FOLDER}", source, order, [*keep, *result.rules.features], sizes)
     write_stats_csv(rows.sparkSession, result.stats, output)
 
 
@@ -151,7 +156,7 @@ def run_zfilter_job(
     # The values of a long line may have slipped a column, so it counts as having none.
     values = {name: f"IF(is_long, NULL, {quote(name)})" for name in rules.features}
     result = clean_zfilter(select(parsed.lines, ["file_path", *order], values), rules)
-    write_outputs(result, output, "file_path", order)
+    write_outputs(result, output, "file_path", order, sizes=parsed.files.select("file_path", "data_lines"))
 
     lost = result.rejection_counts().collect()[0]
     report = {"csv_files": files.headers.keys, "files_with_other_delimiter": others, **lost.asDict()}

@@ -43,7 +43,12 @@ def write_parquet(df: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_FILE) -
 
 
 def write_csv_by_source(
-    df: DataFrame, path: str, source: str, order: Sequence[str] = (), columns: Sequence[str] | None = None
+    df: DataFrame,
+    path: str,
+    source: str,
+    order: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+    sizes: DataFrame | None = None,
 ) -> None:
     """Writes the ``columns``, by default all others, as one CSV output per source: a folder of parts with a header.
 
@@ -51,6 +56,8 @@ def write_csv_by_source(
     apart at any depth. ``<path>/_sources`` says which is which. Rows that were read from files already lie
     together and are written where they are. With an ``order`` they are sorted into ranges first: the parts
     of a source then follow that order and stay few, yet a huge source is split across tasks.
+
+    A caller that knows the sources and about how many rows each has saves a pass by giving these ``sizes``.
     """
     stem = f"regexp_replace(right({quote(source)}, {_STEM_CHARS}), '[^A-Za-z0-9._-]', '_')"
     output = {_OUTPUT: f"coalesce({stem} || '-' || md5({quote(source)}), 'unnamed')"}
@@ -60,7 +67,7 @@ def write_csv_by_source(
         keys = [_OUTPUT, *map(quote, order)]
         rows = rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
     _csv_writer(select(rows, [*(columns or df.drop(source).columns), _OUTPUT])).partitionBy(_OUTPUT).csv(path)
-    counts = aggregate(df, [source], {"_rows": "count(*)"})
+    counts = aggregate(df, [source], {"_rows": "count(*)"}) if sizes is None else sizes.toDF(source, "_rows")
     write_parquet(select(counts, [], {**output, "source": quote(source), "rows": "_rows"}), f"{path}/{_SOURCES}")
 
 
