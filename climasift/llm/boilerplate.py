@@ -141,7 +141,8 @@ def extract_main_text(pages: DataFrame, templates: HostTemplates | None = None)
 
     ``n_repeated_chars`` tells how much was removed as repeated, and ``n_marked_chars`` how much more by markup.
     Null HTML gives an empty text. URLs without a host count as one host. Repeated rows are copies of a page,
-    and each keeps its article. Other columns are ignored.
+    and each keeps its article. Pages of any length are read whole, an empty table gives no rows, and other
+    columns are ignored.
     """
     templates = templates or HostTemplates()
     pages = select(pages, [], {"page_id": "bigint(page_id)", "url": "string(url)", "html": "binary(html)"})

@@ -91,7 +91,8 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch |
     """Per input row: ``doc_id``, ``contaminated``, the leaked ``item_ids`` and the least ``edit_distance``.
 
     Null and empty texts, of documents or items, match nothing. Repeated rows all come back with one result.
-    An item with a null id contaminates like any other but is not listed. Other columns are ignored.
+    An item with a null id contaminates like any other but is not listed. Texts of any length are searched
+    whole, an empty benchmark flags nothing, an empty table gives no rows, and other columns are ignored.
     """
     measures = {"item_ids": "sort_array(collect_set(item_id))", "edit_distance": "min(edit_distance)"}
     leaks = aggregate(find_matches(search or LeakSearch(), documents, benchmark), DOCUMENT_KEY, measures)

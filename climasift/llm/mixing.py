@@ -26,7 +26,8 @@ def plan_mix(
 
     Returns per input row ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and the document's
     key. A null text has size zero, and a null source is a source. A source without a positive weight is left
-    out of the mix. Repeated rows count as often as they occur, and other columns are ignored.
+    out of the mix. Repeated rows count as often as they occur, texts of any length count whole, an empty table
+    gives no rows, and other columns are ignored.
     """
     size = f"bigint(coalesce(regexp_count(text, {literal(WORD)}), 0))"
     sized = stored(keyed(documents, {"doc_id": "doc_id", "source": "string(source)", "size": size}), "sizes")

@@ -62,7 +62,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_rows: int =
 def score_quality(documents: DataFrame, model: RuleEnsemble, column: str = "score") -> DataFrame:
     """Adds or replaces a column with the probability, never null, that the row's text is good.
 
-    Nothing but the text counts, so copies get equal scores.
+    Nothing but the text counts, all of it at any length, so copies get equal scores. A null text is scored
+    as an empty one, and an empty table gives no rows.
     """
     # The generator keeps Catalyst from copying the statistics into every condition of every rule.
     measured = documents.withColumn(column, F.explode(F.array(text_statistics(F.col("text")))))

@@ -53,6 +53,7 @@ def near_duplicate_groups(
 
     Fingerprints are linked if at most ``max_distance`` bits differ. Null and empty texts have fingerprint
     zero and are linked like any other. Repeated rows all come back, and a null id counts as the largest.
+    Texts of any length count whole, an empty table gives no rows, and other columns are ignored.
     """
     prints = _fingerprints(documents, shingle_words)
     classes = _classes(prints, max_distance).where("copies > 1 OR leader != first")

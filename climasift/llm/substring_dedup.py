@@ -63,7 +63,8 @@ def remove_repeated_windows(documents: DataFrame, search: EarlierWindows | None
     the input, and repeats within one document stay. White space between kept words is not changed.
 
     A null text stays null and has no words. Rows equal in id and text are one document and get one
-    result. Other rows that share an id take a fixed order, and a null id counts as the largest.
+    result. Other rows that share an id take a fixed order, and a null id counts as the largest. Texts
+    of any length count whole, and an empty table gives no rows.
     """
     marked = with_facts(documents, removed_spans(search or EarlierWindows(), documents))
     cut = marked.withColumn("text", _cut_column("removed_spans"))

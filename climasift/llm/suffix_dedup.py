@@ -71,6 +71,7 @@ def remove_repeated_strings(documents: DataFrame, search: RepeatedStrings | None
     replace columns of those names. A cut can fall within a character, so ``kept_bytes`` is binary.
 
     A null text is empty. Repeated rows are repeats like any other, and ids, null or not, play no part.
+    Texts of any length count whole, and an empty table gives no rows.
     """
     marked = with_facts(documents, removed_spans(search or RepeatedStrings(), documents))
     kept = F.arrow_udf(_cut_texts, "binary")(F.col("text").cast("binary"), "removed_spans")

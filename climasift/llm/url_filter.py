@@ -33,7 +33,8 @@ def filter_urls(
     address of the group.
 
     A null URL or one without ``://`` has an empty host and path, no aliases, and is allowed. Null HTML has no
-    links. Repeated rows all come back, and other columns are ignored.
+    links, and HTML of any length is searched whole. Repeated rows all come back, an empty table gives no rows,
+    and other columns are ignored.
     """
     listed = stored(_with_targets(pages), "addresses")
     links = listed.selectExpr("address AS one", "explode(targets) AS other")

@@ -54,7 +54,8 @@ def write_warc(
 
     The payload is the ``html`` in UTF-8, empty for null. Of equal payloads of at least ``min_revisit_bytes``,
     the one with the largest ``page_id`` is stored as a response and the others are revisits of it. Repeated
-    rows give equal records, a row without an id is always a response, and other columns are ignored.
+    rows give equal records, a row without an id is always a response, and other columns are ignored. A
+    payload of any length is one record, and an empty table gives no file.
 
     A file gets its name only once it is whole, and a task that is run again replaces its own files. The
     manifest is also stored in the folder, and is there only if everything was written.

@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, data_dir)``, where ``data_dir`` holds the ``labels`` and ``benchmark`` tables.
 All stages but the last return the columns that they were given, extra ones included, and an empty table gives
-an empty table. What nulls, ties and repeated rows lead to is stated with each stage.
+an empty table. Texts of any length count whole. What nulls, ties and repeated rows lead to is stated with each stage.
 """
 
 from __future__ import annotations
