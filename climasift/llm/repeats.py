@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from climasift.frames import aggregate, aggregate_row, with_columns
-from climasift.llm.arrays import changes, chunks, lists, true_runs, whole_groups
+from climasift.llm.arrays import changes, chunks, equal_runs, lists, true_runs, whole_groups
 from climasift.llm.count_min import PART_SCHEMA, CountMin
 from climasift.llm.tables import DOCUMENT_KEY, keyed, stored, stored_lookup
 from climasift.llm.units import Units
@@ -107,7 +107,7 @@ class RepeatSearch(ABC):
 def removed_spans(search: RepeatSearch, documents: DataFrame) -> DataFrame:
     """For each document that loses something, its key and ``removed_spans``: ordered, maximal, half-open."""
     passages = stored(_suspect_passages(search, documents), "passages")
-    buckets = reduce(DataFrame.union, _small_buckets(search, passages))
+    buckets = reduce(DataFrame.union, _small_buckets(search, passages.where("bucket IS NOT NULL")))
     spared = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search.judge, _RANGES)
     # A spared range lies within a suspect one, which ends where it starts and starts again where it ends.
     ranges = passages.select(spared.columns).union(spared.select(*DOCUMENT_KEY, "end", "start"))
@@ -133,7 +133,7 @@ def _suspect_passages(search: RepeatSearch, documents: DataFrame) -> DataFrame:
             units = search.split(part["content"])
             suspect = sketch.contains(repeated, search.window_keys(units)) & units.window_starts(search.length)
             passages.append(search.passages(part, units, suspect, search.gram))
-        return pa.Table.from_batches(passages)
+        return _blank_later_copies(pa.concat_batches(passages))
 
     answers = sketch.repeated(blocks.groupBy("block").applyInArrow(count, PART_SCHEMA))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, _PASSAGES)
@@ -178,6 +178,15 @@ def _recut(search: RepeatSearch, passages: DataFrame, gram: int) -> DataFrame:
     return passages.mapInArrow(cut, _PASSAGES)
 
 
+def document_order(passages: pa.RecordBatch) -> np.ndarray:
+    """Numbers the passages' documents in the order of their keys."""
+    ids, hashes = (passages[name].to_numpy() for name in DOCUMENT_KEY)
+    order = np.lexsort((hashes, ids))
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(changes(ids[order]) | changes(hashes[order]))
+    return numbers
+
+
 def _locate(texts: pa.RecordBatch, units: Units, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     """Turns ranges of a batch's units into ranges of the documents that its texts were cut from."""
     rows = units.row_of(starts)
@@ -193,3 +202,15 @@ def _earliest_copies(passages: DataFrame) -> DataFrame:
     """
     place = "rank() OVER (PARTITION BY bucket, content ORDER BY doc_key, text_key)"
     return with_columns(passages, {"place": place}).where("place <= 2").drop("place")
+
+
+def _blank_later_copies(passages: pa.RecordBatch) -> pa.Table:
+    """:func:`_earliest_copies` within one block. Later copies keep their range, but go to no bucket."""
+    contents, owners = passages["content"].dictionary_encode().indices.to_numpy(), document_order(passages)
+    order = np.lexsort((owners, contents))
+    firsts = np.repeat(*equal_runs(contents[order]))
+    later = np.empty(len(order), bool)
+    later[order] = (np.arange(len(order)) > firsts + 1) & (owners[order] != owners[order[firsts]])
+    rows = pa.array(np.arange(len(order)), mask=later)
+    columns = dict(zip(passages.column_names, passages.columns, strict=True))
+    return pa.table(columns | {name: columns[name].take(rows) for name in ("bucket", "content")})

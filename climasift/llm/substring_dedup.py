@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climasift.llm.arrays import changes
 from climasift.llm.count_min import CountMin
-from climasift.llm.repeats import RepeatSearch, removed_spans
+from climasift.llm.repeats import RepeatSearch, document_order, removed_spans
 from climasift.llm.tables import unused_name, with_facts
 from climasift.llm.units import Units, split_words
 
@@ -48,7 +47,7 @@ class EarlierWindows(RepeatSearch):
         spared = units.window_starts(self.length)
         starts = np.flatnonzero(spared)
         groups = units.contents(starts, starts + self.length).dictionary_encode().indices.to_numpy()
-        owners = _document_order(passages)[units.row_of(starts)]
+        owners = document_order(passages)[units.row_of(starts)]
         first_owners = np.full(len(starts), len(passages))
         np.minimum.at(first_owners, groups, owners)
         spared[starts] = owners == first_owners[groups]
@@ -87,15 +86,6 @@ def _cut_column(spans: str) -> Column:
     return cut(F.col("text").cast("binary"), spans)
 
 
-def _document_order(passages: pa.RecordBatch) -> np.ndarray:
-    """Numbers the passages' documents in the order of their keys."""
-    ids, hashes = passages["doc_key"].to_numpy(), passages["text_key"].to_numpy()
-    order = np.lexsort((hashes, ids))
-    numbers = np.empty(len(order), np.int64)
-    numbers[order] = np.cumsum(changes(ids[order]) | changes(hashes[order]))
-    return numbers
-
-
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows = [_cut(text.as_py(), removed or []) for text, removed in zip(texts, spans.to_pylist(), strict=True)]
     return pa.array(rows, pa.struct({"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64()}))
