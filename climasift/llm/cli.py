@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from climasift.llm import mixing, quality, simhash, warc
 from climasift.llm.boilerplate import extract_main_text
 from climasift.llm.decontamination import LeakSearch, drop_leaks
-from climasift.llm.neighbours import build_graph
+from climasift.llm.neighbours import BEAM, build_graph
+from climasift.llm.recall import estimate_recall
 from climasift.llm.substring_dedup import without_repeated_windows
 from climasift.llm.suffix_dedup import remove_repeated_strings
 from climasift.llm.url_filter import RULE_SCHEMA, filter_urls
@@ -77,8 +78,11 @@ def _mix(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _neighbours(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Find the embeddings with the largest inner product for each query."""
-    return build_graph(spark.read.parquet(args.input), args.k).search(spark.read.parquet(args.queries), args.k)
+    """Find the embeddings with the largest inner product for each query, and print the estimated recall."""
+    embeddings, queries = spark.read.parquet(args.input), spark.read.parquet(args.queries)
+    answers = build_graph(embeddings, args.k).search(queries, args.k, args.beam)
+    print("Estimated recall:", estimate_recall(embeddings, queries, answers, args.k))
+    return answers
 
 
 def build_parser() -> ArgumentParser:
@@ -117,6 +121,7 @@ def build_parser() -> ArgumentParser:
     added = command("neighbours", _neighbours)
     added.add_argument("--queries", required=True, help="Parquet with vec_id and embedding")
     added.add_argument("--k", type=int, default=20, help="neighbours per query")
+    added.add_argument("--beam", type=int, default=BEAM, help="nodes that a query keeps; more give better recall")
     return parser
 
 

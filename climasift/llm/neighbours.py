@@ -21,6 +21,7 @@ from climasift.frames import aggregate, aggregate_row, with_columns
 from climasift.llm.arrays import equal_runs, whole_groups
 from climasift.llm.tables import stored
 
+BEAM = 192
 _PROPOSALS = "owner long, node long, score double"
 _NO_SCORE = "double('-inf')"
 _PROPOSALS_PER_MEMBER = 2
@@ -44,7 +45,7 @@ class VectorFormat:
             packed = (vector.values.to_numpy().astype(self.dtype).tobytes() for vector in vectors)
             return pa.array([vector[:size].ljust(size, b"\0") for vector in packed], pa.binary())
 
-        return _usable(embeddings).select("vec_id", F.arrow_udf(pack, "binary")("embedding").alias("vector"))
+        return usable_vectors(embeddings).select("vec_id", F.arrow_udf(pack, "binary")("embedding").alias("vector"))
 
     def unpack(self, vectors: pa.Array) -> np.ndarray:
         """A row of doubles per packed vector."""
@@ -66,7 +67,7 @@ class NeighbourGraph:
     vectors: VectorFormat
     max_results: int
 
-    def search(self, queries: DataFrame, k: int, beam: int = 192, tolerance: float = 0.02) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam: int = BEAM, tolerance: float = 0.02) -> DataFrame:
         """Each query's ``k`` nearest rows found, other than the one with its own ``vec_id``.
 
         Returns ``query_id``, ``rank``, ``vec_id`` and the inner product as ``score``; ties go to the smaller id.
@@ -117,8 +118,8 @@ def build_graph(
     with the logarithm of the number of nodes. Rows with a null id take no part, nor do vectors that are null,
     zero, or have a null or non-finite component. Repeated rows count once, and other columns are ignored.
     """
-    dimensions = aggregate_row(_usable(embeddings), {"most": "coalesce(max(size(embedding)), 1)"}).most
-    single = dict(_usable(embeddings).dtypes)["embedding"] == "array<float>"
+    dimensions = aggregate_row(usable_vectors(embeddings), {"most": "coalesce(max(size(embedding)), 1)"}).most
+    single = dict(usable_vectors(embeddings).dtypes)["embedding"] == "array<float>"
     vectors = VectorFormat(dimensions, "<f4" if single else "<f8")
     # Ties go to the smaller id, so later copies of a vector are never an answer.
     place = "dense_rank() OVER (PARTITION BY vector ORDER BY vec_id)"
@@ -145,7 +146,8 @@ def build_graph(
     return NeighbourGraph(nodes, edges, neighbourhoods, vectors, max_results)
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
+def usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """The ``vec_id`` and ``embedding`` of the rows that take part in a search."""
     finite = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     return embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(f"vec_id IS NOT NULL AND {finite}")
 

@@ -8,6 +8,7 @@ import pytest
 from climasift.frames import local_frame
 from climasift.llm import queries
 from climasift.llm.neighbours import build_graph
+from climasift.llm.recall import estimate_recall
 from climasift.llm.tables import read_table
 from tests.llm.made_up import with_clashing_columns
 
@@ -54,6 +55,13 @@ def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     assert sorted(found.collect()) == [(0, 1, 2, 2), (0, 2, 3, 2), (0, 3, 4, 1), (0, 4, 1, -1e150)]
 
 
+def test_recall_is_estimated_against_all_rows(spark):
+    rows = table(spark, [(i, [float(min(i, 8)), 1.0]) for i in range(12)] + [(12, None)]).repartition(3)
+    answers = local_frame(spark, [(1, 1, 8), (1, 2, 9), (8, 1, 9), (8, 2, 11)], "query_id long, rank int, vec_id long")
+    assert estimate_recall(rows, rows.where("vec_id IN (1, 8, 12)"), answers, 2) == 0.75
+    assert estimate_recall(rows, rows.where("vec_id = 12"), answers, 2) is None
+
+
 def test_an_empty_graph_answers_nothing(spark):
     graph = build_graph(table(spark, []))
     assert graph.search(table(spark, [(1, [1.0])]), 20).collect() == []
