@@ -116,6 +116,12 @@ def removed_spans(search: RepeatSearch, documents: DataFrame) -> DataFrame:
     return stored(spans.where("size(removed_spans) > 0"), "spans")
 
 
+def kept_ranges(spans: list[dict[str, int]], units: int) -> list[tuple[int, int]]:
+    """The ranges of a text of so many units that lie between its removed spans."""
+    starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), units]
+    return [(start, end) for start, end in zip(starts, ends, strict=True) if start < end]
+
+
 def _suspect_passages(search: RepeatSearch, documents: DataFrame) -> DataFrame:
     """One pass sketches the keys; a second one cuts out the windows whose key is estimated to be repeated."""
     texts = keyed(documents, {"start": "0", "content": "binary(text)"}).where(f"length(content) >= {search.length}")

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import pairwise, zip_longest
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from climasift.llm.arrays import true_runs
 from climasift.llm.count_min import CountMin
-from climasift.llm.repeats import RepeatSearch, document_order, removed_spans
+from climasift.llm.repeats import RepeatSearch, document_order, kept_ranges, removed_spans
 from climasift.llm.tables import unused_name, with_facts
-from climasift.llm.units import Units, split_words
+from climasift.llm.units import Units, is_blank, split_words
 
 _TYPICAL_WORD_BYTES = 6
 
@@ -93,20 +95,10 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def _cut(text: bytes | None, spans: list[dict[str, int]]) -> tuple[bytes | None, int, int]:
     """The text without the spans of words, each gap closed by a line break if it held one and else by a space."""
+    starts, ends = true_runs(~is_blank(np.frombuffer(text or b"", np.uint8)))
     if not spans:
-        return text, len((text or b"").split()), 0
-    pieces, rest, passed = [], text.lstrip(), 0
-    for span in spans:
-        kept, rest = _take_words(rest, span["start"] - passed)
-        removed, rest = _take_words(rest, span["end"] - span["start"])
-        if words := kept.rstrip():
-            pieces += [words, b"\n" if re.search(b"[\r\n]", kept[len(words) :] + removed) else b" "]
-        passed = span["end"]
-    n_removed = sum(span["end"] - span["start"] for span in spans)
-    return b"".join([*pieces, rest]).rstrip(), passed + len(rest.split()), n_removed
-
-
-def _take_words(text: bytes, count: int) -> tuple[bytes, bytes]:
-    """Splits a text that starts with a word before its word number ``count``."""
-    rest = b"".join(text.split(None, count)[count:])
-    return text[: len(text) - len(rest)], rest
+        return text, len(starts), 0
+    runs = [(starts[first], ends[stop - 1]) for first, stop in kept_ranges(spans, len(starts))]
+    gaps = [b"\n" if re.search(b"[\r\n]", text[end:start]) else b" " for (_, end), (start, _) in pairwise(runs)]
+    kept = b"".join(text[start:end] + gap for (start, end), gap in zip_longest(runs, gaps, fillvalue=b""))
+    return kept, len(starts), sum(span["end"] - span["start"] for span in spans)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from climasift.llm.arrays import sliding
 from climasift.llm.count_min import CountMin
-from climasift.llm.repeats import RepeatSearch, removed_spans
+from climasift.llm.repeats import RepeatSearch, kept_ranges, removed_spans
 from climasift.llm.suffix_sort import equal_windows
 from climasift.llm.tables import with_facts
 from climasift.llm.units import Units, split_bytes
@@ -84,5 +84,4 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _cut(text: bytes, spans: list[dict[str, int]]) -> bytes:
-    starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
-    return b"".join(text[start:end] for start, end in zip(starts, ends, strict=True))
+    return b"".join(text[start:end] for start, end in kept_ranges(spans, len(text)))

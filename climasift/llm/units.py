@@ -75,6 +75,11 @@ def window_starts(rows: np.ndarray, length: int) -> np.ndarray:
     return np.repeat(np.tile([True, False], len(sizes)), np.column_stack([whole, sizes - whole]).ravel())
 
 
+def is_blank(data: np.ndarray) -> np.ndarray:
+    """Marks the bytes that are ASCII white space."""
+    return (data == _SPACE) | (data >= ord("\t")) & (data <= ord("\r"))
+
+
 def _flatten(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
@@ -92,7 +97,7 @@ def split_words(texts: pa.Array) -> Units:
     """Binary texts, none of them null, as words that are each followed by exactly one space."""
     empty, space = pa.scalar(b"", texts.type), pa.scalar(b" ", texts.type)
     data, offsets = _flatten(pc.binary_join_element_wise(texts, empty, space))
-    blank = (data == _SPACE) | (data - np.uint8(9) < 5)
+    blank = is_blank(data)
     ends_word = blank & ~np.roll(blank, 1)
     words = np.where(blank, np.uint8(_SPACE), data)[ends_word | ~blank]
     bounds = np.concatenate([[0], np.flatnonzero(words == _SPACE) + 1])
