@@ -4,6 +4,9 @@ The graph, its vectors and the state of a search are all tables. Building joins
 both directions, into a *neighbourhood* whose members propose each other as better neighbours. Searching joins
 each query's best unvisited nodes with their neighbourhoods. Nothing is broadcast, and no task needs more than
 one neighbourhood at a time.
+
+Vectors travel through these joins as one byte per component. The nodes that a search ends with are then scored
+and ranked by the original vectors.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climasift.frames import aggregate, aggregate_row, with_columns
+from climasift.functions.sql import array
 from climasift.llm.arrays import equal_runs, whole_groups
 from climasift.llm.tables import stored
 
@@ -26,84 +30,71 @@ _PROPOSALS = "owner long, node long, score double"
 _NO_SCORE = "double('-inf')"
 _PROPOSALS_PER_MEMBER = 2
 _RANDOM_LINKS = 1
-_ENTRY_NODES = 4
+_ENTRY_NODES = 256
+_ENTRIES_PER_QUERY = 4
+_SCALE_BYTES = 8
 _VISITORS_AT_ONCE = 1024
 
 
-@dataclass(frozen=True)
-class VectorFormat:
-    """Vectors as bytes of one length, in the precision that they came in. Shorter ones are filled with zeros."""
-
-    dimensions: int
-    dtype: str
-
-    def pack(self, embeddings: DataFrame) -> DataFrame:
-        """The ``vec_id`` and packed ``vector`` of the rows that take part."""
-
-        def pack(vectors: pa.Array) -> pa.Array:
-            size = self.dimensions * np.dtype(self.dtype).itemsize
-            packed = (vector.values.to_numpy().astype(self.dtype).tobytes() for vector in vectors)
-            return pa.array([vector[:size].ljust(size, b"\0") for vector in packed], pa.binary())
-
-        return usable_vectors(embeddings).select("vec_id", F.arrow_udf(pack, "binary")("embedding").alias("vector"))
-
-    def unpack(self, vectors: pa.Array) -> np.ndarray:
-        """A row of doubles per packed vector."""
-        fixed = vectors.cast(pa.binary(self.dimensions * np.dtype(self.dtype).itemsize))
-        values = np.frombuffer(fixed.buffers()[1], self.dtype, (fixed.offset + len(fixed)) * self.dimensions)
-        return values.reshape(-1, self.dimensions)[fixed.offset :].astype(np.float64)
-
-
 @dataclass(frozen=True)
 class NeighbourGraph:
     """A searchable graph with a node for each distinct vector, named after its least ``vec_id``."""
 
     nodes: DataFrame
-    """``node``, ``vector`` and the least ``vec_ids`` that have it."""
+    """``node``, its ``embedding``, that as a packed ``vector``, and the least ``vec_ids`` that have it."""
     edges: DataFrame
     """Each ``owner``'s best other nodes by ``rank``."""
     neighbourhoods: DataFrame
     """Per ``center``, its ``members`` with their vectors, so that one step of a search is one join."""
-    vectors: VectorFormat
+    dimensions: int
     max_results: int
 
     def search(self, queries: DataFrame, k: int, beam: int = BEAM, tolerance: float = 0.02) -> DataFrame:
         """Each query's ``k`` nearest rows found, other than the one with its own ``vec_id``.
 
         Returns ``query_id``, ``rank``, ``vec_id`` and the inner product as ``score``; ties go to the smaller id.
-        A query starts at its own vector, if that is in the graph, and at a few fixed nodes. It keeps the best
+        A query starts at its own vector, if that is in the graph, or else at a few random nodes. It keeps the best
         ``beam`` nodes that it has seen and visits them all, until at most ``tolerance`` of all beams is
         unvisited. Queries take part on the same terms as rows, and a repeated query is answered once.
         """
         if k > self.max_results:
             raise ValueError(f"The graph was built for at most {self.max_results} results")
         beam = max(beam, 2 * k)
-        asked = stored(self.vectors.pack(queries).distinct(), "queries")
-        probes = asked.select("vector").distinct()
-        probes = stored(with_columns(probes, {"owner": "monotonically_increasing_id()"}), "probes")
-        own = probes.join(self.nodes, "vector", "left")
-        entries = [f"{row.node}L" for row in self.nodes.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_NODES)]
-        starts = f"explode(array_distinct(array_compact(array({', '.join(['node', *entries])}))))"
-        beams = own.selectExpr("owner", f"{starts} AS node", f"{_NO_SCORE} AS score", "true AS fresh", "1 AS rank")
+        asked = stored(usable_vectors(queries).distinct(), "queries")
+        probes = with_columns(asked.select("embedding").distinct(), {"owner": "monotonically_increasing_id()"})
+        probes = stored(_with_packed(probes, self.dimensions), "probes")
+        owners, beams = probes.select("owner", "vector"), self._starts(probes)
 
         # However popular a node is, its visitors come in groups of bounded size.
         groups = max(math.ceil(probes.count() / _VISITORS_AT_ONCE), 1)
         while True:
-            visits = beams.where("fresh").select("owner", "node").join(_with_floors(probes, beams, beam), "owner")
+            visits = beams.where("fresh").select("owner", "node").join(_with_floors(owners, beams, beam), "owner")
             visits = with_columns(visits, {"center": "node", "group": f"pmod(xxhash64(owner), {groups})"})
             visits = aggregate(visits, ["center", "group"], {"visitors": "collect_list(struct(owner, floor, vector))"})
-            proposals = _visit(visits.join(self.neighbourhoods, "center"), self.vectors)
+            proposals = _visit(visits.join(self.neighbourhoods, "center"))
             beams = _best(beams, proposals, beam)
             if _fresh_share(beams) <= tolerance:
                 break
 
-        found = beams.where(f"rank <= {k + 1}").join(self.nodes.drop("vector"), "node")
-        found = stored(found.selectExpr("owner", "explode(vec_ids) AS found", "score"), "found")
-        answers = asked.join(probes, "vector").join(found, "owner").where("found != vec_id")
-        rank = "row_number() OVER (PARTITION BY vec_id ORDER BY score DESC, found)"
-        ranked = answers.selectExpr("vec_id AS query_id", f"{rank} AS rank", "found AS vec_id", "score")
+        finalists = beams.join(self.nodes.selectExpr("node", "embedding AS candidate", "vec_ids"), "node")
+        products = "zip_with(embedding, candidate, (x, y) -> coalesce(double(x) * double(y), 0D))"
+        score = f"aggregate({products}, 0D, (total, product) -> total + product)"
+        scored = finalists.join(probes, "owner").selectExpr("owner", f"{score} AS score", "vec_ids")
+        found = _best(None, scored.selectExpr("owner", "explode(vec_ids) AS node", "score"), k + 1)
+        answers = asked.join(probes, "embedding").join(found, "owner").where("node != vec_id")
+        rank = "row_number() OVER (PARTITION BY vec_id ORDER BY score DESC, node)"
+        ranked = answers.selectExpr("vec_id AS query_id", f"{rank} AS rank", "node AS vec_id", "score")
         return ranked.where(f"rank <= {k}")
 
+    def _starts(self, probes: DataFrame) -> DataFrame:
+        """The first beam of each distinct query vector."""
+        drawn = self.nodes.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_NODES)
+        entries = array([f"{row.node}L" for row in drawn] or ["0L"])
+        picks = (f"int(pmod(xxhash64({pick}, embedding), {len(drawn) or 1}))" for pick in range(_ENTRIES_PER_QUERY))
+        nodes = f"explode(IF(node IS NULL, transform({array(picks)}, pick -> {entries}[pick]), array(node)))"
+        own = probes.join(self.nodes, "embedding", "left")
+        return own.selectExpr("owner", f"{nodes} AS node", f"{_NO_SCORE} AS score", "true AS fresh", "1 AS rank")
+
 
 def build_graph(
     embeddings: DataFrame,
@@ -116,34 +107,34 @@ def build_graph(
 
     It stops when at most ``tolerance`` of the edges are new, or after ``max_iterations``, which by default grow
     with the logarithm of the number of nodes. Rows with a null id take no part, nor do vectors that are null,
-    zero, or have a null or non-finite component. Repeated rows count once, and other columns are ignored.
+    zero, or have a null or non-finite component. Shorter vectors are filled with zeros. Repeated rows count
+    once, and other columns are ignored.
     """
     dimensions = aggregate_row(usable_vectors(embeddings), {"most": "coalesce(max(size(embedding)), 1)"}).most
-    single = dict(usable_vectors(embeddings).dtypes)["embedding"] == "array<float>"
-    vectors = VectorFormat(dimensions, "<f4" if single else "<f8")
     # Ties go to the smaller id, so later copies of a vector are never an answer.
-    place = "dense_rank() OVER (PARTITION BY vector ORDER BY vec_id)"
-    firsts = with_columns(vectors.pack(embeddings), {"place": place}).where(f"place <= {max_results + 1}")
-    nodes = stored(aggregate(firsts, ["vector"], {"node": "min(vec_id)", "vec_ids": "collect_set(vec_id)"}), "nodes")
+    place = "dense_rank() OVER (PARTITION BY embedding ORDER BY vec_id)"
+    firsts = with_columns(usable_vectors(embeddings), {"place": place}).where(f"place <= {max_results + 1}")
+    nodes = aggregate(firsts, ["embedding"], {"node": "min(vec_id)", "vec_ids": "collect_set(vec_id)"})
+    nodes = stored(_with_packed(nodes, dimensions), "nodes")
     owners, count = nodes.selectExpr("node AS owner", "vector"), nodes.count()
 
     # Each node starts in two random groups, which overlap to a connected graph.
     groups = max(math.ceil(count / (degree + 1)), 1)
     centers = ", ".join(f"{deal * groups} + pmod(xxhash64({deal}, owner), {groups})" for deal in range(2))
     dealt = with_columns(owners, {"center": f"explode(array({centers}))", "floor": _NO_SCORE})
-    edges = _best(None, _introduce(dealt, vectors, degree if groups == 1 else degree // 2), degree)
+    edges = _best(None, _introduce(dealt, degree if groups == 1 else degree // 2), degree)
     random_links = edges.where(f"rank <= {_RANDOM_LINKS}").selectExpr("owner AS center", "node AS owner")
 
     for _ in range(math.ceil(math.log(groups, 8)) if max_iterations is None else max_iterations):
         members = _memberships(edges, degree).join(_with_floors(owners, edges, degree), "owner")
-        edges = _best(edges, _introduce(members, vectors, _PROPOSALS_PER_MEMBER), degree)
+        edges = _best(edges, _introduce(members, _PROPOSALS_PER_MEMBER), degree)
         if _fresh_share(edges) <= tolerance:
             break
 
     members = _memberships(edges, degree).union(random_links).union(owners.select("owner", "owner")).distinct()
     gathered = {"members": "collect_list(struct(owner AS node, vector))"}
     neighbourhoods = stored(aggregate(members.join(owners, "owner"), ["center"], gathered), "neighbourhoods")
-    return NeighbourGraph(nodes, edges, neighbourhoods, vectors, max_results)
+    return NeighbourGraph(nodes, edges, neighbourhoods, dimensions, max_results)
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -152,6 +143,30 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(f"vec_id IS NOT NULL AND {finite}")
 
 
+def _with_packed(rows: DataFrame, dimensions: int) -> DataFrame:
+    """Adds each ``embedding`` as a ``vector``: a scale, then a signed byte per dimension."""
+
+    def pack_one(values: np.ndarray) -> bytes:
+        largest = np.abs(values).max()
+        steps = np.rint(values / largest * 127)
+        # The scale keeps the length exact, so that rounding hardly disturbs the order among near copies.
+        scale = largest * (np.linalg.norm(values / largest) / np.linalg.norm(steps))
+        return scale.tobytes() + steps[:dimensions].astype(np.int8).tobytes().ljust(dimensions, b"\0")
+
+    def pack(embeddings: pa.Array) -> pa.Array:
+        return pa.array([pack_one(row.values.to_numpy().astype(np.float64)) for row in embeddings], pa.binary())
+
+    return rows.withColumn("vector", F.arrow_udf(pack, "binary")("embedding"))
+
+
+def _unpack(vectors: pa.Array) -> np.ndarray:
+    """A row of doubles per packed vector."""
+    width = len(vectors[0].as_py())
+    fixed = vectors.cast(pa.binary(width))
+    rows = np.frombuffer(fixed.buffers()[1], np.int8, len(fixed) * width, fixed.offset * width).reshape(-1, width)
+    return rows[:, _SCALE_BYTES:] * rows[:, :_SCALE_BYTES].copy().view(np.float64)
+
+
 def _memberships(edges: DataFrame, degree: int) -> DataFrame:
     """Each ``center`` with its neighbours, and with the ``degree`` nearest of the nodes whose neighbour it is."""
     place = "row_number() OVER (PARTITION BY node ORDER BY rank, xxhash64(owner, node))"
@@ -179,12 +194,12 @@ def _fresh_share(best: DataFrame) -> float:
     return aggregate_row(best, {"share": "coalesce(avg(int(fresh)), 0)"}).share
 
 
-def _introduce(members: DataFrame, vectors: VectorFormat, most: int) -> DataFrame:
+def _introduce(members: DataFrame, most: int) -> DataFrame:
     """Within each center's members, proposes to each one the ``most`` nearest others that reach its floor."""
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "center", "vector", 2**21):
-            points, floors = vectors.unpack(batch["vector"]), batch["floor"].to_numpy()
+            points, floors = _unpack(batch["vector"]), batch["floor"].to_numpy()
             ids, found = batch["owner"].to_numpy(), []
             for start, length in zip(*equal_runs(batch["center"].to_numpy()), strict=True):
                 group = start + equal_runs(ids[start : start + length])[0]
@@ -198,13 +213,13 @@ def _introduce(members: DataFrame, vectors: VectorFormat, most: int) -> DataFram
     return members.repartition("center").sortWithinPartitions("center", "owner").mapInArrow(introduce, _PROPOSALS)
 
 
-def _visit(meetings: DataFrame, vectors: VectorFormat) -> DataFrame:
+def _visit(meetings: DataFrame) -> DataFrame:
     """Proposes to each of a neighbourhood's visitors the members that reach its floor."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             visitors, members = batch["visitors"].flatten(), batch["members"].flatten()
-            asking, offered = vectors.unpack(visitors.field("vector")), vectors.unpack(members.field("vector"))
+            asking, offered = _unpack(visitors.field("vector")), _unpack(members.field("vector"))
             owners, floors = visitors.field("owner").to_numpy(), visitors.field("floor").to_numpy()
             nodes, found = members.field("node").to_numpy(), []
             for guests, hosts in zip(_slices(batch["visitors"]), _slices(batch["members"]), strict=True):
