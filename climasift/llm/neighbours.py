@@ -2,8 +2,8 @@
 
 The graph, its vectors and the state of a search are all tables. Building joins every node's neighbours, in
 both directions, into a *neighbourhood* whose members propose each other as better neighbours. Searching joins
-each query's best unvisited nodes with their neighbourhoods. Nothing is broadcast, and no task needs more than
-one neighbourhood at a time.
+each query's best unvisited nodes with their neighbourhoods. The graph is never broadcast, and no task needs more
+than one neighbourhood at a time.
 
 Vectors travel through these joins as one byte per component. The nodes that a search ends with are then scored
 and ranked by the original vectors.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from climasift.frames import aggregate, aggregate_row, with_columns
 from climasift.functions.sql import array
 from climasift.llm.arrays import equal_runs, whole_groups
-from climasift.llm.tables import stored
+from climasift.llm.tables import stored, stored_lookup
 
 BEAM = 192
 _PROPOSALS = "owner long, node long, score double"
@@ -61,7 +61,8 @@ class NeighbourGraph:
             raise ValueError(f"The graph was built for at most {self.max_results} results")
         beam = max(beam, 2 * k)
         asked = stored(usable_vectors(queries).distinct(), "queries")
-        probes = with_columns(asked.select("embedding").distinct(), {"owner": "monotonically_increasing_id()"})
+        probes = aggregate(asked, ["embedding"], {"askers": "count(*)"})
+        probes = with_columns(probes, {"owner": "monotonically_increasing_id()"})
         probes = stored(_with_packed(probes, self.dimensions), "probes")
         owners, beams = probes.select("owner", "vector"), self._starts(probes)
 
@@ -81,7 +82,7 @@ class NeighbourGraph:
         score = f"aggregate({products}, 0D, (total, product) -> total + product)"
         scored = finalists.join(probes, "owner").selectExpr("owner", f"{score} AS score", "vec_ids")
         found = _best(None, scored.selectExpr("owner", "explode(vec_ids) AS node", "score"), k + 1)
-        answers = asked.join(probes, "embedding").join(found, "owner").where("node != vec_id")
+        answers = _hand_out(found, probes, asked).where("node != vec_id")
         rank = "row_number() OVER (PARTITION BY vec_id ORDER BY score DESC, node)"
         ranked = answers.selectExpr("vec_id AS query_id", f"{rank} AS rank", "node AS vec_id", "score")
         return ranked.where(f"rank <= {k}")
@@ -190,6 +191,14 @@ def _best(known: DataFrame | None, proposals: DataFrame, size: int) -> DataFrame
     return stored(ranked.where(f"rank <= {size}"), "best")
 
 
+def _hand_out(found: DataFrame, probes: DataFrame, asked: DataFrame) -> DataFrame:
+    """Gives each query what was found for its vector. The queries that share a vector never meet in one task."""
+    nearest = aggregate(found, ["owner"], {"nearest": "collect_list(struct(node, score))"})
+    by_vector = probes.join(nearest, "owner").select("embedding", "askers", "nearest")
+    answered = stored_lookup(by_vector, "embedding", "askers").join(asked, {"nearest": "nearest"})
+    return answered.selectExpr("vec_id", "inline(nearest)")
+
+
 def _fresh_share(best: DataFrame) -> float:
     return aggregate_row(best, {"share": "coalesce(avg(int(fresh)), 0)"}).share
 

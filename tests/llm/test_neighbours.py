@@ -10,6 +10,7 @@ from climasift.llm import queries
 from climasift.llm.neighbours import build_graph
 from climasift.llm.recall import estimate_recall
 from climasift.llm.tables import read_table
+from climasift.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.llm.made_up import with_clashing_columns
 
 
@@ -55,6 +56,17 @@ def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     assert sorted(found.collect()) == [(0, 1, 2, 2), (0, 2, 3, 2), (0, 3, 4, 1), (0, 4, 1, -1e150)]
 
 
+def test_queries_that_share_a_vector_are_all_answered_beyond_the_broadcast_limit(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    vectors = np.random.default_rng(1).normal(size=(45, 4))
+    vectors[::3] = [1.0, 0.0, 2.0, -1.0]
+    vectors[::6, 1] = -0.0
+    rows = table(spark, enumerate(vectors.tolist()))
+    found = build_graph(rows, 5).search(rows, 5)
+    assert "_salt" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert recall(found.collect(), vectors, range(45), 5) == 1
+
+
 def test_recall_is_estimated_against_all_rows(spark):
     rows = table(spark, [(i, [float(min(i, 8)), 1.0]) for i in range(12)] + [(12, None)]).repartition(3)
     answers = local_frame(spark, [(1, 1, 8), (1, 2, 9), (8, 1, 9), (8, 2, 11)], "query_id long, rank int, vec_id long")
