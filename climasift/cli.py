@@ -136,7 +136,8 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge archive rows or feed messages into the table of current readings."""
     to_readings = upsert.archive_readings if args.table == "observations" else upsert.feed_readings
-    layout = upsert.Layout(args.days, args.site_buckets)
+    chosen = {name: value for name in ("days", "site_buckets") if (value := getattr(args, name))}
+    layout = upsert.Layout(**chosen) if chosen else None
     upsert.merge_readings(to_readings(_read(spark, args.input, args.table)), args.output, args.delivery, layout)
 
 
@@ -264,8 +265,8 @@ def _add_table_jobs(command: Callable[[str, Job], ArgumentParser]) -> None:
         "--table", choices=("observations", "observation_feed"), required=True, help="the input's layout"
     )
     added.add_argument("--delivery", required=True, help="name under which readings without a key are set aside")
-    added.add_argument("--days", type=int, default=upsert.Layout.days, help="days per partition of a new table")
-    added.add_argument("--site-buckets", type=int, default=upsert.Layout.site_buckets, help="partitions per period")
+    added.add_argument("--days", type=int, help="days per partition of a new table")
+    added.add_argument("--site-buckets", type=int, help="partitions per period")
     command("reload", _reload)
     command("daily-stats", _daily_stats)
 

@@ -7,12 +7,13 @@ order and to repeats.
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climasift.frames import greatest_per_key, select, typed, with_columns
+from climasift.frames import aggregate_row, greatest_per_key, select, typed, with_columns
 from climasift.functions import sql
 from climasift.operators.cleaning import replace_sentinels
 from climasift.operators.lookup import may_broadcast
@@ -30,6 +31,8 @@ _SCHEMA = f"obs_date date, {typed(FEATURES, 'double')}, sent_at timestamp_ntz, o
 _KEY_BYTES = 64
 # Files under this size are compacted when their partition is rewritten, so that merges do not multiply them.
 _SMALL_FILE_BYTES = 8 * 2**20
+# About 200 MB of Parquet.
+_PARTITION_ROWS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,14 @@ class Layout:
     """
 
     days: int = 32
-    site_buckets: int = 2
+    site_buckets: int = 1
+
+    @classmethod
+    def suited_to(cls, readings: DataFrame, partition_rows: int = _PARTITION_ROWS) -> Layout:
+        """The coarsest layout whose partitions hold at most ``partition_rows`` at the readings' mean daily rate."""
+        rate = "greatest(count(obs_date) / greatest(approx_count_distinct(obs_date), 1), 1)"
+        daily_rows = aggregate_row(readings, {"rate": rate}).rate
+        return cls(min(max(int(partition_rows / daily_rows), 1), cls.days), math.ceil(daily_rows / partition_rows))
 
     @property
     def part(self) -> str:
@@ -69,6 +79,8 @@ def _readings(df: DataFrame, *precedence: str) -> DataFrame:
 def merge_readings(readings: DataFrame, folder: str, delivery: str, layout: Layout | None = None) -> None:
     """Merges readings into the table in ``folder``. The first merge creates it, with the ``layout`` for good.
 
+    Without a ``layout``, a new table gets one that suits its first readings.
+
     The change becomes visible all at once. Only the touched partitions are read, and of their rows
     only those with a delivered key are ranked. Readings without a site or day are set aside in
     ``<folder>/unkeyed/delivery=<delivery>``.
@@ -78,7 +90,7 @@ def merge_readings(readings: DataFrame, folder: str, delivery: str, layout: Layo
     write_parquet(readings.where(f"NOT {has_key}"), f"{folder}/unkeyed/delivery={delivery}")
 
     table, delivered = _table(spark, folder), _winners(readings.where(has_key))
-    layout = Layout(**table.note) if table.exists else layout or Layout()
+    layout = Layout(**table.note) if table.exists else layout or Layout.suited_to(readings)
     with scratch_scope(spark):
         merged = _merged(table, delivered, layout) if table.parts else _gathered(delivered, layout)
         table.replace(merged, layout.part, note=asdict(layout))

@@ -60,6 +60,14 @@ def test_one_message_rewrites_one_partition_and_leaves_a_plain_table(
     assert_matches_sql(current, exports_sql.OBSERVATION_UPSERT, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("readings", "days", "site_buckets"), [(0, 32, 1), (4, 32, 1), (40, 10, 1), (400, 1, 1), (4004, 1, 11)]
+)
+def test_partitions_shrink_to_a_day_and_then_split_by_site_as_readings_grow(spark, readings, days, site_buckets):
+    four_days = spark.range(readings).selectExpr("date_add(DATE '2022-01-01', int(id % 4)) AS obs_date")
+    assert upsert.Layout.suited_to(four_days, partition_rows=100) == upsert.Layout(days, site_buckets)
+
+
 def test_reload_ends_like_cleaning_everything_at_once(spark, odd_dir, tmp_path, monkeypatch):
     folder, archive = str(tmp_path), inputs.archive(spark, odd_dir)
     reload.load_changed_files(archive.where("year(obs_date) < 2022"), folder)
