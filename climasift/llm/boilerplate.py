@@ -145,16 +145,7 @@ def extract_main_text(pages: DataFrame, templates: HostTemplates | None = None)
     columns are ignored.
     """
     templates = templates or HostTemplates()
-    pages = select(pages, [], {"page_id": "bigint(page_id)", "url": "string(url)", "html": "binary(html)"})
-    pages = with_columns(pages, {"host": urls.host("url")})
-    shards = f"greatest(count(*) / {templates.shard_pages}, sum(length(html)) / {templates.shard_bytes})"
-    hosts = aggregate(pages, ["host"], {"pages": "count(*)", "shards": f"ceil({shards})"})
-
-    # Pages are read where they lie, so that only their visible text is shuffled.
-    read = pages.mapInArrow(_read_pages, f"page_id long, url string, host string, blocks {_BLOCKS}")
-    read = stored_lookup(hosts.where("shards > 1"), "host", "pages").join(read, {"shards": "shards"}, "left")
-    dealt = with_columns(read, {"shard": "pmod(xxhash64(page_id, url), coalesce(shards, 1))"})
-    by_shard = dealt.groupBy("host", "shard")
+    by_shard = deal_into_shards(pages, templates).groupBy("host", "shard")
 
     def report(shard: pa.Table) -> pa.Table:
         return _Shard(shard, templates).sightings() if shard["shards"][0].is_valid else pa.table({})
@@ -170,6 +161,19 @@ def extract_main_text(pages: DataFrame, templates: HostTemplates | None = None)
     return texts.selectExpr(*texts.columns[:3], "bigint(length(text)) AS n_chars", *texts.columns[3:])
 
 
+def deal_into_shards(pages: DataFrame, templates: HostTemplates) -> DataFrame:
+    """Each page's ``blocks``, ``host`` and ``shard``. Pages that share or lack an id and URL are dealt by content."""
+    pages = select(pages, [], {"page_id": "bigint(page_id)", "url": "string(url)", "html": "binary(html)"})
+    pages = with_columns(pages, {"host": urls.host("url")})
+    shards = f"greatest(count(*) / {templates.shard_pages}, sum(length(html)) / {templates.shard_bytes})"
+    hosts = aggregate(pages, ["host"], {"pages": "count(*)", "shards": f"ceil({shards})"})
+
+    # Pages are read where they lie, so that only their visible text is shuffled.
+    read = pages.mapInArrow(_read_pages, f"page_id long, url string, host string, blocks {_BLOCKS}")
+    read = stored_lookup(hosts.where("shards > 1"), "host", "pages").join(read, {"shards": "shards"}, "left")
+    return with_columns(read, {"shard": "pmod(xxhash64(page_id, url, blocks), coalesce(shards, 1))"})
+
+
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "html", 2**20):
         blocks = [read_blocks((page or b"").decode("utf-8-sig", "replace")) for page in batch["html"].to_pylist()]

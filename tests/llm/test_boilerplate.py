@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from climasift.frames import local_frame
 from climasift.llm import queries
-from climasift.llm.boilerplate import HostTemplates, extract_main_text
+from climasift.llm.boilerplate import HostTemplates, deal_into_shards, extract_main_text
 from climasift.llm.html_blocks import FURNITURE, read_blocks
 from climasift.llm.tables import read_table
 from tests.llm.made_up import prose, with_clashing_columns
@@ -75,6 +75,14 @@ def test_a_notice_on_just_two_pages_is_found_across_the_shards_of_a_host(spark,
     assert extract(spark, rows, shard_pages=4, use_markup=use_markup) == expected
 
 
+@pytest.mark.parametrize("key", [(None, None), (7, "http://a.example/")])
+def test_pages_with_one_id_and_url_do_not_fill_one_shard(spark, key):
+    pages = local_frame(spark, [(*key, f"<p>Page {i}") for i in range(200)], "page_id long, url string, html string")
+    sizes = dict(deal_into_shards(pages, HostTemplates(shard_pages=20)).groupBy("shard").count().collect())
+    assert sum(sizes.values()) == 200
+    assert max(sizes.values()) < 40
+
+
 def test_repeats_count_only_across_pages_of_one_host(spark):
     rows = [(i, f"http://{i}.example/", f"<p>{paragraph(1)}" * 2) for i in range(3)]
     assert extract(spark, rows, use_markup=False) == [f"{paragraph(1)} {paragraph(1)}"] * 3
