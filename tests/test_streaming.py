@@ -258,12 +258,12 @@ def test_ingest_keeps_running_and_its_scratch_space_does_not_grow(spark, tmp_pat
     before, content = scratch_tables(), f"{','.join(HEADER)}\n{','.join(map(str, SOUND))}\n"
     query = ingest.ingest_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=1, interval="1 second")
     try:
-        Path(write_files(tmp_path / "draft", {f"{i}.csv": content for i in range(3)})).rename(tmp_path / "in")
-        while not (tmp_path / "out" / "_moments" / "0000000002.json").exists():
+        Path(write_files(tmp_path / "draft", {f"{i}.csv": content for i in range(10)})).rename(tmp_path / "in")
+        while not (tmp_path / "out" / "_moments" / "0000000009.json").exists():
             assert not query.awaitTermination(1)
     finally:
         query.stop()
-    assert ingest.read_stats(spark, f"{tmp_path}/out")["wind"].count == 3
+    assert ingest.read_stats(spark, f"{tmp_path}/out")["wind"].count == 10
     assert scratch_tables() <= before
 
 
