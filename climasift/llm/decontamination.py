@@ -11,78 +11,103 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from climasift.frames import aggregate, local_frame, with_columns
-from climasift.llm.arrays import chunks
+from climasift.frames import aggregate, aggregate_row, local_frame, with_columns
+from climasift.llm.arrays import chunks, equal_runs, true_runs
 from climasift.llm.qgram_filter import Folder, ProbeIndex
 from climasift.llm.tables import DOCUMENT_KEY, keyed, stored, with_facts
 
-_MATCHES = "doc_key long, text_key long, item_id long, item_offset long, edit_distance long"
+_PIECES = "item_id long, piece string, offsets array<int>, lengths array<int>"
+_MATCHES = "doc_key long, text_key long, item_id long, edit_distance long"
 _CHUNK_BYTES = 2**19
+_PIECE_OFFSETS = 1024
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak.
 
-    Texts are compared without regard to case, punctuation and spacing. Items are cut into probes of
-    ``probe_chars`` that start every ``stride`` characters, the last one at the item's end; a shorter item is
-    one probe. A document leaks an item if it holds a probe with at most ``error_rate`` edits per character.
-    Items under ``min_chars`` would match by chance and are no evidence.
+    Texts are compared without regard to case, punctuation and spacing. Two probes start at every character of
+    an item, as far as they fit. The short one has ``passage_chars``, or ends after ``passage_words`` whole words
+    if that is sooner. The long one has ``probe_chars``, and so allows for edits that lie close together. An item
+    under ``probe_chars`` is a probe itself. A document leaks an item if it holds a probe with at most
+    ``error_rate`` edits per character. Anything under ``min_chars`` would match by chance and is no evidence.
 
-    ``gram`` is the q of the filter. Executors hold about ``probes_per_pass`` at a time, at most 200 MB by
+    ``gram`` is the q of the filter. Executors hold about ``probes_per_pass`` at a time, some 200 MB by
     default; a larger benchmark takes several passes over the documents.
     """
 
     probe_chars: int = 100
-    stride: int = 50
+    passage_chars: int = 70
+    passage_words: int = 13
     error_rate: float = 0.08
     min_chars: int = 24
     gram: int = 9
-    probes_per_pass: int = 100_000
+    probes_per_pass: int = 8_000_000
 
     def __post_init__(self) -> None:
-        if not 1 <= self.gram <= self.min_chars <= self.probe_chars:
-            raise ValueError("gram, min_chars and probe_chars must be positive and in rising order")
-
-    def probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Folds items and cuts them into probes."""
-        folder = Folder()
-        schema = pa.schema({"item_id": pa.int64(), "item_offset": pa.int64(), "probe": pa.string()})
-        for batch in batches:
+        if not 1 <= self.gram <= self.min_chars <= min(self.passage_chars, self.probe_chars):
+            raise ValueError("gram, min_chars and the lengths of probes must be positive and in rising order")
+
+    def probes(self, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets, in rising order, and the lengths of a folded item's probes."""
+        offsets, (word_starts, word_ends) = np.arange(len(item)), true_runs(item != ord(" "))
+        last_words = np.searchsorted(word_starts, offsets) + self.passage_words - 1
+        ends = np.append(word_ends, len(item) + 1).take(last_words, mode="clip")
+        short = np.clip(ends - offsets, self.min_chars, self.passage_chars)
+        long = np.full(len(item), np.clip(len(item), self.min_chars, self.probe_chars))
+        offsets, lengths = np.repeat(offsets, 2), np.column_stack([short, long]).ravel()
+        fits = offsets + lengths <= len(item)
+        return offsets[fits], lengths[fits]
+
+    def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Folds items and cuts long ones into pieces, which overlap so that each probe lies whole in its piece."""
+        folder, numbers = Folder(), pa.list_(pa.int32())
+        schema = pa.schema({"item_id": pa.int64(), "piece": pa.string(), "offsets": numbers, "lengths": numbers})
+        for batch in chunks(batches, "text", _CHUNK_BYTES):
             rows = []
             for item in batch.to_pylist():
-                text = folder.fold(item["text"]).tobytes().decode("utf-32-le").rstrip()
-                last = max(len(text) - self.probe_chars, 0)
-                offsets = [*range(0, last, self.stride), last] if len(text) >= self.min_chars else []
-                rows += [(item["item_id"], offset, text[offset : offset + self.probe_chars]) for offset in offsets]
+                points = folder.fold(item["text"])
+                text = points.tobytes().decode("utf-32-le").rstrip()
+                offsets, lengths = self.probes(points[: len(text)])
+                for first, count in zip(*equal_runs(offsets // _PIECE_OFFSETS), strict=True):
+                    starts, sizes = offsets[first : first + count], lengths[first : first + count]
+                    piece = text[starts[0] : (starts + sizes).max()]
+                    rows.append((item["item_id"], piece, (starts - starts[0]).tolist(), sizes.tolist()))
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
 def find_matches(search: LeakSearch, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per document key and probe found: ``item_id``, ``item_offset`` in the folded item, and ``edit_distance``."""
+    """Per document key and leaked ``item_id``: the least ``edit_distance`` of the item's probes."""
     spark = documents.sparkSession
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "binary(text) AS text")
-    probes = stored(items.mapInArrow(search.probes, "item_id long, item_offset long, probe string"), "probes")
-    passes = math.ceil(probes.count() / search.probes_per_pass)
+    pieces = stored(items.mapInArrow(search.pieces, _PIECES), "pieces")
+    # Every character is indexed, so it counts for two probes even where none fits.
+    size = aggregate_row(pieces, {"pieces": "count(*)", "probes": "coalesce(2 * sum(length(piece)), 0)"})
+    passes = min(math.ceil(size.probes / search.probes_per_pass), size.pieces)
     texts = keyed(documents, {"text": "binary(text)"})
-    shares = (probes.where(f"pmod(xxhash64(*), {passes}) = {number}").toArrow() for number in range(passes))
+    share_of = f"pmod(xxhash64(item_id, piece), {passes})"
+    shares = (pieces.where(f"{share_of} = {number}").toArrow() for number in range(passes))
     found = [_one_pass(search, texts, share) for share in shares if len(share)]
     everything = reduce(DataFrame.union, found, local_frame(spark, [], _MATCHES))
-    by = [*DOCUMENT_KEY, "item_id", "item_offset"]
-    return aggregate(everything, by, {"edit_distance": "min(edit_distance)"})
+    return aggregate(everything, [*DOCUMENT_KEY, "item_id"], {"edit_distance": "min(edit_distance)"})
 
 
-def _one_pass(search: LeakSearch, texts: DataFrame, probes: pa.Table) -> DataFrame:
-    index = ProbeIndex.build(probes["probe"].to_pylist(), search.gram, search.error_rate)
-    origins = probes.drop_columns("probe")
+def _one_pass(search: LeakSearch, texts: DataFrame, pieces: pa.Table) -> DataFrame:
+    offsets, lengths = (pieces[name].combine_chunks() for name in ("offsets", "lengths"))
+    probes = [values.to_numpy() for values in (offsets.value_parent_indices(), offsets.flatten(), lengths.flatten())]
+    index = ProbeIndex.build(pieces["piece"].to_pylist(), search.gram, search.error_rate, probes)
+    item_ids = pieces["item_id"].combine_chunks()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder()
         for batch in chunks(batches, "text", _CHUNK_BYTES):
             for rows, found, distances in index.matches([folder.fold(text) for text in batch["text"].to_pylist()]):
-                columns = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
-                columns |= {name: origins[name].take(found) for name in origins.column_names}
-                yield from pa.table(columns | {"edit_distance": distances.astype(np.int64)}).to_batches()
+                # A quote matches at each of its offsets, of which only the best leaves the task.
+                matches = pa.table({"row": rows, "piece": index.sources_of(found), "edits": distances})
+                best = matches.group_by(["row", "piece"], use_threads=False).aggregate([("edits", "min")])
+                columns = {name: batch[name].take(best["row"]) for name in DOCUMENT_KEY}
+                columns |= {"item_id": item_ids.take(best["piece"]), "edit_distance": best["edits_min"]}
+                yield from pa.table(columns).to_batches()
 
     return stored(texts.mapInArrow(scan, _MATCHES), "matches")
 

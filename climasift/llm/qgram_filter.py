@@ -3,6 +3,8 @@
 A match of a probe of m characters with at most k edits leaves at least m + 1 - q(k + 1) of its q-grams
 intact, on at most k + 1 neighbouring diagonals. Bands of diagonals with fewer shared q-grams cannot hold a
 match; the few others are aligned.
+
+Probes are ranges of longer sources. They may overlap at will, as each q-gram of a source is indexed only once.
 """
 
 from __future__ import annotations
@@ -18,9 +20,12 @@ from climasift.llm.units import window_starts
 
 _BASE = 0x9E3779B1
 _SPACE = ord(" ")
-# Characters that folding never produces: one fills the gaps between texts, the other fills up short probes.
-_GAP, _FILL = 0, 1
+# A character that folding never produces fills the gaps between texts.
+_GAP = 0
+# The number of the half band at diagonal zero. Those of negative diagonals lie below it.
+_MAIN_HALF = 2**31
 _HITS_AT_ONCE = 2**20
+_OFFSETS_AT_ONCE = 2**19
 _BANDS_AT_ONCE = 2**12
 
 
@@ -51,93 +56,145 @@ def _gram_hashes(points: np.ndarray, gram: int) -> np.ndarray:
     return (hashes[:-1] + points[gram - 1 :]) * np.uint32(_BASE) if gram % 2 else hashes
 
 
+def _needed_hits(lengths: np.ndarray, budgets: np.ndarray, gram: int) -> np.ndarray:
+    return lengths + 1 - gram * (budgets + 1)
+
+
 @dataclass(frozen=True)
 class ProbeIndex:
-    """The q-grams of folded probes in a hash table. A collision can only add candidates, never lose one."""
+    """The q-grams of folded sources in a hash table. A collision can only add candidates, never lose one."""
 
     gram: int
     step: int
     """Bands start every ``step`` diagonals and are twice as wide."""
-    probes: np.ndarray
-    """A column of code points per probe."""
+    longest: int
+    points: np.ndarray
+    """The code points of all sources, one after another."""
+    bounds: np.ndarray
+    least_hits: np.ndarray
+    """Per source, the fewest shared q-grams with which any of its probes can match."""
+    starts: np.ndarray
+    """Where each probe starts in ``points``, in rising order."""
     lengths: np.ndarray
     budgets: np.ndarray
     slot_bits: int
     occupied: np.ndarray
     slot_bounds: np.ndarray
-    entry_probes: np.ndarray
+    entry_sources: np.ndarray
     entry_offsets: np.ndarray
 
     @classmethod
-    def build(cls, probes: Sequence[str], gram: int, error_rate: float) -> ProbeIndex:
-        """Indexes probes of ``gram`` characters or more. Their edit budgets stop where the lemma would not hold."""
-        lengths = np.array([len(probe) for probe in probes])
+    def build(
+        cls, sources: Sequence[str], gram: int, error_rate: float, probes: Sequence[np.ndarray] | None = None
+    ) -> ProbeIndex:
+        """Indexes probes of ``gram`` characters or more. Their edit budgets stop where the lemma would not hold.
+
+        ``probes`` are source numbers, offsets and lengths, sorted by the first two. By default each source is one.
+        """
+        spans = np.array([len(source) for source in sources])
+        numbers, offsets, lengths = probes or (np.arange(len(spans)), 0, spans)
         budgets = np.minimum(np.floor(lengths * error_rate + 1e-9).astype(np.int64), lengths // gram - 1)
-        points = np.frombuffer("".join(probes).encode("utf-32-le"), np.uint32)
-        bounds = bounds_of(lengths)
-        owners = np.repeat(np.arange(len(probes)), lengths)
-        offsets = np.arange(len(points)) - bounds[owners]
-        columns = np.full((lengths.max(), len(probes)), _FILL, np.uint32)
-        columns[offsets, owners] = points
-
-        starts = np.flatnonzero(window_starts(bounds, gram))
-        slot_bits = min((16 * len(starts)).bit_length(), 24)
-        slots = _gram_hashes(points, gram)[starts] >> (32 - slot_bits)
-        sizes, entries = np.bincount(slots, minlength=2**slot_bits), starts[np.argsort(slots)]
-        table = (values.astype(np.int32) for values in (bounds_of(sizes), owners[entries], offsets[entries]))
-        return cls(gram, int(budgets.max()) + 1, columns, lengths, budgets, slot_bits, sizes > 0, *table)
+        points, bounds = np.frombuffer("".join(sources).encode("utf-32-le"), np.uint32), bounds_of(spans)
+        least_hits = spans.copy()
+        np.minimum.at(least_hits, numbers, _needed_hits(lengths, budgets, gram))
+        ranges = (bounds[numbers] + offsets).astype(np.int32), lengths.astype(np.int16), budgets.astype(np.int16)
+
+        grams = np.flatnonzero(window_starts(bounds, gram))
+        slot_bits = min((16 * len(grams)).bit_length(), 24)
+        slots = _gram_hashes(points, gram)[grams] >> (32 - slot_bits)
+        sizes, entries = np.bincount(slots, minlength=2**slot_bits), grams[np.argsort(slots)]
+        owners = np.repeat(np.arange(len(spans)), spans)[entries]
+        table = (values.astype(np.int32) for values in (bounds_of(sizes), owners, entries - bounds[owners]))
+        step, longest = int(budgets.max()) + 1, int(lengths.max())
+        return cls(gram, step, longest, points, bounds, least_hits, *ranges, slot_bits, sizes > 0, *table)
+
+    def sources_of(self, probes: np.ndarray) -> np.ndarray:
+        """The number of the source that each probe is a range of."""
+        return np.searchsorted(self.bounds, self.starts[probes], "right") - 1
 
     def matches(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Numbers of folded texts, numbers of probes that occur in them within their budgets, and edit distances."""
         # Gaps are too wide for a band to reach from one text into the next.
-        gap = np.full(len(self.probes) + 2 * self.step, _GAP, np.uint32)
+        gap = np.full(self.longest + 2 * self.step, _GAP, np.uint32)
         points = np.concatenate([gap, *(piece for text in texts for piece in (text, gap))])
         ends = np.cumsum([len(text) + len(gap) for text in texts])
-        for probes, diagonals in self._promising_bands(points):
-            for first in range(0, len(probes), _BANDS_AT_ONCE):
-                some = slice(first, first + _BANDS_AT_ONCE)
-                bands, distances = self._align(points, probes[some], diagonals[some])
-                yield np.searchsorted(ends, diagonals[some][bands], "right"), probes[some][bands], distances
-
-    def _promising_bands(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The probe and first diagonal of each band with as many shared q-grams as the lemma asks for."""
+        for hits in self._shared_grams(points):
+            for probes, diagonals in self._promising_bands(*hits):
+                for first in range(0, len(probes), _BANDS_AT_ONCE):
+                    some = slice(first, first + _BANDS_AT_ONCE)
+                    bands, distances = self._align(points, probes[some], diagonals[some])
+                    yield np.searchsorted(ends, diagonals[some][bands], "right"), probes[some][bands], distances
+
+    def _shared_grams(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each q-gram that the text shares, its source and half band as one number, and its offset there."""
         slots = _gram_hashes(points, self.gram) >> (32 - self.slot_bits)
         places = np.flatnonzero(self.occupied.take(slots))
         places = places[points[places] != _GAP]
         firsts = self.slot_bounds[slots[places]]
         sizes = self.slot_bounds[slots[places] + 1] - firsts
-        needed = self.lengths + 1 - self.gram * (self.budgets + 1)
         for part in slices_within(sizes, _HITS_AT_ONCE):
-            # Parts overlap by the reach of a band, so each band is counted whole at least once.
-            part = slice(part.start, part.stop + len(self.probes) + 2 * self.step)
+            # Parts overlap by the reach of a probe's band, so each is counted whole at least once.
+            part = slice(part.start, part.stop + self.longest + 2 * self.step)
             entries = spread(firsts[part], sizes[part])
-            diagonals = np.repeat(places[part], sizes[part]) - self.entry_offsets[entries]
-            halves = np.sort(self.entry_probes[entries].astype(np.int64) << 32 | diagonals // self.step)
-            starts, counts = equal_runs(halves)
-            halves = halves[starts]
-            # The first hit of a match may lie in either half of its band.
-            following = np.where(np.roll(halves, -1) == halves + 1, np.roll(counts, -1), 0)
-            threshold = needed[halves >> 32]
-            bands = np.union1d(halves[counts + following >= threshold], halves[counts >= threshold] - 1)
-            yield bands >> 32, (bands & 0xFFFFFFFF) * self.step
+            offsets = self.entry_offsets[entries]
+            halves = (np.repeat(places[part], sizes[part]) - offsets) // self.step + _MAIN_HALF
+            yield self.entry_sources[entries].astype(np.int64) << 32 | halves, offsets
+
+    def _promising_bands(self, halves: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The probe and first diagonal of each band with as many of that probe's q-grams as the lemma asks for."""
+        order = np.argsort(halves)
+        halves, offsets = halves[order], offsets[order]
+        runs, counts = equal_runs(halves)
+        distinct = halves[runs]
+        # The first hit of a match may lie in either half of its band.
+        following = np.where(np.roll(distinct, -1) == distinct + 1, np.roll(counts, -1), 0)
+        threshold = self.least_hits[distinct >> 32]
+        bands = np.union1d(distinct[counts + following >= threshold], distinct[counts >= threshold] - 1)
+
+        firsts = np.searchsorted(halves, bands)
+        sizes = np.searchsorted(halves, bands + 2) - firsts
+        spans = self.bounds[(bands >> 32) + 1] - self.bounds[bands >> 32]
+        for part in slices_within(spans, _OFFSETS_AT_ONCE):
+            yield self._probes_along(bands[part], sizes[part], offsets[spread(firsts[part], sizes[part])])
+
+    def _probes_along(self, bands: np.ndarray, sizes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Applies the lemma to every probe along bands of whole sources, given the offsets of each band's hits."""
+        origins, numbers = self.bounds[bands >> 32], np.arange(len(bands))
+        hits, edges = np.sort(np.repeat(numbers << 32 | origins, sizes) + offsets), bounds_of(sizes)
+        least = self.least_hits[bands >> 32]
+        earliest = np.maximum((hits[edges[:-1] + least - 1] & 0xFFFFFFFF) + self.gram - self.longest, origins)
+        latest = hits[edges[1:] - least] & 0xFFFFFFFF
+        firsts = np.searchsorted(self.starts, earliest.astype(np.int32))
+        counts = np.maximum(np.searchsorted(self.starts, latest.astype(np.int32), "right") - firsts, 0)
+
+        probes, numbers = spread(firsts, counts), np.repeat(numbers, counts)
+        starts, lengths = numbers << 32 | self.starts[probes], self.lengths[probes]
+        shared = np.searchsorted(hits, starts + lengths - self.gram, "right") - np.searchsorted(hits, starts)
+        enough = shared >= _needed_hits(lengths, self.budgets[probes], self.gram)
+        diagonals = ((bands & 0xFFFFFFFF) - _MAIN_HALF) * self.step - origins
+        return probes[enough], diagonals[numbers[enough]] + self.starts[probes[enough]]
 
     def _align(self, points: np.ndarray, probes: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bands in which the whole probe matches some part of the text within its budget, and the distances."""
         width = 2 * self.step
-        across = np.arange(width, dtype=np.int16)[:, None]
         bands, distances = np.arange(len(probes)), np.full(len(probes), np.iinfo(np.int16).max)
-        text = points.take(diagonals + np.arange(len(self.probes) + width)[:, None], mode="clip")
-        wanted, lengths, costs = self.probes[:, probes], self.lengths[probes], np.zeros((width, len(probes)), np.int16)
-        for row in range(len(self.probes)):
+        text = points.take(diagonals + np.arange(self.longest + width)[:, None], mode="clip")
+        wanted = self.points.take(self.starts[probes] + np.arange(self.longest)[:, None], mode="clip")
+        lengths, costs = self.lengths[probes], np.zeros((width, len(probes)), np.int16)
+        insertions = [2**power for power in range((width - 1).bit_length())]
+        for row in range(self.longest):
             deleted = costs[1:] + 1
-            costs = costs + (text[row : row + width] != wanted[row])
+            costs += text[:width] != wanted[0]
             np.minimum(costs[:-1], deleted, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - across) + across
+            for inserted in insertions:
+                np.minimum(costs[inserted:], costs[:-inserted] + inserted, out=costs[inserted:])
             done = lengths == row + 1
             distances[bands[done]] = costs[:, done].min(axis=0)
+            text, wanted = text[1:], wanted[1:]
             if row % 8 == 7:
                 alive = (costs.min(axis=0) <= self.budgets[probes[bands]]) & (lengths > row + 1)
-                bands, text, wanted, lengths, costs = (x[..., alive] for x in (bands, text, wanted, lengths, costs))
+                state = (bands, text, wanted, lengths, costs)
+                bands, text, wanted, lengths, costs = (values.compress(alive, axis=-1) for values in state)
                 if not len(bands):
                     break
         found = np.flatnonzero(distances <= self.budgets[probes])

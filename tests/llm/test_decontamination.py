@@ -78,6 +78,42 @@ def test_whole_partial_and_reworded_leaks_are_found(spark, search):
     assert sorted((row[:2] for row in kept.collect()), key=repr) == sorted(clean, key=repr)
 
 
+def test_excerpts_are_found_wherever_they_start(spark):
+    words = prose(20, 400).replace(",", "").replace(".", "").split() + [f"w{i}" for i in range(30)]
+    item = " ".join(words)
+    quotes = [" ".join(words[start : start + 13]) for start in range(len(words) - 12)]
+    quotes += [item[start : start + size] for size in (70, 120) for start in range(len(item) - size + 1)]
+    docs = documents(spark, enumerate(f"{prose(i, 1 + i % 4)} {quote} 000" for i, quote in enumerate(quotes, 100)))
+    found = flag_leaks(docs, benchmark(spark, [(1, item)])).collect()
+    assert len(found) == len(quotes)
+    assert sum(row[1:] != (True, [1], 0) for row in found) == 0
+
+
+def test_edits_that_lie_close_together_are_allowed_for_at_every_offset(spark):
+    item = "".join(random.Random(0).choices("abcdefgh", k=260))
+    quotes = [item[start : start + 46] + "x" * 8 + item[start + 54 : start + 100] for start in range(161)]
+    found = flag_leaks(documents(spark, enumerate(quotes)), benchmark(spark, [(1, item)])).collect()
+    assert [row.edit_distance for row in found] == [8] * len(quotes)
+
+
+@pytest.mark.parametrize("hits_at_once", [50, 2**20])
+def test_overlapping_probes_match_as_in_full_alignments(monkeypatch, hits_at_once):
+    monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", hits_at_once)
+    rng = random.Random(0)
+    sources = ["".join(rng.choices("abc", k=90)), "ab" * 20]
+    probes = [(n, at, size) for n, s in enumerate(sources) for at in range(len(s) - 29) for size in (20, 30)]
+    texts = [edited(rng, s[rng.randrange(len(s) - 25) :][:45], rng.randint(0, 5)) for s in sources * 8]
+    texts = [np.frombuffer(text.encode("utf-32-le"), np.uint32) for text in [sources[0][58:], *texts]]
+
+    index, found = ProbeIndex.build(sources, 4, 0.1, list(np.array(probes).T)), {}
+    for matches in index.matches(texts):
+        for text, probe, distance in zip(*matches, strict=True):
+            found[text, probe] = min(distance, found.get((text, probe), distance))
+    ranges = [sources[n][at : at + size] for n, at, size in probes]
+    distances = {(t, p): least_edits(probe, text) for t, text in enumerate(texts) for p, probe in enumerate(ranges)}
+    assert found == {pair: distance for pair, distance in distances.items() if distance <= index.budgets[pair[1]]}
+
+
 def test_empty_tables_leak_nothing(spark):
     assert flag_leaks(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     assert flag_leaks(documents(spark, [(1, "text")]), benchmark(spark, [])).collect() == [(1, False, [], None)]
