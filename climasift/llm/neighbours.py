@@ -5,8 +5,8 @@ both directions, into a *neighbourhood* whose members propose each other as bett
 each query's best unvisited nodes with their neighbourhoods. The graph is never broadcast, and no task needs more
 than one neighbourhood at a time.
 
-Vectors travel through these joins as one byte per component. The nodes that a search ends with are then scored
-and ranked by the original vectors.
+Vectors travel through these joins in the precision that they came in, as any rounding would blur the order
+among near copies.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ _PROPOSALS_PER_MEMBER = 2
 _RANDOM_LINKS = 1
 _ENTRY_NODES = 256
 _ENTRIES_PER_QUERY = 4
-_SCALE_BYTES = 8
 _VISITORS_AT_ONCE = 1024
 
 
@@ -145,17 +144,14 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _with_packed(rows: DataFrame, dimensions: int) -> DataFrame:
-    """Adds each ``embedding`` as a ``vector``: a scale, then a signed byte per dimension."""
+    """Adds each ``embedding`` as a ``vector``: a byte with the size of a component, then the exact components."""
+    size = 4 if dict(rows.dtypes)["embedding"] == "array<float>" else 8
 
     def pack_one(values: np.ndarray) -> bytes:
-        largest = np.abs(values).max()
-        steps = np.rint(values / largest * 127)
-        # The scale keeps the length exact, so that rounding hardly disturbs the order among near copies.
-        scale = largest * (np.linalg.norm(values / largest) / np.linalg.norm(steps))
-        return scale.tobytes() + steps[:dimensions].astype(np.int8).tobytes().ljust(dimensions, b"\0")
+        return bytes([size]) + values[:dimensions].astype(f"<f{size}").tobytes().ljust(dimensions * size, b"\0")
 
     def pack(embeddings: pa.Array) -> pa.Array:
-        return pa.array([pack_one(row.values.to_numpy().astype(np.float64)) for row in embeddings], pa.binary())
+        return pa.array([pack_one(row.values.to_numpy()) for row in embeddings], pa.binary())
 
     return rows.withColumn("vector", F.arrow_udf(pack, "binary")("embedding"))
 
@@ -165,7 +161,7 @@ def _unpack(vectors: pa.Array) -> np.ndarray:
     width = len(vectors[0].as_py())
     fixed = vectors.cast(pa.binary(width))
     rows = np.frombuffer(fixed.buffers()[1], np.int8, len(fixed) * width, fixed.offset * width).reshape(-1, width)
-    return rows[:, _SCALE_BYTES:] * rows[:, :_SCALE_BYTES].copy().view(np.float64)
+    return rows[:, 1:].copy().view(f"<f{rows[0, 0]}").astype(np.float64, copy=False)
 
 
 def _memberships(edges: DataFrame, degree: int) -> DataFrame:

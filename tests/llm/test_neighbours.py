@@ -48,6 +48,15 @@ def test_recall_with_a_narrow_beam_uneven_lengths_and_a_third_being_copies(spark
     assert recall(graph.search(rows.where("vec_id % 50 = 0"), 10, 40).collect(), vectors, range(0, 3000, 50), 10) > 0.9
 
 
+def test_recall_among_thousands_of_near_copies_of_unit_length(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=16) + rng.normal(0, 0.002, (2000, 16))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).astype(np.float64)
+    rows = table(spark, enumerate(vectors.tolist()))
+    graph = build_graph(rows.selectExpr("vec_id", "CAST(embedding AS array<float>) AS embedding"))
+    assert recall(graph.search(rows.where("vec_id % 100 = 0"), 20).collect(), vectors, range(0, 2000, 100), 20) > 0.95
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (1, [-1e150, 0.0]), (4, [1.0, 0.0])]
