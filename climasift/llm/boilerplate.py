@@ -12,13 +12,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from climasift.frames import aggregate, select, with_columns
+from climasift.functions.sql import literal
 from climasift.llm import urls
 from climasift.llm.arrays import bounds_of, changes, chunks, lists, sliding
 from climasift.llm.html_blocks import FURNITURE, UNMARKED, read_blocks
@@ -28,6 +30,7 @@ from climasift.llm.units import split_words
 
 _BLOCKS = "array<struct<text: string, markup: string, zone: tinyint, container: int>>"
 _BLOCK = pa.struct({"text": pa.string(), "markup": pa.string(), "zone": pa.int8(), "container": pa.int32()})
+_COUNTS = "host string, host_pages long, shards long, shard long, size long, sequence long, pages long"
 
 
 @dataclass(frozen=True)
@@ -39,8 +42,8 @@ class HostTemplates:
     repetition alone, and then no page has a body.
 
     A host with more than ``shard_pages`` or ``shard_bytes`` is dealt at random into shards of about that size,
-    each with a suffix array of its own. The shards compare their sequences outside of bodies, so those are
-    judged against the whole host. What is site-wide shows in every shard and is judged there.
+    each with a suffix array of its own. The shards add up their counts, so what is repeated outside of bodies
+    and what is site-wide are both judged against the whole host.
     """
 
     min_tokens: int = 6
@@ -71,32 +74,45 @@ class _Shard:
         sightings = np.sort(self.sequences * len(table) + token_pages[self.starts])
         self.page_counts = np.bincount(sightings[changes(sightings)] // len(table))
 
-        support = self._support(self.page_counts)
-        self.site_wide = support >= max(templates.min_site_pages, math.ceil(templates.site_share * len(table)))
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """For each distinct sequence, the hash by which other shards know it."""
+        return self.stream.gram_hashes(self.templates.min_tokens)[self.starts[changes(self.sequences)]].view(np.int64)
+
+    def counts(self, sequences: np.ndarray) -> pa.Table:
+        """What this shard tells the others of its host: on how many of its pages each of the sequences is."""
+        place = {name: self.table[name][0] for name in ("host", "host_pages", "shards", "shard")}
+        place = {name: pa.repeat(value, len(sequences)) for name, value in (place | {"size": len(self.table)}).items()}
+        return pa.table(place | {"sequence": self.hashes[sequences], "pages": self.page_counts[sequences]})
+
+
+class _Layout(_Shard):
+    """A shard whose pages are divided into body and rest, given the hashes of a sharded host's site-wide sequences."""
+
+    def __init__(self, table: pa.Table, templates: HostTemplates, site_wide: np.ndarray) -> None:
+        super().__init__(table, templates)
+        if _is_sharded(table):
+            wide = np.isin(self.hashes, site_wide)
+        else:
+            wide = self.page_counts >= max(templates.min_site_pages, math.ceil(templates.site_share * len(table)))
+        self.site_wide = self._support(wide + 1) > 1
         self.body, self.allowed = np.zeros(len(self.blocks), bool), np.ones(len(self.blocks), bool)
         if templates.use_markup:
-            self.body, self.allowed = _bodies(self.blocks, self.pages, self.sizes * ~self.site_wide / np.sqrt(support))
+            weights = self.sizes * ~self.site_wide / np.sqrt(self._support(self.page_counts))
+            self.body, self.allowed = _bodies(self.blocks, self.pages, weights)
 
-    def outer_sequences(self) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and hashes of the distinct sequences that touch a block outside a body."""
+    def outer_sequences(self) -> np.ndarray:
+        """The numbers of the distinct sequences that touch a block outside a body."""
         touches = sliding(np.maximum, ~self.body[self.token_blocks], self.templates.min_tokens)
-        touching = np.flatnonzero(touches[self.starts])
-        distinct = touching[changes(self.sequences[touching])]
-        hashes = self.stream.gram_hashes(self.templates.min_tokens)[self.starts[distinct]]
-        return self.sequences[distinct], hashes.view(np.int64)
-
-    def sightings(self) -> pa.Table:
-        """What this shard tells the others of its host: on how many of its pages each outer sequence is."""
-        sequences, hashes = self.outer_sequences()
-        place = {name: pa.repeat(self.table[name][0], len(hashes)) for name in ("host", "shard")}
-        return pa.table(place | {"sequence": hashes, "pages": self.page_counts[sequences]})
+        touching = self.sequences[touches[self.starts]]
+        return touching[changes(touching)]
 
     def main_texts(self, unique_in_host: np.ndarray) -> pa.Table:
         """The pages' main texts, given which of the outer sequences the whole host has on only one page."""
         page_counts = self.page_counts.copy()
-        if self.table["shards"][0].is_valid:
-            sequences, hashes = self.outer_sequences()
-            page_counts[sequences] += ~np.isin(hashes, unique_in_host)
+        if _is_sharded(self.table):
+            sequences = self.outer_sequences()
+            page_counts[sequences] += ~np.isin(self.hashes[sequences], unique_in_host)
         repeated, pages, count = self._support(page_counts) > 1, self.pages, len(self.table)
         # A body that is mostly site-wide is an article with many copies, not a template.
         copied = np.bincount(pages, self.body * self.sizes * (self.site_wide - 0.5))[pages] > 0
@@ -118,6 +134,10 @@ class _Shard:
         return ordered[(self.stream.rows[:-1] + (lengths - 1) // 2)[1::2]] & 0xFFFFFFFF
 
 
+def _is_sharded(pages: pa.Table) -> bool:
+    return len(pages) > 0 and pages["shards"][0].is_valid
+
+
 def _bodies(blocks: pa.StructArray, pages: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Marks the blocks of each page's body, and those others that the markup lets stay.
 
@@ -147,20 +167,60 @@ def extract_main_text(pages: DataFrame, templates: HostTemplates | None = None)
     templates = templates or HostTemplates()
     by_shard = deal_into_shards(pages, templates).groupBy("host", "shard")
 
-    def report(shard: pa.Table) -> pa.Table:
-        return _Shard(shard, templates).sightings() if shard["shards"][0].is_valid else pa.table({})
+    def report(shard: pa.Table, site_wide: pa.Table) -> pa.Table:
+        if not _is_sharded(shard):
+            return pa.table({})
+        layout = _Layout(shard, templates, site_wide["sequence"].to_numpy())
+        return layout.counts(layout.outer_sequences())
 
-    def extract(shard: pa.Table, unique: pa.Table) -> pa.Table:
-        return _Shard(shard, templates).main_texts(unique["sequence"].to_numpy())
+    def extract(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(shard):
+            return pa.table({})
+        sequences, wide = answers["sequence"].to_numpy(), answers["site_wide"].to_numpy()
+        return _Layout(shard, templates, sequences[wide]).main_texts(sequences[~wide])
 
-    # Only sequences on a single page are answered, so a template on all pages of a huge host is no hot key.
-    sightings = by_shard.applyInArrow(report, "host string, shard long, sequence long, pages long")
+    site_wide = _site_wide_sequences(by_shard, templates)
+    sightings = by_shard.cogroup(site_wide.groupBy("host", "shard")).applyInArrow(report, _COUNTS)
     totals = aggregate(sightings, ["host", "sequence"], {"pages": "sum(pages)", "shard": "min(shard)"})
+    # Of the outer sequences only those on a single page are answered, each to the one shard that has it.
+    answers = totals.where("pages = 1").selectExpr("host", "shard", "sequence", "false AS site_wide").union(site_wide)
     schema = "page_id long, url string, text string, n_repeated_chars long, n_marked_chars long"
-    texts = by_shard.cogroup(totals.where("pages = 1").groupBy("host", "shard")).applyInArrow(extract, schema)
+    texts = by_shard.cogroup(answers.groupBy("host", "shard")).applyInArrow(extract, schema)
     return texts.selectExpr(*texts.columns[:3], "bigint(length(text)) AS n_chars", *texts.columns[3:])
 
 
+def _site_wide_sequences(by_shard: GroupedData, templates: HostTemplates) -> DataFrame:
+    """For every shard of a sharded host, the sequences that are site-wide by their exact count over all its pages.
+
+    Shards first name what is on half the required share of their pages. That bounds each sequence's total and
+    leaves about as many candidates as a few pages have sequences, which all shards then count.
+    """
+    half = templates.site_share / 2
+
+    def nominate(pages: pa.Table) -> pa.Table:
+        if not _is_sharded(pages):
+            return pa.table({})
+        shard = _Shard(pages, templates)
+        return shard.counts(np.flatnonzero(shard.page_counts >= half * len(pages)))
+
+    def count(pages: pa.Table, candidates: pa.Table) -> pa.Table:
+        if not len(pages) or not len(candidates):
+            return pa.table({})
+        shard = _Shard(pages, templates)
+        return shard.counts(np.flatnonzero(np.isin(shard.hashes, candidates["sequence"].to_numpy())))
+
+    def reaching_share(counts: DataFrame, total: str) -> DataFrame:
+        totals = aggregate(counts, ["host", "host_pages", "shards", "sequence"], {"pages": total})
+        needed = f"greatest({templates.min_site_pages}, ceil({literal(float(templates.site_share))} * host_pages))"
+        shards = "explode(sequence(0L, shards - 1)) AS shard"
+        return totals.where(f"pages >= {needed}").selectExpr("host", shards, "sequence", "true AS site_wide")
+
+    at_most = f"sum(pages) + ceil({literal(half)} * (host_pages - sum(size)))"
+    candidates = reaching_share(by_shard.applyInArrow(nominate, _COUNTS), at_most)
+    counted = by_shard.cogroup(candidates.groupBy("host", "shard")).applyInArrow(count, _COUNTS)
+    return reaching_share(counted, "sum(pages)")
+
+
 def deal_into_shards(pages: DataFrame, templates: HostTemplates) -> DataFrame:
     """Each page's ``blocks``, ``host`` and ``shard``. Pages that share or lack an id and URL are dealt by content."""
     pages = select(pages, [], {"page_id": "bigint(page_id)", "url": "string(url)", "html": "binary(html)"})
@@ -170,7 +230,8 @@ def deal_into_shards(pages: DataFrame, templates: HostTemplates) -> DataFrame:
 
     # Pages are read where they lie, so that only their visible text is shuffled.
     read = pages.mapInArrow(_read_pages, f"page_id long, url string, host string, blocks {_BLOCKS}")
-    read = stored_lookup(hosts.where("shards > 1"), "host", "pages").join(read, {"shards": "shards"}, "left")
+    large = stored_lookup(hosts.where("shards > 1"), "host", "pages")
+    read = large.join(read, {"shards": "shards", "host_pages": "pages"}, "left")
     return with_columns(read, {"shard": "pmod(xxhash64(page_id, url, blocks), coalesce(shards, 1))"})
 
 

@@ -101,6 +101,17 @@ def test_a_site_wide_block_goes_even_from_within_the_article(spark):
     assert extract(spark, rows) == [paragraph(i) for i in range(8)]
 
 
+@pytest.mark.parametrize("settings", [{"shard_pages": 10}, {"shard_bytes": 400}])
+def test_the_share_of_a_block_within_articles_is_judged_on_the_whole_host(spark, settings):
+    notice, rows, expected = paragraph(999, 9), [], []
+    for host, noticed, stays in (("a", 30, False), ("b", 29, True)):
+        for number in range(40):
+            blocks = [paragraph(len(rows)), notice][: 1 + (number < noticed)]
+            rows.append((len(rows), f"http://{host}.example/", f"<article><p>{'<p>'.join(blocks)}</article>"))
+            expected.append(" ".join(blocks) if stays else blocks[0])
+    assert extract(spark, rows, **settings) == expected
+
+
 def test_odd_pages(spark):
     long_text = paragraph(1, 60_000)
     rows = [(None, None, "plain"), (1, "http://a/", None), (2, "http://b/", ""), (3, "x", "<nav>menu</nav>")]
